@@ -67,7 +67,8 @@ def running_totals(
         columns[f"{name}_before"] = F.col(f"{name}_before") + in_slice
     for name in maxima:
         columns[f"{name}_before"] = F.greatest(f"{name}_before", F.max(name).over(earlier))
-    return rows.join(offsets, keys).withColumns(columns)
+    # The window needs this shuffle anyway, and Spark must not mistake ``rows`` for the small side.
+    return rows.join(offsets.hint("shuffle_hash"), keys).withColumns(columns)
 
 
 def _in_one_window(

@@ -4,7 +4,7 @@ A *trial* is whatever gets its own set of fold trees: a round of an experiment,
 a choice of tree limits. All trees of all trials are grown together and scored in one pass.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
@@ -29,9 +29,11 @@ from cinegrove.session import local_table
 THRESHOLD_SLACK = 1e-9
 
 
-def with_folds(vectors: DataFrame, splits: DataFrame) -> DataFrame:
+def with_folds(vectors: DataFrame, splits: DataFrame, rounds: Sequence[int]) -> DataFrame:
     """Add ``folds``, a map from each round to the movie's fold. Movies in no split drop out."""
-    folds = F.map_from_entries(F.collect_list(F.struct("round_no", "fold_no"))).alias("folds")
+    in_round = (F.max(F.when(F.col("round_no") == n, F.col("fold_no"))) for n in rounds)
+    pivoted = F.map_from_arrays(F.lit(list(rounds)), F.array(*in_round)).cast("map<int, int>")
+    folds = F.map_filter(pivoted, lambda _, fold_no: fold_no.isNotNull()).alias("folds")
     return vectors.join(splits.groupBy("movie_id").agg(folds), "movie_id")
 
 

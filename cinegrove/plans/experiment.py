@@ -70,7 +70,7 @@ class Experiment:
 
     def run_rounds(self, rounds: Sequence[int]) -> None:
         """Cross-validate and test some rounds together, and log them in one transaction."""
-        vectors = with_folds(labelled_vectors(self.features), self.splits(rounds))
+        vectors = with_folds(labelled_vectors(self.features), self.splits(rounds), rounds)
         trials = dict.fromkeys(rounds, self.options.tree)
         validation = CrossValidation.fit(vectors, trials, self.options.split.folds)
         scores = validation.fold_scores()
@@ -146,9 +146,9 @@ def validate_on_splits(
     features: DataFrame, splits: DataFrame, options: TreeOptions = TreeOptions()
 ) -> CrossValidation:
     """Grow the fold trees of every round of given splits."""
-    rounds = [row.round_no for row in splits.select("round_no").distinct().collect()]
-    vectors = with_folds(labelled_vectors(features), splits)
-    return CrossValidation.fit(vectors, dict.fromkeys(sorted(rounds), options))
+    rounds = sorted(row.round_no for row in splits.select("round_no").distinct().collect())
+    vectors = with_folds(labelled_vectors(features), splits, rounds)
+    return CrossValidation.fit(vectors, dict.fromkeys(rounds, options))
 
 
 def repeat_on_splits(

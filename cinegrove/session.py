@@ -16,6 +16,10 @@ _SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Tree levels and micro-batches repeat the same stages, which should stay compiled.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python call site of every column doubles the time to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

@@ -32,6 +32,9 @@ MISSING_MARKERS = (
 # Inner quotes are doubled, and a backslash is an ordinary character.
 DIALECT = {"quote": '"', "escape": '"'}
 
+# What a field must look like to be of a number type. Eighteen digits always fit a BIGINT.
+NUMBER_PATTERNS = {"bigint": r"-?[0-9]{1,18}", "double": r"-?[0-9]{1,18}(?:\.[0-9]++)?"}
+
 
 @dataclass(frozen=True)
 class CsvColumn:
@@ -75,6 +78,25 @@ def unless_missing(field: Column, markers: Iterable[str] = MISSING_MARKERS) -> C
     return F.when(~field.isin(*markers), field)
 
 
+def matches(text: Column, pattern: str) -> Column:
+    """Tell whether all of a text matches a pattern."""
+    return text.rlike(rf"\A{pattern}\z")
+
+
+def inferred_type(value: Column) -> Column:
+    """Aggregate a column's values, null where missing, to the type that they would load as.
+
+    That is ``bigint`` for integers of which none is missing, ``double`` for numbers and missing
+    values, and otherwise ``string``.
+    """
+    narrowest = (
+        F.when(matches(value, NUMBER_PATTERNS["bigint"]), 0)
+        .when(value.isNull() | matches(value, NUMBER_PATTERNS["double"]), 1)
+        .otherwise(2)
+    )
+    return F.lit(["bigint", "double", "string"])[F.coalesce(F.max(narrowest), F.lit(2))]
+
+
 def without_headers(headers: list[str], drop: Iterable[str]) -> list[str]:
     """Leave out the named columns. An unknown name is an error, so that a typo shows."""
     drop = set(drop)

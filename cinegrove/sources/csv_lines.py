@@ -17,31 +17,29 @@ from cinegrove.sources.csv_format import (
     DIALECT,
     LAYOUTS,
     MISSING_MARKERS,
+    NUMBER_PATTERNS,
     CsvLayout,
+    inferred_type,
+    matches,
     unless_missing,
     without_headers,
 )
 
 # Possessive quantifiers never backtrack, so matching is linear even on very long fields.
 _ANY_FIELD = r'(?:"(?:[^"]++|"")*+"|(?!")[^,]*+)'
-_NUMBER_PATTERNS = {"bigint": r"-?[0-9]{1,18}", "double": r"-?[0-9]{1,18}(?:\.[0-9]++)?"}
 
 
 def _field_pattern(data_type: str) -> str:
-    if data_type not in _NUMBER_PATTERNS:
+    if data_type not in NUMBER_PATTERNS:
         return _ANY_FIELD
-    value = "|".join([_NUMBER_PATTERNS[data_type], *map(re.escape, MISSING_MARKERS)])
+    value = "|".join([NUMBER_PATTERNS[data_type], *map(re.escape, MISSING_MARKERS)])
     return f'(?:{value}|"(?:{value})")'
 
 
-def _is_whole(text: Column, pattern: str) -> Column:
-    return text.rlike(rf"\A{pattern}\z")
-
-
 def _has_fields(patterns: list[str]) -> Column:
     """Match a record of these fields, of which trailing ones may be absent."""
     nested = reduce(lambda rest, field: f"{field}(?:,{rest})?", reversed(patterns))
-    return _is_whole(F.col("record"), nested)
+    return matches(F.col("record"), nested)
 
 
 def _fits_width(layout: CsvLayout) -> Column:
@@ -53,7 +51,7 @@ def _fits_types(layout: CsvLayout) -> Column:
 
 
 def _fault(layout: CsvLayout) -> Column:
-    is_well_quoted = _is_whole(F.col("record"), f"{_ANY_FIELD}(?:,{_ANY_FIELD})*+")
+    is_well_quoted = matches(F.col("record"), f"{_ANY_FIELD}(?:,{_ANY_FIELD})*+")
     return (
         F.when(_fits_types(layout), None)
         .when(~is_well_quoted, "bad_quote")
@@ -66,7 +64,7 @@ def _records(lines: DataFrame) -> DataFrame:
     """Skip headers and blank lines, and add ``record``: the line less one carriage return."""
     text = F.col("line_text")
     record = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
-    is_record = (F.col("line_no") != 1) & ~_is_whole(text, r"[ \t]*+\r?")
+    is_record = (F.col("line_no") != 1) & ~matches(text, r"[ \t]*+\r?")
     return lines.where(is_record).withColumn("record", record)
 
 
@@ -110,12 +108,7 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
 
 
 def column_types(lines: DataFrame) -> DataFrame:
-    """Infer each delivered file's column types from all of its records.
-
-    A column is ``bigint`` if it holds integers and nothing is missing, ``double`` if it holds
-    numbers or missing values, and otherwise ``string``: the types that a reader without a schema
-    would choose, so that one stray word in a number column shows.
-    """
+    """Infer each delivered file's column types from all of its records that can be split."""
 
     def values(layout: CsvLayout) -> DataFrame:
         records = _records(lines_of(lines, layout)).where(_fits_width(layout))
@@ -123,18 +116,12 @@ def column_types(lines: DataFrame) -> DataFrame:
         return fields.unpivot(["delivery_id", "file_name"], layout.headers, "column_name", "text")
 
     value = F.col("value")
-    types = F.array(*map(F.lit, ("bigint", "double", "string")))
-    narrowest = (
-        F.when(_is_whole(value, _NUMBER_PATTERNS["bigint"]), 0)
-        .when(value.isNull() | _is_whole(value, _NUMBER_PATTERNS["double"]), 1)
-        .otherwise(2)
-    )
     return (
         reduce(DataFrame.union, map(values, LAYOUTS))
         .withColumn("value", unless_missing(F.col("text")))
         .groupBy("delivery_id", "file_name", "column_name")
         .agg(
-            types[F.max(narrowest)].alias("inferred_type"),
+            inferred_type(value).alias("inferred_type"),
             F.count("*").alias("record_count"),
             F.count_if(value.isNull()).alias("missing_count"),
         )

@@ -64,7 +64,7 @@ class RetrainingStream(StreamJob):
         round_no = draft.notes["batch_id"]
         draft.upsert(MOVIE_TOTALS, add_events(draft, batch))
         vectors = checkpoint(labelled_vectors(feature_rows(self._movies, draft.read(MOVIE_TOTALS))))
-        examples = with_folds(vectors, draw_splits(vectors, [round_no], self._split))
+        examples = with_folds(vectors, draw_splits(vectors, [round_no], self._split), [round_no])
         validation = CrossValidation.fit(examples, {round_no: self._limits}, self._split.folds)
         records = validation.log_records(validation.fold_scores())
         logged = draft.append(RUN_LOG, records.withColumnRenamed("trial_no", "round_no"))
