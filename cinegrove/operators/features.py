@@ -4,8 +4,6 @@ The label's threshold, the kept tags and the bins are fitted on all the data, be
 set aside.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,15 +19,13 @@ from cinegrove.operators.activity import (
 from cinegrove.operators.binning import fit_quantile_bins, fit_uniform_bins
 from cinegrove.operators.labels import label_movies
 from cinegrove.operators.lookup import Lookup
-from cinegrove.operators.tags import keep_most_used
+from cinegrove.operators.tags import keep_most_used, only_kept
 from cinegrove.operators.terms import hashed_tag_values, tag_term_counts
 from cinegrove.operators.vectors import HASH_PREFIX, TAG_PREFIX
 from cinegrove.options import FeatureOptions
 from cinegrove.session import checkpoint
 from cinegrove.sources.tables import MovieData
 
-_ALL_TAGS = 0
-
 
 def feature_rows(
     movies: DataFrame,
@@ -82,51 +78,15 @@ def bin_activity(totals: DataFrame) -> DataFrame:
     return totals.withColumns(numbers).drop("mean_day_interacts", "var_day_interacts")
 
 
-class FeatureBuilder:
-    """Builds feature tables of several variants from one scan and one shuffle of the ratings."""
-
-    def __init__(self, data: MovieData, variants: Sequence[FeatureOptions]) -> None:
-        self._movies = data.movies
-        self._tags = tag_tallies(data.tags)
-        cuts = sorted({_tag_cut(options) for options in variants})
-        self._ranked = keep_most_used(self._tags, cuts[-1]) if cuts != [_ALL_TAGS] else None
-        self._totals = self._totals_per_cut(rating_tallies(data.ratings), cuts)
-        binned_cuts = {_tag_cut(options) for options in variants if options.binned}
-        self._binned_totals = {cut: bin_activity(self._totals[cut]) for cut in binned_cuts}
-
-    def kept_tags(self, top_n: int) -> Lookup:
-        """Return the ``top_n`` most used tags."""
-        return self._ranked.where(F.col("tag_rank") <= top_n)
-
-    def table(self, options: FeatureOptions) -> DataFrame:
-        """Return the feature table of one of the variants."""
-        totals = (self._binned_totals if options.binned else self._totals)[_tag_cut(options)]
-        if not options.with_tags:
-            return feature_rows(self._movies, totals)
-        tag_block = tag_features(self._tags, self.kept_tags(options.top_tags), options)
-        return feature_rows(self._movies, totals, tag_block)
-
-    def _totals_per_cut(self, ratings: DataFrame, cuts: list[int]) -> dict[int, DataFrame]:
-        """Compute movie totals once for each choice of the tag events that count as activity."""
-        tags = self._tags
-        if self._ranked:
-            tags = self._ranked.join(tags, "tag", how="left" if _ALL_TAGS in cuts else "inner")
-        counted = {
-            str(cut): F.when(F.col("tag_rank") <= cut, F.col("tag_rows"))
-            if cut != _ALL_TAGS
-            else F.col("tag_rows")
-            for cut in cuts
-        }
-        daily = daily_totals(ratings, tags.withColumns(counted).select("movie_id", "day", *counted))
-        per_cut = daily.unpivot(ratings.columns, list(counted), "cut", "tag_rows")
-        active = per_cut.where(F.col("rating_rows") + F.col("tag_rows") > 0)
-        totals = checkpoint(movie_totals(active, by=["cut"]))
-        return {cut: totals.where(F.col("cut") == str(cut)).drop("cut") for cut in cuts}
-
-
 def build_feature_table(data: MovieData, options: FeatureOptions = FeatureOptions()) -> DataFrame:
-    """Build the feature table of one variant."""
-    return FeatureBuilder(data, [options]).table(options)
+    """Build the feature table from a single scan of the ratings."""
+    tags, tag_block = tag_tallies(data.tags), None
+    if options.with_tags:
+        kept = keep_most_used(tags, options.top_tags)
+        tags, tag_block = only_kept(tags, kept), tag_features(tags, kept, options)
+    # The threshold, the bins and the rows themselves all read the totals.
+    totals = checkpoint(movie_totals(daily_totals(rating_tallies(data.ratings), tags)))
+    return feature_rows(data.movies, bin_activity(totals) if options.binned else totals, tag_block)
 
 
 def unrated_activity(data: MovieData) -> DataFrame:
@@ -134,7 +94,3 @@ def unrated_activity(data: MovieData) -> DataFrame:
     unrated = data.movies.join(data.ratings.select("movie_id").distinct(), "movie_id", "left_anti")
     no_ratings = data.ratings.where(F.lit(False))
     return unrated.join(event_totals(no_ratings, data.tags), "movie_id", "left")
-
-
-def _tag_cut(options: FeatureOptions) -> int:
-    return options.top_tags if options.with_tags else _ALL_TAGS

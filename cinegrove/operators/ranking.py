@@ -37,7 +37,7 @@ def running_totals(
     order: Order,
     amounts: Mapping[str, Column],
     within: Sequence[str] = (),
-    maxima: Sequence[str] = (),
+    neighbours: Sequence[str] = (),
 ) -> DataFrame:
     """Accumulate amounts along an order without ties.
 
@@ -48,44 +48,46 @@ def running_totals(
         amounts: For each name, ``<name>_before`` sums the amount over the group's earlier rows
             and ``<name>_total`` over all of them.
         within: The columns that form a group, never null.
-        maxima: For each of these columns, ``<name>_before`` is its highest earlier value.
+        neighbours: Columns that rise with the order. For each, ``previous_<name>`` and
+            ``next_<name>`` are its values in the adjacent rows.
     """
     if SLICE not in rows.columns:
-        return _in_one_window(rows, order, amounts, within, maxima)
+        return rows.withColumns(_over_window(within, order, amounts, neighbours))
+
     keys = [*within, SLICE]
     slices = rows.groupBy(*keys).agg(
         *(F.sum(amount).alias(name) for name, amount in amounts.items()),
-        *(F.max(name).alias(name) for name in maxima),
+        *(F.array(F.min(name), F.max(name)).alias(name) for name in neighbours),
     )
-    sums = {name: F.col(name) for name in amounts}
-    offsets = _in_one_window(slices, [SLICE], sums, within, maxima).drop(*amounts, *maxima)
-
-    earlier = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    columns = {}
-    for name, amount in amounts.items():
-        in_slice = F.coalesce(F.sum(amount).over(earlier), F.lit(0))
-        columns[f"{name}_before"] = F.col(f"{name}_before") + in_slice
-    for name in maxima:
-        columns[f"{name}_before"] = F.greatest(f"{name}_before", F.max(name).over(earlier))
+    across = _over_window(within, [SLICE], {name: F.col(name) for name in amounts}, neighbours)
+    offsets = slices.select(*keys, *(value.alias(f"_{name}") for name, value in across.items()))
+
+    columns = _over_window(keys, order, amounts, neighbours)
+    for name in amounts:
+        columns[f"{name}_before"] += F.col(f"_{name}_before")
+        columns[f"{name}_total"] = F.col(f"_{name}_total")
+    for name in neighbours:
+        for side, nearer_end in ((f"previous_{name}", 1), (f"next_{name}", 0)):
+            columns[side] = F.coalesce(columns[side], F.col(f"_{side}")[nearer_end])
     # The window needs this shuffle anyway, and Spark must not mistake ``rows`` for the small side.
-    return rows.join(offsets.hint("shuffle_hash"), keys).withColumns(columns)
+    joined = rows.join(offsets.hint("shuffle_hash"), keys)
+    return joined.select(*rows.columns, *(value.alias(name) for name, value in columns.items()))
 
 
-def _in_one_window(
-    rows: DataFrame,
-    order: Order,
-    amounts: Mapping[str, Column],
-    within: Sequence[str],
-    maxima: Sequence[str],
-) -> DataFrame:
+def _over_window(
+    within: Sequence[str], order: Order, amounts: Mapping[str, Column], neighbours: Sequence[str]
+) -> dict[str, Column]:
     ordered = Window.partitionBy(*within).orderBy(*order)
     earlier = ordered.rowsBetween(Window.unboundedPreceding, -1)
     whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    columns = {f"{name}_before": F.max(name).over(earlier) for name in maxima}
+    columns = {}
     for name, amount in amounts.items():
         columns[f"{name}_before"] = F.coalesce(F.sum(amount).over(earlier), F.lit(0))
         columns[f"{name}_total"] = F.sum(amount).over(whole)
-    return rows.withColumns(columns)
+    for name in neighbours:
+        columns[f"previous_{name}"] = F.lag(name).over(ordered)
+        columns[f"next_{name}"] = F.lead(name).over(ordered)
+    return columns
 
 
 def mark_best(rows: DataFrame, order: Order, within: Sequence[str] = ()) -> DataFrame:

@@ -3,7 +3,7 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cinegrove.functions.dates import day_date
@@ -24,7 +24,7 @@ def decile_edges(rows: DataFrame, columns: Sequence[str], rank_error: float = 0.
     """Estimate each column's deciles to within ``rank_error``. Minimum and maximum are exact."""
     inner = F.lit([decile / 10 for decile in range(1, 10)])
 
-    def edges(name: str):
+    def edges(name: str) -> Column:
         value = F.col(name).cast("double")
         estimates = F.percentile_approx(value, inner, math.ceil(1 / rank_error))
         return F.concat(F.array(F.min(value)), estimates, F.array(F.max(value))).alias(name)
@@ -51,6 +51,8 @@ def frequent_tags(events: DataFrame, min_share: float = 0.002) -> DataFrame:
             F.expr(f"approx_top_k_accumulate(tag, {tracked})").alias("sketch"),
             F.count("*").alias("events"),
         )
+        # Grouped by a constant, because combining fails on empty input.
+        .groupBy(F.lit("all"))
         .agg(
             F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"),
             F.sum("events").alias("events"),

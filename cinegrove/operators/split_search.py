@@ -59,18 +59,31 @@ def _range_cells(entries: DataFrame, *cell_key: Column | str) -> DataFrame:
     )
 
 
-def _accumulate(cells: DataFrame, nodes: Nodes) -> DataFrame:
-    """Add each feature's cell of zeros, and to every cell the totals of the cells below it."""
-    keys = ["node", "feature"]
-    cells = cells.select(*keys, "low", "high", "rows", "good")
-    absent = cells.groupBy(*keys).agg(F.lit(0.0), F.lit(0.0), -F.sum("rows"), -F.sum("good"))
-    is_zero = (F.col("low") == 0).cast("int")
-    counts = {name: F.col(name) + is_zero * F.col(f"node_{name}") for name in ("rows", "good")}
-    cells = nodes.lookup.join(cells.union(absent), "node").withColumns(counts).where("rows > 0")
+def _scored_cells(cells: DataFrame, nodes: Nodes) -> DataFrame:
+    """Cut every cell on its side that faces zero, which tries each gap between two values.
+
+    Adds the cut's ``threshold``, ``left_rows``, ``left_good`` and, if it is allowed, its
+    ``split_gini``. ``rows_below`` and ``good_below`` count all movies below the cell.
+    """
+    keys, counts = ["node", "feature"], ["rows", "good"]
     if nodes.is_large:
         cells = range_slices(cells, [*keys, "low"])
     amounts = {name: F.col(name) for name in counts}
-    return running_totals(cells, ["low"], amounts, within=keys, maxima=["high"])
+    running = running_totals(cells, ["low"], amounts, keys, neighbours=["low", "high"])
+    sides = nodes.lookup.join(running, "node").selectExpr(
+        "*",
+        *(f"{n}_before + if(low > 0, node_{n} - {n}_total, 0) AS {n}_below" for n in counts),
+        *(f"{n}_before + if(low > 0, node_{n} - {n}_total, {n}) AS left_{n}" for n in counts),
+        "if(low < 0, high, greatest(previous_high, if(rows_total < node_rows, 0, NULL))) AS below",
+        "if(low > 0, low, least(next_low, if(rows_total < node_rows, 0, NULL))) AS above",
+    )
+    is_allowed = F.expr(
+        f"left_rows >= min_leaf AND node_rows - left_rows >= min_leaf AND above - below > {MIN_GAP}"
+    )
+    # Between adjacent doubles the midpoint can round up, which would send both values left.
+    threshold = F.expr("if((below + above) / 2 < above, (below + above) / 2, below)")
+    split_gini = F.when(is_allowed, _split_gini(F.col("left_rows"), F.col("left_good")))
+    return sides.withColumns({"threshold": threshold, "split_gini": split_gini})
 
 
 def _split_gini(left_rows: Column, left_good: Column) -> Column:
@@ -78,14 +91,6 @@ def _split_gini(left_rows: Column, left_good: Column) -> Column:
     return (impurity(left_rows, left_good) + right) / F.col("node_rows")
 
 
-def _gini_below() -> Column:
-    """Score the cut just below a cell, or give null if that cut is not allowed."""
-    left_rows = F.col("rows_before")
-    has_room = left_rows.between(F.col("min_leaf"), F.col("node_rows") - F.col("min_leaf"))
-    has_gap = F.col("low") - F.col("high_before") > MIN_GAP
-    return F.when(has_room & has_gap, _split_gini(left_rows, F.col("good_before")))
-
-
 def _near_lowest(cuts: DataFrame, within: Sequence[str]) -> DataFrame:
     lowest = F.min("split_gini").over(Window.partitionBy(*within))
     marked = cuts.withColumn("is_near", F.col("split_gini") <= lowest + GINI_TIE)
@@ -94,18 +99,15 @@ def _near_lowest(cuts: DataFrame, within: Sequence[str]) -> DataFrame:
 
 def contending_cuts(cells: DataFrame, nodes: Nodes) -> DataFrame:
     """Score all allowed cuts, and keep those that may be the best of their node and feature."""
-    below, above = F.col("high_before"), F.col("low")
-    midpoint = (below + above) / 2
     within = ["node", "feature", SLICE] if nodes.is_large else ["node", "feature"]
-    cuts = _accumulate(cells, nodes).select(
+    cuts = _scored_cells(cells, nodes).selectExpr(
         *within,
-        # Between adjacent doubles the midpoint can round up, which would send both values left.
-        F.when(midpoint < above, midpoint).otherwise(below).alias("threshold"),
-        _gini_below().alias("split_gini"),
-        F.col("rows_before").alias("left_rows"),
-        F.col("good_before").alias("left_good"),
-        (F.col("node_rows") - F.col("rows_before")).alias("right_rows"),
-        (F.col("node_good") - F.col("good_before")).alias("right_good"),
+        "threshold",
+        "split_gini",
+        "left_rows",
+        "left_good",
+        "node_rows - left_rows AS right_rows",
+        "node_good - left_good AS right_good",
     )
     return _near_lowest(cuts, within).drop(SLICE)
 
@@ -131,13 +133,13 @@ def _coarse_cells(entries: DataFrame, nodes: Nodes, tolerance: float) -> DataFra
     Ranka and Singh, 1998), and most cells need never be looked into.
     """
     entries = entries.where(F.col("value") != 0).withColumn("cell", _grid_cell(F.col("value")))
-    grid = _accumulate(_range_cells(entries, "cell"), Nodes(nodes.lookup, is_large=False))
+    grid = _scored_cells(_range_cells(entries, "cell"), Nodes(nodes.lookup, is_large=False))
     rows, good = F.col("rows"), F.col("good")
     moves = [(0, 0), (rows, good), (good, good), (rows - good, 0)]
     bound = F.least(
-        *(_split_gini(F.col("rows_before") + r, F.col("good_before") + g) for r, g in moves)
+        *(_split_gini(F.col("rows_below") + r, F.col("good_below") + g) for r, g in moves)
     )
-    reached = F.min(_gini_below()).over(Window.partitionBy("node", "feature"))
+    reached = F.min("split_gini").over(Window.partitionBy("node", "feature"))
     promising = Lookup.of(
         grid.withColumn("is_settled", F.coalesce(bound + tolerance >= reached, F.lit(False)))
         .where((F.col("low") < F.col("high")) & ~F.col("is_settled"))

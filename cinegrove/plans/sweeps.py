@@ -10,10 +10,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cinegrove.operators.combine import union_all
-from cinegrove.operators.features import FeatureBuilder
 from cinegrove.operators.ranking import mark_best
 from cinegrove.operators.terms import kept_term_counts
 from cinegrove.operators.validation import CrossValidation
+from cinegrove.operators.variants import FeatureVariants
 from cinegrove.operators.vectors import labelled_vectors, scalar_features
 from cinegrove.options import FeatureOptions, TreeOptions
 from cinegrove.session import local_table
@@ -71,7 +71,7 @@ def compare_variants(
     limits: TreeOptions = TreeOptions(),
 ) -> DataFrame:
     """Cross-validate feature variants, and count the features and tag terms that each offers."""
-    builder = FeatureBuilder(data, variants)
+    builder = FeatureVariants(data, variants)
     tables = [builder.table(options) for options in variants]
     entered = union_all(_enter(table, trial_no) for trial_no, table in enumerate(tables))
     scores = _cross_validate(entered, folds, [limits] * len(variants)).scores()

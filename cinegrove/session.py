@@ -75,7 +75,8 @@ def local_table(spark: SparkSession, records: Iterable[Mapping], schema: str) ->
     """Turn a few records, such as options or fitted trees, into a DataFrame.
 
     Going through Arrow makes them part of the plan, so no Python worker is started to read them.
+    In a single partition, they can be grouped and joined among themselves without any shuffle.
     """
     struct = StructType.fromDDL(schema)
     table = pa.Table.from_pylist(list(records), schema=to_arrow_schema(struct))
-    return spark.createDataFrame(table, struct)
+    return spark.createDataFrame(table, struct).coalesce(1)

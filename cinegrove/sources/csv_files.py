@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from cinegrove.operators.ranking import SLICE, running_totals
 from cinegrove.sources.csv_format import (
-    DIALECT,
     LAYOUTS,
     CsvLayout,
     inferred_type,
@@ -35,12 +34,13 @@ def read_csv(
         drop: Columns to leave out, by header name.
         multi_line: Allow line breaks in quoted fields. Each file is then read by one task.
     """
-    options = {"header": True, "multiLine": multi_line, **DIALECT}
+    # Inner quotes are doubled, and a backslash is an ordinary character.
+    options = {"header": True, "escape": '"', "multiLine": multi_line}
     header = spark.read.csv(path, **options).schema
     names = without_headers(header.names, drop)
     texts = spark.read.csv(path, header.add(_SURPLUS, "string"), **options)
     is_sound = F.assert_true(F.isnull(_SURPLUS), f"{path} has a line with too many fields").isNull()
-    values = {name: unless_missing(texts[texts.columns.index(name)]) for name in names}
+    values = {name: unless_missing(F.col(f"`{name}`")) for name in names}
 
     types = dict(types or {})
     if untyped := [name for name in names if name not in types]:

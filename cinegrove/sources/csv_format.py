@@ -29,9 +29,6 @@ MISSING_MARKERS = (
     "null",
 )
 
-# Inner quotes are doubled, and a backslash is an ordinary character.
-DIALECT = {"quote": '"', "escape": '"'}
-
 # What a field must look like to be of a number type. Eighteen digits always fit a BIGINT.
 NUMBER_PATTERNS = {"bigint": r"-?[0-9]{1,18}", "double": r"-?[0-9]{1,18}(?:\.[0-9]++)?"}
 

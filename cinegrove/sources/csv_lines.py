@@ -1,9 +1,9 @@
 """Validating and parsing delivered CSV lines, each on its own.
 
 The input has one row per raw line: ``line_id``, ``delivery_id``, ``file_name``, ``line_no`` and
-``line_text``. Spark's CSV parser forgives broken quotes and surplus fields, so every line is first
-matched against a pattern made from its layout. Nothing here shuffles, except the type profile, and
-the same functions serve batches and streams.
+``line_text``. Each line is matched and split by a pattern made from its file's layout, because
+``from_csv`` forgives broken quotes and surplus fields, and lets some control characters spoil the
+next row. Nothing here shuffles, except the type profile, and the same functions serve streams.
 """
 
 import re
@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cinegrove.sources.csv_format import (
-    DIALECT,
     LAYOUTS,
     MISSING_MARKERS,
     NUMBER_PATTERNS,
@@ -68,10 +67,22 @@ def _records(lines: DataFrame) -> DataFrame:
     return lines.where(is_record).withColumn("record", record)
 
 
-def _split_fields(records: DataFrame, layout: CsvLayout) -> DataFrame:
-    """Add ``fields``, a struct of the record's unquoted texts under their header names."""
-    schema = ", ".join(f"`{header}` STRING" for header in layout.headers)
-    return records.withColumn("fields", F.from_csv("record", schema, DIALECT))
+def _split_fields(records: DataFrame, layout: CsvLayout, *keep: str) -> DataFrame:
+    """Split well-quoted records into unquoted texts under their header names, null if missing."""
+    record = F.col("record")
+    with_quotes = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_ANY_FIELD}),"), 1)
+    fields = F.when(record.contains('"'), with_quotes).otherwise(F.split(record, ","))
+
+    def unquoted(position: int) -> Column:
+        field = F.get("fields", position)
+        inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
+        return F.when(field.startswith('"'), inner).otherwise(field)
+
+    return (
+        records.withColumn("fields", fields)
+        .select(*keep, *(unquoted(n).alias(header) for n, header in enumerate(layout.headers)))
+        .withColumns({header: unless_missing(F.col(header)) for header in layout.headers})
+    )
 
 
 def lines_of(lines: DataFrame, layout: CsvLayout) -> DataFrame:
@@ -84,14 +95,14 @@ def accepted_rows(lines: DataFrame, layout: CsvLayout, drop: Iterable[str] = ())
 
     ``drop`` names columns, as in the header, that are left out. They are still validated.
     """
-    kept = without_headers(layout.headers, drop)
+    kept, keys = without_headers(layout.headers, drop), ["line_id", "delivery_id"]
     values = [
-        unless_missing(F.col("fields")[column.header]).cast(column.data_type).alias(column.name)
+        F.col(column.header).cast(column.data_type).alias(column.name)
         for column in layout.columns
         if column.header in kept
     ]
     sound = _records(lines_of(lines, layout)).where(_fits_types(layout))
-    return _split_fields(sound, layout).select("line_id", "delivery_id", *values)
+    return _split_fields(sound, layout, *keys).select(*keys, *values)
 
 
 def rejected_lines(lines: DataFrame) -> DataFrame:
@@ -109,20 +120,18 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
 
 def column_types(lines: DataFrame) -> DataFrame:
     """Infer each delivered file's column types from all of its records that can be split."""
+    keys = ["delivery_id", "file_name"]
 
     def values(layout: CsvLayout) -> DataFrame:
         records = _records(lines_of(lines, layout)).where(_fits_width(layout))
-        fields = _split_fields(records, layout).select("delivery_id", "file_name", "fields.*")
-        return fields.unpivot(["delivery_id", "file_name"], layout.headers, "column_name", "text")
+        return _split_fields(records, layout, *keys).unpivot(keys, None, "column_name", "value")
 
-    value = F.col("value")
     return (
         reduce(DataFrame.union, map(values, LAYOUTS))
-        .withColumn("value", unless_missing(F.col("text")))
-        .groupBy("delivery_id", "file_name", "column_name")
+        .groupBy(*keys, "column_name")
         .agg(
-            inferred_type(value).alias("inferred_type"),
+            inferred_type(F.col("value")).alias("inferred_type"),
             F.count("*").alias("record_count"),
-            F.count_if(value.isNull()).alias("missing_count"),
+            F.count_if(F.isnull("value")).alias("missing_count"),
         )
     )

@@ -28,8 +28,8 @@ def rows_of(table: DataFrame) -> list[dict]:
 def _sort_key(row: dict) -> tuple:
     """Order by the exact columns first, so that rounding cannot pair up the wrong rows."""
     values = [row[name] for name in sorted(row)]
-    inexact = [value for value in values if isinstance(value, float | list)]
-    return repr([value for value in values if not isinstance(value, float | list)]), repr(inexact)
+    exact = [value for value in values if not isinstance(value, float | list | dict)]
+    return repr(exact), repr(values)
 
 
 def _is_close(one, other) -> bool:

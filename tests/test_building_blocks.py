@@ -37,7 +37,9 @@ def test_running_totals_continue_across_slices(spark, slicing):
         sums = list(accumulate((row.size for row in own), initial=0))
         assert [row.sum_before for row in own] == sums[:-1]
         assert {row.sum_total for row in own} == {sums[-1]}
-        assert [row.key_before for row in own] == [None] + [row.key for row in own[:-1]]
+        keys = [None, *(row.key for row in own), None]
+        assert [row.previous_key for row in own] == keys[:-2]
+        assert [row.next_key for row in own] == keys[2:]
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi"])

@@ -49,7 +49,7 @@ def test_every_short_line_is_read_as_pythons_strict_reader_does(spark):
 
 @pytest.mark.parametrize("quoting", [csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
 def test_written_texts_come_back_unchanged(spark, quoting):
-    titles = ["\x00nul\x00", "﻿mark", "a￿b", "#", "\t", "a\rb", "泣👍", '",' * 50_000]
+    titles = ["\x00nul\x00", "\ufeffmark", "a\uffffb", "#", "\t", "a\rb", "泣👍", '",' * 50_000]
 
     def write(title):
         line = io.StringIO()
@@ -77,7 +77,7 @@ def test_dropping_an_unknown_column_fails(spark):
 
 def test_a_file_is_read_with_inferred_types(spark, tmp_path):
     path = tmp_path / "any.csv"
-    path.write_text('﻿id,a.b,gaps,note,skip\n1,0.5,NA,"x,\n""y""",0\n2,3,4,007\n')
+    path.write_text('\ufeffid,a.b,gaps,note,skip\n1,0.5,NA,"x,\n""y""",0\n2,3,4,007\n')
     table = read_csv(spark, str(path), drop=["skip"], multi_line=True)
     types = [("id", "bigint"), ("a.b", "double"), ("gaps", "double"), ("note", "string")]
     assert table.dtypes == types

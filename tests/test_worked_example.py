@@ -2,8 +2,8 @@
 
 import pytest
 
-from cinegrove.operators.features import FeatureBuilder
 from cinegrove.operators.labels import label_movies, rating_totals
+from cinegrove.operators.variants import FeatureVariants
 from cinegrove.options import FeatureOptions
 from cinegrove.session import local_table
 from cinegrove.sources.csv_files import csv_source
@@ -58,7 +58,7 @@ def columns(spark, tmp_path_factory):
     for name, text in FILES.items():
         (folder / name).write_text(text)
     variants = [PLAIN, BINNED, COUNTED, HASHED, THREE_TAGS]
-    builder = FeatureBuilder(csv_source(spark, str(folder)).load(), variants)
+    builder = FeatureVariants(csv_source(spark, str(folder)).load(), variants)
 
     def of_variant(options):
         table = builder.table(options)
