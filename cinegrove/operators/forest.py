@@ -8,6 +8,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cinegrove.functions.evaluation import evaluated_once
 from cinegrove.functions.trees import (
     good_share,
     impurity_decreases,
@@ -61,9 +62,8 @@ class Forest:
             good_share(node).alias("good_share"),
             node_class(node).alias("predicted"),
         )
-        # The generator keeps later filters from being pushed down, which would nest every step
-        # into the next and grow the plan exponentially with the depth.
-        return routed.select("*", F.inline(F.array(leaf))).drop("nodes", "node_no")
+        # A filter pushed through the steps would nest each into the next, and grow exponentially.
+        return routed.select("*", evaluated_once(leaf)).drop("nodes", "node_no")
 
     def predict(self, movies: DataFrame) -> DataFrame:
         """Route every movie through each of the trees."""

@@ -13,6 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cinegrove.functions.evaluation import evaluated_once
 from cinegrove.sources.csv_format import (
     LAYOUTS,
     MISSING_MARKERS,
@@ -63,7 +64,7 @@ def _records(lines: DataFrame) -> DataFrame:
     """Skip headers and blank lines, and add ``record``: the line less one carriage return."""
     text = F.col("line_text")
     record = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
-    is_record = (F.col("line_no") != 1) & ~matches(text, r"[ \t]*+\r?")
+    is_record = (F.col("line_no") != 1) & ~F.ltrim(text, F.lit(" \t")).isin("", "\r")
     return lines.where(is_record).withColumn("record", record)
 
 
@@ -78,9 +79,10 @@ def _split_fields(records: DataFrame, layout: CsvLayout, *keep: str) -> DataFram
         inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
         return F.when(field.startswith('"'), inner).otherwise(field)
 
+    texts = F.struct(*(unquoted(n).alias(header) for n, header in enumerate(layout.headers)))
     return (
         records.withColumn("fields", fields)
-        .select(*keep, *(unquoted(n).alias(header) for n, header in enumerate(layout.headers)))
+        .select(*keep, evaluated_once(texts))
         .withColumns({header: unless_missing(F.col(header)) for header in layout.headers})
     )
 

@@ -5,6 +5,8 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cinegrove.functions.evaluation import evaluated_once
+
 METRICS = ("acc", "precision", "recall")
 FOLD_METRICS = tuple(f"{split}_{metric}" for split in ("train", "validation") for metric in METRICS)
 TEST_METRICS = tuple(f"test_{metric}" for metric in METRICS)
@@ -32,8 +34,7 @@ def _parse_whole(rows: DataFrame, text: str, data_type: str) -> DataFrame:
     """
     wrapped = F.concat(F.lit('{"parsed":'), F.col(text), F.lit(',"is_json":true}'))
     fields = F.from_json(wrapped, f"parsed {data_type}, is_json BOOLEAN", _STRICT)
-    # Filters are not pushed through a generator, where each would parse the text again.
-    return rows.select("*", F.inline_outer(F.array(fields)))
+    return rows.select("*", evaluated_once(fields))
 
 
 def with_rounds(logs: DataFrame, fields: Iterable[str] = tuple(RECORD_FIELDS)) -> DataFrame:

@@ -9,21 +9,27 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from cinegrove.sources.store import Draft, Store
 
-_STATE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-_STATE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State is kept on disk rather than on the heap, and only its changes are uploaded.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Keep the state of queries started here off the heap, unless the session says otherwise."""
-    is_chosen = spark.conf.get(_STATE_SETTING, None) is not None
-    if not is_chosen:
-        spark.conf.set(_STATE_SETTING, _STATE_ON_DISK)
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
+    """Give queries started here those state settings that the session has not chosen itself."""
+    unset = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, _STATE_SETTINGS[name])
     try:
         yield
     finally:
-        if not is_chosen:
-            spark.conf.unset(_STATE_SETTING)
+        for name in unset:
+            spark.conf.unset(name)
 
 
 def stream_writer(rows: DataFrame, checkpoint_folder: str, every: str | None) -> DataStreamWriter:
@@ -61,7 +67,7 @@ class StreamJob(ABC):
 
     def _start(self, rows: DataFrame) -> StreamingQuery:
         writer = stream_writer(rows, self.store.folder / "_stream", self._every)
-        with _state_on_disk(rows.sparkSession):
+        with _state_defaults(rows.sparkSession):
             return writer.outputMode("update").foreachBatch(self._apply_once).start()
 
     def _apply_once(self, batch: DataFrame, batch_id: int) -> None:
