@@ -54,7 +54,8 @@ class Forest:
         value = F.coalesce(F.col("features")[node["feature"]], F.lit(0.0))
         goes_left = value <= node["threshold"] + slack
         step = F.coalesce(F.when(goes_left, node["left_no"]).otherwise(node["right_no"]), "node_no")
-        routed = self.trees.join(rows, "tree_id").withColumn("node_no", F.lit(0))
+        root = F.col("nodes")[0]["node_no"]
+        routed = self.trees.join(rows, "tree_id").withColumn("node_no", root)
         for _ in range(self.depth):
             routed = routed.withColumn("node_no", step)
         leaf = F.struct(

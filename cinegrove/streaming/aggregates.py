@@ -27,12 +27,13 @@ class DailyActivityStream(StreamJob):
     """Keeps the number of events per movie and day."""
 
     def start(self, ratings: DataFrame, tags: DataFrame) -> StreamingQuery:
-        """Start on streams of ratings and tags."""
-        return self._start(dated_tallies(ratings, tags).drop("tag"))
+        """Start on streams of ratings and tags. Each batch adds its events to their days."""
 
-    def update(self, draft: Draft, batch: DataFrame) -> None:
-        """Add the batch's events to their days."""
-        draft.upsert(DAILY_TOTALS, daily_totals(batch))
+        def update(draft: Draft, batch: DataFrame) -> None:
+            draft.upsert(DAILY_TOTALS, daily_totals(batch))
+
+        tallies = dated_tallies(ratings, tags).select("movie_id", "day", "rating_rows", "tag_rows")
+        return self._start(tallies, update)
 
     def current(self) -> DataFrame:
         """Return the rating and tag events of each movie and day."""
@@ -43,18 +44,18 @@ class LabelStream(StreamJob):
     """Keeps the mean rating and label of every rated catalog movie."""
 
     def start(self, movies: DataFrame, ratings: DataFrame) -> StreamingQuery:
-        """Start on a static catalog and a stream of ratings."""
-        self._movies = movies
-        return self._start(rating_totals(ratings))
+        """Start on a static catalog and a stream of ratings.
 
-    def update(self, draft: Draft, batch: DataFrame) -> None:
-        """Upsert the movies with new ratings and those that the threshold has moved past."""
+        Each batch upserts the movies with new ratings and those that the threshold moves past.
+        """
 
         def build(totals: DataFrame, threshold: Column) -> DataFrame:
-            labelled = label_movies(self._movies, totals, threshold)
-            return labelled.select(*LABEL_COLUMNS).drop("threshold")
+            return label_movies(movies, totals, threshold).select(*LABEL_COLUMNS).drop("threshold")
+
+        def update(draft: Draft, changed_totals: DataFrame) -> None:
+            refresh_labelled(draft, LABELS, changed_totals, build)
 
-        refresh_labelled(draft, LABELS, batch, build)
+        return self._start(rating_totals(ratings), update)
 
     def current(self) -> DataFrame:
         """Return the labels with the current threshold."""
@@ -67,50 +68,53 @@ class TopTagsStream(StreamJob):
     """Publishes the most used tags with their running share of all tag rows."""
 
     def start(self, tags: DataFrame, top_n: int) -> StreamingQuery:
-        """Start on a stream of tags."""
-        self._top_n = top_n
-        # The rollup's row with a null tag holds the grand totals.
-        counts = tags.select("movie_id", normalize_tag("tag").alias("tag")).rollup("tag")
-        return self._start(
-            counts.agg(F.count("movie_id").alias("tag_events"), F.count("*").alias("rows_read"))
-        )
-
-    def update(self, draft: Draft, batch: DataFrame) -> None:
-        """Rank the changed tags against the last leaders. Counts only rise, so no other can lead."""
-        if draft.has(TOP_TAGS):
-            contenders = batch.union(draft.read(TOP_TAGS).select(*batch.columns)).groupBy("tag")
-            batch = contenders.agg(*(F.max(name).alias(name) for name in batch.columns[1:]))
-        ranking = Window.orderBy(*by_use())
-        leaders = (
-            batch.orderBy(F.isnotnull("tag"), *by_use())
-            .limit(self._top_n + 1)
-            .withColumn("rows_read", F.max("rows_read").over(Window.partitionBy()))
-            .where(F.isnotnull("tag"))
-            .withColumn("tag_rank", F.row_number().over(ranking))
-            .withColumn(
-                "running_percent", 100.0 * F.sum("tag_events").over(ranking) / F.col("rows_read")
-            )
-        )
-        draft.replace(TOP_TAGS, leaders)
+        """Start on a stream of tags.
+
+        Counts only rise, so each batch need rank just its changed tags against the last leaders.
+        """
+
+        def update(draft: Draft, contenders: DataFrame) -> None:
+            if draft.has(TOP_TAGS):
+                both = contenders.union(draft.read(TOP_TAGS).select(*contenders.columns))
+                latest = (F.max(name).alias(name) for name in ("tag_events", "rows_read"))
+                contenders = both.groupBy("tag").agg(*latest)
+            draft.replace(TOP_TAGS, _leaders(contenders, top_n))
+
+        by_tag = tags.select("movie_id", normalize_tag("tag").alias("tag")).rollup("tag")
+        counts = [F.count("movie_id").alias("tag_events"), F.count("*").alias("rows_read")]
+        return self._start(by_tag.agg(*counts), update)
 
     def current(self) -> DataFrame:
         """Return the leading tags."""
         return self.store.read(TOP_TAGS).select("tag", "tag_rank", "tag_events", "running_percent")
 
 
+def _leaders(counts: DataFrame, top_n: int) -> DataFrame:
+    """Rank the first tags of a rollup, whose row with a null tag holds the grand total."""
+    ranking = Window.orderBy(*by_use())
+    percent = 100.0 * F.sum("tag_events").over(ranking) / F.col("rows_read")
+    return (
+        counts.orderBy(F.isnotnull("tag"), *by_use())
+        .limit(top_n + 1)
+        .withColumn("rows_read", F.max("rows_read").over(Window.partitionBy()))
+        .where(F.isnotnull("tag"))
+        .withColumns({"tag_rank": F.row_number().over(ranking), "running_percent": percent})
+    )
+
+
 class MetricsStream(StreamJob):
     """Keeps accuracy, precision and recall per trial and split, counting retried rows once."""
 
     def start(self, predictions: DataFrame) -> StreamingQuery:
-        """Start on a stream of logged predictions."""
-        distinct = predictions.dropDuplicates(["trial", "round_no", "fold_no", "movie_id"])
-        return self._start(confusion_counts(distinct, ["trial", "split_name"], "actual"))
+        """Start on a stream of logged predictions. Each batch upserts the metrics it changes."""
 
-    def update(self, draft: Draft, batch: DataFrame) -> None:
-        """Upsert the metrics of the trials and splits that got new predictions."""
-        scored_rows = F.col("row_count").alias("scored_rows")
-        columns = ["trial", "split_name", scored_rows, "unscored_rows", *SCORES]
-        draft.upsert(METRICS, with_scores(batch).select(*columns))
+        def update(draft: Draft, confusion: DataFrame) -> None:
+            scored_rows = F.col("row_count").alias("scored_rows")
+            columns = ["trial", "split_name", scored_rows, "unscored_rows", *SCORES]
+            draft.upsert(METRICS, with_scores(confusion).select(*columns))
+
+        distinct = predictions.dropDuplicates(["trial", "round_no", "fold_no", "movie_id"])
+        return self._start(confusion_counts(distinct, ["trial", "split_name"], "actual"), update)
 
     def current(self) -> DataFrame:
         """Return the metrics."""

@@ -38,39 +38,37 @@ class TagFeatureStream(StreamJob):
         """Start on a static catalog and streams of ratings and tags."""
         if options.binned or not options.with_tags:
             raise ValueError("this stream keeps tag features, and no bins")
-        self._movies, self._options = movies, options
-        return self._start(event_tallies(ratings, tags))
-
-    def update(self, draft: Draft, batch: DataFrame) -> None:
-        """Rebuild the movies that have new events, or a tag that entered or left the top."""
-        keys = ["movie_id", "day", "tag"]
-        sums = [total(name).alias(name) for name in batch.columns if name not in keys]
-        added = draft.upsert(TALLIES, batch.groupBy(*keys).agg(*sums))
-        draft.upsert(TAG_COUNTS, tag_counts(added.dropna(subset="tag")))
-        kept = Lookup.of(most_used(draft.read(TAG_COUNTS), self._options.top_tags).select("tag"))
-
-        def counting(tallies: DataFrame) -> DataFrame:
-            return tallies.where(F.isnull("tag")).union(only_kept(tallies, kept))
-
-        def build(totals: DataFrame, threshold: Column) -> DataFrame:
-            tallies = draft.read(TALLIES, only=lambda rows: movies_of(totals)(only_kept(rows, kept)))
-            tag_block = tag_features(tallies, kept, self._options)
-            return feature_rows(self._movies, totals, tag_block, threshold)
-
-        tallies = counting(added)
-        if draft.has(KEPT_TAGS):
-            touched = movies_of(tallies, _with_shifted_tag(draft, kept))
-            tallies = draft.read(TALLIES, only=lambda rows: touched(counting(rows)))
-        refresh_labelled(draft, FEATURES, movie_totals(daily_totals(tallies)), build)
-        draft.replace(KEPT_TAGS, kept.table)
+
+        def update(draft: Draft, batch: DataFrame) -> None:
+            added = draft.upsert(TALLIES, TALLIES.merge(batch))
+            draft.upsert(TAG_COUNTS, tag_counts(added.dropna(subset="tag")))
+            kept = Lookup.of(most_used(draft.read(TAG_COUNTS), options.top_tags).select("tag"))
+
+            def build(totals: DataFrame, threshold: Column) -> DataFrame:
+                stale = movies_of(totals)
+                tallies = draft.read(TALLIES, only=lambda rows: stale(only_kept(rows, kept)))
+                return feature_rows(movies, totals, tag_features(tallies, kept, options), threshold)
+
+            refresh_labelled(draft, FEATURES, _changed_totals(draft, added, kept), build)
+            draft.replace(KEPT_TAGS, kept.table)
+
+        return self._start(event_tallies(ratings, tags), update)
 
     def current(self) -> DataFrame:
         """Return the feature table."""
         return self.store.read(FEATURES)
 
 
-def _with_shifted_tag(draft: Draft, kept: Lookup) -> DataFrame:
-    """Read the tallies of the tags that are kept now or were before, but not both."""
-    both = kept.table.union(draft.read(KEPT_TAGS))
-    shifted = Lookup.of(both.groupBy("tag").count().where("count = 1"))
-    return draft.read(TALLIES, only=lambda rows: only_kept(rows, shifted))
+def _changed_totals(draft: Draft, added: DataFrame, kept: Lookup) -> DataFrame:
+    """Total the movies that have new events, or a tag that has entered or left the top."""
+
+    def activity(tallies: DataFrame) -> DataFrame:
+        return tallies.where(F.isnull("tag")).union(only_kept(tallies, kept))
+
+    tallies = activity(added)
+    if draft.has(KEPT_TAGS):
+        now_or_before = kept.table.union(draft.read(KEPT_TAGS))
+        shifted = Lookup.of(now_or_before.groupBy("tag").count().where("count = 1"))
+        changed = movies_of(tallies, draft.read(TALLIES, only=lambda rows: only_kept(rows, shifted)))
+        tallies = draft.read(TALLIES, only=lambda rows: changed(activity(rows)))
+    return movie_totals(daily_totals(tallies))

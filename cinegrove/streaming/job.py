@@ -1,7 +1,6 @@
 """What all streaming jobs share: checkpoints, triggers and exactly-once updates of a store."""
 
-from abc import ABC, abstractmethod
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +8,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from cinegrove.sources.store import Draft, Store
 
+Update = Callable[[Draft, DataFrame], None]
+
 # State is kept on disk rather than on the heap, and only its changes are uploaded.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -38,7 +39,7 @@ def stream_writer(rows: DataFrame, checkpoint_folder: str, every: str | None) ->
     return rows.writeStream.option("checkpointLocation", checkpoint_folder).trigger(**trigger)
 
 
-class StreamJob(ABC):
+class StreamJob:
     """A stream that keeps tables in an output folder current.
 
     Each micro-batch is applied in one transaction together with its number. A batch that Spark
@@ -57,24 +58,18 @@ class StreamJob(ABC):
         self.store = Store(spark, output_dir)
         self._every = every
 
-    @abstractmethod
-    def update(self, draft: Draft, batch: DataFrame) -> None:
-        """Apply one micro-batch to the stored tables."""
+    def _start(self, rows: DataFrame, update: Update) -> StreamingQuery:
+        """Start a query that hands the new or changed ``rows`` of each batch to ``update``."""
 
-    @abstractmethod
-    def current(self) -> DataFrame:
-        """Return the result as of the last micro-batch."""
+        def apply_once(batch: DataFrame, batch_id: int) -> None:
+            if batch_id <= self.store.snapshot().notes.get("batch_id", -1):
+                # Spark's own state moves on only if the batch is consumed.
+                batch.write.format("noop").mode("append").save()
+                return
+            with self.store.transaction() as draft:
+                draft.notes["batch_id"] = batch_id
+                update(draft, batch)
 
-    def _start(self, rows: DataFrame) -> StreamingQuery:
         writer = stream_writer(rows, self.store.folder / "_stream", self._every)
         with _state_defaults(rows.sparkSession):
-            return writer.outputMode("update").foreachBatch(self._apply_once).start()
-
-    def _apply_once(self, batch: DataFrame, batch_id: int) -> None:
-        if batch_id <= self.store.snapshot().notes.get("batch_id", -1):
-            # Spark's own state moves on only if the batch is consumed.
-            batch.write.format("noop").mode("append").save()
-            return
-        with self.store.transaction() as draft:
-            draft.notes["batch_id"] = batch_id
-            self.update(draft, batch)
+            return writer.outputMode("update").foreachBatch(apply_once).start()

@@ -26,14 +26,17 @@ class RescoringStream(StreamJob):
     def start(
         self, movies: DataFrame, trees: DataFrame, ratings: DataFrame, tags: DataFrame
     ) -> StreamingQuery:
-        """Start on a static catalog and trees, and streams of ratings and tags."""
-        self._movies, self._forest = movies, Forest.of(trees)
-        return self._start(dated_tallies(ratings, tags).drop("tag"))
+        """Start on a static catalog and trees, and streams of ratings and tags.
 
-    def update(self, draft: Draft, batch: DataFrame) -> None:
-        """Score again just the movies whose activity the batch changes."""
-        vectors = unlabelled_vectors(self._movies.join(add_events(draft, batch), "movie_id"))
-        draft.upsert(VOTES, majority_votes(self._forest.predict(vectors), "total_interacts"))
+        Each batch scores just the movies whose activity it changes.
+        """
+        forest = Forest.of(trees)
+
+        def update(draft: Draft, batch: DataFrame) -> None:
+            vectors = unlabelled_vectors(movies.join(add_events(draft, batch), "movie_id"))
+            draft.upsert(VOTES, majority_votes(forest.predict(vectors), "total_interacts"))
+
+        return self._start(dated_tallies(ratings, tags).drop("tag"), update)
 
     def current(self) -> DataFrame:
         """Return the votes."""
@@ -56,20 +59,19 @@ class RetrainingStream(StreamJob):
         split: SplitOptions = SplitOptions(),
     ) -> StreamingQuery:
         """Start on a static catalog and streams of ratings and tags."""
-        self._movies, self._limits, self._split = movies, limits, split
-        return self._start(event_tallies(ratings, tags).drop("tag"))
-
-    def update(self, draft: Draft, batch: DataFrame) -> None:
-        """Bring the movie totals up to date, cross-validate, and publish the best fold's tree."""
-        round_no = draft.notes["batch_id"]
-        draft.upsert(MOVIE_TOTALS, add_events(draft, batch))
-        vectors = checkpoint(labelled_vectors(feature_rows(self._movies, draft.read(MOVIE_TOTALS))))
-        examples = with_folds(vectors, draw_splits(vectors, [round_no], self._split), [round_no])
-        validation = CrossValidation.fit(examples, {round_no: self._limits}, self._split.folds)
-        records = validation.log_records(validation.fold_scores())
-        logged = draft.append(RUN_LOG, records.withColumnRenamed("trial_no", "round_no"))
-        is_best = F.col("fold_no") == logged.first().best_model_index
-        draft.append(TREES, named_trees(validation).where(is_best))
+
+        def update(draft: Draft, batch: DataFrame) -> None:
+            draft.upsert(MOVIE_TOTALS, add_events(draft, batch))
+            vectors = checkpoint(labelled_vectors(feature_rows(movies, draft.read(MOVIE_TOTALS))))
+            rounds = [draft.notes["batch_id"]]
+            examples = with_folds(vectors, draw_splits(vectors, rounds, split), rounds)
+            validation = CrossValidation.fit(examples, dict.fromkeys(rounds, limits), split.folds)
+            records = validation.log_records(validation.fold_scores())
+            logged = draft.append(RUN_LOG, records.withColumnRenamed("trial_no", "round_no"))
+            is_best = F.col("fold_no") == logged.first().best_model_index
+            draft.append(TREES, named_trees(validation).where(is_best))
+
+        return self._start(event_tallies(ratings, tags).drop("tag"), update)
 
     def trees(self) -> DataFrame:
         """Return the published trees. The newest has the highest ``tree_id``."""
