@@ -55,7 +55,8 @@ def murmur3(text: Column) -> Column:
         state = _fold(_multiply(_fold(state, 13), _FINAL_FACTORS[1]), 16)
         return F.shiftright(F.shiftleft(state, 32), 32)
 
-    return F.aggregate(F.sequence(F.lit(0), length, F.lit(4)), F.lit(0).cast("long"), absorb, finish)
+    offsets = F.sequence(F.lit(0), length, F.lit(4))
+    return F.aggregate(offsets, F.lit(0).cast("long"), absorb, finish)
 
 
 def signed_bucket(hashed: Column, buckets: int) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cinegrove.functions.numbers import nan_to_null, total
-from cinegrove.operators.activity import event_tallies, event_totals, tag_tallies
+from cinegrove.operators.activity import event_tallies, tag_tallies
 from cinegrove.operators.combine import side_by_side, union_all
 from cinegrove.operators.labels import rated_movies
 from cinegrove.operators.lookup import Lookup
@@ -34,14 +34,20 @@ def _nulls_and_nans(table: DataFrame) -> dict[str, Column]:
 def missing_values(data: MovieData) -> DataFrame:
     """Count nulls and NaNs in every input column, and the feature values that become 0."""
     inputs = {"movies": data.movies, "ratings": data.ratings, "movie_tags": data.tags}
-    rated = event_totals(data.ratings, data.tags).where(F.col("rating_rows") > 0)
-    days = F.col("active_days")
+    # The first and last day tell none, one and more active days apart, without totals per day.
+    rated = (
+        event_tallies(data.ratings, data.tags)
+        .groupBy("movie_id")
+        .agg(F.sum("rating_count").alias("ratings"), (F.max("day") - F.min("day")).alias("span"))
+        .where(F.isnotnull("ratings"))
+    )
+    is_idle = F.isnull("span")
     is_undefined = {
-        "mean_rating": F.col("rating_count") == 0,
-        "max_day_interacts": days == 0,
-        "mean_day_interacts": days == 0,
-        "var_day_interacts": days < 2,
-        "total_interacts": days == 0,
+        "mean_rating": F.col("ratings") == 0,
+        "max_day_interacts": is_idle,
+        "mean_day_interacts": is_idle,
+        "var_day_interacts": is_idle | (F.col("span") == 0),
+        "total_interacts": is_idle,
     }
     audits = [_count_missing(name, table, _nulls_and_nans(table)) for name, table in inputs.items()]
     features = rated.join(data.movies, "movie_id", "left_semi")

@@ -9,7 +9,7 @@ from cinegrove.functions.numbers import first_highest, share, total
 from cinegrove.functions.text import genre_terms
 from cinegrove.operators.lookup import Lookup
 from cinegrove.operators.ranking import mark_best
-from cinegrove.sources.run_logs import FOLD_METRICS, TEST_METRICS
+from cinegrove.sources.run_logs import FOLD_METRICS, METRICS, TEST_METRICS
 
 SPLITS = ("train", "validation", "test")
 SCORES = ("accuracy", "precision_score", "recall_score")
@@ -57,7 +57,7 @@ def fold_scores(scores: DataFrame, by: Sequence[str]) -> DataFrame:
 
     ``is_best`` marks the highest validation accuracy within ``by``, the lowest fold on a tie.
     """
-    measures = dict(zip(("rows", "acc", "precision", "recall"), ("row_count", *SCORES), strict=True))
+    measures = {"rows": "row_count", **dict(zip(METRICS, SCORES, strict=True))}
     columns = [
         total(F.when(F.col("split_name") == split, F.col(column))).alias(f"{split}_{measure}")
         for split in SPLITS

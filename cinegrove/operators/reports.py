@@ -46,7 +46,8 @@ def round_report(logs: DataFrame, *keep: str) -> DataFrame:
 def split_accuracies(logs: DataFrame, *keep: str) -> DataFrame:
     """List the best fold's accuracy with one row per round and split."""
     metrics = best_fold_metrics(F.col("record"))
-    by_split = F.map_from_arrays(F.lit(list(SPLITS)), F.array(*(metrics[f"{s}_acc"] for s in SPLITS)))
+    accuracies = F.array(*(metrics[f"{split}_acc"] for split in SPLITS))
+    by_split = F.map_from_arrays(F.lit(list(SPLITS)), accuracies)
     entries = F.explode(by_split).alias("split_name", "accuracy")
     return _records(logs, *keep).select(*keep, _round_label(), entries)
 

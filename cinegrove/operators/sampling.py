@@ -63,6 +63,7 @@ def draw_splits(
 ) -> DataFrame:
     """Do ``draw_holdouts`` and ``deal_folds`` in one shuffle. Held-out movies get ``HOLDOUT``."""
     rows = _for_each_round(labelled.select("movie_id", "label"), rounds)
-    fold = F.when(_is_held_out(options.holdout_share), HOLDOUT).otherwise(_dealt_fold(options.folds))
     counted = _count_off(rows, options.seed, good=F.col("label"))
+    is_held_out = _is_held_out(options.holdout_share)
+    fold = F.when(is_held_out, HOLDOUT).otherwise(_dealt_fold(options.folds))
     return counted.select("movie_id", "round_no", fold.alias("fold_no"))

@@ -160,12 +160,10 @@ def best_split_of_each_feature(
         tolerance: How far ``split_gini`` may lie above the feature's lowest. Above 0, the search
             runs on a grid instead of on every value. The counts are exact either way.
     """
-    vectors = checkpoint(vectors.select("label", "features"))
+    vectors = checkpoint(vectors.select(F.lit(0).cast("long").alias("node"), "label", "features"))
     rows, good = vectors.agg(F.count("*"), total("label")).first()
     root = {"node": 0, "node_rows": rows, "node_good": good, "min_leaf": min_leaf}
     nodes = Nodes.of(vectors.sparkSession, [root])
-    entries = vectors.select(
-        F.lit(0).cast("long").alias("node"), "label", F.explode("features").alias("feature", "value")
-    )
+    entries = vectors.select("node", "label", F.explode("features").alias("feature", "value"))
     cells = _coarse_cells(entries, nodes, tolerance) if tolerance else value_cells(entries)
     return best_cuts(contending_cuts(cells, nodes), "node", "feature").drop("node")

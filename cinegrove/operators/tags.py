@@ -29,9 +29,14 @@ def tag_counts(tallies: DataFrame) -> DataFrame:
 
 
 def most_used(counts: DataFrame, top_n: int) -> DataFrame:
-    """Rank the first ``top_n`` tags from 1. Each task passes on no more than that many."""
+    """Take the first ``top_n`` tags. Each task passes on no more than that many."""
+    return counts.orderBy(*by_use()).limit(top_n).select("tag", "tag_events")
+
+
+def top_ranks(counts: DataFrame, top_n: int) -> DataFrame:
+    """Number the first ``top_n`` tags from 1, as ``tag_rank``."""
     rank = F.row_number().over(Window.orderBy(*by_use())).alias("tag_rank")
-    return counts.orderBy(*by_use()).limit(top_n).select("tag", rank, "tag_events")
+    return most_used(counts, top_n).select("tag", rank, "tag_events")
 
 
 def keep_most_used(tallies: DataFrame, top_n: int) -> Lookup:
@@ -81,24 +86,23 @@ def tag_documents(kept_tallies: DataFrame) -> DataFrame:
 
 def cut_coverage(tallies: DataFrame, movies: DataFrame, cuts: Sequence[int]) -> DataFrame:
     """Show for each number of kept tags how many tag events and how many ``movies`` it covers."""
-    ranked = keep_most_used(tallies, max(cuts))
-    best_ranks = ranked.join(tallies, "tag").groupBy("movie_id").agg(F.min("tag_rank").alias("rank"))
-    rank = F.col("tag_rank")
+    ranked, rank = Lookup.of(top_ranks(tag_counts(tallies), max(cuts))), F.col("tag_rank")
+    best_ranks = ranked.join(tallies, "tag").groupBy("movie_id").agg(F.min(rank).alias("tag_rank"))
+
+    def per_cut(amount: Column) -> Column:
+        return F.array(*(total(F.when(rank <= cut, amount)) for cut in cuts))
+
     summary = side_by_side(
-        tallies.agg(total("tag_rows").alias("all_rows")),
+        tallies.agg(total("tag_rows").alias("all_rows"), F.lit(list(cuts)).alias("top_n")),
         ranked.table.agg(
-            F.array(*(F.count_if(rank <= cut) for cut in cuts)).alias("kept_tags"),
-            F.array(*(total(F.when(rank <= cut, F.col("tag_events"))) for cut in cuts)).alias(
-                "kept_events"
-            ),
+            per_cut(F.lit(1)).alias("kept_tags"), per_cut(F.col("tag_events")).alias("kept_events")
         ),
         movies.join(best_ranks, "movie_id", "left").agg(
-            F.count("*").alias("all_movies"),
-            F.array(*(F.count_if(F.col("rank") <= cut) for cut in cuts)).alias("tagged_movies"),
+            F.count("*").alias("all_movies"), per_cut(F.lit(1)).alias("tagged_movies")
         ),
-    ).withColumn("top_n", F.lit(list(cuts)))
-    per_cut = F.inline(F.arrays_zip("top_n", "kept_tags", "kept_events", "tagged_movies"))
-    return summary.select("all_rows", "all_movies", per_cut).select(
+    )
+    each_cut = F.inline(F.arrays_zip("top_n", "kept_tags", "kept_events", "tagged_movies"))
+    return summary.select("all_rows", "all_movies", each_cut).select(
         "top_n",
         "kept_tags",
         "kept_events",

@@ -128,6 +128,9 @@ def _best_cut_of_each_node(routed: DataFrame, nodes: Nodes, codes: Lookup) -> li
 
 
 def _as_forest(spark: SparkSession, trees: Mapping[int, _Tree], depth: int) -> Forest:
-    records = [{"tree_id": key, "nodes": list(map(vars, tree.nodes))} for key, tree in trees.items()]
+    records = [
+        {"tree_id": tree_id, "nodes": [vars(node) for node in tree.nodes]}
+        for tree_id, tree in trees.items()
+    ]
     lookup = Lookup.of_records(spark, records, f"tree_id BIGINT, nodes {TREE_NODES}")
     return Forest(lookup, tuple(trees), depth)

@@ -37,6 +37,10 @@ def with_folds(vectors: DataFrame, splits: DataFrame, rounds: Sequence[int]) ->
     return vectors.join(splits.groupBy("movie_id").agg(folds), "movie_id")
 
 
+def _fold_numbers(folds: int) -> Column:
+    return F.sequence(F.lit(0), F.lit(folds - 1))
+
+
 @dataclass(frozen=True)
 class CrossValidation:
     """Fold trees with the examples that they belong to. Each tree left out one fold."""
@@ -55,7 +59,7 @@ class CrossValidation:
         """Grow the fold trees of each trial on labelled vectors with a map ``folds`` by trial."""
 
         def learners(entry: Column) -> Column:
-            others = F.array_remove(F.lit(list(range(folds))), entry["value"])
+            others = F.array_remove(_fold_numbers(folds), entry["value"])
             return F.transform(others, lambda fold: entry["key"].cast("long") * folds + fold)
 
         in_pool = F.filter(F.map_entries("folds"), lambda entry: entry["value"] != HOLDOUT)
@@ -73,22 +77,26 @@ class CrossValidation:
         return self._with_trial_and_fold(self.forest.trees.table)
 
     def scores(self) -> DataFrame:
-        """Score each tree on its ``train``, ``validation`` and ``test`` movies, in one pass."""
-        all_folds = F.lit(list(range(self.folds)))
-        own_fold = F.col("own_fold")
-        split = (
+        """Score each tree on its ``train``, ``validation`` and ``test`` movies, in one pass.
+
+        The pass runs now. Its three rows per tree are then held locally, so they are free to reuse.
+        """
+        own_fold, fold_no = F.col("own_fold"), F.col("fold_no")
+        split_no = (
             F.when(own_fold == HOLDOUT, SPLITS.index("test"))
-            .when(own_fold == F.col("fold_no"), SPLITS.index("validation"))
+            .when(own_fold == fold_no, SPLITS.index("validation"))
             .otherwise(SPLITS.index("train"))
         )
-        predictions = self._predict(self._by_trial().withColumn("fold_no", F.explode(all_folds)))
-        counts = confusion_counts(predictions.withColumn("split", split), ["tree_id", "split"], "label")
-        found = {(row.tree_id, row.split): row.asDict() for row in counts.collect()}
-        nothing = dict.fromkeys(CELLS, 0)
+        for_each_tree = self._by_trial().withColumn("fold_no", F.explode(_fold_numbers(self.folds)))
+        predictions = self._predict(for_each_tree).withColumn("split_no", split_no)
+        counts = confusion_counts(predictions, ["tree_id", "split_no"], "label").collect()
+
+        found = {(row.tree_id, row.split_no): row.asDict() for row in counts}
+        no_movies = dict.fromkeys(CELLS, 0)
         records = [
-            {**found.get((tree_id, split_no), nothing), "tree_id": tree_id, "split_name": name}
+            {**found.get((tree_id, number), no_movies), "tree_id": tree_id, "split_name": name}
             for tree_id in self.forest.tree_ids
-            for split_no, name in enumerate(SPLITS)
+            for number, name in enumerate(SPLITS)
         ]
         schema = "tree_id BIGINT, split_name STRING, tp BIGINT, fp BIGINT, fn BIGINT, tn BIGINT"
         confusion = local_table(self.examples.sparkSession, records, schema)
@@ -120,7 +128,8 @@ class CrossValidation:
 
     def importance_summary(self, features: DataFrame) -> DataFrame:
         """Count the trees that use each ``feature``, and average its importance over all trees."""
-        used = feature_importances(self.forest.trees.table).groupBy("feature").agg(
+        importances = feature_importances(self.forest.trees.table)
+        used = importances.groupBy("feature").agg(
             F.count("*").cast("int").alias("trees_using"),
             (F.sum("importance") / len(self.forest.tree_ids)).alias("mean_importance"),
         )

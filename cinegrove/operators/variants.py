@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cinegrove.operators.activity import daily_totals, movie_totals, rating_tallies, tag_tallies
 from cinegrove.operators.features import bin_activity, feature_rows, tag_features
 from cinegrove.operators.lookup import Lookup
-from cinegrove.operators.tags import keep_most_used
+from cinegrove.operators.tags import tag_counts, top_ranks
 from cinegrove.options import FeatureOptions
 from cinegrove.session import checkpoint
 from cinegrove.sources.tables import MovieData
@@ -26,7 +26,7 @@ class FeatureVariants:
         self._movies = data.movies
         self._tags = tag_tallies(data.tags)
         cuts = sorted({_cut(options) for options in variants})
-        self._ranked = keep_most_used(self._tags, cuts[-1])
+        self._ranked = Lookup.of(top_ranks(tag_counts(self._tags), cuts[-1]))
         totals = self._totals_per_cut(rating_tallies(data.ratings), cuts)
         self._totals = {cut: totals.where(F.col("cut") == cut) for cut in cuts}
         binned_cuts = {_cut(options) for options in variants if options.binned}

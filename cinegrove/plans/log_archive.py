@@ -18,9 +18,9 @@ FOLDER_LOGS = Table("folder_logs", newest("output_folder", by=["started_at", "ex
 
 def readable_logs(store: Store, logs: DataFrame, fields: list[str]) -> DataFrame:
     """Parse run logs once, store those that are missing or unreadable, and return the others."""
-    parsed = with_rounds(logs, fields).withColumn("reason", log_fault())
-    is_readable = F.isnull("reason")
-    parsed = checkpoint(parsed.withColumn("summary_json", F.when(~is_readable, F.col("summary_json"))))
+    is_readable = F.isnotnull("rounds")
+    faults = {"summary_json": F.when(~is_readable, F.col("summary_json")), "reason": log_fault()}
+    parsed = checkpoint(with_rounds(logs, fields).withColumns(faults))
     store.publish(UNREADABLE_LOGS, parsed.where(~is_readable).drop("rounds"))
     return parsed.where(is_readable).drop("summary_json", "reason")
 

@@ -95,6 +95,7 @@ def compare_variants(
     described = local_table(
         folds.sparkSession,
         [describe(trial_no, options) for trial_no, options in enumerate(variants)],
-        "trial_no INT, tag_mode STRING, top_n INT, binned BOOLEAN, tag_terms INT, feature_count INT",
+        "trial_no INT, tag_mode STRING, top_n INT, binned BOOLEAN,"
+        " tag_terms INT, feature_count INT",
     )
     return described.join(_mean_accuracies(scores, "trial_no"), "trial_no").drop("trial_no")

@@ -73,7 +73,9 @@ term_counts AS (
 # MurmurHash3 (x86, 32 bits, seed 0) of every term. The last block holds the trailing bytes.
 # Multiplying by 2^32 + 1 writes a word twice, so that a shift rotates it.
 HASHED_TERMS = """
-term_bytes AS (SELECT DISTINCT term, hex(encode(term)) AS digits, strlen(term) AS n FROM term_counts),
+term_bytes AS (
+    SELECT DISTINCT term, hex(encode(term)) AS digits, strlen(term) AS n FROM term_counts
+),
 term_words AS (
     SELECT term, n, list_transform(range(0, n + 1, 4), lambda start: list_sum(list_transform(
         range(4), lambda i: ('0x0' || substr(digits, 2 * (start + i) + 1, 2))::BIGINT << (8 * i)
@@ -85,7 +87,8 @@ term_blocks AS (
     ) AS blocks FROM term_words
 ),
 term_states AS (
-    SELECT term, xor(xor(blocks[-1], n), list_reduce([0::HUGEINT] || blocks[:-2], lambda state, block:
+    SELECT term, xor(xor(blocks[-1], n), list_reduce(
+        [0::HUGEINT] || blocks[:-2], lambda state, block:
         (((xor(state, block) * 4294967297) >> 19) * 5 + 3864292196) % 4294967296
     )) AS h0 FROM term_blocks
 ),
@@ -142,7 +145,7 @@ deciles AS (
 ),
 quantile_bins AS (
     SELECT movie_id, total_interacts,
-           len(list_filter(edges[2:-2], lambda edge: edge <= total_interacts + 1e-8))::INT AS bin_no,
+           len(list_filter(edges[2:-2], lambda e: e <= total_interacts + 1e-8))::INT AS bin_no,
            edges[bin_no + 1] AS lower_edge, coalesce(edges[bin_no + 2], edges[1]) AS upper_edge
     FROM (
         SELECT *, (

@@ -108,7 +108,8 @@ def cross_validation_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every fold's tree, with counted tags, on its training and its validation movies."""
     scores = _validate(_features(spark, data_dir, FeatureOptions("counted")), data_dir).scores()
     keys = [F.col("trial_no").alias("round_no"), "fold_no", "split_name"]
-    measures = ["row_count", "good_rows", *CELLS, *SCORES, "neg_mse"]
+    neg_mse = (F.col("accuracy") - 1).alias("neg_mse")
+    measures = ["row_count", "good_rows", *CELLS, *SCORES, neg_mse]
     return scores.where(F.col("split_name") != "test").select(*keys, *measures)
 
 

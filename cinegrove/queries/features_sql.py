@@ -74,7 +74,8 @@ entries AS (
 )""",
     select="""
 SELECT movie_id, label,
-       (dense_rank() OVER (ORDER BY feature = 'total_interacts', feature) - 1)::INT AS feature_index,
+       (dense_rank() OVER (ORDER BY feature = 'total_interacts', feature) - 1)::INT
+           AS feature_index,
        feature, least(feature_value, 1e11) AS feature_value
 FROM entries""",
 )

@@ -27,7 +27,7 @@ def _rated_movies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the ten most used tags, from which the tag features are made."""
-    return tags.most_used(tags.tag_counts(_tallies(spark, data_dir)), TOP_TAGS)
+    return tags.top_ranks(tags.tag_counts(_tallies(spark, data_dir)), TOP_TAGS)
 
 
 def tag_cumulative_share(spark: SparkSession, data_dir: str) -> DataFrame:

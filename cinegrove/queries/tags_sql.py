@@ -17,7 +17,7 @@ FROM term_counts"""
 
 TOP_TAGS = query(
     RANKED_TAGS,
-    select="SELECT tag, tag_rank::INT AS tag_rank, tag_events FROM ranked_tags WHERE tag_rank <= 10",
+    select="SELECT * REPLACE (tag_rank::INT AS tag_rank) FROM ranked_tags WHERE tag_rank <= 10",
 )
 
 TAG_CUMULATIVE_SHARE = query(RANKED_TAGS, select="SELECT * FROM running_tags")

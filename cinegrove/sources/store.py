@@ -93,7 +93,10 @@ class Snapshot:
         only = only or (lambda rows: rows)
         if table.merge is None or len(paths) == 1:
             return only(reader.load(paths))
-        numbered = (reader.load(path).withColumn(_PART_NO, F.lit(n)) for n, path in enumerate(paths))
+        numbered = [
+            reader.load(path).withColumn(_PART_NO, F.lit(part_no))
+            for part_no, path in enumerate(paths)
+        ]
         return table.merge(only(reduce(DataFrame.union, numbered))).select(*schema.names)
 
 
@@ -109,11 +112,14 @@ class Draft(Snapshot):
         self._tables.pop(table.name, None)
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Add rows to a table."""
-        entry = self._tables.setdefault(table.name, {"schema": rows.schema.jsonValue(), "parts": []})
-        stored = {field.name: field.dataType for field in StructType.fromJson(entry["schema"])}
-        if dict(rows.dtypes) != {name: kind.simpleString() for name, kind in stored.items()}:
+        """Add rows to a table. A note under the table's name no longer holds, and is dropped."""
+        if not self.has(table):
+            self._tables[table.name] = {"schema": rows.schema.jsonValue(), "parts": []}
+        entry = self._tables[table.name]
+        stored = StructType.fromJson(entry["schema"])
+        if dict(rows.dtypes) != {field.name: field.dataType.simpleString() for field in stored}:
             raise ValueError(f"{rows.schema.simpleString()} does not fit table {table.name}")
+        self.notes.pop(table.name, None)
         entry["parts"].append(self._write(table, rows, tier=0))
         return self._read(table, entry["parts"][-1:])
 
@@ -187,8 +193,9 @@ class Store:
             return snapshot.read(table)
         rows = build()
         with self.transaction() as draft:
+            stored = draft.replace(table, rows)
             draft.notes[table.name] = recipe
-            return draft.replace(table, rows)
+        return stored
 
     def _remove_superseded(self, current: set[str]) -> None:
         """Remove parts that this very object wrote and that no mark has listed for a while."""

@@ -1 +1 @@
-"""Structured Streaming jobs. Each can be stopped and started again without losing or doubling input."""
+"""Structured Streaming jobs. A stop and a restart neither lose nor double any input."""

@@ -82,7 +82,7 @@ class TopTagsStream(StreamJob):
 
         by_tag = tags.select("movie_id", normalize_tag("tag").alias("tag")).rollup("tag")
         counts = [F.count("movie_id").alias("tag_events"), F.count("*").alias("rows_read")]
-        return self._start(by_tag.agg(*counts), update)
+        return self._start(by_tag.agg(*counts), update, top_n=top_n)
 
     def current(self) -> DataFrame:
         """Return the leading tags."""

@@ -1,10 +1,11 @@
 """Keeping a feature table with tag features current while the set of top tags shifts."""
 
+from dataclasses import asdict
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cinegrove.functions.numbers import total
 from cinegrove.operators.activity import daily_totals, event_tallies, movie_totals
 from cinegrove.operators.features import feature_rows, tag_features
 from cinegrove.operators.lookup import Lookup
@@ -52,7 +53,7 @@ class TagFeatureStream(StreamJob):
             refresh_labelled(draft, FEATURES, _changed_totals(draft, added, kept), build)
             draft.replace(KEPT_TAGS, kept.table)
 
-        return self._start(event_tallies(ratings, tags), update)
+        return self._start(event_tallies(ratings, tags), update, **asdict(options))
 
     def current(self) -> DataFrame:
         """Return the feature table."""
@@ -69,6 +70,7 @@ def _changed_totals(draft: Draft, added: DataFrame, kept: Lookup) -> DataFrame:
     if draft.has(KEPT_TAGS):
         now_or_before = kept.table.union(draft.read(KEPT_TAGS))
         shifted = Lookup.of(now_or_before.groupBy("tag").count().where("count = 1"))
-        changed = movies_of(tallies, draft.read(TALLIES, only=lambda rows: only_kept(rows, shifted)))
+        with_shifted_tag = draft.read(TALLIES, only=lambda rows: only_kept(rows, shifted))
+        changed = movies_of(tallies, with_shifted_tag)
         tallies = draft.read(TALLIES, only=lambda rows: changed(activity(rows)))
     return movie_totals(daily_totals(tallies))

@@ -58,8 +58,14 @@ class StreamJob:
         self.store = Store(spark, output_dir)
         self._every = every
 
-    def _start(self, rows: DataFrame, update: Update) -> StreamingQuery:
-        """Start a query that hands the new or changed ``rows`` of each batch to ``update``."""
+    def _start(self, rows: DataFrame, update: Update, **settings: object) -> StreamingQuery:
+        """Start a query that hands the new or changed ``rows`` of each batch to ``update``.
+
+        What is stored depends on ``settings``, so a folder cannot be continued with others.
+        """
+        settings = {"job": type(self).__name__, **settings}
+        if (earlier := self.store.snapshot().notes.get("settings", settings)) != settings:
+            raise ValueError(f"{self.store.folder.path} was started with {earlier}")
 
         def apply_once(batch: DataFrame, batch_id: int) -> None:
             if batch_id <= self.store.snapshot().notes.get("batch_id", -1):
@@ -67,7 +73,7 @@ class StreamJob:
                 batch.write.format("noop").mode("append").save()
                 return
             with self.store.transaction() as draft:
-                draft.notes["batch_id"] = batch_id
+                draft.notes.update(batch_id=batch_id, settings=settings)
                 update(draft, batch)
 
         writer = stream_writer(rows, self.store.folder / "_stream", self._every)

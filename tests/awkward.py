@@ -1,4 +1,4 @@
-"""Small tables full of corner cases. Every row, the corrupted ones too, is made up for the tests."""
+"""Small tables of corner cases. Every row, the corrupted ones too, is made up for the tests."""
 
 import json
 from datetime import datetime, timezone

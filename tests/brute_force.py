@@ -55,7 +55,8 @@ def grow(movies: list[Movie], max_depth: int = 3, min_leaf: int = 3, path: str =
     """Grow a tree, as a map from node paths to node table rows."""
     rows, good = len(movies), sum(movie.label for movie in movies)
     may_split = len(path) <= max_depth and 0 < good < rows
-    cut = min(best_cut_of_each_feature(movies, min_leaf).values(), default=None) if may_split else None
+    candidates = best_cut_of_each_feature(movies, min_leaf) if may_split else {}
+    cut = min(candidates.values(), default=None)
     tree = {
         path: {
             "node_path": path,

@@ -17,6 +17,7 @@ def spark():
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
+            "spark.sql.maxMetadataStringLength": "1000",
             # Far from UTC, so that any reliance on the local time zone shows.
             "spark.sql.session.timeZone": "Pacific/Apia",
         }

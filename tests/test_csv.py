@@ -16,13 +16,13 @@ from cinegrove.sources.tables import SCHEMAS
 
 def delivered(spark, texts, file_name="movies.csv"):
     records = [
-        {"line_id": n, "delivery_id": 1, "file_name": file_name, "line_no": n + 2, "line_text": text}
+        dict(line_id=n, delivery_id=1, file_name=file_name, line_no=n + 2, line_text=text)
         for n, text in enumerate(texts)
     ]
     return local_table(spark, records, SCHEMAS["csv_lines"])
 
 
-def judge_in_python(text):
+def read_in_python(text):
     """Give a catalog line's reason for rejection, or its three values."""
     try:
         fields = next(csv.reader([text], strict=True))
@@ -30,7 +30,7 @@ def judge_in_python(text):
         return "bad_quote"
     if len(fields) > 3:
         return "extra_fields"
-    movie_id, *texts = (None if field in MISSING_MARKERS else field for field in (fields + [""] * 2))
+    movie_id, *texts = (None if field in MISSING_MARKERS else field for field in [*fields, "", ""])
     if movie_id and not re.fullmatch("-?[0-9]{1,18}", movie_id):
         return "bad_number"
     return movie_id and int(movie_id), *texts[:2]
@@ -44,7 +44,7 @@ def test_every_short_line_is_read_as_pythons_strict_reader_does(spark):
     rejected = [(row.line_id, row.reason) for row in rejected_lines(lines).collect()]
     assert len(accepted) + len(rejected) == len(texts)
     for line_id, outcome in accepted + rejected:
-        assert outcome == judge_in_python(texts[line_id]), texts[line_id]
+        assert outcome == read_in_python(texts[line_id]), texts[line_id]
 
 
 @pytest.mark.parametrize("quoting", [csv.QUOTE_MINIMAL, csv.QUOTE_ALL])

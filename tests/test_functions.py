@@ -52,7 +52,8 @@ def test_tags_differ_only_by_more_than_case_and_separator(evaluate):
 
 
 def test_only_the_first_term_of_a_tag_has_the_prefix(evaluate):
-    terms = evaluate(lambda tag: tag_terms(normalize_tag(tag)), ["Prize (Best Film)", None], "STRING")
+    tags = ["Prize (Best Film)", None]
+    terms = evaluate(lambda tag: tag_terms(normalize_tag(tag)), tags, "STRING")
     assert terms == [["__tag____tag__prize_", "best_film"], ["__tag____tag__nan"]]
 
 

@@ -8,6 +8,17 @@ import pytest
 from cinegrove import queries
 from tests.compare import assert_same_rows, run_sql
 
+# Jobs that fit something to their input, or return rows even without any.
+ON_EMPTY = {
+    "dataset_counts",
+    "feature_table_hashed_tags_binned",
+    "label_threshold",
+    "missing_value_audit",
+    "saved_tree_predictions",
+    "stream_top_tags",
+    "tag_cut_coverage",
+}
+
 
 def stated_jobs():
     """Pair each job with the constant of its name in the ``*_sql`` module beside it."""
@@ -27,3 +38,8 @@ def test_job_matches_its_sql(spark, request, job, sql, folder):
     expected = run_sql(sql, data_dir)
     assert expected
     assert_same_rows(job(spark, data_dir), expected)
+
+
+@pytest.mark.parametrize(("job", "sql"), [case for case in stated_jobs() if case.id in ON_EMPTY])
+def test_job_matches_its_sql_on_empty_tables(spark, empty_dir, job, sql):
+    assert_same_rows(job(spark, empty_dir), run_sql(sql, empty_dir))

@@ -26,7 +26,8 @@ def assert_frequent(rows, counts):
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_frequent_tags(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
-    counts = {row["tag"]: row["tag_events"] for row in run_sql(tags_sql.TAG_CUMULATIVE_SHARE, data_dir)}
+    exact = run_sql(tags_sql.TAG_CUMULATIVE_SHARE, data_dir)
+    counts = {row["tag"]: row["tag_events"] for row in exact}
     assert_frequent(tags.approx_frequent_tags(spark, data_dir).collect(), counts)
 
 

@@ -10,7 +10,7 @@ from cinegrove.operators.sampling import draw_splits
 from cinegrove.queries import features_sql, labels, streams, streams_sql
 from cinegrove.sources.store import Draft
 from cinegrove.sources.tables import stream_table
-from cinegrove.streaming.aggregates import DailyActivityStream
+from cinegrove.streaming.aggregates import DailyActivityStream, TopTagsStream
 from cinegrove.streaming.models import RetrainingStream
 from tests import awkward, brute_force
 from tests.compare import assert_same_rows, run_sql
@@ -104,6 +104,13 @@ def test_a_running_stream_publishes_as_files_arrive(spark, awkward_dir, tmp_path
         query.stop()
 
 
+def test_a_folder_is_continued_only_by_the_same_job(spark, awkward_dir, tmp_path):
+    streams.stream_top_tags(spark, awkward_dir, str(tmp_path))
+    tags = stream_table(spark, awkward_dir, "movie_tags")
+    with pytest.raises(ValueError, match="'top_n': 10"):
+        TopTagsStream(spark, str(tmp_path)).start(tags, top_n=20)
+
+
 def test_each_retraining_learns_from_all_events_so_far(spark, data_dir, tmp_path):
     output = str(tmp_path / "output")
     for round_no, folder in enumerate(arrivals(tmp_path / "data", data_dir, EVENTS, parts=2)):

@@ -85,7 +85,8 @@ def either_size(request, monkeypatch):
 
 def test_trees_grown_together_equal_brute_force(spark, either_size):
     examples = prepare_examples(as_table(spark, [movies for movies, _ in CASES.values()]))
-    trees = grow_trees(examples, dict(enumerate(limits for _, limits in CASES.values()))).trees.table
+    options = dict(enumerate(limits for _, limits in CASES.values()))
+    trees = grow_trees(examples, options).trees.table
     nodes = rows_of(node_table(trees).drop("node_no", "node_depth"))
     importances = feature_importances(trees).collect()
     for tree_id, (name, (movies, limits)) in enumerate(CASES.items()):
