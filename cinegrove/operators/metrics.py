@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cinegrove.functions.numbers import first_highest, share, total
+from cinegrove.functions.numbers import first_highest, share
 from cinegrove.functions.text import genre_terms
 from cinegrove.operators.lookup import Lookup
 from cinegrove.operators.ranking import mark_best
@@ -58,12 +58,8 @@ def fold_scores(scores: DataFrame, by: Sequence[str]) -> DataFrame:
     ``is_best`` marks the highest validation accuracy within ``by``, the lowest fold on a tie.
     """
     measures = {"rows": "row_count", **dict(zip(METRICS, SCORES, strict=True))}
-    columns = [
-        total(F.when(F.col("split_name") == split, F.col(column))).alias(f"{split}_{measure}")
-        for split in SPLITS
-        for measure, column in measures.items()
-    ]
-    folds = scores.groupBy(*by, "fold_no").agg(*columns)
+    columns = (F.max(column).alias(measure) for measure, column in measures.items())
+    folds = scores.groupBy(*by, "fold_no").pivot("split_name", list(SPLITS)).agg(*columns).fillna(0)
     return mark_best(folds, [F.desc("validation_acc"), "fold_no"], within=by)
 
 

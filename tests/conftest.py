@@ -5,7 +5,7 @@ import os
 import pytest
 
 from cinegrove.session import build_session
-from tests import awkward
+from tests import awkward, planted
 from tests.folders import write_tables
 
 
@@ -45,6 +45,12 @@ def awkward_dir(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("awkward"), awkward.TABLES)
 
 
+@pytest.fixture(scope="session")
+def planted_dir(tmp_path_factory) -> str:
+    """The awkward rows among enough movies for trees to learn a planted signal."""
+    return write_tables(tmp_path_factory.mktemp("planted"), planted.tables())
+
+
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory) -> str:
     """Every table without a single row."""

@@ -14,10 +14,12 @@ from cinegrove.functions.hashing import murmur3, signed_bucket
 from cinegrove.functions.numbers import clip, fill_missing, first_highest
 from cinegrove.functions.text import genre_terms, normalize_tag, tag_terms
 from cinegrove.functions.trees import graphviz_source, node_paths
+from cinegrove.queries.saved_trees import saved_tree_drawings
 from cinegrove.session import local_table
 from cinegrove.sources.tables import TREE_NODES
+from tests import awkward
 
-TEXTS = st.lists(st.text("aZ09_ -|'(.\t\n éÉß́ΣσЖ½泣👍"), min_size=30, max_size=60)
+TEXTS = st.lists(st.text("aZ09_ -|'(.\t\n\u00a0éÉß\u0301ΣσЖ½泣👍"), min_size=30, max_size=60)
 
 
 @pytest.fixture(scope="module")
@@ -122,3 +124,11 @@ def test_a_drawing_has_every_node_and_edge(evaluate):
         '0 -> 1 [label="yes"]; 0 -> 2 [label="no"];',
         "}",
     ]
+
+
+def test_saved_trees_are_drawn_with_their_own_edges(spark, awkward_dir):
+    drawings = dict(saved_tree_drawings(spark, awkward_dir).select("tree_id", "drawing").collect())
+    for tree_id, _, _, nodes in awkward.SAVED_TREES:
+        edges = [f"{node[0]} -> {child}" for node in nodes if node[1] for child in node[3:5]]
+        assert re.findall(r"\d+ -> \d+", drawings[tree_id]) == edges
+        assert drawings[tree_id].count("gini") == len(nodes)

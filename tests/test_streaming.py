@@ -111,9 +111,9 @@ def test_a_folder_is_continued_only_by_the_same_job(spark, awkward_dir, tmp_path
         TopTagsStream(spark, str(tmp_path)).start(tags, top_n=20)
 
 
-def test_each_retraining_learns_from_all_events_so_far(spark, data_dir, tmp_path):
+def test_each_retraining_learns_from_all_events_so_far(spark, planted_dir, tmp_path):
     output = str(tmp_path / "output")
-    for round_no, folder in enumerate(arrivals(tmp_path / "data", data_dir, EVENTS, parts=2)):
+    for round_no, folder in enumerate(arrivals(tmp_path / "data", planted_dir, EVENTS, parts=2)):
         log = sorted(streams.stream_retraining(spark, folder, output).collect())
         trees = sorted(RetrainingStream(spark, output).trees().collect())
         assert len(log) == len(trees) == round_no + 1

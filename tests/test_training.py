@@ -148,9 +148,11 @@ def test_best_split_per_feature(spark, request, folder):
     assert_best_splits(rows, with_counted_tags(data_dir, 10))
 
 
-def test_approx_best_splits(spark, larger_data_dir):
-    rows = training.approx_best_splits(spark, larger_data_dir).collect()
-    assert_best_splits(rows, with_counted_tags(larger_data_dir, 1000), tolerance=0.001)
+@pytest.mark.parametrize("folder", ["larger_data_dir", "planted_dir"])
+def test_approx_best_splits(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    rows = training.approx_best_splits(spark, data_dir).collect()
+    assert_best_splits(rows, with_counted_tags(data_dir, 1000), tolerance=0.001)
 
 
 @pytest.mark.parametrize("folder", ["larger_data_dir", "awkward_dir"])
@@ -163,6 +165,6 @@ def test_tree_fit_exact(spark, request, folder, tmp_path):
     assert stored.select(F.size("nodes")).collect() == [(len(expected),)]
 
 
-def test_tree_fit_wide_tags(spark, data_dir):
-    expected = brute_force.grow(with_counted_tags(data_dir, 1000), max_depth=8)
-    assert_same_rows(training.tree_fit_wide_tags(spark, data_dir), [*expected.values()])
+def test_tree_fit_wide_tags(spark, planted_dir):
+    expected = brute_force.grow(with_counted_tags(planted_dir, 1000), max_depth=8)
+    assert_same_rows(training.tree_fit_wide_tags(spark, planted_dir), [*expected.values()])
