@@ -22,6 +22,13 @@ from cinegrove.session import spread
 
 MIN_DECREASE = 1e-9
 
+_NEXT_NODE = """CASE
+    WHEN nodes[node_no].feature IS NULL THEN node_no
+    WHEN coalesce(features[nodes[node_no].feature], 0) <= nodes[node_no].threshold + {slack}
+        THEN nodes[node_no].left_no
+    ELSE nodes[node_no].right_no
+END"""
+
 
 @dataclass(frozen=True)
 class Forest:
@@ -51,9 +58,7 @@ class Forest:
         code, so one small compiled stage serves any number of them.
         """
         node = F.col("nodes")[F.col("node_no")]
-        value = F.coalesce(F.col("features")[node["feature"]], F.lit(0.0))
-        goes_left = value <= node["threshold"] + slack
-        step = F.coalesce(F.when(goes_left, node["left_no"]).otherwise(node["right_no"]), "node_no")
+        step = F.expr(_NEXT_NODE.format(slack=slack))
         root = F.col("nodes")[0]["node_no"]
         routed = self.trees.join(rows, "tree_id").withColumn("node_no", root)
         for _ in range(self.depth):

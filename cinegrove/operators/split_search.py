@@ -11,18 +11,18 @@ wide the table is.
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cinegrove.functions.numbers import impurity, total
 from cinegrove.operators.lookup import Lookup
 from cinegrove.operators.ranking import SLICE, range_slices, running_totals
-from cinegrove.session import checkpoint
 
+# Values, and Gini indexes, that are no further apart than this count as equal.
 MIN_GAP = 1e-7
 GINI_TIE = 1e-12
+
+# Up to this many rows in a node, one task may order the distinct values of a feature.
 ROWS_PER_WINDOW = 2_000_000
-CELLS_PER_DOUBLING = 16
 
 
 @dataclass(frozen=True)
@@ -50,45 +50,43 @@ def value_cells(entries: DataFrame) -> DataFrame:
     )
 
 
-def _range_cells(entries: DataFrame, *cell_key: Column | str) -> DataFrame:
-    return entries.groupBy("node", "feature", *cell_key).agg(
-        F.min("value").alias("low"),
-        F.max("value").alias("high"),
-        F.count("*").alias("rows"),
-        F.sum("label").alias("good"),
-    )
-
-
-def _scored_cells(cells: DataFrame, nodes: Nodes) -> DataFrame:
+def scored_cells(cells: DataFrame, nodes: Nodes) -> DataFrame:
     """Cut every cell on its side that faces zero, which tries each gap between two values.
 
     Adds the cut's ``threshold``, ``left_rows``, ``left_good`` and, if it is allowed, its
     ``split_gini``. ``rows_below`` and ``good_below`` count all movies below the cell.
     """
-    keys, counts = ["node", "feature"], ["rows", "good"]
+    keys = ["node", "feature"]
     if nodes.is_large:
         cells = range_slices(cells, [*keys, "low"])
-    amounts = {name: F.col(name) for name in counts}
+    amounts = {"rows": F.col("rows"), "good": F.col("good")}
     running = running_totals(cells, ["low"], amounts, keys, neighbours=["low", "high"])
+    # The node's movies that are in no cell have the value 0, between the negative and the positive.
     sides = nodes.lookup.join(running, "node").selectExpr(
         "*",
-        *(f"{n}_before + if(low > 0, node_{n} - {n}_total, 0) AS {n}_below" for n in counts),
-        *(f"{n}_before + if(low > 0, node_{n} - {n}_total, {n}) AS left_{n}" for n in counts),
+        "rows_before + if(low > 0, node_rows - rows_total, 0) AS rows_below",
+        "good_before + if(low > 0, node_good - good_total, 0) AS good_below",
+        "rows_before + if(low > 0, node_rows - rows_total, rows) AS left_rows",
+        "good_before + if(low > 0, node_good - good_total, good) AS left_good",
         "if(low < 0, high, greatest(previous_high, if(rows_total < node_rows, 0, NULL))) AS below",
         "if(low > 0, low, least(next_low, if(rows_total < node_rows, 0, NULL))) AS above",
     )
-    is_allowed = F.expr(
-        f"left_rows >= min_leaf AND node_rows - left_rows >= min_leaf AND above - below > {MIN_GAP}"
+    has_room = "left_rows BETWEEN min_leaf AND node_rows - min_leaf"
+    split_gini = split_gini_sql("left_rows", "left_good")
+    return sides.selectExpr(
+        "*",
+        # Between adjacent doubles the midpoint can round up, which would send both values left.
+        "if((below + above) / 2 < above, (below + above) / 2, below) AS threshold",
+        f"if({has_room} AND above - below > {MIN_GAP}, {split_gini}, NULL) AS split_gini",
     )
-    # Between adjacent doubles the midpoint can round up, which would send both values left.
-    threshold = F.expr("if((below + above) / 2 < above, (below + above) / 2, below)")
-    split_gini = F.when(is_allowed, _split_gini(F.col("left_rows"), F.col("left_good")))
-    return sides.withColumns({"threshold": threshold, "split_gini": split_gini})
 
 
-def _split_gini(left_rows: Column, left_good: Column) -> Column:
-    right = impurity(F.col("node_rows") - left_rows, F.col("node_good") - left_good)
-    return (impurity(left_rows, left_good) + right) / F.col("node_rows")
+def split_gini_sql(left_rows: str, left_good: str) -> str:
+    """State in SQL the mean Gini index of a cut's two sides, weighted by their sizes."""
+    left = f"({left_rows})", f"({left_good})"
+    right = f"(node_rows - {left[0]})", f"(node_good - {left[1]})"
+    sides = (f"2 * double({good}) * ({n} - {good}) / greatest({n}, 1)" for n, good in (left, right))
+    return f"({' + '.join(sides)}) / greatest(node_rows, 1)"
 
 
 def _near_lowest(cuts: DataFrame, within: Sequence[str]) -> DataFrame:
@@ -100,7 +98,7 @@ def _near_lowest(cuts: DataFrame, within: Sequence[str]) -> DataFrame:
 def contending_cuts(cells: DataFrame, nodes: Nodes) -> DataFrame:
     """Score all allowed cuts, and keep those that may be the best of their node and feature."""
     within = ["node", "feature", SLICE] if nodes.is_large else ["node", "feature"]
-    cuts = _scored_cells(cells, nodes).selectExpr(
+    cuts = scored_cells(cells, nodes).selectExpr(
         *within,
         "threshold",
         "split_gini",
@@ -118,52 +116,3 @@ def best_cuts(cuts: DataFrame, *within: str) -> DataFrame:
     fields += [name for name in cuts.columns if name not in (*within, *fields)]
     best = _near_lowest(cuts, within).groupBy(*within).agg(F.min(F.struct(*fields)).alias("cut"))
     return best.select(*within, "cut.*")
-
-
-def _grid_cell(value: Column) -> Column:
-    """Place a non-zero value on a logarithmic grid, which doubles can fill only so far."""
-    return F.struct(F.signum(value), F.floor(F.log2(F.abs(value)) * CELLS_PER_DOUBLING))
-
-
-def _coarse_cells(entries: DataFrame, nodes: Nodes, tolerance: float) -> DataFrame:
-    """Count entries on a coarse grid, by value only where a clearly better cut could hide.
-
-    The split's Gini index is concave in the class counts on the left. So no cut inside a cell
-    beats sending none, all, just the good or just the bad of the cell's movies left (Alsabti,
-    Ranka and Singh, 1998), and most cells need never be looked into.
-    """
-    entries = entries.where(F.col("value") != 0).withColumn("cell", _grid_cell(F.col("value")))
-    grid = _scored_cells(_range_cells(entries, "cell"), Nodes(nodes.lookup, is_large=False))
-    rows, good = F.col("rows"), F.col("good")
-    moves = [(0, 0), (rows, good), (good, good), (rows - good, 0)]
-    bound = F.least(
-        *(_split_gini(F.col("rows_below") + r, F.col("good_below") + g) for r, g in moves)
-    )
-    reached = F.min("split_gini").over(Window.partitionBy("node", "feature"))
-    promising = Lookup.of(
-        grid.withColumn("is_settled", F.coalesce(bound + tolerance >= reached, F.lit(False)))
-        .where((F.col("low") < F.col("high")) & ~F.col("is_settled"))
-        .select("node", "feature", _grid_cell(F.col("low")).alias("cell"), "is_settled")
-    )
-    marked = promising.join(entries, "node", "feature", "cell", how="left")
-    return _range_cells(marked, "cell", F.when(~F.col("is_settled"), F.col("value")))
-
-
-def best_split_of_each_feature(
-    vectors: DataFrame, min_leaf: int, tolerance: float = 0.0
-) -> DataFrame:
-    """Find the threshold of each feature that best separates good from bad movies.
-
-    Args:
-        vectors: One row per movie with its ``label`` and ``features``.
-        min_leaf: The fewest movies on either side. A feature that cannot be cut so has no row.
-        tolerance: How far ``split_gini`` may lie above the feature's lowest. Above 0, the search
-            runs on a grid instead of on every value. The counts are exact either way.
-    """
-    vectors = checkpoint(vectors.select(F.lit(0).cast("long").alias("node"), "label", "features"))
-    rows, good = vectors.agg(F.count("*"), total("label")).first()
-    root = {"node": 0, "node_rows": rows, "node_good": good, "min_leaf": min_leaf}
-    nodes = Nodes.of(vectors.sparkSession, [root])
-    entries = vectors.select("node", "label", F.explode("features").alias("feature", "value"))
-    cells = _coarse_cells(entries, nodes, tolerance) if tolerance else value_cells(entries)
-    return best_cuts(contending_cuts(cells, nodes), "node", "feature").drop("node")

@@ -51,11 +51,11 @@ def refresh_labelled(
     """
     is_first = not draft.has(MOVIE_TOTALS)
     stale = draft.upsert(MOVIE_TOTALS, new_totals)
-    all_totals = draft.read(MOVIE_TOTALS)
     before = stored_threshold(draft.notes)
-    draft.notes["threshold"] = mean_of_means(all_totals).first().threshold
+    draft.notes["threshold"] = mean_of_means(draft.read(MOVIE_TOTALS)).first().threshold
     after = stored_threshold(draft.notes)
     if not is_first:
-        crossed = all_totals.where(label(before) != label(after))
+        is_crossed = label(before) != label(after)
+        crossed = draft.read(MOVIE_TOTALS, only=lambda totals: totals.where(is_crossed))
         stale = checkpoint(draft.read(MOVIE_TOTALS, only=movies_of(stale, crossed, *also_changed)))
     draft.upsert(table, build(stale, after))

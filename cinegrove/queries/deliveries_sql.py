@@ -19,7 +19,7 @@ split_records AS (
         lambda text: if(text IN {MISSING_MARKERS}, NULL, text)
     ) AS fields FROM records
 ),
-judged AS (
+checked AS (
     SELECT *, CASE
         WHEN NOT regexp_full_match(record, '({_FIELD})+') THEN 'bad_quote'
         WHEN len(fields) > if(file_name = 'movies.csv', 3, 4) THEN 'extra_fields'
@@ -32,13 +32,13 @@ judged AS (
 new_movies AS (
     SELECT line_id, delivery_id, try_cast(fields[1] AS BIGINT) AS movie_id,
            fields[2] AS title, fields[3] AS genres
-    FROM judged WHERE reason IS NULL AND file_name = 'movies.csv'
+    FROM checked WHERE reason IS NULL AND file_name = 'movies.csv'
 ),
 new_events AS (
     SELECT line_id, delivery_id, try_cast(fields[1] AS BIGINT) AS user_id,
            try_cast(fields[2] AS BIGINT) AS movie_id, try_cast(fields[3] AS DOUBLE) AS rating,
            fields[3] AS tag, try_cast(fields[4] AS BIGINT) AS epoch_s, file_name
-    FROM judged WHERE reason IS NULL AND file_name <> 'movies.csv'
+    FROM checked WHERE reason IS NULL AND file_name <> 'movies.csv'
 ),
 new_ratings AS (SELECT * EXCLUDE (tag, file_name) FROM new_events WHERE file_name = 'ratings.csv'),
 new_tags AS (SELECT * EXCLUDE (rating, file_name) FROM new_events WHERE file_name = 'tags.csv'),
@@ -62,7 +62,7 @@ LOAD_TAGS_CSV = query(DELIVERED, select="SELECT * FROM new_tags")
 LOAD_CSV_DROP_COLUMNS = query(DELIVERED, select="SELECT movie_id, rating FROM new_ratings")
 
 CSV_QUARANTINE = query(
-    DELIVERED, select="SELECT * EXCLUDE (record, fields) FROM judged WHERE reason IS NOT NULL"
+    DELIVERED, select="SELECT * EXCLUDE (record, fields) FROM checked WHERE reason IS NOT NULL"
 )
 
 CSV_COLUMN_TYPES = query(
@@ -74,7 +74,7 @@ cells AS (
         WHEN 'ratings.csv' THEN ['userId', 'movieId', 'rating', 'timestamp']
         ELSE ['userId', 'movieId', 'tag', 'timestamp']
     END) AS column_name
-    FROM judged WHERE reason IS NULL OR reason = 'bad_number'
+    FROM checked WHERE reason IS NULL OR reason = 'bad_number'
 )""",
     select=f"""
 SELECT delivery_id, file_name, column_name, CASE

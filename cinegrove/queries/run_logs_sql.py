@@ -81,7 +81,7 @@ FROM logs LEFT JOIN faults USING (experiment_id)""",
 HOLDOUT_METRIC_BOX_STATS = query(
     _RECORDS,
     f"""
-judged AS (
+checked AS (
     SELECT experiment_id, metric, value,
            quantile_cont(value, 0.25) OVER series AS q1,
            quantile_cont(value, 0.5) OVER series AS q2,
@@ -95,7 +95,7 @@ SELECT experiment_id, metric, count(*)::INT AS round_count, q1, q2, q3,
        least(q1, min(value) FILTER (NOT is_outlier)) AS whisker_low,
        greatest(q3, max(value) FILTER (NOT is_outlier)) AS whisker_high,
        (count(*) FILTER (is_outlier))::INT AS outlier_count
-FROM judged GROUP BY experiment_id, metric, q1, q2, q3""",
+FROM checked GROUP BY experiment_id, metric, q1, q2, q3""",
 )
 
 ACCURACY_BY_SPLIT = query(

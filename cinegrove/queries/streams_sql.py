@@ -11,7 +11,7 @@ STREAM_CSV_INGEST = query(
     select="""
 SELECT delivery_id, file_name, count(*) - count(reason) AS loaded_rows,
        count(reason) AS rejected_rows, count(DISTINCT movie_id) AS movie_ids
-FROM judged LEFT JOIN (
+FROM checked LEFT JOIN (
     SELECT line_id, movie_id FROM new_movies UNION ALL SELECT line_id, movie_id FROM new_events
 ) USING (line_id) GROUP BY ALL""",
 )

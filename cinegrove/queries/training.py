@@ -5,11 +5,11 @@ from dataclasses import asdict
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cinegrove.operators.feature_ranking import best_split_of_each_feature
 from cinegrove.operators.features import build_feature_table
 from cinegrove.operators.forest import node_table
 from cinegrove.operators.labels import rated_movies
 from cinegrove.operators.sampling import HOLDOUT, deal_folds, draw_holdouts
-from cinegrove.operators.split_search import best_split_of_each_feature
 from cinegrove.operators.training import grow_tree
 from cinegrove.operators.vectors import labelled_vectors
 from cinegrove.options import ExperimentOptions, FeatureOptions, SplitOptions, TreeOptions

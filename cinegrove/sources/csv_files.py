@@ -56,7 +56,8 @@ def csv_source(spark: SparkSession, folder: str, multi_line: bool = False) -> So
     def read(layout: CsvLayout) -> DataFrame:
         types = {column.header: column.data_type for column in layout.columns}
         table = read_csv(spark, f"{folder}/{layout.file_name}", types, multi_line=multi_line)
-        return table.withColumnsRenamed({column.header: column.name for column in layout.columns})
+        present = [column for column in layout.columns if column.header in table.columns]
+        return table.select(*(F.col(column.header).alias(column.name) for column in present))
 
     paths = tuple(f"{folder}/{layout.file_name}" for layout in LAYOUTS)
     return Source(str(folder), paths, lambda: MovieData(*map(read, LAYOUTS)))

@@ -116,8 +116,8 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
     reason = F.lit("unknown_file")
     for layout in LAYOUTS:
         reason = F.when(F.col("file_name") == layout.file_name, _fault(layout)).otherwise(reason)
-    judged = _records(lines).select(*lines.columns, reason.alias("reason"))
-    return judged.where(F.col("reason").isNotNull())
+    checked = _records(lines).select(*lines.columns, reason.alias("reason"))
+    return checked.where(F.col("reason").isNotNull())
 
 
 def column_types(lines: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinegrove.functions.evaluation import evaluated_once
@@ -26,6 +26,24 @@ OPTION_FIELDS = (
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
+def read_result_folders(spark: SparkSession, root: str) -> DataFrame:
+    """Gather the result files anywhere under ``root`` into rows for the table ``run_logs``.
+
+    Each folder that holds either file is one experiment, dated by the older of them.
+    """
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    files = reader.option("pathGlobFilter", "{arguments,summary}.json").load(root)
+
+    def text_of(name: str) -> Column:
+        is_wanted = F.col("path").endswith(f"/{name}.json")
+        return F.max(F.when(is_wanted, F.col("content").cast("string"))).alias(f"{name}_json")
+
+    folders = files.groupBy(F.regexp_replace("path", "/[^/]*$", "").alias("output_folder")).agg(
+        F.min("modificationTime").alias("started_at"), text_of("arguments"), text_of("summary")
+    )
+    return folders.select(F.xxhash64("output_folder").alias("experiment_id"), "*")
+
+
 def _parse_whole(rows: DataFrame, text: str, data_type: str) -> DataFrame:
     """Add ``parsed``, and ``is_json``, which is true only if all of the text is one JSON value.
 

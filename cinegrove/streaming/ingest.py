@@ -22,7 +22,7 @@ def _outputs(lines: DataFrame) -> dict[str, DataFrame]:
 class CsvIngest:
     """Appends delivered lines to three typed tables and a quarantine.
 
-    Lines are judged alone, so there is no state and no shuffle. Spark's file sink makes each of
+    Each line is checked alone, so there is no state and no shuffle. Spark's file sink makes each of
     the four queries exactly-once. The arguments are those of ``StreamJob``.
     """
 

@@ -6,8 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from cinegrove.operators import lookup, split_search
+from cinegrove.operators.feature_ranking import best_split_of_each_feature
 from cinegrove.operators.forest import feature_importances, node_table
-from cinegrove.operators.split_search import best_split_of_each_feature
 from cinegrove.operators.training import grow_trees, prepare_examples
 from cinegrove.options import TreeOptions
 from cinegrove.queries import features_sql, training
