@@ -1,6 +1,7 @@
 """Run an experiment from the command line: ``python -m cinegrove DATA OUTPUT [options]``."""
 
 import argparse
+import logging
 from collections.abc import Sequence
 
 from cinegrove.options import (
@@ -68,6 +69,8 @@ def main(argv: Sequence[str] | None = None) -> None:
         )
     except ValueError as error:
         parser.error(str(error))
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("cinegrove").setLevel(logging.INFO)
     store = Store(build_session(), args.output)
     run_experiment(store, _source(store, args), options, args.resume)
     store.read(REPORT).show(options.runs)

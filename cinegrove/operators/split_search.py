@@ -112,7 +112,12 @@ def contending_cuts(cells: DataFrame, nodes: Nodes) -> DataFrame:
 
 def best_cuts(cuts: DataFrame, *within: str) -> DataFrame:
     """Pick each group's lowest cut. Ties go to the smaller feature name, then the lower value."""
+    # A rank limit is applied before the shuffle, so a node never gathers one cut per feature. All
+    # that tie with the lowest lie in the first two steps of this grid.
+    on_grid = Window.partitionBy(*within).orderBy(F.floor(F.col("split_gini") / GINI_TIE))
+    leading = cuts.withColumn("step", F.dense_rank().over(on_grid)).where("step <= 2")
+
     fields = [name for name in ("feature", "threshold") if name not in within]
     fields += [name for name in cuts.columns if name not in (*within, *fields)]
-    best = _near_lowest(cuts, within).groupBy(*within).agg(F.min(F.struct(*fields)).alias("cut"))
-    return best.select(*within, "cut.*")
+    first = F.min(F.struct(*fields)).alias("cut")
+    return _near_lowest(leading, within).groupBy(*within).agg(first).select(*within, "cut.*")

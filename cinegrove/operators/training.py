@@ -5,6 +5,7 @@ Here one query per level serves all trees, so the fifty trees of a default exper
 passes over the feature table. Each pass brings back one row per node that is split.
 """
 
+import logging
 from collections.abc import Mapping
 from dataclasses import dataclass
 
@@ -18,6 +19,9 @@ from cinegrove.options import TreeOptions
 from cinegrove.session import checkpoint, spread
 from cinegrove.sources.tables import TREE_NODES
 
+logger = logging.getLogger(__name__)
+
+# A node is known across trees by ``tree_id * _NODES_PER_TREE + node_no``.
 _NODES_PER_TREE = 1 << 31
 
 
@@ -68,7 +72,7 @@ def prepare_examples(vectors: DataFrame) -> DataFrame:
     """Store rows of ``movie_id``, ``label``, ``features`` and ``tree_ids`` for repeated passes.
 
     Adds a copy of the features under 64-bit hashes of their names, which are counted more than
-    twice as fast as text.
+    twice as fast as text. Among a million names, the odds of any clash are below 1 in 30 million.
     """
     coded = F.transform_keys("features", lambda name, _: F.xxhash64(name))
     return checkpoint(spread(vectors).withColumn("coded_features", coded))
@@ -90,6 +94,7 @@ def grow_trees(examples: DataFrame, options: Mapping[int, TreeOptions]) -> Fores
 
     depth = 0
     while frontier := _frontier(trees, depth):
+        logger.info("splitting %d nodes at depth %d of %d trees", len(frontier), depth, len(trees))
         routed = _as_forest(spark, trees, depth).route(uses)
         for cut in _best_cut_of_each_node(routed, Nodes.of(spark, frontier), codes):
             tree_id, node_no = divmod(cut.node, _NODES_PER_TREE)

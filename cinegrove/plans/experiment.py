@@ -1,5 +1,6 @@
 """The whole experiment: features, repeated holdouts, cross-validated trees, run log and report."""
 
+import logging
 from collections.abc import Iterable, Sequence
 from dataclasses import asdict
 
@@ -18,6 +19,8 @@ from cinegrove.sources.run_logs import OPTION_FIELDS, TEST_METRICS
 from cinegrove.sources.store import Draft, Store, Table
 from cinegrove.sources.tables import Source
 
+logger = logging.getLogger(__name__)
+
 SPLITS = Table("splits")
 TREES = Table("trees")
 RUN_LOG = Table("run_log", format="json")
@@ -70,6 +73,7 @@ class Experiment:
 
     def run_rounds(self, rounds: Sequence[int]) -> None:
         """Cross-validate and test some rounds together, and log them in one transaction."""
+        logger.info("attempt %d runs rounds %s", self.attempt, rounds)
         vectors = with_folds(labelled_vectors(self.features), self.splits(rounds), rounds)
         trials = dict.fromkeys(rounds, self.options.tree)
         validation = CrossValidation.fit(vectors, trials, self.options.split.folds)

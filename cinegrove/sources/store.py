@@ -10,6 +10,7 @@ time; any number may read it.
 """
 
 import json
+import logging
 import time
 import uuid
 from collections.abc import Callable, Iterator, Sequence
@@ -24,6 +25,8 @@ from pyspark.sql.types import StructType
 from cinegrove.session import fresh_folder
 from cinegrove.sources.files import Folder
 
+logger = logging.getLogger(__name__)
+
 Transform = Callable[[DataFrame], DataFrame]
 
 MARKS = "_ready"
@@ -178,6 +181,7 @@ class Store:
         draft = Draft(self.folder)
         yield draft
         draft.commit()
+        logger.info("marked ready in %s: %s", self.folder.path, sorted(draft.written))
         self._own_parts |= draft.written
         self._remove_superseded(draft.paths())
 
@@ -190,6 +194,7 @@ class Store:
         """Return the table, building it first unless it is marked ready for the same recipe."""
         snapshot = self.snapshot()
         if snapshot.has(table) and snapshot.notes.get(table.name) == recipe:
+            logger.info("%s in %s is up to date", table.name, self.folder.path)
             return snapshot.read(table)
         rows = build()
         with self.transaction() as draft:

@@ -1,5 +1,6 @@
 """What all streaming jobs share: checkpoints, triggers and exactly-once updates of a store."""
 
+import logging
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
@@ -8,6 +9,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from cinegrove.sources.store import Draft, Store
 
+logger = logging.getLogger(__name__)
+
 Update = Callable[[Draft, DataFrame], None]
 
 # State is kept on disk rather than on the heap, and only its changes are uploaded.
@@ -69,6 +72,7 @@ class StreamJob:
 
         def apply_once(batch: DataFrame, batch_id: int) -> None:
             if batch_id <= self.store.snapshot().notes.get("batch_id", -1):
+                logger.info("batch %d of %s is already applied", batch_id, self.store.folder.path)
                 # Spark's own state moves on only if the batch is consumed.
                 batch.write.format("noop").mode("append").save()
                 return
