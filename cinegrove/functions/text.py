@@ -4,7 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # The spelling rules. Stored feature names depend on them.
-TAG_PREFIX = "__tag__"
+TAG_MARK = "__tag__"
 MISSING_TEXT = "nan"
 TERM_PATTERN = r"[\p{L}\p{N}_]{2,}"
 
@@ -21,7 +21,7 @@ def normalize_text(text: Column | str) -> Column:
 
 def normalize_tag(tag: Column | str) -> Column:
     """Normalize a tag and mark it as one: ``so-so`` gives ``__tag__SO_SO``."""
-    return F.concat(F.lit(TAG_PREFIX), normalize_text(tag))
+    return F.concat(F.lit(TAG_MARK), normalize_text(tag))
 
 
 def tokenize(text: Column | str) -> Column:
@@ -38,7 +38,7 @@ def tag_terms(normalized_tag: Column | str) -> Column:
     """List the terms of a normalized tag.
 
     A tag is normalized once more on its way into a movie's tag document, so the first term has
-    the prefix twice: ``__tag__SO_SO`` gives ``__tag____tag__so_so``.
+    the mark twice: ``__tag__SO_SO`` gives ``__tag____tag__so_so``.
     """
     return tokenize(normalize_tag(normalized_tag))
 

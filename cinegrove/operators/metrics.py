@@ -11,7 +11,7 @@ from cinegrove.operators.lookup import Lookup
 from cinegrove.operators.ranking import mark_best
 from cinegrove.sources.run_logs import FOLD_METRICS, METRICS, TEST_METRICS
 
-SPLITS = ("train", "validation", "test")
+SPLIT_NAMES = ("train", "validation", "test")
 SCORES = ("accuracy", "precision_score", "recall_score")
 
 # Each cell of the confusion matrix with its predicted and its actual class.
@@ -59,8 +59,8 @@ def fold_scores(scores: DataFrame, by: Sequence[str]) -> DataFrame:
     """
     measures = {"rows": "row_count", **dict(zip(METRICS, SCORES, strict=True))}
     columns = (F.max(column).alias(measure) for measure, column in measures.items())
-    folds = scores.groupBy(*by, "fold_no").pivot("split_name", list(SPLITS)).agg(*columns).fillna(0)
-    return mark_best(folds, [F.desc("validation_acc"), "fold_no"], within=by)
+    folds = scores.groupBy(*by, "fold_no").pivot("split_name", list(SPLIT_NAMES)).agg(*columns)
+    return mark_best(folds.fillna(0), [F.desc("validation_acc"), "fold_no"], within=by)
 
 
 def selection_gain(folds: DataFrame, by: Sequence[str]) -> DataFrame:

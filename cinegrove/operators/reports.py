@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cinegrove.functions.numbers import first_highest, sorted_quantile
-from cinegrove.operators.metrics import SPLITS
+from cinegrove.operators.metrics import SPLIT_NAMES
 from cinegrove.options import SplitOptions
 from cinegrove.sources.run_logs import FOLD_METRICS, TEST_METRICS, log_fault
 
@@ -46,8 +46,8 @@ def round_report(logs: DataFrame, *keep: str) -> DataFrame:
 def split_accuracies(logs: DataFrame, *keep: str) -> DataFrame:
     """List the best fold's accuracy with one row per round and split."""
     metrics = best_fold_metrics(F.col("record"))
-    accuracies = F.array(*(metrics[f"{split}_acc"] for split in SPLITS))
-    by_split = F.map_from_arrays(F.lit(list(SPLITS)), accuracies)
+    accuracies = F.array(*(metrics[f"{split}_acc"] for split in SPLIT_NAMES))
+    by_split = F.map_from_arrays(F.lit(list(SPLIT_NAMES)), accuracies)
     entries = F.explode(by_split).alias("split_name", "accuracy")
     return _records(logs, *keep).select(*keep, _round_label(), entries)
 
@@ -118,16 +118,16 @@ def leaderboard(logs: DataFrame) -> DataFrame:
     options = logs.select("experiment_id", "rounds", "options.*").drop("output_folder", "runs")
     with_tags, accuracies = F.col("with_tags"), _logged("test_acc")
     tag_mode = F.when(~with_tags, "none").when(F.col("hash_tags"), "hashed").otherwise("counted")
-    effective = options.dropna().select(
+    effective = [
         "data_folder",
         F.col("depth").alias("max_depth"),
         F.col("min_leaf_samples").alias("min_leaf"),
         tag_mode.alias("tag_mode"),
         F.when(with_tags, F.col("tag_nums")).otherwise(0).alias("top_n"),
         F.col("kbeans").alias("binned"),
-        F.posexplode(accuracies).alias("position", "test_acc"),
-    )
-    return effective.groupBy(*effective.columns[:-2]).agg(
+    ]
+    scores = options.dropna().select("*", F.posexplode(accuracies).alias("position", "test_acc"))
+    return scores.groupBy(*effective).agg(
         F.count_if(F.col("position") == 0).alias("experiment_count"),
         F.count("*").alias("round_count"),
         F.avg("test_acc").alias("mean_test_acc"),

@@ -14,7 +14,7 @@ from cinegrove.operators.forest import Forest, feature_importances
 from cinegrove.operators.lookup import Lookup
 from cinegrove.operators.metrics import (
     CELLS,
-    SPLITS,
+    SPLIT_NAMES,
     confusion_counts,
     fold_scores,
     round_records,
@@ -83,9 +83,9 @@ class CrossValidation:
         """
         own_fold, fold_no = F.col("own_fold"), F.col("fold_no")
         split_no = (
-            F.when(own_fold == HOLDOUT, SPLITS.index("test"))
-            .when(own_fold == fold_no, SPLITS.index("validation"))
-            .otherwise(SPLITS.index("train"))
+            F.when(own_fold == HOLDOUT, SPLIT_NAMES.index("test"))
+            .when(own_fold == fold_no, SPLIT_NAMES.index("validation"))
+            .otherwise(SPLIT_NAMES.index("train"))
         )
         for_each_tree = self._by_trial().withColumn("fold_no", F.explode(_fold_numbers(self.folds)))
         predictions = self._predict(for_each_tree).withColumn("split_no", split_no)
@@ -96,7 +96,7 @@ class CrossValidation:
         records = [
             {**found.get((tree_id, number), no_movies), "tree_id": tree_id, "split_name": name}
             for tree_id in self.forest.tree_ids
-            for number, name in enumerate(SPLITS)
+            for number, name in enumerate(SPLIT_NAMES)
         ]
         schema = "tree_id BIGINT, split_name STRING, tp BIGINT, fp BIGINT, fn BIGINT, tn BIGINT"
         confusion = local_table(self.examples.sparkSession, records, schema)

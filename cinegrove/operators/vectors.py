@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from cinegrove.functions.numbers import clip, fill_missing, total
 from cinegrove.functions.text import count_terms, genre_terms
+from cinegrove.operators.activity import STATISTICS
 from cinegrove.operators.lookup import Lookup
 from cinegrove.operators.terms import vocabulary
 from cinegrove.session import checkpoint
@@ -18,13 +19,7 @@ GENRE_PREFIX = "genre:"
 TAG_PREFIX = "tag:"
 HASH_PREFIX = "hash:"
 
-SCALAR_FEATURES = (
-    "tag_count",
-    "max_day_interacts",
-    "mean_day_interacts",
-    "var_day_interacts",
-    "total_interacts",
-)
+SCALAR_FEATURES = ("tag_count", *STATISTICS)
 
 
 def scalar_features(table: DataFrame) -> list[str]:

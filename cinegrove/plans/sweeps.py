@@ -71,14 +71,14 @@ def compare_variants(
     limits: TreeOptions = TreeOptions(),
 ) -> DataFrame:
     """Cross-validate feature variants, and count the features and tag terms that each offers."""
-    builder = FeatureVariants(data, variants)
-    tables = [builder.table(options) for options in variants]
+    shared = FeatureVariants(data, variants)
+    tables = [shared.table(options) for options in variants]
     entered = union_all(_enter(table, trial_no) for trial_no, table in enumerate(tables))
     scores = _cross_validate(entered, folds, [limits] * len(variants)).scores()
 
     genres = tables[0].select(F.explode("genre_terms")).distinct().count()
     cuts = {options.top_tags for options in variants if options.with_tags}
-    terms = {cut: kept_term_counts(builder.kept_tags(cut)).count() for cut in cuts}
+    terms = {cut: kept_term_counts(shared.kept_tags(cut)).count() for cut in cuts}
 
     def describe(trial_no: int, options: FeatureOptions) -> dict:
         tag_terms = terms[options.top_tags] if options.with_tags else 0

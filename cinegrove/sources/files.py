@@ -19,10 +19,9 @@ class Folder:
     def __truediv__(self, name: str) -> str:
         return f"{self.path}/{name}"
 
-    def count(self, name: str) -> int:
-        """Count the entries of a subfolder, which need not exist."""
-        path = self._hadoop_path(self / name)
-        return len(self._fs.listStatus(path)) if self._fs.exists(path) else 0
+    def exists(self, name: str) -> bool:
+        """Tell whether there is such a file."""
+        return self._fs.exists(self._hadoop_path(self / name))
 
     def read_text(self, name: str) -> str:
         """Read a small text file."""
@@ -41,7 +40,7 @@ class Folder:
         finally:
             stream.close()
         self._fs.mkdirs(final.getParent())
-        if self._fs.exists(final) or not self._fs.rename(draft, final):
+        if self.exists(name) or not self._fs.rename(draft, final):
             raise FileExistsError(f"another job has written {self / name}")
 
     def remove(self, name: str) -> None:

@@ -70,7 +70,7 @@ class Snapshot:
 
     def __init__(self, folder: Folder) -> None:
         self._folder = folder
-        self.version = folder.count(MARKS)
+        self.version = _latest_version(folder)
         mark = json.loads(folder.read_text(_mark_name(self.version))) if self.version else {}
         self.notes: dict = mark.get("notes", {})
         self._tables: dict = mark.get("tables", {})
@@ -123,8 +123,9 @@ class Draft(Snapshot):
         if dict(rows.dtypes) != {field.name: field.dataType.simpleString() for field in stored}:
             raise ValueError(f"{rows.schema.simpleString()} does not fit table {table.name}")
         self.notes.pop(table.name, None)
-        entry["parts"].append(self._write(table, rows, tier=0))
-        return self._read(table, entry["parts"][-1:])
+        part = self._write(table, rows, tier=0)
+        entry["parts"] = self._compacted(table, [*entry["parts"], part])
+        return self._read(table, [part])
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table."""
@@ -132,19 +133,23 @@ class Draft(Snapshot):
         return self.append(table, rows)
 
     def upsert(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Merge rows into a table by its rule. Among themselves they must be merged already.
-
-        Parts of like age are compacted in tiers, so a row is rewritten a logarithmic number of
-        times however long a stream runs.
-        """
+        """Merge rows into a table by its rule. Among themselves they must be merged already."""
         if table.merge is None:
             raise ValueError(f"table {table.name} has no merge rule")
-        written = self.append(table, rows)
-        parts, count = self._tables[table.name]["parts"], PARTS_PER_COMPACTION
+        return self.append(table, rows)
+
+    def commit(self) -> None:
+        """Set the ready mark. Fails if another job has set one since this draft began."""
+        mark = json.dumps({"notes": self.notes, "tables": self._tables})
+        self._folder.publish_text(_mark_name(self.version + 1), mark, f"_mark-{uuid.uuid4().hex}")
+
+    def _compacted(self, table: Table, parts: list[dict]) -> list[dict]:
+        """Merge each full tier into one part of the next, which rewrites a row only rarely."""
+        count = PARTS_PER_COMPACTION
         while len(parts) >= count and parts[-count]["tier"] == parts[-1]["tier"]:
             merged = self._read(table, parts[-count:])
-            parts[-count:] = [self._write(table, merged, parts[-1]["tier"] + 1)]
-        return written
+            parts = [*parts[:-count], self._write(table, merged, parts[-1]["tier"] + 1)]
+        return parts
 
     def _write(self, table: Table, rows: DataFrame, tier: int) -> dict:
         path = f"{table.name}/{self.version + 1:08d}-{uuid.uuid4().hex[:12]}"
@@ -152,11 +157,6 @@ class Draft(Snapshot):
         self.written.add(path)
         return {"path": path, "tier": tier}
 
-    def commit(self) -> None:
-        """Set the ready mark. Fails if another job has set one since this draft began."""
-        mark = json.dumps({"notes": self.notes, "tables": self._tables})
-        self._folder.publish_text(_mark_name(self.version + 1), mark, f"_mark-{uuid.uuid4().hex}")
-
 
 class Store:
     """An output folder. Without ``folder``, it is a new one inside the shared folder."""
@@ -215,3 +215,14 @@ class Store:
 
 def _mark_name(version: int) -> str:
     return f"{MARKS}/{version:08d}.json"
+
+
+def _latest_version(folder: Folder) -> int:
+    """Find the last of the marks, which count up from 1, without listing them all."""
+    version, step = 0, 1
+    while step:
+        if folder.exists(_mark_name(version + step)):
+            version, step = version + step, 2 * step
+        else:
+            step //= 2
+    return version

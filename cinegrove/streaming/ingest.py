@@ -5,18 +5,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cinegrove.operators.combine import union_all
+from cinegrove.plans.deliveries import QUARANTINE
 from cinegrove.session import fresh_folder, local_table
 from cinegrove.sources.csv_format import LAYOUTS
 from cinegrove.sources.csv_lines import accepted_rows, rejected_lines
 from cinegrove.sources.tables import SCHEMAS
 from cinegrove.streaming.job import stream_writer
 
-QUARANTINE = "quarantine"
-
 
 def _outputs(lines: DataFrame) -> dict[str, DataFrame]:
     typed = {layout.table_name: accepted_rows(lines, layout) for layout in LAYOUTS}
-    return {**typed, QUARANTINE: rejected_lines(lines)}
+    return {**typed, QUARANTINE.name: rejected_lines(lines)}
 
 
 class CsvIngest:
@@ -55,7 +54,7 @@ class CsvIngest:
             for layout in LAYOUTS
         ]
         return (
-            union_all([*loaded, self.table(QUARANTINE)])
+            union_all([*loaded, self.table(QUARANTINE.name)])
             .groupBy("delivery_id", "file_name")
             .agg(
                 F.count_if(F.isnull("reason")).alias("loaded_rows"),

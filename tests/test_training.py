@@ -3,11 +3,10 @@
 import random
 
 import pytest
-from pyspark.sql import functions as F
 
 from cinegrove.operators import lookup, split_search
 from cinegrove.operators.feature_ranking import best_split_of_each_feature
-from cinegrove.operators.forest import feature_importances, node_table
+from cinegrove.operators.forest import Forest, feature_importances, node_table
 from cinegrove.operators.training import grow_trees, prepare_examples
 from cinegrove.options import TreeOptions
 from cinegrove.queries import features_sql, training
@@ -41,6 +40,16 @@ def noisy(seed, count):
     return [movie() for _ in range(count)]
 
 
+def full_of_ties(seed):
+    """A handful of movies with so few different values that many cuts are equally good."""
+    rng = random.Random(seed)
+    values = {name: rng.sample([-2.0, -0.5, 0.0, 1e-8, 1.0, 3.0], 3) for name in "abc"}
+    return [
+        Movie(rng.randrange(2), {name: rng.choice(own) for name, own in values.items()})
+        for _ in range(rng.randrange(4, 25))
+    ]
+
+
 CASES = {
     "step": (along_x([0] * 6 + [1] * 6), TreeOptions()),
     "leaf size moves the cut": (along_x([0] * 11 + [1]), TreeOptions(max_depth=1)),
@@ -62,6 +71,7 @@ CASES = {
     "no depth": (noisy(1, 30), TreeOptions(max_depth=0)),
     "noisy": (noisy(2, 300), TreeOptions(max_depth=4, min_leaf=1)),
     "large leaves": (noisy(3, 300), TreeOptions(max_depth=4, min_leaf=40)),
+    **{f"ties {seed}": (full_of_ties(seed), TreeOptions(4, 1 + seed % 3)) for seed in range(200)},
 }
 
 
@@ -162,7 +172,10 @@ def test_tree_fit_exact(spark, request, folder, tmp_path):
     expected = brute_force.grow(list(movies.values()))
     assert_same_rows(training.tree_fit_exact(spark, data_dir, str(tmp_path)), [*expected.values()])
     stored = Store(spark, str(tmp_path)).read(training.TREES)
-    assert stored.select(F.size("nodes")).collect() == [(len(expected),)]
+    scored = Forest.of(stored).predict(as_table(spark, [movies.values()])).orderBy("movie_id")
+    assert [row.predicted for row in scored.collect()] == [
+        brute_force.leaf_of(expected, movie)["predicted"] for movie in movies.values()
+    ]
 
 
 def test_tree_fit_wide_tags(spark, planted_dir):

@@ -58,10 +58,10 @@ def columns(spark, tmp_path_factory):
     for name, text in FILES.items():
         (folder / name).write_text(text)
     variants = [PLAIN, BINNED, COUNTED, HASHED, THREE_TAGS]
-    builder = FeatureVariants(csv_source(spark, str(folder)).load(), variants)
+    shared = FeatureVariants(csv_source(spark, str(folder)).load(), variants)
 
     def of_variant(options):
-        table = builder.table(options)
+        table = shared.table(options)
         return dict(zip(table.columns, zip(*sorted(table.collect()), strict=True), strict=True))
 
     return of_variant
