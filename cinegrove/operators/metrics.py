@@ -116,8 +116,8 @@ def errors_by_genre(log: DataFrame, movies: DataFrame) -> DataFrame:
 
     tested = log.where((F.col("split_name") == "test") & F.col("predicted").isNotNull())
     chosen = best.join(tested, *tree, how="left_semi").distinct()
-    terms = movies.select("movie_id", F.array_distinct(genre_terms("genres")).alias("terms"))
-    by_term = chosen.join(terms, "movie_id").withColumn("term", F.explode("terms"))
+    terms = F.explode(F.array_distinct(genre_terms("genres")))
+    by_term = chosen.join(movies, "movie_id").withColumn("term", terms)
     return with_scores(confusion_counts(by_term, ["trial", "term"], "actual")).select(
         "trial",
         "term",

@@ -15,6 +15,8 @@ _SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Rows per movie are small but costly to turn into vectors, so keep them on all cores.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Tree levels and micro-batches repeat the same stages, which should stay compiled.
     "spark.sql.codegen.cache.maxEntries": "2000",
