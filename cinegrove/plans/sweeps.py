@@ -21,6 +21,7 @@ from cinegrove.sources.tables import MovieData
 
 
 def _enter(features: DataFrame, *trials: int) -> DataFrame:
+    """Make vectors of a feature table, and name the trials that they take part in."""
     return labelled_vectors(features).withColumn("trials", F.lit(list(trials)))
 
 
@@ -37,7 +38,8 @@ def _cross_validate(
 def _mean_accuracies(scores: DataFrame, *by: str) -> DataFrame:
     def mean(split: str) -> Column:
         accuracy = F.when(F.col("split_name") == split, F.col("accuracy"))
-        return F.avg(accuracy).alias(f"mean_{split}_acc")
+        # Rounded, so that the last bit of a sum cannot break a tie between candidates.
+        return F.round(F.avg(accuracy), 12).alias(f"mean_{split}_acc")
 
     return scores.groupBy(*by).agg(mean("train"), mean("validation"))
 

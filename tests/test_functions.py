@@ -59,7 +59,7 @@ def test_only_the_first_term_of_a_tag_has_the_prefix(evaluate):
     assert terms == [["__tag____tag__prize_", "best_film"], ["__tag____tag__nan"]]
 
 
-@settings(max_examples=10, deadline=None, database=None)
+@settings(max_examples=10, deadline=None, derandomize=True)
 @given(texts=TEXTS)
 def test_genre_terms_follow_pythons_unicode_rules(evaluate, texts):
     lowered = (re.sub("[ -]", "_", text).upper().lower() for text in texts)
@@ -72,7 +72,7 @@ def test_murmur3_gives_the_published_values(evaluate):
     assert evaluate(murmur3, texts, "STRING") == [0, -156908512, 613153351, 776992547]
 
 
-@settings(max_examples=5, deadline=None, database=None)
+@settings(max_examples=5, deadline=None, derandomize=True)
 @given(texts=TEXTS)
 def test_murmur3_handles_every_length_and_script(evaluate, texts):
     assert evaluate(murmur3, texts, "STRING") == [plain_murmur3(text) for text in texts]
