@@ -11,7 +11,7 @@ from cinegrove.plans.feature_store import FEATURES
 from cinegrove.plans.refresh import add_events, movies_of, refresh_labelled
 from cinegrove.sources.csv_format import LAYOUTS
 from cinegrove.sources.csv_lines import accepted_rows, rejected_lines
-from cinegrove.sources.store import Draft, Store, Table
+from cinegrove.sources.store import Draft, Snapshot, Store, Table
 from cinegrove.sources.tables import MovieData
 
 APPLIED_DELIVERIES = Table("applied_deliveries")
@@ -34,11 +34,7 @@ def merge_deliveries(store: Store, lines: DataFrame) -> None:
     A delivery is recorded in the same transaction as its effects. Offering it again, also after a
     stop in mid-merge, counts its events exactly once.
     """
-    snapshot = store.snapshot()
-    offered = lines.select("delivery_id").distinct()
-    if snapshot.has(APPLIED_DELIVERIES):
-        offered = offered.join(snapshot.read(APPLIED_DELIVERIES), "delivery_id", "left_anti")
-    new = Lookup.of(offered)
+    new = _new_deliveries(store.snapshot(), lines)
     if new.table.isEmpty():
         return
     lines = new.join(lines, "delivery_id", how="left_semi")
@@ -55,6 +51,18 @@ def with_previous_labels(store: Store) -> DataFrame:
     return snapshot.read(FEATURES).join(snapshot.read(INITIAL_LABELS), "movie_id", "left")
 
 
+def _new_deliveries(snapshot: Snapshot, lines: DataFrame) -> Lookup:
+    """Find the deliveries that are not applied yet. An applied one must not have changed size."""
+    offered = lines.groupBy("delivery_id").agg(F.count("*").alias("line_count"))
+    if not snapshot.has(APPLIED_DELIVERIES):
+        return Lookup.of(offered)
+    applied = snapshot.read(APPLIED_DELIVERIES)
+    new = Lookup.of(offered.join(applied, offered.columns, "left_anti"))
+    if changed := new.table.join(applied, "delivery_id", "left_semi").first():
+        raise ValueError(f"delivery {changed.delivery_id} was applied with another number of lines")
+    return new
+
+
 def _merge(draft: Draft, new: MovieData) -> None:
     def build(totals: DataFrame, threshold: Column) -> DataFrame:
         return feature_rows(draft.read(CATALOG, only=movies_of(totals)), totals, None, threshold)

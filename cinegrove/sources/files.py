@@ -20,7 +20,7 @@ class Folder:
         return f"{self.path}/{name}"
 
     def exists(self, name: str) -> bool:
-        """Tell whether there is such a file."""
+        """Tell whether there is such a file or subfolder."""
         return self._fs.exists(self._hadoop_path(self / name))
 
     def read_text(self, name: str) -> str:

@@ -10,7 +10,7 @@ from cinegrove.session import fresh_folder, local_table
 from cinegrove.sources.csv_format import LAYOUTS
 from cinegrove.sources.csv_lines import accepted_rows, rejected_lines
 from cinegrove.sources.tables import SCHEMAS
-from cinegrove.streaming.job import stream_writer
+from cinegrove.streaming.job import CHECKPOINT, stream_writer
 
 
 def _outputs(lines: DataFrame) -> dict[str, DataFrame]:
@@ -37,7 +37,7 @@ class CsvIngest:
     def start(self, lines: DataFrame) -> list[StreamingQuery]:
         """Start one query per table on a stream of delivered lines."""
         return [
-            stream_writer(rows, f"{self._folder}/_stream/{name}", self._every).start(
+            stream_writer(rows, f"{self._folder}/{CHECKPOINT}/{name}", self._every).start(
                 f"{self._folder}/{name}", format="parquet"
             )
             for name, rows in _outputs(lines).items()

@@ -11,6 +11,8 @@ from cinegrove.sources.store import Draft, Store
 
 logger = logging.getLogger(__name__)
 
+CHECKPOINT = "_stream"
+
 Update = Callable[[Draft, DataFrame], None]
 
 # State is kept on disk rather than on the heap, and only its changes are uploaded.
@@ -62,13 +64,9 @@ class StreamJob:
         self._every = every
 
     def _start(self, rows: DataFrame, update: Update, **settings: object) -> StreamingQuery:
-        """Start a query that hands the new or changed ``rows`` of each batch to ``update``.
-
-        What is stored depends on ``settings``, so a folder cannot be continued with others.
-        """
+        """Start a query that hands the new or changed ``rows`` of each batch to ``update``."""
         settings = {"job": type(self).__name__, **settings}
-        if (earlier := self.store.snapshot().notes.get("settings", settings)) != settings:
-            raise ValueError(f"{self.store.folder.path} was started with {earlier}")
+        self._check_can_continue(settings)
 
         def apply_once(batch: DataFrame, batch_id: int) -> None:
             if batch_id <= self.store.snapshot().notes.get("batch_id", -1):
@@ -80,6 +78,14 @@ class StreamJob:
                 draft.notes.update(batch_id=batch_id, settings=settings)
                 update(draft, batch)
 
-        writer = stream_writer(rows, self.store.folder / "_stream", self._every)
+        writer = stream_writer(rows, self.store.folder / CHECKPOINT, self._every)
         with _state_defaults(rows.sparkSession):
             return writer.outputMode("update").foreachBatch(apply_once).start()
+
+    def _check_can_continue(self, settings: dict) -> None:
+        """Refuse tables that were made in another way, or whose batch numbers would start over."""
+        folder, earlier = self.store.folder, self.store.snapshot().notes.get("settings")
+        if earlier and earlier != settings:
+            raise ValueError(f"{folder.path} was started with {earlier}")
+        if earlier and not folder.exists(CHECKPOINT):
+            raise ValueError(f"{folder.path} has tables, but not the checkpoint of their stream")

@@ -1,6 +1,7 @@
 """Streams reach the batch result whatever the order of arrival, also across stops and replays."""
 
 import random
+import shutil
 from pathlib import Path
 
 import pytest
@@ -105,10 +106,14 @@ def test_a_running_stream_publishes_as_files_arrive(spark, awkward_dir, tmp_path
 
 
 def test_a_folder_is_continued_only_by_the_same_job(spark, awkward_dir, tmp_path):
-    streams.stream_top_tags(spark, awkward_dir, str(tmp_path))
+    output, copy = str(tmp_path / "output"), str(tmp_path / "copy")
+    streams.stream_top_tags(spark, awkward_dir, output)
     tags = stream_table(spark, awkward_dir, "movie_tags")
     with pytest.raises(ValueError, match="'top_n': 10"):
-        TopTagsStream(spark, str(tmp_path)).start(tags, top_n=20)
+        TopTagsStream(spark, output).start(tags, top_n=20)
+    shutil.copytree(output, copy, ignore=shutil.ignore_patterns("_stream"))
+    with pytest.raises(ValueError, match="not the checkpoint"):
+        TopTagsStream(spark, copy).start(tags, top_n=10)
 
 
 def test_each_retraining_learns_from_all_events_so_far(spark, planted_dir, tmp_path):

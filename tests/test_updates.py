@@ -70,6 +70,8 @@ def test_deliveries_count_once_in_any_order_and_after_a_stop(run, store, awkward
     expected = run_sql(features_sql.FEATURE_TABLE_INCREMENTAL, awkward_dir)
     assert_same_rows(run(features.feature_table_incremental), expected)
     assert_same_rows(store.read(QUARANTINE), run_sql(deliveries_sql.CSV_QUARANTINE, awkward_dir))
+    with pytest.raises(ValueError, match="delivery 200"):
+        run(features.feature_table_incremental, csv_lines=delivery(200)[:-1])
     assert store.snapshot().version == version
 
 
