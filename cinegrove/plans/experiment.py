@@ -73,6 +73,8 @@ class Experiment:
 
     def run_rounds(self, rounds: Sequence[int]) -> None:
         """Cross-validate and test some rounds together, and log them in one transaction."""
+        if not set(rounds) <= set(self.pending_rounds()):
+            raise ValueError(f"only rounds {self.pending_rounds()} are still to be run")
         logger.info("attempt %d runs rounds %s", self.attempt, rounds)
         vectors = with_folds(labelled_vectors(self.features), self.splits(rounds), rounds)
         trials = dict.fromkeys(rounds, self.options.tree)

@@ -23,7 +23,8 @@ def stored_features(
     store: Store, source: Source, options: FeatureOptions = FeatureOptions()
 ) -> DataFrame:
     """Return the feature table, rebuilding it only if the source files or options have changed."""
-    recipe = {"sources": fingerprint(store.spark, source.paths), **asdict(options)}
+    sources = f"{source.dialect}:{fingerprint(store.spark, source.paths)}"
+    recipe = {"sources": sources, **asdict(options)}
     return store.build_once(FEATURES, recipe, lambda: build_feature_table(source.load(), options))
 
 

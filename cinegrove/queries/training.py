@@ -13,7 +13,6 @@ from cinegrove.operators.sampling import HOLDOUT, deal_folds, draw_holdouts
 from cinegrove.operators.training import grow_tree
 from cinegrove.operators.vectors import labelled_vectors
 from cinegrove.options import ExperimentOptions, FeatureOptions, SplitOptions, TreeOptions
-from cinegrove.plans.experiment import TREES
 from cinegrove.plans.feature_store import stored_splits
 from cinegrove.queries.labels import movie_labels
 from cinegrove.session import checkpoint
@@ -22,6 +21,7 @@ from cinegrove.sources.store import Store, Table
 from cinegrove.sources.tables import read_movie_data, read_table, table_path
 
 HOLDOUTS = Table("holdouts")
+TREE = Table("tree")
 WIDE_FEATURES = FeatureOptions("counted", top_tags=1000)
 GINI_TOLERANCE = 0.001
 
@@ -31,7 +31,7 @@ def _vectors(spark: SparkSession, data_dir: str, options: FeatureOptions) -> Dat
 
 
 def _store_tree(tree: DataFrame, output_dir: str | None) -> DataFrame:
-    stored = Store(tree.sparkSession, output_dir).publish(TREES, tree)
+    stored = Store(tree.sparkSession, output_dir).publish(TREE, tree)
     return node_table(stored).drop("tree_id", "node_no", "node_depth")
 
 

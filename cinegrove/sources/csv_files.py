@@ -60,7 +60,8 @@ def csv_source(spark: SparkSession, folder: str, multi_line: bool = False) -> So
         return table.select(*(F.col(column.header).alias(column.name) for column in present))
 
     paths = tuple(f"{folder}/{layout.file_name}" for layout in LAYOUTS)
-    return Source(str(folder), paths, lambda: MovieData(*map(read, LAYOUTS)))
+    dialect = "multi-line" if multi_line else "single-line"
+    return Source(str(folder), paths, lambda: MovieData(*map(read, LAYOUTS)), dialect)
 
 
 def delivery_lines(

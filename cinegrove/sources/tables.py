@@ -43,11 +43,12 @@ class MovieData:
 
 @dataclass(frozen=True)
 class Source:
-    """Movie data that is loaded only if its files have changed since a result was stored."""
+    """Movie data that is loaded only if its files, or the ``dialect`` they are read in, change."""
 
     folder: str
     paths: tuple[str, ...]
     load: Callable[[], MovieData]
+    dialect: str = "default"
 
 
 def table_path(data_dir: str, name: str) -> str:

@@ -171,7 +171,7 @@ def test_tree_fit_exact(spark, request, folder, tmp_path):
     movies = brute_force.movies_from(run_sql(features_sql.FEATURE_MATRIX, data_dir))
     expected = brute_force.grow(list(movies.values()))
     assert_same_rows(training.tree_fit_exact(spark, data_dir, str(tmp_path)), [*expected.values()])
-    stored = Store(spark, str(tmp_path)).read(training.TREES)
+    stored = Store(spark, str(tmp_path)).read(training.TREE)
     scored = Forest.of(stored).predict(as_table(spark, [movies.values()])).orderBy("movie_id")
     assert [row.predicted for row in scored.collect()] == [
         brute_force.leaf_of(expected, movie)["predicted"] for movie in movies.values()

@@ -5,8 +5,10 @@ import pytest
 from cinegrove.operators.labels import label_movies, rating_totals
 from cinegrove.operators.variants import FeatureVariants
 from cinegrove.options import FeatureOptions
+from cinegrove.plans.feature_store import stored_features
 from cinegrove.session import local_table
 from cinegrove.sources.csv_files import csv_source
+from cinegrove.sources.store import Store
 from cinegrove.sources.tables import SCHEMAS
 
 FILES = {
@@ -53,12 +55,17 @@ THREE_TAGS = FeatureOptions("counted", top_tags=3)
 
 
 @pytest.fixture(scope="module")
-def columns(spark, tmp_path_factory):
+def csv_dir(tmp_path_factory):
     folder = tmp_path_factory.mktemp("example")
     for name, text in FILES.items():
         (folder / name).write_text(text)
+    return str(folder)
+
+
+@pytest.fixture(scope="module")
+def columns(spark, csv_dir):
     variants = [PLAIN, BINNED, COUNTED, HASHED, THREE_TAGS]
-    shared = FeatureVariants(csv_source(spark, str(folder)).load(), variants)
+    shared = FeatureVariants(csv_source(spark, csv_dir).load(), variants)
 
     def of_variant(options):
         table = shared.table(options)
@@ -115,6 +122,13 @@ def test_hashed_values_are_shares_of_the_terms(columns):
     assert sorted(map(abs, values)) == [0.25, 0.25, 0.5]
 
 
+def test_the_same_files_are_read_again_in_another_dialect(spark, csv_dir, tmp_path):
+    store = Store(spark, str(tmp_path))
+    for multi_line in (False, False, True):
+        stored_features(store, csv_source(spark, csv_dir, multi_line))
+    assert store.snapshot().version == 2
+
+
 def test_no_movie_is_above_an_average_that_all_share(spark):
     rows = [{"movie_id": movie_id, "rating": 0.1} for movie_id in range(300)]
     movies, ratings = (local_table(spark, rows, SCHEMAS[name]) for name in ("movies", "ratings"))
