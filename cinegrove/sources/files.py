@@ -19,6 +19,10 @@ class Folder:
     def __truediv__(self, name: str) -> str:
         return f"{self.path}/{name}"
 
+    def qualified(self) -> str:
+        """Return the folder's full address, which means the same on every machine."""
+        return self._fs.makeQualified(self._hadoop_path(self.path)).toString()
+
     def exists(self, name: str) -> bool:
         """Tell whether there is such a file or subfolder."""
         return self._fs.exists(self._hadoop_path(self / name))
@@ -31,14 +35,18 @@ class Folder:
         finally:
             stream.close()
 
-    def publish_text(self, name: str, text: str, draft_name: str) -> None:
-        """Write a small text file as a draft, then give it its name, which must still be free."""
-        draft, final = self._hadoop_path(self / draft_name), self._hadoop_path(self / name)
-        stream = self._fs.create(draft, False)
+    def write_bytes(self, name: str, content: bytes) -> None:
+        """Write a small new file."""
+        stream = self._fs.create(self._hadoop_path(self / name), False)
         try:
-            stream.write(bytearray(text.encode()))
+            stream.write(bytearray(content))
         finally:
             stream.close()
+
+    def publish_text(self, name: str, text: str, draft_name: str) -> None:
+        """Write a small text file as a draft, then give it its name, which must still be free."""
+        self.write_bytes(draft_name, text.encode())
+        draft, final = self._hadoop_path(self / draft_name), self._hadoop_path(self / name)
         self._fs.mkdirs(final.getParent())
         if self.exists(name) or not self._fs.rename(draft, final):
             raise FileExistsError(f"another job has written {self / name}")
