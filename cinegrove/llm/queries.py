@@ -3,12 +3,17 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cinegrove.llm.decontamination import flag_contaminated
 from cinegrove.llm.exact_dedup import find_exact_copies, without_whitespace
+from cinegrove.llm.jaccard import Similarity
 from cinegrove.llm.language import fit_language_filters, identify_languages
 from cinegrove.llm.licenses import scan_licenses
+from cinegrove.llm.near_dedup import find_near_copies
 from cinegrove.llm.packing import pack_documents
+from cinegrove.llm.passages import find_repeated_passages, remove_passages
 from cinegrove.llm.tables import read_corpus_table
 from cinegrove.llm.token_files import read_token_index, read_tokens, write_token_files
+from cinegrove.llm.toxicity import fit_toxicity, score_toxicity
 from cinegrove.session import fresh_folder
 
 
@@ -19,12 +24,30 @@ def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     return predicted.select("doc_id", "held_out", "lang_pred", "score")
 
 
+def near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents whose three-word shingles have a Jaccard similarity of 0.85 or more."""
+    return find_near_copies(_documents(spark, data_dir), Similarity(3, 0.85))
+
+
+def decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell for every document whether, and where, it repeats an item of the benchmark."""
+    benchmark = read_corpus_table(spark, data_dir, "benchmark")
+    return flag_contaminated(_documents(spark, data_dir), benchmark)
+
+
 def sequence_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack all documents into sequences of 2,048 tokens, with a checksum of each piece's ids."""
     placed = pack_documents(_documents(spark, data_dir)).withColumn("ids_crc32", F.crc32("ids"))
     return placed.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
 
 
+def passage_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Return every document without the passages that an earlier one already has."""
+    docs = _documents(spark, data_dir).select("doc_id", "text")
+    cleaned = remove_passages(docs, find_repeated_passages(docs))
+    return cleaned.withColumn("has_repeats", F.col("removed_chars") > 0)
+
+
 def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents that differ only in white space, and name the one that stays."""
     digest = F.sha2(without_whitespace("text"), 256)
@@ -40,6 +63,14 @@ def token_files(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
+def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for toxicity, after learning from all but a held-out fifth."""
+    docs, held_out = _documents(spark, data_dir), _in_fold(0, of=5)
+    model = fit_toxicity(docs, read_corpus_table(spark, data_dir, "labels").where(~held_out))
+    scored = score_toxicity(docs, model)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
 def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label every document with the licenses that it names or quotes."""
     return scan_licenses(_documents(spark, data_dir))
