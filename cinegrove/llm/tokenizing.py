@@ -95,11 +95,12 @@ class _WordCachingEncoder(_Encoder):
     def _cuts(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         places = np.flatnonzero(data[1:-1] < ord("0")) + 1
         before, here, after = data.take(places - 1), data.take(places), data.take(places + 1)
-        is_gap = self._is_space[here] & self._opens_word[after]
         is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[places] = is_gap | (self._is_letter[before] & self._is_mark[here])
+        is_cut[bounds] = True
+        is_gap = self._is_space[here] & self._opens_word[after] & ~is_cut[places + 1]
+        is_cut[places] |= is_gap | (self._is_letter[before] & self._is_mark[here])
         # A space belongs to the next word, while a line break or tab stands alone.
-        is_cut[places[is_gap & (here != ord(" "))] + 1] = is_cut[bounds] = True
+        is_cut[places[is_gap & (here != ord(" "))] + 1] = True
         return np.flatnonzero(is_cut)
 
     def _look_up(self, parts: pa.Array) -> pa.Array:
