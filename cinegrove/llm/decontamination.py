@@ -168,9 +168,10 @@ class _Block:
                 asked, filed = index.search(hasher.fingerprints(firsts, width))
                 firsts, filed = firsts[asked], item_firsts[filed]
                 items, texts = self._items.owners[filed], owners[firsts]
-                aligned = self._items.bounds[[items, items + 1]] + positions[firsts] - filed
-                passages = aligned.clip(words.bounds[texts], words.bounds[texts + 1])
-                yield from zip(items.tolist(), *passages.tolist())
+                lengths = np.minimum(self._items.counts[items], words.counts[texts])
+                aligned = positions[firsts] - (filed - self._items.bounds[items])
+                starts = aligned.clip(words.bounds[texts], words.bounds[texts + 1] - lengths)
+                yield from zip(items.tolist(), starts.tolist(), (starts + lengths).tolist())
 
     def _cosine(self, item: int, words: Words, first: int, last: int) -> float:
         ours = self._weights(self._items, *self._items.bounds[item : item + 2])
