@@ -93,7 +93,8 @@ def _shared_postings(scratch: Scratch, nodes: DataFrame, min_overlap: Column) ->
 def _overlapping_pairs(postings: DataFrame) -> DataFrame:
     members = F.sort_array(F.collect_list(F.struct("node", "lacking"))).alias("members")
     lists = postings.where(F.col("count") <= MAX_LIST).groupBy("key").agg(members)
-    ones = lists.groupBy("members").count().select("*", F.posexplode("members").alias("place", "one"))
+    distinct = lists.groupBy("members").count()
+    ones = distinct.select("*", F.posexplode("members").alias("place", "one"))
     pairs = ones.select("one", "count", F.explode(F.slice("members", 1, "place")).alias("earlier"))
     overlaps = pairs.groupBy(
         F.col("one.node").alias("node"),

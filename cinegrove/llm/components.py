@@ -29,8 +29,10 @@ def connected_components(
     while tasks > 1:
         extremes = F.min("component").alias("least"), F.max("component").alias("greatest")
         parents = scratch.store(stars.groupBy("node").agg(*extremes))
-        jumps = scratch.store(stars.join(parents.withColumnRenamed("node", "component"), "component"))
-        if parents.where("least < greatest").isEmpty() and jumps.where("least < component").isEmpty():
+        above = parents.withColumnRenamed("node", "component")
+        jumps = scratch.store(stars.join(above, "component"))
+        have_one_parent = parents.where("least < greatest").isEmpty()
+        if have_one_parent and jumps.where("least < component").isEmpty():
             return parents.select("node", F.col("least").alias("component"))
         advanced = jumps.select("node", F.col("least").alias("component"))
         stars = scratch.store(_contract(advanced, F.xxhash64("node"), tasks))

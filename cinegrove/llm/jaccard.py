@@ -67,7 +67,8 @@ def _verified(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> Data
 
 def _prefix_entries(scratch: Scratch, sets: DataFrame, similarity: Similarity) -> DataFrame:
     """List the early shingles that sets share, each with the most typical of its sets as leader."""
-    members = sets.select("node", F.size("shingles").alias("size"), F.explode("shingles").alias("key"))
+    size, key = F.size("shingles").alias("size"), F.explode("shingles").alias("key")
+    members = sets.select("node", size, key)
     shared = scratch.store(members.groupBy("key").count().where("count > 1"))
     own = Window.partitionBy("node")
     ranked = members.join(shared, "key").withColumns(
@@ -92,7 +93,7 @@ def _unsettled_pairs(
         {"component": F.coalesce("component", "node"), "main": F.coalesce("main", "leader")}
     )
     placed = scratch.store(placed.where("node != leader"))
-    outsiders = placed.where("component != main").select("key", "size", "reach", "node", "component")
+    outsiders = placed.where("component != main").drop("leader", "main")
     shape = ["key", "other_size", "other_reach"]
     partners = placed.select("key", "size", "reach", "node", "component", "main").toDF(
         *shape, "other", "other_component", "main"

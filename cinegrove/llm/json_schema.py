@@ -38,12 +38,14 @@ def conforms(value: Column, schema: Mapping | bool) -> Column:
         return text.rlike(_OPENINGS[name]) & (number % 1 == 0 if name == "integer" else True)
 
     checks = [F.map_contains_key(members, name) for name in schema.get("required", ())]
-    checks += [conforms(members[name], part) | members[name].isNull() for name, part in properties.items()]
+    for name, part in properties.items():
+        checks.append(members[name].isNull() | conforms(members[name], part))
     if "type" in schema:
         names = [schema["type"]] if isinstance(schema["type"], str) else schema["type"]
         checks.append(reduce(operator.or_, map(has_type, names)))
     if "enum" in schema:
-        checks.append(text.isin([F.to_json(F.parse_json(F.lit(json.dumps(x)))) for x in schema["enum"]]))
+        choices = (F.parse_json(F.lit(json.dumps(choice))) for choice in schema["enum"])
+        checks.append(text.isin(*map(F.to_json, choices)))
     if "minimum" in schema:
         checks.append(number >= schema["minimum"])
     if "maximum" in schema:
@@ -52,6 +54,7 @@ def conforms(value: Column, schema: Mapping | bool) -> Column:
         checks.append(F.forall(items, lambda item: conforms(item, schema["items"])))
     if "additionalProperties" in schema:
         extras = F.map_values(F.map_filter(members, lambda name, _: ~name.isin(list(properties))))
-        checks.append(F.forall(extras, lambda extra: conforms(extra, schema["additionalProperties"])))
+        rule = schema["additionalProperties"]
+        checks.append(F.forall(extras, lambda extra: conforms(extra, rule)))
     # A keyword for another type than the value's comes out null, and does not apply.
     return reduce(operator.and_, (F.coalesce(check, F.lit(True)) for check in checks), F.lit(True))

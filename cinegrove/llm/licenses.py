@@ -63,6 +63,8 @@ def scan_licenses(
     """
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
+    if not _words_of(phrases).counts.all():
+        raise ValueError("every phrase needs a word")
     words = _words_of(templates)
     if not templates or words.counts.min() < 2 or len(words.codes) > MAX_TEMPLATE_TOKENS:
         raise ValueError(f"templates need two words each, and {MAX_TEMPLATE_TOKENS} at most in all")

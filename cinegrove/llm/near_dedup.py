@@ -82,8 +82,8 @@ def find_near_copies(
 def min_sketch_overlap(sketch_size: int, threshold: float, miss_probability: float) -> int:
     """Return how many values of their union sketch alike documents share, but for rare bad luck."""
     chances = (
-        math.comb(sketch_size, shared) * threshold**shared * (1 - threshold) ** (sketch_size - shared)
-        for shared in range(sketch_size)
+        math.comb(sketch_size, n) * threshold**n * (1 - threshold) ** (sketch_size - n)
+        for n in range(sketch_size)
     )
     needed = sum(chance <= miss_probability for chance in accumulate(chances))
     if not needed:

@@ -116,7 +116,10 @@ def remove_passages(docs: DataFrame, spans: DataFrame) -> DataFrame:
     )
 
 
-def _paragraphs(texts: pa.Array, min_words: int, shingle_words: int, bands: int, rows: int) -> tuple:
+def _paragraphs(
+    texts: pa.Array, min_words: int, shingle_words: int, bands: int, rows: int
+) -> tuple:
+    """Locate the long lines, each with a digest of its words and one key per band."""
     words = Words(texts, WHITESPACE)
     after_breaks = words.starts.searchsorted(np.flatnonzero(words.data == ord("\n")))
     bounds = sorted_set(np.concatenate([words.bounds, after_breaks]))
@@ -141,6 +144,7 @@ def _paragraphs(texts: pa.Array, min_words: int, shingle_words: int, bands: int,
 
 
 def _anchors(texts: pa.Array, min_words: int, sure_words: int) -> tuple:
+    """Locate the anchors, each with 96 bits of hash."""
     words = Words(texts, WHITESPACE)
     words_left = words.bounds[words.owners + 1] - np.arange(len(words.codes))
     firsts = np.flatnonzero(words_left >= min_words)

@@ -108,11 +108,12 @@ def _results(rows: DataFrame) -> DataFrame:
 def _calls(rows: DataFrame, tools: Mapping[str, Mapping]) -> DataFrame:
     def fields(call: Column, number: Column) -> Column:
         needs = F.array_compact(F.try_variant_get(call, "$.depends_on", "ARRAY<STRING>"))
+        given = F.try_variant_get(call, "$.arguments", "string")
         return F.struct(
             number.alias("number"),
             F.try_variant_get(call, "$.id", "string").alias("id"),
             F.try_variant_get(call, "$.name", "string").alias("name"),
-            F.coalesce(F.try_variant_get(call, "$.arguments", "string"), F.lit("{}")).alias("given"),
+            F.coalesce(given, F.lit("{}")).alias("given"),
             F.sort_array(F.array_distinct(F.coalesce(needs, F.array()))).alias("depends_on"),
         )
 
