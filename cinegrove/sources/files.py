@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -27,6 +27,18 @@ class Folder:
         """Tell whether there is such a file or subfolder."""
         return self._fs.exists(self._hadoop_path(self / name))
 
+    def change_times(self, pattern: str) -> dict[str, float]:
+        """Map the names that match a glob pattern to when they last changed, in epoch seconds."""
+        prefix = f"{self.qualified()}/"
+        return {
+            found.getPath().toString().removeprefix(prefix): found.getModificationTime() / 1000
+            for found in self._fs.globStatus(self._hadoop_path(self / pattern))
+        }
+
+    def make(self, name: str) -> None:
+        """Create a subfolder unless it exists."""
+        self._fs.mkdirs(self._hadoop_path(self / name))
+
     def read_text(self, name: str) -> str:
         """Read a small text file."""
         stream = self._fs.open(self._hadoop_path(self / name))
@@ -56,8 +68,14 @@ class Folder:
         self._fs.delete(self._hadoop_path(self / name), True)
 
 
+def list_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """List ``path``, ``length`` and ``modificationTime`` of all files under ``paths``, unopened."""
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    return reader.load(list(paths)).drop("content")
+
+
 def fingerprint(spark: SparkSession, paths: Sequence[str]) -> str:
-    """Digest the names, sizes and change times of all files under ``paths``. None is opened."""
-    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(paths))
+    """Digest the names, sizes and change times of all files under ``paths``."""
     digest = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
-    return "{}:{}:{}".format(*listing.agg(F.count("*"), F.sum("length"), digest).first())
+    summary = list_files(spark, paths).agg(F.count("*"), F.sum("length"), digest)
+    return "{}:{}:{}".format(*summary.first())

@@ -9,11 +9,12 @@ An upsert writes just the changed rows, and readers merge them in. One job write
 time; any number may read it.
 """
 
+import copy
 import json
 import logging
 import time
 import uuid
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import reduce
@@ -30,8 +31,10 @@ logger = logging.getLogger(__name__)
 Transform = Callable[[DataFrame], DataFrame]
 
 MARKS = "_ready"
+TABLE_COLUMN = "table_name"
 PARTS_PER_COMPACTION = 8
 READER_GRACE_SECONDS = 6 * 3600
+SORTED_PAGE_ROWS = 1024
 
 _PART_NO = "_part_no"
 
@@ -58,19 +61,24 @@ def summed(*key: str) -> Transform:
 
 @dataclass(frozen=True)
 class Table:
-    """A stored table. Only one with a ``merge`` rule takes upserts."""
+    """A stored table. Only one with a ``merge`` rule takes upserts.
+
+    Parts that are ``sorted_by`` some columns have small pages, so that a filter on those columns
+    skips all but a few by Parquet's statistics and page index.
+    """
 
     name: str
     merge: Transform | None = None
     format: str = "parquet"
+    sorted_by: tuple[str, ...] = ()
 
 
 class Snapshot:
-    """The tables and notes of a store as of one ready mark."""
+    """The tables and notes of a store as of one ready mark, by default the latest."""
 
-    def __init__(self, folder: Folder) -> None:
+    def __init__(self, folder: Folder, version: int | None = None) -> None:
         self._folder = folder
-        self.version = _latest_version(folder)
+        self.version = _latest_version(folder) if version is None else version
         mark = json.loads(folder.read_text(_mark_name(self.version))) if self.version else {}
         self.notes: dict = mark.get("notes", {})
         self._tables: dict = mark.get("tables", {})
@@ -110,22 +118,37 @@ class Draft(Snapshot):
         super().__init__(folder)
         self.written: set[str] = set()
 
+    def frozen(self) -> Snapshot:
+        """Return the tables as they are now, unaffected by further changes."""
+        snapshot = Snapshot(self._folder, version=0)
+        snapshot._tables = copy.deepcopy(self._tables)
+        return snapshot
+
+    def start_over(self) -> None:
+        """Forget all tables and notes."""
+        self._tables.clear()
+        self.notes.clear()
+
     def clear(self, table: Table) -> None:
         """Forget a table. Its files stay for those who are still reading them."""
         self._tables.pop(table.name, None)
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add rows to a table. A note under the table's name no longer holds, and is dropped."""
-        if not self.has(table):
-            self._tables[table.name] = {"schema": rows.schema.jsonValue(), "parts": []}
-        entry = self._tables[table.name]
-        stored = StructType.fromJson(entry["schema"])
-        if dict(rows.dtypes) != {field.name: field.dataType.simpleString() for field in stored}:
-            raise ValueError(f"{rows.schema.simpleString()} does not fit table {table.name}")
-        self.notes.pop(table.name, None)
-        part = self._write(table, rows, tier=0)
-        entry["parts"] = self._compacted(table, [*entry["parts"], part])
-        return self._read(table, [part])
+        self._admit(table, rows)
+        return self._add(table, self._write(table, rows, tier=0))
+
+    def distribute(self, rows: DataFrame, columns: Mapping[Table, list[str]]) -> list[DataFrame]:
+        """Add to several Parquet tables in one pass. Each row's ``table_name`` says to which."""
+        path, added = self._new_path("loads"), []
+        rows.write.partitionBy(TABLE_COLUMN).format("parquet").save(self._folder / path)
+        for table, names in columns.items():
+            self._admit(table, rows.select(*names))
+            own_path = f"{path}/{TABLE_COLUMN}={table.name}"
+            self._folder.make(own_path)
+            self.written.add(own_path)
+            added.append(self._add(table, {"path": own_path, "tier": 0}))
+        return added
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table."""
@@ -143,6 +166,21 @@ class Draft(Snapshot):
         mark = json.dumps({"notes": self.notes, "tables": self._tables})
         self._folder.publish_text(_mark_name(self.version + 1), mark, f"_mark-{uuid.uuid4().hex}")
 
+    def _admit(self, table: Table, rows: DataFrame) -> None:
+        entry = {"schema": rows.schema.jsonValue(), "parts": []}
+        stored = StructType.fromJson(self._tables.setdefault(table.name, entry)["schema"])
+        if dict(rows.dtypes) != {field.name: field.dataType.simpleString() for field in stored}:
+            raise ValueError(f"{rows.schema.simpleString()} does not fit table {table.name}")
+        self.notes.pop(table.name, None)
+
+    def _add(self, table: Table, part: dict) -> DataFrame:
+        entry = self._tables[table.name]
+        entry["parts"] = self._compacted(table, [*entry["parts"], part])
+        return self._read(table, [part])
+
+    def _new_path(self, name: str) -> str:
+        return f"{name}/{self.version + 1:08d}-{uuid.uuid4().hex[:12]}"
+
     def _compacted(self, table: Table, parts: list[dict]) -> list[dict]:
         """Merge each full tier into one part of the next, which rewrites a row only rarely."""
         count = PARTS_PER_COMPACTION
@@ -152,8 +190,12 @@ class Draft(Snapshot):
         return parts
 
     def _write(self, table: Table, rows: DataFrame, tier: int) -> dict:
-        path = f"{table.name}/{self.version + 1:08d}-{uuid.uuid4().hex[:12]}"
-        rows.write.format(table.format).save(self._folder / path)
+        path, writer = self._new_path(table.name), rows.write
+        if table.sorted_by:
+            ranged = rows.repartitionByRange(*table.sorted_by)
+            ordered = ranged.sortWithinPartitions(*table.sorted_by)
+            writer = ordered.write.option("parquet.page.row.count.limit", SORTED_PAGE_ROWS)
+        writer.format(table.format).save(self._folder / path)
         self.written.add(path)
         return {"path": path, "tier": tier}
 
@@ -202,6 +244,21 @@ class Store:
             draft.notes[table.name] = recipe
         return stored
 
+    def expired_parts(self) -> list[str]:
+        """List the parts, of any run, that no reader can still need: superseded or never marked.
+
+        A store removes only what it wrote itself, so these are left to the folder's owner.
+        """
+        cutoff = time.time() - READER_GRACE_SECONDS
+        marks, in_use = self.folder.change_times(f"{MARKS}/*.json"), set()
+        for version in range(self.snapshot().version, 0, -1):
+            paths = Snapshot(self.folder, version).paths()
+            in_use |= {path.partition(f"/{TABLE_COLUMN}=")[0] for path in paths}
+            if marks.get(_mark_name(version), cutoff) < cutoff:
+                break
+        parts = self.folder.change_times(f"*/{'[0-9]' * 8}-{'[0-9a-f]' * 12}")
+        return sorted(self.folder / name for name in parts.keys() - in_use if parts[name] < cutoff)
+
     def _remove_superseded(self, current: set[str]) -> None:
         """Remove parts that this very object wrote and that no mark has listed for a while."""
         now = time.monotonic()

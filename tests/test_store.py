@@ -99,6 +99,31 @@ def test_only_its_own_superseded_parts_are_removed(spark, store, rows, tmp_path,
     assert left == earlier.paths() | store.snapshot().paths()
 
 
+def test_one_pass_fills_several_tables(store, rows):
+    tagged = rows(a=1, b=2).selectExpr("*", "if(n = 1, 'plain', 'latest') AS table_name")
+    with store.transaction() as draft:
+        draft.distribute(tagged, {PLAIN: ["n"], LATEST: ["key", "n"], SUMS: ["key", "n"]})
+    assert [content(store, table) for table in (PLAIN, LATEST, SUMS)] == [[(1,)], [("b", 2)], []]
+
+
+def test_parts_of_earlier_runs_expire_in_time(spark, store, rows, tmp_path, monkeypatch):
+    store.publish(PLAIN, rows(a=1))
+    superseded = store.snapshot().paths()
+    with pytest.raises(ConnectionError), store.transaction() as stopped:
+        stopped.replace(PLAIN, rows(a=2))
+        raise ConnectionError
+    with store.transaction() as draft:
+        draft.clear(PLAIN)
+        draft.distribute(rows(a=3).selectExpr("*", "'plain' AS table_name"), {PLAIN: ["key", "n"]})
+    (tmp_path / "plain" / "my notes").mkdir()
+
+    later = Store(spark, str(tmp_path))
+    assert later.expired_parts() == []
+    monkeypatch.setattr(store_module, "READER_GRACE_SECONDS", -1)
+    expired = sorted(superseded | stopped.written)
+    assert later.expired_parts() == [f"{tmp_path}/{part}" for part in expired]
+
+
 def test_a_fingerprint_changes_with_the_files(spark, tmp_path):
     def current():
         return fingerprint(spark, [str(tmp_path)])
