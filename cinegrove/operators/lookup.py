@@ -5,12 +5,12 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType
 
 from cinegrove.functions.numbers import total
-from cinegrove.session import checkpoint, local_table
+from cinegrove.session import checkpoint, local_table, parallelism
 
 BROADCAST_BYTES = 64 * 1024 * 1024
-SALTS = 64
 
 
 @dataclass(frozen=True)
@@ -18,7 +18,7 @@ class Lookup:
     """The smaller side of such a join: kept tags, a vocabulary, a set of trees.
 
     Its size is measured, not estimated. Up to ``BROADCAST_BYTES`` it is broadcast. Beyond that it
-    is repeated under ``SALTS`` salts and shuffled, so that a hot key is shared by as many tasks.
+    is shuffled, and only the entries of hot keys are repeated, once for each task that they need.
     """
 
     table: DataFrame
@@ -48,7 +48,22 @@ class Lookup:
         """Join ``rows``, on the left, to this table: ``inner``, ``left`` or ``left_semi``."""
         if self.is_small:
             return rows.join(F.broadcast(self.table), list(keys), how)
+        hashed = F.xxhash64(*(F.col(key).cast("string") for key in keys)).alias("_key")
+        hot = F.broadcast(_hot_keys(rows.select(hashed)))
+        salts = F.coalesce("_salts", F.lit(1))
         # The partition number also separates identical rows, and a retried task keeps it.
-        salted = rows.withColumn("_salt", F.spark_partition_id() % SALTS)
-        copies = self.table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+        plain = [field.name for field in rows.schema if isinstance(field.dataType, AtomicType)]
+        salt = F.pmod(F.xxhash64(F.spark_partition_id(), *plain), salts).alias("_salt")
+        salted = rows.select("*", hashed).join(hot, "_key", "left").select(*rows.columns, salt)
+        each_salt = F.explode(F.sequence(F.lit(0), salts - 1)).alias("_salt")
+        entries = self.table.select("*", hashed).join(hot, "_key", "left")
+        copies = entries.select(*self.table.columns, each_salt)
         return salted.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+
+
+def _hot_keys(keys: DataFrame) -> DataFrame:
+    """Give ``_salts`` to the keys that would fill over a quarter of a task: four a task at most."""
+    counts = keys.groupBy("_key").count()
+    quarters = 4 * parallelism(keys.sparkSession) * F.col("count")
+    salts = F.ceil(quarters / counts.agg(F.sum("count")).scalar()).alias("_salts")
+    return checkpoint(counts.select("_key", salts).where("_salts > 1"))

@@ -3,12 +3,16 @@
 import pytest
 from pyspark.sql import functions as F
 
+from cinegrove.operators import lookup
 from cinegrove.operators.activity import event_totals, tag_tallies
 from cinegrove.operators.lookup import Lookup
 from cinegrove.operators.ranking import SLICE, range_slices
 from cinegrove.operators.sampling import draw_holdouts
 from cinegrove.operators.tags import by_use, tag_documents
 from cinegrove.plans.deliveries import latest_entries
+from cinegrove.queries.tags import genre_vectors
+from cinegrove.queries.tags_sql import GENRE_VECTORS
+from tests.compare import assert_same_rows, run_sql
 
 ROWS, TASKS, DAYS = 60_000, 32, 3
 
@@ -61,6 +65,20 @@ def test_a_hot_key_is_spread_when_its_lookup_cannot_be_broadcast(events):
     assert largest_share(joined, F.spark_partition_id()) < 1 / 3
 
 
+def test_a_large_lookup_is_shuffled_about_once(events):
+    keys = events.selectExpr("id AS key", "-id AS value")
+    rows = events.where("id < 9000").selectExpr("id", "if(id % 2 = 0, 0, id) AS key")
+    joined = Lookup(keys, is_small=False).join(rows.repartition("key"), "key")
+    assert most_rows_shuffled(joined) < 1.01 * ROWS
+    assert largest_share(joined, F.spark_partition_id()) * ROWS < 9000 / 3
+    assert sorted(joined.collect()) == sorted(rows.join(keys, "key").collect())
+
+
+def test_a_vocabulary_too_large_to_broadcast_gives_the_same_numbers(spark, data_dir, monkeypatch):
+    monkeypatch.setattr(lookup, "BROADCAST_BYTES", 0)
+    assert_same_rows(genre_vectors(spark, data_dir), run_sql(GENRE_VECTORS, data_dir))
+
+
 def test_one_round_of_a_split_is_spread(events):
     holdouts = draw_holdouts(events.selectExpr("id AS movie_id"), [0])
     placed = holdouts.withColumn("task", F.spark_partition_id())
