@@ -31,6 +31,17 @@ def total(amount: Column | str) -> Column:
     return F.coalesce(F.sum(amount), F.lit(0))
 
 
+def summable_parts(value: Column) -> tuple[Column, Column, Column]:
+    """Split a number into multiples of 2^-8, multiples of 2^-32, and the rest.
+
+    For values the size of ratings, each part adds up without any rounding over billions of rows
+    (pre-rounding; Demmel and Nguyen, 2013). So the sums do not depend on the order of the rows.
+    """
+    coarse = F.when(F.abs(value) < 2.0**52, F.rint(value * 2.0**8) / 2.0**8).otherwise(value)
+    fine = F.rint((value - coarse) * 2.0**32) / 2.0**32
+    return coarse, fine, value - coarse - fine
+
+
 def impurity(rows: Column, good: Column) -> Column:
     """Weigh the Gini index ``2p(1 - p)`` of a set of movies by its size, so that sets add up."""
     return share(2.0 * good * (rows - good), rows)

@@ -8,15 +8,27 @@ events leaves a task as one row per day.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cinegrove.functions.dates import day_key, epoch_day
-from cinegrove.functions.numbers import nan_to_null, share, total
+from cinegrove.functions.numbers import nan_to_null, share, summable_parts, total
 from cinegrove.functions.text import normalize_tag
 from cinegrove.operators.combine import union_all
 
 STATISTICS = ("max_day_interacts", "mean_day_interacts", "var_day_interacts", "total_interacts")
+RATING_SUMS = ("rating_sum_coarse", "rating_sum_fine", "rating_sum_rest")
+
+# The columns of movie totals that add up over days.
+_AMOUNTS = (
+    "rating_rows",
+    "rating_count",
+    *RATING_SUMS,
+    "tag_rows",
+    "active_days",
+    "day_squares",
+    "total_interacts",
+)
 
 
 def rating_tallies(ratings: DataFrame) -> DataFrame:
@@ -27,7 +39,7 @@ def rating_tallies(ratings: DataFrame) -> DataFrame:
         epoch_day(F.col("epoch_s")).alias("day"),
         F.lit(1).cast("long").alias("rating_rows"),
         rating.isNotNull().cast("long").alias("rating_count"),
-        rating.alias("rating_sum"),
+        *(part.alias(name) for part, name in zip(summable_parts(rating), RATING_SUMS)),
     )
 
 
@@ -77,21 +89,59 @@ def movie_totals(daily: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     sample variance comes from sums of whole numbers rather than from ``var_samp``, so it does not
     depend on the order of the rows: equal movies get equal values, and trees can be reproduced.
     """
-    events = F.when(F.col("day").isNotNull(), F.col("rating_rows") + F.col("tag_rows"))
-    days, count = F.count(events).cast("double"), total(events).cast("double")
-    squares = total(events.cast("double") * events)
-    variance = share(days * squares - count * count, days * (days - 1))
-    amounts = ("rating_rows", "rating_count", "rating_sum", "tag_rows")
-    return daily.groupBy("movie_id", *by).agg(
-        *(total(name).alias(name) for name in amounts),
-        F.count(events).alias("active_days"),
-        F.coalesce(F.max(events), F.lit(0)).alias("max_day_interacts"),
-        share(count, days).alias("mean_day_interacts"),
-        F.greatest(variance, F.lit(0.0)).alias("var_day_interacts"),
-        total(events).alias("total_interacts"),
-    )
+    return _with_statistics(_day_effects(daily, earlier=F.lit(0)), by)
+
+
+def advance_totals(totals: DataFrame, daily: DataFrame, added: DataFrame) -> DataFrame:
+    """Add daily totals to movie totals. Of the ``daily`` ones so far, only the same days matter."""
+    earlier = daily.select("movie_id", "day", _events().alias("earlier"))
+    touched = added.join(earlier, ["movie_id", "day"], "left")
+    effects = _day_effects(touched, F.coalesce("earlier", F.lit(0)))
+    return _with_statistics(union_all([totals, effects]))
+
+
+def totals_by_year_end(
+    yearly: DataFrame, years: Sequence[int], keep: Sequence[str] = ()
+) -> DataFrame:
+    """Turn movie totals per ``year`` into totals of all events up to each of ``years``."""
+    so_far = Window.partitionBy("movie_id").orderBy("year")
+    running = {name: F.sum(name).over(so_far) for name in _AMOUNTS}
+    running["max_day_interacts"] = F.max("max_day_interacts").over(so_far)
+    running["until"] = F.lead("year", default=max(years, default=0) + 1).over(so_far) - 1
+    wanted = F.lit(list(years)).cast("array<int>")
+    unchanged = F.filter(wanted, lambda year: year.between(F.col("year"), F.col("until")))
+    repeated = yearly.withColumns(running).withColumn("year", F.explode(unchanged))
+    return _with_statistics(repeated, ["year", *keep])
 
 
 def event_totals(ratings: DataFrame, tags: DataFrame) -> DataFrame:
     """Compute ``movie_totals`` for every id in either log, in one scan of each."""
     return movie_totals(daily_totals(event_tallies(ratings, tags)))
+
+
+def _events() -> Column:
+    return F.when(F.col("day").isNotNull(), F.col("rating_rows") + F.col("tag_rows")).otherwise(0)
+
+
+def _day_effects(daily: DataFrame, earlier: Column) -> DataFrame:
+    """State what each day's events add to their movie, if that day already had ``earlier`` ones."""
+    now = earlier + _events()
+    return daily.withColumns(
+        {
+            "active_days": ((earlier == 0) & (now > 0)).cast("long"),
+            "day_squares": _events().cast("double") * (earlier + now),
+            "total_interacts": _events(),
+            "max_day_interacts": now,
+        }
+    )
+
+
+def _with_statistics(effects: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    days, count = F.col("active_days").cast("double"), F.col("total_interacts").cast("double")
+    variance = share(days * F.col("day_squares") - count * count, days * (days - 1))
+    sums = effects.groupBy("movie_id", *by).agg(
+        *(total(name).alias(name) for name in _AMOUNTS),
+        F.max("max_day_interacts").alias("max_day_interacts"),
+    )
+    derived = share(count, days), F.greatest(variance, F.lit(0.0))
+    return sums.withColumns(dict(zip(("mean_day_interacts", "var_day_interacts"), derived)))

@@ -1,57 +1,63 @@
 """Checks on the input that show what the feature table silently fills in or leaves out."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cinegrove.functions.dates import epoch_day
 from cinegrove.functions.numbers import nan_to_null, total
 from cinegrove.operators.activity import event_tallies, tag_tallies
 from cinegrove.operators.combine import side_by_side, union_all
 from cinegrove.operators.labels import rated_movies
 from cinegrove.operators.lookup import Lookup
-from cinegrove.operators.tags import most_used, only_kept, tag_counts
+from cinegrove.operators.tags import most_used, only_kept, summed_tallies, tag_counts
 from cinegrove.session import checkpoint
 from cinegrove.sources.tables import MovieData
 
 
-def _count_missing(name: str, table: DataFrame, is_missing: Mapping[str, Column]) -> DataFrame:
-    counts = (F.count_if(condition).alias(column) for column, condition in is_missing.items())
-    return (
-        table.agg(F.count("*").alias("row_count"), *counts)
-        .unpivot("row_count", list(is_missing), "column_name", "missing_count")
-        .select(F.lit(name).alias("table_name"), "column_name", "row_count", "missing_count")
-    )
-
-
-def _nulls_and_nans(table: DataFrame) -> dict[str, Column]:
-    return {
-        name: (nan_to_null(F.col(name)) if data_type == "double" else F.col(name)).isNull()
-        for name, data_type in table.dtypes
-    }
+def _gaps(name: str, table: DataFrame, *more: Column) -> DataFrame:
+    """Mark each row with 1 under ``name``, and under ``name:column`` where that is null or NaN."""
+    marks = [F.lit(1).alias(name)]
+    for column, data_type in table.dtypes:
+        value = nan_to_null(F.col(column)) if data_type == "double" else F.col(column)
+        marks.append(value.isNull().cast("int").alias(f"{name}:{column}"))
+    return table.select("movie_id", *marks, *more)
 
 
 def missing_values(data: MovieData) -> DataFrame:
-    """Count nulls and NaNs in every input column, and the feature values that become 0."""
-    inputs = {"movies": data.movies, "ratings": data.ratings, "movie_tags": data.tags}
+    """Count nulls and NaNs in every input column, and the feature values that become 0.
+
+    The counts are carried through the sums per movie, so each input is read once.
+    """
+    day = epoch_day(F.col("epoch_s")).alias("day")
+    logs = _gaps("ratings", data.ratings, day), _gaps("movie_tags", data.tags, day)
+    marked = union_all([_gaps("movies", data.movies), *logs])
+    sums = [total(name).alias(name) for name in marked.drop("movie_id", "day").columns]
     # The first and last day tell none, one and more active days apart, without totals per day.
-    rated = (
-        event_tallies(data.ratings, data.tags)
-        .groupBy("movie_id")
-        .agg(F.sum("rating_count").alias("ratings"), (F.max("day") - F.min("day")).alias("span"))
-        .where(F.isnotnull("ratings"))
-    )
-    is_idle = F.isnull("span")
-    is_undefined = {
-        "mean_rating": F.col("ratings") == 0,
-        "max_day_interacts": is_idle,
-        "mean_day_interacts": is_idle,
-        "var_day_interacts": is_idle | (F.col("span") == 0),
-        "total_interacts": is_idle,
+    per_movie = marked.groupBy("movie_id").agg(*sums, (F.max("day") - F.min("day")).alias("span"))
+
+    has_row, is_idle = F.expr("movies > 0 and ratings > 0"), F.isnull("span")
+    of_features = {
+        "features": F.lit(True),
+        "features:mean_rating": F.col("ratings") == F.col("ratings:rating"),
+        "features:max_day_interacts": is_idle,
+        "features:mean_day_interacts": is_idle,
+        "features:var_day_interacts": is_idle | (F.col("span") == 0),
+        "features:total_interacts": is_idle,
     }
-    audits = [_count_missing(name, table, _nulls_and_nans(table)) for name, table in inputs.items()]
-    features = rated.join(data.movies, "movie_id", "left_semi")
-    return union_all([*audits, _count_missing("features", features, is_undefined)])
+    counted = (F.count_if(has_row & holds).alias(name) for name, holds in of_features.items())
+    counts = per_movie.agg(*sums, *counted)
+
+    def entry(name: str) -> Column:
+        table, column = name.split(":")
+        return F.struct(
+            F.lit(table).alias("table_name"),
+            F.lit(column).alias("column_name"),
+            F.col(table).alias("row_count"),
+            F.col(name).alias("missing_count"),
+        )
+
+    entries = (entry(name) for name in counts.columns if ":" in name)
+    return counts.select(F.inline(F.array(*entries)))
 
 
 def unmatched_ids(data: MovieData) -> DataFrame:
@@ -75,7 +81,7 @@ def unmatched_ids(data: MovieData) -> DataFrame:
 
 def row_counts(data: MovieData, top_n: int) -> DataFrame:
     """Return one row that counts rows and tags before and after the cut to ``top_n`` tags."""
-    tallies = tag_tallies(data.tags)
+    tallies = summed_tallies(tag_tallies(data.tags).drop("day"))
     counts = checkpoint(tag_counts(tallies))
     kept = Lookup.of(most_used(counts, top_n))
     tagged = only_kept(tallies, kept).select("movie_id", F.lit(True).alias("is_tagged")).distinct()

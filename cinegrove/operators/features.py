@@ -4,6 +4,9 @@ The label's threshold, the kept tags and the bins are fitted on all the data, be
 set aside.
 """
 
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,10 +19,10 @@ from cinegrove.operators.activity import (
     rating_tallies,
     tag_tallies,
 )
-from cinegrove.operators.binning import fit_quantile_bins, fit_uniform_bins
+from cinegrove.operators.binning import Bins, fit_quantile_bins, fit_uniform_bins
 from cinegrove.operators.labels import label_movies
 from cinegrove.operators.lookup import Lookup
-from cinegrove.operators.tags import keep_most_used, only_kept
+from cinegrove.operators.tags import keep_most_used, only_kept, summed_tallies
 from cinegrove.operators.terms import hashed_tag_values, tag_term_counts
 from cinegrove.operators.vectors import HASH_PREFIX, TAG_PREFIX
 from cinegrove.options import FeatureOptions
@@ -27,15 +30,36 @@ from cinegrove.session import checkpoint
 from cinegrove.sources.tables import MovieData
 
 
+@dataclass(frozen=True)
+class FittedFeatures:
+    """What a feature table has learned from its data: the ``kept`` tags and the ``bins``."""
+
+    options: FeatureOptions
+    kept: Lookup | None
+    bins: Mapping[str, Bins]
+
+    def describe(self, data: MovieData) -> DataFrame:
+        """Give every catalog movie, rated or not, its activity and tags, fitting nothing anew."""
+        tags = _tag_tallies(data, self.options)
+        totals, tag_block = _totals_and_tags(data, tags, self.kept, self.options)
+        rows = data.movies.join(totals, "movie_id", "left").fillna(0, [*STATISTICS, "tag_rows"])
+        if tag_block is not None:
+            tagged = rows.join(tag_block, "movie_id", "left")
+            rows = tagged.withColumnRenamed("tag_rows", "tag_count")
+        return bin_activity(rows, self.bins) if self.bins else rows
+
+
 def feature_rows(
     movies: DataFrame,
     totals: DataFrame,
     tag_block: DataFrame | None = None,
     threshold: Column | None = None,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """Join the catalog, movie totals and optionally ``tag_features`` into feature table rows.
 
-    Pass ``threshold`` when ``totals`` covers only some of the ids.
+    Pass ``threshold`` when ``totals`` covers only some of the ids. Further columns of ``totals``
+    are dropped unless ``keep`` names them.
     """
     columns = [
         "movie_id",
@@ -45,6 +69,7 @@ def feature_rows(
         "mean_rating",
         "label",
         *(name for name in STATISTICS if name in totals.columns),
+        *keep,
     ]
     rows = label_movies(movies, totals.where(F.col("rating_rows") > 0), threshold)
     if tag_block is None:
@@ -66,27 +91,37 @@ def tag_features(tallies: DataFrame, kept: Lookup, options: FeatureOptions) -> D
     return values.groupBy("movie_id").agg(F.map_from_entries(entries).alias("tag_features"))
 
 
-def bin_activity(totals: DataFrame) -> DataFrame:
-    """Reduce activity to two bins: equal frequency for the total, equal width for the peak day.
+def fit_activity_bins(totals: DataFrame) -> dict[str, Bins]:
+    """Fit bins of equal frequency to the total, and of equal width to the peak day.
 
     The bins are fitted on every id with a dated event, also unrated and uncatalogued ones.
     """
     active = totals.where(F.col("active_days") > 0)
-    fitted = fit_uniform_bins(active, ["max_day_interacts"])
-    fitted["total_interacts"] = fit_quantile_bins(active, "total_interacts")
+    peak_bins = fit_uniform_bins(active, ["max_day_interacts"])
+    return peak_bins | {"total_interacts": fit_quantile_bins(active, "total_interacts")}
+
+
+def bin_activity(totals: DataFrame, fitted: Mapping[str, Bins]) -> DataFrame:
+    """Reduce the four activity statistics to two bin numbers."""
     numbers = {name: bins.number(F.col(name)).cast("long") for name, bins in fitted.items()}
     return totals.withColumns(numbers).drop("mean_day_interacts", "var_day_interacts")
 
 
-def build_feature_table(data: MovieData, options: FeatureOptions = FeatureOptions()) -> DataFrame:
-    """Build the feature table from a single scan of the ratings."""
-    tags, tag_block = tag_tallies(data.tags), None
-    if options.with_tags:
-        kept = keep_most_used(tags, options.top_tags)
-        tags, tag_block = only_kept(tags, kept), tag_features(tags, kept, options)
+def fit_features(data: MovieData, options: FeatureOptions) -> tuple[FittedFeatures, DataFrame]:
+    """Build the feature table from one scan of each log, and return what was fitted with it."""
+    tags = _tag_tallies(data, options)
+    kept = keep_most_used(tags, options.top_tags) if options.with_tags else None
+    totals, tag_block = _totals_and_tags(data, tags, kept, options)
     # The threshold, the bins and the rows themselves all read the totals.
-    totals = checkpoint(movie_totals(daily_totals(rating_tallies(data.ratings), tags)))
-    return feature_rows(data.movies, bin_activity(totals) if options.binned else totals, tag_block)
+    totals = checkpoint(totals)
+    bins = fit_activity_bins(totals) if options.binned else {}
+    table = feature_rows(data.movies, bin_activity(totals, bins) if bins else totals, tag_block)
+    return FittedFeatures(options, kept, bins), table
+
+
+def build_feature_table(data: MovieData, options: FeatureOptions = FeatureOptions()) -> DataFrame:
+    """Build the feature table."""
+    return fit_features(data, options)[1]
 
 
 def unrated_activity(data: MovieData) -> DataFrame:
@@ -94,3 +129,17 @@ def unrated_activity(data: MovieData) -> DataFrame:
     unrated = data.movies.join(data.ratings.select("movie_id").distinct(), "movie_id", "left_anti")
     no_ratings = data.ratings.where(F.lit(False))
     return unrated.join(event_totals(no_ratings, data.tags), "movie_id", "left")
+
+
+def _tag_tallies(data: MovieData, options: FeatureOptions) -> DataFrame:
+    tallies = tag_tallies(data.tags)
+    return summed_tallies(tallies) if options.with_tags else tallies
+
+
+def _totals_and_tags(
+    data: MovieData, tags: DataFrame, kept: Lookup | None, options: FeatureOptions
+) -> tuple[DataFrame, DataFrame | None]:
+    tag_block = None
+    if kept is not None:
+        tags, tag_block = only_kept(tags, kept), tag_features(tags, kept, options)
+    return movie_totals(daily_totals(rating_tallies(data.ratings), tags)), tag_block

@@ -1,23 +1,41 @@
 """The target: is a movie rated above the average movie?"""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cinegrove.functions.numbers import fill_missing, total
-from cinegrove.operators.activity import rating_tallies
+from cinegrove.operators.activity import RATING_SUMS, rating_tallies
 from cinegrove.operators.combine import side_by_side
 
 LABEL_COLUMNS = ("movie_id", "rating_count", "mean_rating", "threshold", "label")
 
+# Means of an ordinary size are added as decimals, which is exact in any order.
+EXACT_TYPE = "DECIMAL(38, 22)"
+ORDINARY_SIZES = (1e-4, 1e4)
+
+
+def _rating_sum() -> Column:
+    coarse, fine, rest = map(F.col, RATING_SUMS)
+    return coarse + (fine + rest)
+
+
+def _ordinary_mean() -> Column:
+    size = F.abs(F.try_divide(_rating_sum(), "rating_count"))
+    exact = F.try_divide(_rating_sum().try_cast(EXACT_TYPE), "rating_count")
+    return F.when((size == 0) | size.between(*ORDINARY_SIZES), exact)
+
 
-def _mean_rating() -> Column:
-    return F.try_divide("rating_sum", "rating_count")
+def mean_rating() -> Column:
+    """Compute the mean of a movie's totals. Null if it has no usable rating."""
+    return F.coalesce(_ordinary_mean().cast("double"), F.try_divide(_rating_sum(), "rating_count"))
 
 
 def rating_totals(ratings: DataFrame) -> DataFrame:
     """Count and sum the usable ratings of every id that has any ratings row."""
     tallies = rating_tallies(ratings).where(F.col("movie_id").isNotNull())
-    sums = (total(name).alias(name) for name in ("rating_count", "rating_sum"))
+    sums = (total(name).alias(name) for name in ("rating_count", *RATING_SUMS))
     return tallies.groupBy("movie_id").agg(*sums)
 
 
@@ -32,15 +50,37 @@ def mean_of_means(totals: DataFrame) -> DataFrame:
     Every id with a mean weighs the same, however often it is rated and whether or not the catalog
     lists it.
     """
-    mean = _mean_rating()
+    return average_means(mean_tallies(totals)).select("threshold", "rated_ids")
+
+
+def mean_tallies(totals: DataFrame, sign: int = 1, by: Sequence[str] = ()) -> DataFrame:
+    """Tally each id's mean for ``average_means``. A ``sign`` of -1 takes an ordinary one back."""
+    ordinary = _ordinary_mean()
+    return totals.where(F.col("rating_count") > 0).select(
+        *by,
+        F.lit(sign).cast("long").alias("rated_ids"),
+        (ordinary if sign > 0 else -ordinary).alias("mean_sum"),
+        F.when(ordinary.isNull(), mean_rating()).alias("extreme_mean"),
+    )
+
+
+def average_means(tallies: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Sum tallies to ``rated_ids``, ``mean_sum`` and ``extreme_ids``, with their ``threshold``."""
+    ids, extreme_ids = total("rated_ids"), F.count("extreme_mean")
     # Rounding could put the average of equal means just below them and make every movie good.
-    threshold = F.greatest(F.avg(mean), F.min(mean))
-    return totals.agg(threshold.alias("threshold"), F.count(mean).alias("rated_ids"))
+    extreme = fill_missing(F.greatest(F.avg("extreme_mean"), F.min("extreme_mean")))
+    ordinary = F.try_divide(total("mean_sum"), ids).cast("double")
+    return tallies.groupBy(*by).agg(
+        (ordinary + extreme * F.try_divide(extreme_ids, ids)).alias("threshold"),
+        ids.alias("rated_ids"),
+        total("mean_sum").alias("mean_sum"),
+        extreme_ids.alias("extreme_ids"),
+    )
 
 
 def label(threshold: Column) -> Column:
     """Give 1 to totals whose mean is strictly above the threshold, and 0 to all others."""
-    return F.when(_mean_rating() > threshold, 1).otherwise(0)
+    return F.when(mean_rating() > threshold, 1).otherwise(0)
 
 
 def label_movies(
@@ -54,7 +94,7 @@ def label_movies(
         threshold = mean_of_means(totals).select("threshold").scalar()
     return (
         movies.join(totals, "movie_id")
-        .withColumns({"mean_rating": fill_missing(_mean_rating()), "threshold": threshold})
+        .withColumns({"mean_rating": fill_missing(mean_rating()), "threshold": threshold})
         .withColumn("label", label(F.col("threshold")))
     )
 

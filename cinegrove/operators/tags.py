@@ -13,6 +13,7 @@ from cinegrove.functions.text import normalize_tag
 from cinegrove.operators.combine import side_by_side
 from cinegrove.operators.lookup import Lookup
 from cinegrove.operators.ranking import range_slices, running_totals
+from cinegrove.session import checkpoint
 
 
 def by_use() -> list[Column]:
@@ -20,6 +21,12 @@ def by_use() -> list[Column]:
     return [F.desc("tag_events"), F.asc("tag")]
 
 
+def summed_tallies(tallies: DataFrame) -> DataFrame:
+    """Add up tag tallies that agree in all else, and store them, so that the log is read once."""
+    keys = tallies.drop("tag_rows").columns
+    return checkpoint(tallies.groupBy(*keys).agg(F.sum("tag_rows").alias("tag_rows")))
+
+
 def tag_counts(tallies: DataFrame) -> DataFrame:
     """Count each normalized tag's ``tag_rows``, and as ``tag_events`` those that name a movie."""
     with_movie = F.when(F.col("movie_id").isNotNull(), F.col("tag_rows"))
@@ -86,6 +93,7 @@ def tag_documents(kept_tallies: DataFrame) -> DataFrame:
 
 def cut_coverage(tallies: DataFrame, movies: DataFrame, cuts: Sequence[int]) -> DataFrame:
     """Show for each number of kept tags how many tag events and how many ``movies`` it covers."""
+    tallies = summed_tallies(tallies.drop("day"))
     ranked, rank = Lookup.of(top_ranks(tag_counts(tallies), max(cuts))), F.col("tag_rank")
     best_ranks = ranked.join(tallies, "tag").groupBy("movie_id").agg(F.min(rank).alias("tag_rank"))
 

@@ -1,4 +1,4 @@
-"""Several variants of the feature table from one scan and one shuffle of the ratings."""
+"""Several variants of the feature table from one scan of each log."""
 
 from collections.abc import Sequence
 
@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cinegrove.operators.activity import daily_totals, movie_totals, rating_tallies, tag_tallies
-from cinegrove.operators.features import bin_activity, feature_rows, tag_features
+from cinegrove.operators.features import bin_activity, feature_rows, fit_activity_bins, tag_features
 from cinegrove.operators.lookup import Lookup
-from cinegrove.operators.tags import tag_counts, top_ranks
+from cinegrove.operators.tags import summed_tallies, tag_counts, top_ranks
 from cinegrove.options import FeatureOptions
 from cinegrove.session import checkpoint
 from cinegrove.sources.tables import MovieData
@@ -24,13 +24,13 @@ class FeatureVariants:
 
     def __init__(self, data: MovieData, variants: Sequence[FeatureOptions]) -> None:
         self._movies = data.movies
-        self._tags = tag_tallies(data.tags)
+        self._tags = summed_tallies(tag_tallies(data.tags))
         cuts = sorted({_cut(options) for options in variants})
         self._ranked = Lookup.of(top_ranks(tag_counts(self._tags), cuts[-1]))
         totals = self._totals_per_cut(rating_tallies(data.ratings), cuts)
         self._totals = {cut: totals.where(F.col("cut") == cut) for cut in cuts}
         binned_cuts = {_cut(options) for options in variants if options.binned}
-        self._binned_totals = {cut: bin_activity(self._totals[cut]) for cut in binned_cuts}
+        self._bins = {cut: fit_activity_bins(self._totals[cut]) for cut in binned_cuts}
 
     def kept_tags(self, top_n: int) -> Lookup:
         """Return the ``top_n`` most used tags."""
@@ -38,7 +38,9 @@ class FeatureVariants:
 
     def table(self, options: FeatureOptions) -> DataFrame:
         """Return the feature table of one of the variants."""
-        totals = (self._binned_totals if options.binned else self._totals)[_cut(options)]
+        totals = self._totals[_cut(options)]
+        if options.binned:
+            totals = bin_activity(totals, self._bins[_cut(options)])
         if not options.with_tags:
             return feature_rows(self._movies, totals)
         tag_block = tag_features(self._tags, self.kept_tags(options.top_tags), options)

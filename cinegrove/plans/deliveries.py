@@ -1,24 +1,67 @@
 """Loading CSV deliveries into typed tables, with a quarantine for what cannot be loaded."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cinegrove.sources.csv_format import LAYOUTS, MOVIES_CSV, CsvLayout
-from cinegrove.sources.csv_lines import accepted_rows, lines_of, rejected_lines
-from cinegrove.sources.store import Store, Table, newest
-from cinegrove.sources.tables import MovieData, Source, read_table, table_path
+from cinegrove.sources.csv_lines import checked_lines, lines_of
+from cinegrove.sources.store import TABLE_COLUMN, Draft, Store, Table, newest
+from cinegrove.sources.tables import SCHEMAS, MovieData, Source, read_table, table_path
 
 QUARANTINE = Table("quarantine", newest("line_id"))
 
 # The latest delivered line wins, so neither the order of merges nor a repeated one matters.
-CATALOG = Table("catalog", newest("movie_id", by=["source_line_id"]))
+CATALOG = Table("catalog", newest("movie_id", by=["source_line_id"]), sorted_by=("movie_id",))
+
+
+def routed_lines(lines: DataFrame, layouts: Sequence[CsvLayout] = LAYOUTS) -> DataFrame:
+    """Check and parse each line once, and name the table of ``load_targets`` that it goes to."""
+    table = F.when(F.col("reason").isNotNull(), QUARANTINE.name)
+    for layout in layouts:
+        table = table.when(F.col("file_name") == layout.file_name, layout.table_name)
+    return checked_lines(lines, layouts).withColumn(TABLE_COLUMN, table)
+
+
+def load_targets(layouts: Sequence[CsvLayout] = LAYOUTS) -> dict[Table, list[str]]:
+    """List the columns of each layout's typed table, and last of the quarantine."""
+    keys = ["line_id", "delivery_id"]
+    typed = {
+        Table(layout.table_name): [*keys, *(column.name for column in layout.columns)]
+        for layout in layouts
+    }
+    return typed | {QUARANTINE: [*StructType.fromDDL(SCHEMAS["csv_lines"]).names, "reason"]}
+
+
+def load_lines(
+    draft: Draft, lines: DataFrame, layouts: Sequence[CsvLayout] = LAYOUTS
+) -> list[DataFrame]:
+    """Add bad lines to the quarantine, and return the others as each layout's new typed table."""
+    for layout in layouts:
+        draft.clear(Table(layout.table_name))
+    return draft.distribute(routed_lines(lines, layouts), load_targets(layouts))[:-1]
 
 
 def load_files(store: Store, lines: DataFrame, layout: CsvLayout) -> DataFrame:
     """Store one kind of file as a typed table beside its rejected lines, and return the table."""
     with store.transaction() as draft:
-        draft.upsert(QUARANTINE, rejected_lines(lines_of(lines, layout)))
-        return draft.replace(Table(layout.table_name), accepted_rows(lines, layout))
+        return load_lines(draft, lines_of(lines, layout), [layout])[0]
+
+
+def load_deliveries(draft: Draft, lines: DataFrame) -> MovieData:
+    """Load all three kinds of file, with each movie's last entry as the catalog."""
+    entries, ratings, tags = load_lines(draft, lines)
+    return MovieData(latest_entries(entries), ratings, tags)
+
+
+def with_deliveries(data: MovieData, delivered: MovieData) -> MovieData:
+    """Add delivered events to the logs, and let delivered entries replace those of the catalog."""
+    untouched = data.movies.join(delivered.movies, "movie_id", "left_anti")
+    olds = untouched, data.ratings, data.tags
+    news = delivered.movies, delivered.ratings, delivered.tags
+    return MovieData(*(old.union(new.select(*old.columns)) for old, new in zip(olds, news)))
 
 
 def latest_entries(entries: DataFrame) -> DataFrame:
@@ -33,13 +76,21 @@ def undelivered_entries(movies: DataFrame) -> DataFrame:
     return movies.withColumn("source_line_id", F.lit(None).cast("long"))
 
 
-def upsert_catalog(store: Store, movies: DataFrame, lines: DataFrame) -> DataFrame:
-    """Merge delivered entries into the stored catalog, which starts as a copy of ``movies``."""
+def upsert_catalog(store: Store, movies: DataFrame, version: str, lines: DataFrame) -> DataFrame:
+    """Merge delivered entries into the stored catalog, which starts as a copy of ``movies``.
+
+    Another ``version`` of ``movies`` replaces that copy, while all delivered entries stay.
+    """
     with store.transaction() as draft:
-        if not draft.has(CATALOG):
-            draft.replace(CATALOG, undelivered_entries(movies))
-        draft.upsert(QUARANTINE, rejected_lines(lines_of(lines, MOVIES_CSV)))
-        draft.upsert(CATALOG, latest_entries(accepted_rows(lines, MOVIES_CSV)))
+        if draft.notes.get("catalog_version") != version:
+            start = undelivered_entries(movies)
+            if draft.has(CATALOG):
+                delivered = draft.read(CATALOG).dropna(subset="source_line_id")
+                start = delivered.unionByName(start.join(delivered, "movie_id", "left_anti"))
+            draft.replace(CATALOG, start)
+            draft.notes["catalog_version"] = version
+        [entries] = load_lines(draft, lines_of(lines, MOVIES_CSV), [MOVIES_CSV])
+        draft.upsert(CATALOG, latest_entries(entries))
         return draft.read(CATALOG)
 
 
@@ -59,9 +110,8 @@ def delivery_source(store: Store, data_dir: str) -> Source:
     """Offer all deliveries together as movie data. Loading them fills the store's quarantine."""
 
     def load() -> MovieData:
-        lines = read_table(store.spark, data_dir, "csv_lines")
-        store.publish(QUARANTINE, rejected_lines(lines))
-        entries, ratings, tags = (accepted_rows(lines, layout) for layout in LAYOUTS)
-        return MovieData(latest_entries(entries), ratings, tags)
+        with store.transaction() as draft:
+            draft.clear(QUARANTINE)
+            return load_deliveries(draft, read_table(store.spark, data_dir, "csv_lines"))
 
     return Source(str(data_dir), (table_path(data_dir, "csv_lines"),), load)

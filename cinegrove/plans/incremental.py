@@ -5,44 +5,56 @@ from pyspark.sql import functions as F
 
 from cinegrove.operators.activity import event_tallies
 from cinegrove.operators.features import feature_rows
-from cinegrove.operators.lookup import Lookup
-from cinegrove.plans.deliveries import CATALOG, QUARANTINE, latest_entries, undelivered_entries
+from cinegrove.plans.deliveries import CATALOG, load_deliveries, undelivered_entries
 from cinegrove.plans.feature_store import FEATURES
-from cinegrove.plans.refresh import add_events, movies_of, refresh_labelled
-from cinegrove.sources.csv_format import LAYOUTS
-from cinegrove.sources.csv_lines import accepted_rows, rejected_lines
-from cinegrove.sources.store import Draft, Snapshot, Store, Table
-from cinegrove.sources.tables import MovieData
+from cinegrove.plans.refresh import add_events, keys_of, refresh_labelled
+from cinegrove.session import checkpoint
+from cinegrove.sources.files import fingerprint, list_files
+from cinegrove.sources.store import Draft, Snapshot, Store, Table, Transform
+from cinegrove.sources.tables import SCHEMAS, MovieData, Source
 
 APPLIED_DELIVERIES = Table("applied_deliveries")
+SEEN_FILES = Table("seen_files")
 INITIAL_LABELS = Table("initial_labels")
 
 
-def start_feature_table(store: Store, data: MovieData) -> None:
-    """Store the feature table of ``data`` with the totals behind it, unless that has been done."""
-    if store.snapshot().has(INITIAL_LABELS):
+def start_feature_table(store: Store, source: Source) -> None:
+    """Store the feature table of a source with the totals behind it, unless that has been done.
+
+    If the source's files have changed since, the folder starts over, and all deliveries are new.
+    """
+    base = fingerprint(store.spark, source.paths)
+    if store.snapshot().notes.get("base") == base:
         return
+    data = source.load()
     with store.transaction() as draft:
+        draft.start_over()
+        draft.notes["base"] = base
         _merge(draft, MovieData(undelivered_entries(data.movies), data.ratings, data.tags))
         labels = draft.read(FEATURES).select("movie_id", F.col("label").alias("previous_label"))
         draft.replace(INITIAL_LABELS, labels)
 
 
-def merge_deliveries(store: Store, lines: DataFrame) -> None:
-    """Merge whole deliveries into the stored feature table, skipping those applied before.
+def merge_deliveries(store: Store, lines_path: str) -> None:
+    """Merge the whole deliveries in a table of lines, skipping those applied before.
 
-    A delivery is recorded in the same transaction as its effects. Offering it again, also after a
-    stop in mid-merge, counts its events exactly once.
+    Only files that are new or changed are opened. A delivery is recorded in the same transaction
+    as its effects. Offering it again, also after a stop in mid-merge, counts its events once.
     """
-    new = _new_deliveries(store.snapshot(), lines)
-    if new.table.isEmpty():
+    snapshot, files = store.snapshot(), list_files(store.spark, [lines_path])
+    if snapshot.has(SEEN_FILES):
+        files = files.join(snapshot.read(SEEN_FILES), files.columns, "left_anti")
+    files = checkpoint(files)
+    paths = [path for (path,) in files.select("path").collect()]
+    if not paths:
         return
-    lines = new.join(lines, "delivery_id", how="left_semi")
-    entries, ratings, tags = (accepted_rows(lines, layout) for layout in LAYOUTS)
+    lines = store.spark.read.schema(SCHEMAS["csv_lines"]).parquet(*paths)
+    new = _new_deliveries(snapshot, lines)
     with store.transaction() as draft:
-        draft.upsert(QUARANTINE, rejected_lines(lines))
-        _merge(draft, MovieData(latest_entries(entries), ratings, tags))
-        draft.append(APPLIED_DELIVERIES, new.table)
+        draft.append(SEEN_FILES, files)
+        if not new.isEmpty():
+            _merge(draft, load_deliveries(draft, lines.transform(keys_of("delivery_id", new))))
+            draft.append(APPLIED_DELIVERIES, new)
 
 
 def with_previous_labels(store: Store) -> DataFrame:
@@ -51,21 +63,23 @@ def with_previous_labels(store: Store) -> DataFrame:
     return snapshot.read(FEATURES).join(snapshot.read(INITIAL_LABELS), "movie_id", "left")
 
 
-def _new_deliveries(snapshot: Snapshot, lines: DataFrame) -> Lookup:
-    """Find the deliveries that are not applied yet. An applied one must not have changed size."""
-    offered = lines.groupBy("delivery_id").agg(F.count("*").alias("line_count"))
+def _new_deliveries(snapshot: Snapshot, lines: DataFrame) -> DataFrame:
+    """Find the deliveries that are not applied yet. An applied one must have the same lines."""
+    offered = lines.groupBy("delivery_id").agg(
+        F.count("*").alias("line_count"), F.bit_xor(F.xxhash64("line_id")).alias("line_digest")
+    )
     if not snapshot.has(APPLIED_DELIVERIES):
-        return Lookup.of(offered)
+        return checkpoint(offered)
     applied = snapshot.read(APPLIED_DELIVERIES)
-    new = Lookup.of(offered.join(applied, offered.columns, "left_anti"))
-    if changed := new.table.join(applied, "delivery_id", "left_semi").first():
-        raise ValueError(f"delivery {changed.delivery_id} was applied with another number of lines")
+    new = checkpoint(offered.join(applied, offered.columns, "left_anti"))
+    if changed := new.join(applied, "delivery_id", "left_semi").first():
+        raise ValueError(f"delivery {changed.delivery_id} was applied with other lines")
     return new
 
 
 def _merge(draft: Draft, new: MovieData) -> None:
-    def build(totals: DataFrame, threshold: Column) -> DataFrame:
-        return feature_rows(draft.read(CATALOG, only=movies_of(totals)), totals, None, threshold)
+    def build(totals: DataFrame, threshold: Column, stale: Transform) -> DataFrame:
+        return feature_rows(draft.read(CATALOG, only=stale), totals, None, threshold)
 
     entries = draft.upsert(CATALOG, new.movies)
     totals = add_events(draft, event_tallies(new.ratings, new.tags))

@@ -1,35 +1,63 @@
 """Steps that bring stored per-movie tables up to date, for incremental merges and streams.
 
-What is stored are totals, never events, so a refresh reads no history. A late event simply adds to
-its own day, which is why nothing needs a watermark and nothing is ever dropped as too late.
+A refresh costs what it changes. Each movie's statistics are stored as sums, which need only the
+earlier counts of the days that new events fall on. The sum of all means is carried in the ready
+mark. And the tables are sorted by what they are searched for, so a small batch reads a few pages.
+A late event simply adds to its own day, which is why nothing is ever dropped as too late.
 """
 
 from collections.abc import Callable
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cinegrove.operators.activity import daily_totals, movie_totals
+from cinegrove.operators.activity import advance_totals, daily_totals, movie_totals
 from cinegrove.operators.combine import union_all
-from cinegrove.operators.labels import label, mean_of_means
-from cinegrove.session import checkpoint
+from cinegrove.operators.labels import EXACT_TYPE, average_means, mean_rating, mean_tallies
+from cinegrove.session import checkpoint, local_table
 from cinegrove.sources.store import Draft, Table, Transform, newest, summed
 
-DAILY_TOTALS = Table("daily_totals", summed("movie_id", "day"))
-MOVIE_TOTALS = Table("movie_totals", newest("movie_id"))
+DAILY_TOTALS = Table("daily_totals", summed("movie_id", "day"), sorted_by=("day", "movie_id"))
+MOVIE_TOTALS = Table("movie_totals", newest("movie_id"), sorted_by=("movie_id",))
+MEANS = Table("means", newest("movie_id"), sorted_by=("mean",))
 
+MAX_LISTED_KEYS = 2000
 
-def movies_of(*tables: DataFrame) -> Transform:
-    """Make a filter for the movies that occur in any of the tables."""
-    ids = union_all(table.select("movie_id") for table in tables).distinct()
-    return lambda rows: rows.join(ids, "movie_id", "left_semi")
+Build = Callable[[DataFrame, Column, Transform], DataFrame]
+
+
+def keys_of(column: str, *tables: DataFrame) -> Transform:
+    """Make a filter for the values of a column in any of the tables.
+
+    A few are listed, so that the filter reaches the scan. For more it is a join.
+    """
+    keys = union_all(table.select(column) for table in tables).dropna().distinct()
+    listed = [key for (key,) in keys.head(MAX_LISTED_KEYS + 1)]
+    if len(listed) <= MAX_LISTED_KEYS:
+        return lambda rows: rows.where(F.col(column).isin(listed))
+    stored = checkpoint(keys)
+    return lambda rows: rows.join(stored, column, "left_semi").select(*rows.columns)
 
 
 def add_events(draft: Draft, tallies: DataFrame) -> DataFrame:
-    """Add tallies to the stored days, and return the new totals of the movies that they touch."""
-    is_first = not draft.has(DAILY_TOTALS)
+    """Add tallies to the stored days, and return the new totals of the movies that they touch.
+
+    The caller must upsert those into ``MOVIE_TOTALS``.
+    """
+    before = draft.frozen()
+    added = draft.upsert(DAILY_TOTALS, daily_totals(tallies))
+    if not before.has(DAILY_TOTALS):
+        return movie_totals(added)
+    movies, days = keys_of("movie_id", added), keys_of("day", added)
+    touched_days = before.read(DAILY_TOTALS, only=lambda rows: movies(days(rows)))
+    return advance_totals(before.read(MOVIE_TOTALS, only=movies), touched_days, added)
+
+
+def recount_events(draft: Draft, tallies: DataFrame) -> DataFrame:
+    """Do as ``add_events``, for tallies that may be negative and so lower a movie's peak day."""
     added = draft.upsert(DAILY_TOTALS, daily_totals(tallies))
-    return movie_totals(added if is_first else draft.read(DAILY_TOTALS, only=movies_of(added)))
+    return movie_totals(draft.read(DAILY_TOTALS, only=keys_of("movie_id", added)))
 
 
 def stored_threshold(notes: dict) -> Column:
@@ -38,24 +66,43 @@ def stored_threshold(notes: dict) -> Column:
 
 
 def refresh_labelled(
-    draft: Draft,
-    table: Table,
-    new_totals: DataFrame,
-    build: Callable[[DataFrame, Column], DataFrame],
-    *also_changed: DataFrame,
+    draft: Draft, table: Table, new_totals: DataFrame, build: Build, *also_changed: DataFrame
 ) -> None:
     """Upsert movie totals, and with them the rows of a labelled table that they affect.
 
     Those are the movies whose totals changed, those in ``also_changed``, and those whose mean the
-    moving threshold has crossed. ``build`` makes their rows from their totals and the threshold.
+    moving threshold has crossed. ``build`` makes their rows from their totals, the threshold, and a
+    filter for these movies that it can apply to whatever else it reads.
     """
-    is_first = not draft.has(MOVIE_TOTALS)
-    stale = draft.upsert(MOVIE_TOTALS, new_totals)
-    before = stored_threshold(draft.notes)
-    draft.notes["threshold"] = mean_of_means(draft.read(MOVIE_TOTALS)).first().threshold
-    after = stored_threshold(draft.notes)
-    if not is_first:
-        is_crossed = label(before) != label(after)
-        crossed = draft.read(MOVIE_TOTALS, only=lambda totals: totals.where(is_crossed))
-        stale = checkpoint(draft.read(MOVIE_TOTALS, only=movies_of(stale, crossed, *also_changed)))
-    draft.upsert(table, build(stale, after))
+    before, old_threshold = draft.frozen(), stored_threshold(draft.notes)
+    changed = draft.upsert(MOVIE_TOTALS, new_totals)
+    draft.upsert(MEANS, changed.select("movie_id", mean_rating().alias("mean")))
+    if not before.has(MOVIE_TOTALS):
+        _note_threshold(draft, mean_tallies(changed))
+        draft.upsert(table, build(changed, stored_threshold(draft.notes), lambda rows: rows))
+        return
+
+    _move_threshold(draft, before.read(MOVIE_TOTALS, only=keys_of("movie_id", changed)), changed)
+    threshold = stored_threshold(draft.notes)
+    low, high = F.least(old_threshold, threshold), F.greatest(old_threshold, threshold)
+    is_crossed = (F.col("mean") > low) & (F.col("mean") <= high)
+    crossed = before.read(MEANS, only=lambda means: means.where(is_crossed))
+    stale = keys_of("movie_id", changed, crossed, *also_changed)
+    draft.upsert(table, build(draft.read(MOVIE_TOTALS, only=stale), threshold, stale))
+
+
+def _move_threshold(draft: Draft, replaced: DataFrame, changed: DataFrame) -> None:
+    """Exchange some means in the carried sum. Extreme ones cannot be taken back exactly."""
+    if not draft.notes["extreme_ids"]:
+        carried = {**draft.notes, "mean_sum": Decimal(draft.notes["mean_sum"])}
+        schema = f"rated_ids BIGINT, mean_sum {EXACT_TYPE}"
+        so_far = local_table(changed.sparkSession, [carried], schema)
+        exchanged = mean_tallies(changed), mean_tallies(replaced, sign=-1)
+        _note_threshold(draft, union_all([*exchanged, so_far]))
+    if draft.notes["extreme_ids"]:
+        _note_threshold(draft, mean_tallies(draft.read(MOVIE_TOTALS)))
+
+
+def _note_threshold(draft: Draft, tallies: DataFrame) -> None:
+    sums = average_means(tallies).first()
+    draft.notes.update(sums.asDict(), mean_sum=str(sums.mean_sum))

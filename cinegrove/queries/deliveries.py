@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from cinegrove.plans.deliveries import QUARANTINE, load_files, upsert_catalog, with_change_kind
 from cinegrove.sources.csv_format import MOVIES_CSV, RATINGS_CSV, TAGS_CSV
 from cinegrove.sources.csv_lines import accepted_rows, column_types, rejected_lines
+from cinegrove.sources.files import fingerprint
 from cinegrove.sources.store import Store
-from cinegrove.sources.tables import read_table
+from cinegrove.sources.tables import read_table, table_path
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,5 +53,6 @@ def csv_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
 def catalog_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Give each movie of a stored catalog its latest delivered entry, and tell what changed."""
     movies = read_table(spark, data_dir, "movies")
-    catalog = upsert_catalog(Store(spark, output_dir), movies, _lines(spark, data_dir))
+    version = fingerprint(spark, [table_path(data_dir, "movies")])
+    catalog = upsert_catalog(Store(spark, output_dir), movies, version, _lines(spark, data_dir))
     return with_change_kind(catalog, movies)

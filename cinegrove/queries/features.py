@@ -9,7 +9,7 @@ from cinegrove.plans import incremental
 from cinegrove.plans.deliveries import delivery_source
 from cinegrove.plans.feature_store import stored_features, stored_matrix
 from cinegrove.sources.store import Store
-from cinegrove.sources.tables import read_movie_data, read_table, table_source
+from cinegrove.sources.tables import read_movie_data, table_path, table_source
 
 
 def _stored(
@@ -75,8 +75,8 @@ def feature_table_incremental(
 ) -> DataFrame:
     """Merge new deliveries into the stored feature table, and show each movie's earlier label."""
     store = Store(spark, output_dir)
-    incremental.start_feature_table(store, read_movie_data(spark, data_dir))
-    incremental.merge_deliveries(store, read_table(spark, data_dir, "csv_lines"))
+    incremental.start_feature_table(store, table_source(spark, data_dir))
+    incremental.merge_deliveries(store, table_path(data_dir, "csv_lines"))
     return incremental.with_previous_labels(store)
 
 

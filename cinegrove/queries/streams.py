@@ -28,8 +28,7 @@ def stream_csv_ingest(
 ) -> DataFrame:
     """Load delivered lines into typed tables and a quarantine, and count them per file."""
     job = CsvIngest(spark, output_dir)
-    for query in job.start(stream_table(spark, data_dir, "csv_lines")):
-        query.awaitTermination()
+    job.start(stream_table(spark, data_dir, "csv_lines")).awaitTermination()
     return job.current()
 
 

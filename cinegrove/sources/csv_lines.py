@@ -7,7 +7,7 @@ next row. Nothing here shuffles, except the type profile, and the same functions
 """
 
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -60,6 +60,13 @@ def _fault(layout: CsvLayout) -> Column:
     )
 
 
+def _reason(layouts: Sequence[CsvLayout]) -> Column:
+    reason = F.lit("unknown_file")
+    for layout in layouts:
+        reason = F.when(F.col("file_name") == layout.file_name, _fault(layout)).otherwise(reason)
+    return reason
+
+
 def _records(lines: DataFrame) -> DataFrame:
     """Skip headers and blank lines, and add ``record``: the line less one carriage return."""
     text = F.col("line_text")
@@ -68,7 +75,7 @@ def _records(lines: DataFrame) -> DataFrame:
     return lines.where(is_record).withColumn("record", record)
 
 
-def _split_fields(records: DataFrame, layout: CsvLayout, *keep: str) -> DataFrame:
+def _split_fields(records: DataFrame, headers: list[str], *keep: str) -> DataFrame:
     """Split well-quoted records into unquoted texts under their header names, null if missing."""
     record = F.col("record")
     with_quotes = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_ANY_FIELD}),"), 1)
@@ -79,11 +86,11 @@ def _split_fields(records: DataFrame, layout: CsvLayout, *keep: str) -> DataFram
         inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
         return F.when(field.startswith('"'), inner).otherwise(field)
 
-    texts = F.struct(*(unquoted(n).alias(header) for n, header in enumerate(layout.headers)))
+    texts = F.struct(*(unquoted(n).alias(header) for n, header in enumerate(headers)))
     return (
         records.withColumn("fields", fields)
         .select(*keep, evaluated_once(texts))
-        .withColumns({header: unless_missing(F.col(header)) for header in layout.headers})
+        .withColumns({header: unless_missing(F.col(header)) for header in headers})
     )
 
 
@@ -104,7 +111,7 @@ def accepted_rows(lines: DataFrame, layout: CsvLayout, drop: Iterable[str] = ())
         if column.header in kept
     ]
     sound = _records(lines_of(lines, layout)).where(_fits_types(layout))
-    return _split_fields(sound, layout, *keys).select(*keys, *values)
+    return _split_fields(sound, layout.headers, *keys).select(*keys, *values)
 
 
 def rejected_lines(lines: DataFrame) -> DataFrame:
@@ -113,20 +120,43 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
     The reasons are ``unknown_file``, ``bad_quote`` (a quoted field does not close right before a
     comma or the end), ``extra_fields`` and ``bad_number``.
     """
-    reason = F.lit("unknown_file")
-    for layout in LAYOUTS:
-        reason = F.when(F.col("file_name") == layout.file_name, _fault(layout)).otherwise(reason)
-    checked = _records(lines).select(*lines.columns, reason.alias("reason"))
+    checked = _records(lines).select(*lines.columns, _reason(LAYOUTS).alias("reason"))
     return checked.where(F.col("reason").isNotNull())
 
 
+def checked_lines(lines: DataFrame, layouts: Sequence[CsvLayout]) -> DataFrame:
+    """Validate and parse every line in one pass.
+
+    A rejected line keeps its ``line_text`` and gets a ``reason``, as in ``rejected_lines``. An
+    accepted one has the columns of its layout filled instead, as in ``accepted_rows``.
+    """
+    verdict = evaluated_once(F.struct(_reason(layouts).alias("reason")))
+    is_sound = F.col("reason").isNull()
+    either = {
+        "record": F.when(is_sound, F.col("record")),
+        "line_text": F.when(~is_sound, F.col("line_text")),
+    }
+    records = _records(lines).select("*", verdict).withColumns(either)
+
+    values: dict[str, Column] = {}
+    fields = [f"field_{n}" for n in range(max(len(layout.columns) for layout in layouts))]
+    for layout in layouts:
+        is_own = F.col("file_name") == layout.file_name
+        for field, column in zip(fields, layout.columns):
+            own = F.when(is_own, F.col(field).cast(column.data_type))
+            values[column.name] = own.otherwise(values.get(column.name))
+    kept = [*lines.columns, "reason"]
+    return _split_fields(records, fields, *kept).withColumns(values).drop(*fields)
+
+
 def column_types(lines: DataFrame) -> DataFrame:
     """Infer each delivered file's column types from all of its records that can be split."""
     keys = ["delivery_id", "file_name"]
 
     def values(layout: CsvLayout) -> DataFrame:
         records = _records(lines_of(lines, layout)).where(_fits_width(layout))
-        return _split_fields(records, layout, *keys).unpivot(keys, None, "column_name", "value")
+        fields = _split_fields(records, layout.headers, *keys)
+        return fields.unpivot(keys, None, "column_name", "value")
 
     return (
         reduce(DataFrame.union, map(values, LAYOUTS))

@@ -14,10 +14,12 @@ from cinegrove.operators.activity import daily_counts, daily_totals, dated_talli
 from cinegrove.operators.labels import LABEL_COLUMNS, label_movies, rating_totals
 from cinegrove.operators.metrics import SCORES, confusion_counts, with_scores
 from cinegrove.operators.tags import by_use
-from cinegrove.plans.refresh import DAILY_TOTALS, refresh_labelled, stored_threshold
-from cinegrove.sources.store import Draft, Table, newest
+from cinegrove.plans.refresh import refresh_labelled, stored_threshold
+from cinegrove.session import checkpoint
+from cinegrove.sources.store import Draft, Table, Transform, newest, summed
 from cinegrove.streaming.job import StreamJob
 
+DAILY_COUNTS = Table("daily_totals", summed("movie_id", "day"))
 LABELS = Table("labels", newest("movie_id"))
 TOP_TAGS = Table("top_tags")
 METRICS = Table("metrics", newest("trial", "split_name"))
@@ -30,14 +32,14 @@ class DailyActivityStream(StreamJob):
         """Start on streams of ratings and tags. Each batch adds its events to their days."""
 
         def update(draft: Draft, batch: DataFrame) -> None:
-            draft.upsert(DAILY_TOTALS, daily_totals(batch))
+            draft.upsert(DAILY_COUNTS, daily_totals(batch))
 
         tallies = dated_tallies(ratings, tags).select("movie_id", "day", "rating_rows", "tag_rows")
         return self._start(tallies, update)
 
     def current(self) -> DataFrame:
         """Return the rating and tag events of each movie and day."""
-        return daily_counts(self.store.read(DAILY_TOTALS))
+        return daily_counts(self.store.read(DAILY_COUNTS))
 
 
 class LabelStream(StreamJob):
@@ -49,11 +51,13 @@ class LabelStream(StreamJob):
         Each batch upserts the movies with new ratings and those that the threshold moves past.
         """
 
-        def build(totals: DataFrame, threshold: Column) -> DataFrame:
-            return label_movies(movies, totals, threshold).select(*LABEL_COLUMNS).drop("threshold")
+        def build(totals: DataFrame, threshold: Column, stale: Transform) -> DataFrame:
+            labelled = label_movies(stale(movies), totals, threshold)
+            return labelled.select(*LABEL_COLUMNS).drop("threshold")
 
         def update(draft: Draft, changed_totals: DataFrame) -> None:
-            refresh_labelled(draft, LABELS, changed_totals, build)
+            # Sorting samples its input first, while Spark's state should be advanced only once.
+            refresh_labelled(draft, LABELS, checkpoint(changed_totals), build)
 
         return self._start(rating_totals(ratings), update)
 

@@ -6,20 +6,23 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cinegrove.operators.activity import daily_totals, event_tallies, movie_totals
+from cinegrove.operators.activity import event_tallies
+from cinegrove.operators.combine import union_all
 from cinegrove.operators.features import feature_rows, tag_features
 from cinegrove.operators.lookup import Lookup
 from cinegrove.operators.tags import most_used, only_kept, tag_counts
 from cinegrove.options import FeatureOptions
 from cinegrove.plans.feature_store import FEATURES
-from cinegrove.plans.refresh import movies_of, refresh_labelled
-from cinegrove.sources.store import Draft, Table, summed
+from cinegrove.plans.refresh import add_events, keys_of, recount_events, refresh_labelled
+from cinegrove.session import checkpoint
+from cinegrove.sources.store import Draft, Table, Transform, summed
 from cinegrove.streaming.job import StreamJob
 
-# Any tag may rise to the top, so all are tallied. Ratings are tallied under a null tag.
-TALLIES = Table("tallies", summed("movie_id", "day", "tag"))
-TAG_COUNTS = Table("tag_counts", summed("tag"))
+# Any tag may rise to the top, so the days of all are stored. They are read only when one does.
+TAG_DAYS = Table("tag_days", summed("movie_id", "day", "tag"), sorted_by=("tag",))
+TAG_COUNTS = Table("tag_counts", summed("tag"), sorted_by=("tag",))
 KEPT_TAGS = Table("kept_tags")
+KEPT_USES = Table("kept_uses", summed("movie_id", "tag"), sorted_by=("movie_id",))
 
 
 class TagFeatureStream(StreamJob):
@@ -41,17 +44,23 @@ class TagFeatureStream(StreamJob):
             raise ValueError("this stream keeps tag features, and no bins")
 
         def update(draft: Draft, batch: DataFrame) -> None:
-            added = draft.upsert(TALLIES, TALLIES.merge(batch))
-            draft.upsert(TAG_COUNTS, tag_counts(added.dropna(subset="tag")))
-            kept = Lookup.of(most_used(draft.read(TAG_COUNTS), options.top_tags).select("tag"))
+            tallies = checkpoint(TAG_DAYS.merge(batch))
+            new_tags = tallies.dropna(subset="tag").select("movie_id", "day", "tag", "tag_rows")
+            kept = _new_top(draft, new_tags, options.top_tags)
+            shifted = _shifted_history(draft, kept)
+            counted = union_all([only_kept(new_tags, kept), *shifted]).dropna(subset="movie_id")
+            draft.upsert(KEPT_USES, KEPT_USES.merge(counted.drop("day")))
+            draft.upsert(TAG_DAYS, new_tags)
+            draft.replace(KEPT_TAGS, kept.table)
 
-            def build(totals: DataFrame, threshold: Column) -> DataFrame:
-                stale = movies_of(totals)
-                tallies = draft.read(TALLIES, only=lambda rows: stale(only_kept(rows, kept)))
-                return feature_rows(movies, totals, tag_features(tallies, kept, options), threshold)
+            def build(totals: DataFrame, threshold: Column, stale: Transform) -> DataFrame:
+                uses = draft.read(KEPT_USES, only=stale).where(F.col("tag_rows") > 0)
+                tag_block = tag_features(uses, kept, options)
+                return feature_rows(stale(movies), totals, tag_block, threshold)
 
-            refresh_labelled(draft, FEATURES, _changed_totals(draft, added, kept), build)
-            draft.replace(KEPT_TAGS, kept.table)
+            events = union_all([tallies.where(F.isnull("tag")), counted])
+            totals = recount_events(draft, events) if shifted else add_events(draft, events)
+            refresh_labelled(draft, FEATURES, totals, build)
 
         return self._start(event_tallies(ratings, tags), update, **asdict(options))
 
@@ -60,17 +69,22 @@ class TagFeatureStream(StreamJob):
         return self.store.read(FEATURES)
 
 
-def _changed_totals(draft: Draft, added: DataFrame, kept: Lookup) -> DataFrame:
-    """Total the movies that have new events, or a tag that has entered or left the top."""
-
-    def activity(tallies: DataFrame) -> DataFrame:
-        return tallies.where(F.isnull("tag")).union(only_kept(tallies, kept))
-
-    tallies = activity(added)
+def _new_top(draft: Draft, new_tags: DataFrame, top_n: int) -> Lookup:
+    """Count new tag events. Counts only rise, so only these tags can overtake the leaders."""
+    contenders = draft.upsert(TAG_COUNTS, tag_counts(new_tags))
     if draft.has(KEPT_TAGS):
-        now_or_before = kept.table.union(draft.read(KEPT_TAGS))
-        shifted = Lookup.of(now_or_before.groupBy("tag").count().where("count = 1"))
-        with_shifted_tag = draft.read(TALLIES, only=lambda rows: only_kept(rows, shifted))
-        changed = movies_of(tallies, with_shifted_tag)
-        tallies = draft.read(TALLIES, only=lambda rows: changed(activity(rows)))
-    return movie_totals(daily_totals(tallies))
+        contenders = draft.read(TAG_COUNTS, only=keys_of("tag", contenders, draft.read(KEPT_TAGS)))
+    return Lookup.of(most_used(contenders, top_n).select("tag"))
+
+
+def _shifted_history(draft: Draft, kept: Lookup) -> list[DataFrame]:
+    """Tally the past events of tags that enter the top, and negatively of those that leave it."""
+    if not draft.has(KEPT_TAGS):
+        return []
+    now = kept.table.select("tag", F.lit(1).alias("sign"))
+    both = now.union(draft.read(KEPT_TAGS).select("tag", F.lit(-1)))
+    shifted = Lookup.of(both.groupBy("tag").agg(F.sum("sign").alias("sign")).where("sign != 0"))
+    if shifted.table.isEmpty():
+        return []
+    history = shifted.join(draft.read(TAG_DAYS, only=keys_of("tag", shifted.table)), "tag")
+    return [history.withColumn("tag_rows", F.col("tag_rows") * F.col("sign")).drop("sign")]

@@ -4,25 +4,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cinegrove.operators.combine import union_all
-from cinegrove.plans.deliveries import QUARANTINE
+from cinegrove.plans.deliveries import load_targets, routed_lines
 from cinegrove.session import fresh_folder, local_table
-from cinegrove.sources.csv_format import LAYOUTS
-from cinegrove.sources.csv_lines import accepted_rows, rejected_lines
+from cinegrove.sources.store import TABLE_COLUMN
 from cinegrove.sources.tables import SCHEMAS
 from cinegrove.streaming.job import CHECKPOINT, stream_writer
 
 
-def _outputs(lines: DataFrame) -> dict[str, DataFrame]:
-    typed = {layout.table_name: accepted_rows(lines, layout) for layout in LAYOUTS}
-    return {**typed, QUARANTINE.name: rejected_lines(lines)}
-
-
 class CsvIngest:
     """Appends delivered lines to three typed tables and a quarantine.
 
-    Each line is checked alone, so there is no state and no shuffle. Spark's file sink makes each of
-    the four queries exactly-once. The arguments are those of ``StreamJob``.
+    Each line is read and checked once and alone, so there is no state and no shuffle. The tables
+    are the partitions of one file sink, which makes a batch appear in all of them exactly once.
+    The arguments are those of ``StreamJob``.
     """
 
     def __init__(
@@ -31,30 +25,21 @@ class CsvIngest:
         self._spark = spark
         self._folder = output_dir or fresh_folder(spark)
         self._every = every
-        no_lines = local_table(spark, [], SCHEMAS["csv_lines"])
-        self._schemas = {name: rows.schema for name, rows in _outputs(no_lines).items()}
 
-    def start(self, lines: DataFrame) -> list[StreamingQuery]:
-        """Start one query per table on a stream of delivered lines."""
-        return [
-            stream_writer(rows, f"{self._folder}/{CHECKPOINT}/{name}", self._every).start(
-                f"{self._folder}/{name}", format="parquet"
-            )
-            for name, rows in _outputs(lines).items()
-        ]
+    def start(self, lines: DataFrame) -> StreamingQuery:
+        """Start on a stream of delivered lines."""
+        writer = stream_writer(routed_lines(lines), f"{self._folder}/{CHECKPOINT}", self._every)
+        return writer.partitionBy(TABLE_COLUMN).start(f"{self._folder}/tables", format="parquet")
 
     def table(self, name: str) -> DataFrame:
         """Read ``movies``, ``ratings``, ``movie_tags`` or ``quarantine`` as loaded so far."""
-        return self._spark.read.schema(self._schemas[name]).parquet(f"{self._folder}/{name}")
+        columns = {table.name: columns for table, columns in load_targets().items()}
+        return self._all_tables().where(F.col(TABLE_COLUMN) == name).select(*columns[name])
 
     def current(self) -> DataFrame:
         """Count each delivered file's loaded and rejected lines and its distinct movies."""
-        loaded = [
-            self.table(layout.table_name).withColumn("file_name", F.lit(layout.file_name))
-            for layout in LAYOUTS
-        ]
         return (
-            union_all([*loaded, self.table(QUARANTINE.name)])
+            self._all_tables()
             .groupBy("delivery_id", "file_name")
             .agg(
                 F.count_if(F.isnull("reason")).alias("loaded_rows"),
@@ -62,3 +47,7 @@ class CsvIngest:
                 F.count_distinct("movie_id").alias("movie_ids"),
             )
         )
+
+    def _all_tables(self) -> DataFrame:
+        schema = routed_lines(local_table(self._spark, [], SCHEMAS["csv_lines"])).schema
+        return self._spark.read.schema(schema).parquet(f"{self._folder}/tables")

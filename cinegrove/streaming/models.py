@@ -1,5 +1,7 @@
 """Streams that score movies with stored trees, or grow new trees, as events arrive."""
 
+from dataclasses import asdict
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -11,9 +13,10 @@ from cinegrove.operators.sampling import draw_splits
 from cinegrove.operators.validation import CrossValidation, with_folds
 from cinegrove.operators.vectors import labelled_vectors, unlabelled_vectors
 from cinegrove.options import SplitOptions, TreeOptions
-from cinegrove.plans.experiment import RUN_LOG, TREES, named_trees, round_results
-from cinegrove.plans.refresh import MOVIE_TOTALS, add_events
+from cinegrove.plans.experiment import TREES, named_trees, round_results
+from cinegrove.plans.refresh import MOVIE_TOTALS, add_events, keys_of
 from cinegrove.session import checkpoint
+from cinegrove.sources.run_logs import RUN_LOG
 from cinegrove.sources.store import Draft, Table, newest
 from cinegrove.streaming.job import StreamJob
 
@@ -28,15 +31,20 @@ class RescoringStream(StreamJob):
     ) -> StreamingQuery:
         """Start on a static catalog and trees, and streams of ratings and tags.
 
-        Each batch scores just the movies whose activity it changes.
+        Each batch scores just the movies whose activity it changes. A folder is continued only with
+        the same trees.
         """
         forest = Forest.of(trees)
+        digest = F.bit_xor(F.xxhash64("tree_id", "model_name", F.to_json("nodes")))
 
         def update(draft: Draft, batch: DataFrame) -> None:
-            vectors = unlabelled_vectors(movies.join(add_events(draft, batch), "movie_id"))
+            totals = draft.upsert(MOVIE_TOTALS, add_events(draft, batch))
+            changed = movies.transform(keys_of("movie_id", totals))
+            vectors = unlabelled_vectors(changed.join(totals, "movie_id"))
             draft.upsert(VOTES, majority_votes(forest.predict(vectors), "total_interacts"))
 
-        return self._start(dated_tallies(ratings, tags).drop("tag"), update)
+        tallies = dated_tallies(ratings, tags).drop("tag")
+        return self._start(tallies, update, trees=forest.trees.table.agg(digest).first()[0])
 
     def current(self) -> DataFrame:
         """Return the votes."""
@@ -71,7 +79,8 @@ class RetrainingStream(StreamJob):
             is_best = F.col("fold_no") == logged.first().best_model_index
             draft.append(TREES, named_trees(validation).where(is_best))
 
-        return self._start(event_tallies(ratings, tags).drop("tag"), update)
+        tallies = event_tallies(ratings, tags).drop("tag")
+        return self._start(tallies, update, **asdict(limits), **asdict(split))
 
     def trees(self) -> DataFrame:
         """Return the published trees. The newest has the highest ``tree_id``."""

@@ -2,17 +2,20 @@
 
 import random
 import shutil
+from functools import partial
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from cinegrove.operators.sampling import draw_splits
-from cinegrove.queries import features_sql, labels, streams, streams_sql
+from cinegrove.options import SplitOptions, TreeOptions
+from cinegrove.queries import deliveries_sql, features_sql, labels, streams, streams_sql
 from cinegrove.sources.store import Draft
-from cinegrove.sources.tables import stream_table
+from cinegrove.sources.tables import read_table, stream_table
 from cinegrove.streaming.aggregates import DailyActivityStream, TopTagsStream
-from cinegrove.streaming.models import RetrainingStream
+from cinegrove.streaming.ingest import CsvIngest
+from cinegrove.streaming.models import RescoringStream, RetrainingStream
 from tests import awkward, brute_force
 from tests.compare import assert_same_rows, run_sql
 from tests.folders import read_rows, write_tables
@@ -78,6 +81,23 @@ def test_each_delivered_line_is_loaded_once(spark, awkward_dir, tmp_path):
         assert_same_rows(counts, run_sql(streams_sql.STREAM_CSV_INGEST, folder))
 
 
+@pytest.mark.parametrize(
+    "lost", [["_stream/commits"], ["_stream/commits", "tables/_spark_metadata"]]
+)
+def test_lines_are_loaded_once_after_a_stop_in_mid_batch(spark, awkward_dir, tmp_path, lost):
+    output = tmp_path / "output"
+    for batch, folder in enumerate(arrivals(tmp_path / "data", awkward_dir, ["csv_lines"], 3)):
+        counts = streams.stream_csv_ingest(spark, folder, str(output))
+        # Without these log entries, the folder is as a stop after writing the files leaves it.
+        for log in lost if batch == 1 else ():
+            (output / log / "1").unlink()
+            (output / log / ".1.crc").unlink(missing_ok=True)
+    assert_same_rows(counts, run_sql(streams_sql.STREAM_CSV_INGEST, folder))
+    job = CsvIngest(spark, str(output))
+    assert_same_rows(job.table("ratings"), run_sql(deliveries_sql.LOAD_RATINGS_CSV, folder))
+    assert_same_rows(job.table("quarantine"), run_sql(deliveries_sql.CSV_QUARANTINE, folder))
+
+
 def test_a_rising_tag_brings_its_past_and_a_falling_one_leaves_no_trace(spark, tmp_path):
     steady = [(1, 1, f"steady {n}", 0) for n in range(9)] * 5
     early = [(1, 2, "falling", 0), (1, 2, "falling", 0), (1, 3, "rising", 0), *steady]
@@ -116,10 +136,24 @@ def test_a_folder_is_continued_only_by_the_same_job(spark, awkward_dir, tmp_path
         TopTagsStream(spark, copy).start(tags, top_n=10)
 
 
-def test_each_retraining_learns_from_all_events_so_far(spark, planted_dir, tmp_path):
+def test_model_streams_refuse_to_go_on_with_other_trees_or_options(spark, awkward_dir, tmp_path):
+    movies, trees = (read_table(spark, awkward_dir, name) for name in ("movies", "saved_trees"))
+    events = [stream_table(spark, awkward_dir, name) for name in EVENTS]
+    streams.stream_rescoring(spark, awkward_dir, votes := str(tmp_path / "votes"))
+    with pytest.raises(ValueError, match="was started with"):
+        RescoringStream(spark, votes).start(movies, trees.where("fold_no > 0"), *events)
+    streams.stream_retraining(spark, awkward_dir, models := str(tmp_path / "models"))
+    for other in ({"limits": TreeOptions(max_depth=1)}, {"split": SplitOptions(folds=3)}):
+        with pytest.raises(ValueError, match="was started with"):
+            RetrainingStream(spark, models).start(movies, *events, **other)
+
+
+def test_each_retraining_learns_from_all_events_so_far(spark, planted_dir, tmp_path, monkeypatch):
     output = str(tmp_path / "output")
     for round_no, folder in enumerate(arrivals(tmp_path / "data", planted_dir, EVENTS, parts=2)):
-        log = sorted(streams.stream_retraining(spark, folder, output).collect())
+        run = partial(streams.stream_retraining, spark, folder, output)
+        crash(monkeypatch, run, after_commit=round_no == 0)
+        log = sorted(run().collect())
         trees = sorted(RetrainingStream(spark, output).trees().collect())
         assert len(log) == len(trees) == round_no + 1
 

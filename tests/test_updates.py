@@ -1,5 +1,8 @@
 """Jobs that are run again on the same output folder, with the same or with further input."""
 
+from functools import cache
+from pathlib import Path
+
 import pytest
 
 from cinegrove.plans import incremental
@@ -16,6 +19,7 @@ from cinegrove.queries import (
     run_logs_sql,
 )
 from cinegrove.sources.store import Store
+from cinegrove.sources.tables import table_path
 from tests import awkward
 from tests.compare import assert_same_rows, run_sql
 from tests.folders import write_tables
@@ -28,11 +32,22 @@ def store(spark, tmp_path):
 
 @pytest.fixture
 def run(spark, store, tmp_path_factory):
-    """Run a job into the one store, on the awkward tables with some of them replaced."""
+    """Run a job into the one store, on the awkward tables with some of them replaced.
+
+    A table keeps its files from run to run for as long as it keeps its rows.
+    """
+    data_dir = tmp_path_factory.mktemp("data")
+
+    @cache
+    def written(name, rows):
+        return table_path(write_tables(tmp_path_factory.mktemp(name), {name: rows}), name)
 
     def run_job(job, **tables):
-        data_dir = write_tables(tmp_path_factory.mktemp("data"), awkward.TABLES | tables)
-        return job(spark, data_dir, store.folder.path)
+        for name, rows in (awkward.TABLES | tables | {"saved_trees": ()}).items():
+            link = Path(table_path(data_dir, name))
+            link.unlink(missing_ok=True)
+            link.symlink_to(written(name, tuple(rows)))
+        return job(spark, str(data_dir), store.folder.path)
 
     return run_job
 
@@ -75,6 +90,21 @@ def test_deliveries_count_once_in_any_order_and_after_a_stop(run, store, awkward
     assert store.snapshot().version == version
 
 
+def test_a_changed_base_table_is_noticed_by_a_reused_folder(spark, store, tmp_path):
+    for tables in (awkward.TABLES, {"ratings": [(1, 1, 5.0, 0)]}):
+        data_dir = write_tables(tmp_path / "data", tables)
+        table = features.feature_table_incremental(spark, data_dir, store.folder.path)
+    assert_same_rows(table, run_sql(features_sql.FEATURE_TABLE_INCREMENTAL, data_dir))
+
+
+def test_a_new_catalog_goes_under_the_entries_delivered_before(run, tmp_path):
+    movies = [(movie[0], "Retitled", "Drama") for movie in awkward.TABLES["movies"][:-1]]
+    run(deliveries.catalog_upsert)
+    catalog = run(deliveries.catalog_upsert, movies=movies, csv_lines=[])
+    data_dir = write_tables(tmp_path / "data", awkward.TABLES | {"movies": movies})
+    assert_same_rows(catalog, run_sql(deliveries_sql.CATALOG_UPSERT, data_dir))
+
+
 def test_a_moving_threshold_relabels_untouched_movies(run):
     table = run(
         features.feature_table_incremental,
