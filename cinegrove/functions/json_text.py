@@ -4,11 +4,15 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def is_one_element(text: Column | str) -> Column:
+    """Tell whether text between brackets reads as a JSON array of one element."""
+    return F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))).eqNullSafe(1)
+
+
 def is_one_value(text: Column | str) -> Column:
     """Tell whether text holds exactly one JSON value; Spark's parsers ignore what follows one.
 
     Any tail that could continue an array breaks an object, and the other way round.
     """
-    in_array = F.json_array_length(F.concat(F.lit("["), text, F.lit("]")))
     in_object = F.json_object_keys(F.concat(F.lit('{"value":'), text, F.lit("}")))
-    return in_array.eqNullSafe(1) & in_object.isNotNull()
+    return is_one_element(text) & in_object.isNotNull()

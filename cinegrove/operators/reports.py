@@ -14,6 +14,7 @@ from cinegrove.sources.run_logs import FOLD_METRICS, TEST_METRICS, log_fault
 
 WHISKER_REACH = 1.5
 OUTLIER_TOLERANCE = 1e-9
+MIN_IMPORTANCE = 1e-9
 
 
 def _records(logs: DataFrame, *keep: str) -> DataFrame:
@@ -110,24 +111,27 @@ def importance_stability(logs: DataFrame) -> DataFrame:
     )
 
 
-def leaderboard(logs: DataFrame) -> DataFrame:
-    """Pool test accuracy by data folder and the ``options`` that had an effect.
-
-    Experiments whose options are not all known are left out.
-    """
-    options = logs.select("experiment_id", "rounds", "options.*").drop("output_folder", "runs")
-    with_tags, accuracies = F.col("with_tags"), _logged("test_acc")
+def _effective_options() -> list[Column]:
+    with_tags = F.col("with_tags")
     tag_mode = F.when(~with_tags, "none").when(F.col("hash_tags"), "hashed").otherwise("counted")
-    effective = [
-        "data_folder",
+    return [
         F.col("depth").alias("max_depth"),
         F.col("min_leaf_samples").alias("min_leaf"),
-        tag_mode.alias("tag_mode"),
-        F.when(with_tags, F.col("tag_nums")).otherwise(0).alias("top_n"),
+        F.when(with_tags.isNotNull(), tag_mode).alias("tag_mode"),
+        F.when(~with_tags, 0).otherwise(F.col("tag_nums")).alias("top_n"),
         F.col("kbeans").alias("binned"),
     ]
-    scores = options.dropna().select("*", F.posexplode(accuracies).alias("position", "test_acc"))
-    return scores.groupBy(*effective).agg(
+
+
+def leaderboard(logs: DataFrame, *by: str) -> DataFrame:
+    """Pool test accuracy by data folder, the ``options`` that had an effect, and ``by``.
+
+    Experiments whose options are not all known are left out.
+    """
+    options = logs.select("experiment_id", "rounds", "options.*").drop("output_folder", "runs")
+    accuracies = F.posexplode(_logged("test_acc")).alias("position", "test_acc")
+    scores = options.dropna().select("*", accuracies)
+    return scores.groupBy("data_folder", *_effective_options(), *by).agg(
         F.count_if(F.col("position") == 0).alias("experiment_count"),
         F.count("*").alias("round_count"),
         F.avg("test_acc").alias("mean_test_acc"),
@@ -155,3 +159,19 @@ def audit_logs(logs: DataFrame) -> DataFrame:
         F.size(F.filter(rounds, has_wrong_best)).alias("wrong_best_rounds"),
         F.size(F.filter(rounds, has_copied_recall)).alias("copied_recall_rounds"),
     )
+
+
+def experiment_overview(logs: DataFrame) -> DataFrame:
+    """Give each experiment its options, audit and test accuracy, and the features that it used."""
+    used = importance_stability(logs).where(F.col("mean_importance") > MIN_IMPORTANCE)
+    entries = F.sort_array(F.collect_list(F.struct("feature", "mean_importance")))
+    importances = used.groupBy("experiment_id").agg(entries.alias("used"))
+    accuracies = leaderboard(logs, "experiment_id").select(
+        "experiment_id", "mean_test_acc", "min_test_acc", "max_test_acc"
+    )
+    rows = logs.select("experiment_id", "options.*").select("experiment_id", *_effective_options())
+    for report in (audit_logs(logs), accuracies, importances):
+        rows = rows.join(report, "experiment_id", "left")
+    lists = {"used_features": "used.feature", "mean_importances": "used.mean_importance"}
+    filled = {name: F.coalesce(field, F.array()) for name, field in lists.items()}
+    return rows.withColumns(filled).drop("used")

@@ -12,10 +12,10 @@ from cinegrove.operators.reports import best_fold_metrics, box_statistics, round
 from cinegrove.operators.sampling import draw_splits
 from cinegrove.operators.validation import CrossValidation, with_folds
 from cinegrove.operators.vectors import labelled_vectors
-from cinegrove.options import ExperimentOptions, TreeOptions
+from cinegrove.options import ExperimentOptions, FeatureOptions, TreeOptions
 from cinegrove.plans.feature_store import FEATURES, stored_features, stored_splits
 from cinegrove.session import local_table
-from cinegrove.sources.run_logs import OPTION_FIELDS, TEST_METRICS
+from cinegrove.sources.run_logs import OPTION_FIELDS, OPTIONS, RUN_LOG, TEST_METRICS
 from cinegrove.sources.store import Draft, Store, Table
 from cinegrove.sources.tables import Source
 
@@ -23,10 +23,8 @@ logger = logging.getLogger(__name__)
 
 SPLITS = Table("splits")
 TREES = Table("trees")
-RUN_LOG = Table("run_log", format="json")
 REPORT = Table("report", format="json")
 BOX_STATISTICS = Table("box_statistics", format="json")
-OPTIONS = Table("options", format="json")
 
 # Rounds that share their passes over the data. A stop loses the work of at most this many.
 ROUNDS_PER_PASS = 10
@@ -89,35 +87,9 @@ class Experiment:
         while rounds := self.pending_rounds()[:ROUNDS_PER_PASS]:
             self.run_rounds(rounds)
         log = self.store.read(RUN_LOG).where(F.col("round_no") < self.options.runs)
-        self._write_report(log)
-        return round_results(log, "attempt")
-
-    def _write_report(self, log: DataFrame) -> None:
-        records = F.collect_list(F.struct("*"))
-        in_order = F.array_sort(records, lambda one, other: one["round_no"] - other["round_no"])
-        experiment = log.agg(in_order.alias("rounds"))
         with self.store.transaction() as draft:
-            draft.replace(REPORT, round_report(experiment))
-            draft.replace(BOX_STATISTICS, box_statistics(experiment))
-            draft.replace(OPTIONS, self._saved_options())
-
-    def _saved_options(self) -> DataFrame:
-        features, tree = self.options.features, self.options.tree
-        saved = {
-            "data_folder": self.source.folder,
-            "output_folder": self.store.folder.path,
-            "runs": self.options.runs,
-            "depth": tree.max_depth,
-            "min_leaf_samples": tree.min_leaf,
-            "with_tags": features.with_tags,
-            "tag_nums": features.top_tags,
-            "hash_tags": features.tag_mode == "hashed",
-            "kbeans": features.binned,
-            "hash_buckets": features.hash_buckets,
-            **asdict(self.options.split),
-        }
-        schema = f"{OPTION_FIELDS}, hash_buckets INT, holdout_share DOUBLE, folds INT, seed BIGINT"
-        return local_table(self.store.spark, [saved], schema)
+            _write_report(draft, log, _saved_options(self.store, self.source, self.options))
+        return round_results(log, "attempt")
 
 
 def run_experiment(
@@ -158,17 +130,25 @@ def validate_on_splits(
 
 
 def repeat_on_splits(
-    store: Store, features: DataFrame, splits: DataFrame, options: TreeOptions = TreeOptions()
+    store: Store,
+    source: Source,
+    splits: DataFrame,
+    features: FeatureOptions = FeatureOptions(),
+    tree: TreeOptions = TreeOptions(),
 ) -> DataFrame:
-    """Run and log an experiment on given splits, and return the scores of every fold.
+    """Run, log and report an experiment on given splits, and return the scores of every fold.
 
     Only the best fold of a round is reported with its holdout scores.
     """
-    validation = validate_on_splits(features, splits, options)
+    validation = validate_on_splits(stored_features(store, source, features), splits, tree)
     scores = validation.fold_scores()
+    runs = len(validation.forest.tree_ids) // validation.folds
+    options = _saved_options(store, source, ExperimentOptions(features, tree))
+    given = options.withColumn("runs", F.lit(runs)).drop("holdout_share", "seed")
     with store.transaction() as draft:
         _reset_log(draft, recipe=None)
         _log_rounds(draft, validation, scores, attempt=1)
+        _write_report(draft, draft.read(RUN_LOG), given)
     of_best = {name: F.when(F.col("is_best"), F.col(name)) for name in TEST_METRICS}
     return scores.withColumns(of_best).withColumnRenamed("trial_no", "round_no")
 
@@ -194,3 +174,31 @@ def _log_rounds(draft: Draft, validation: CrossValidation, scores: DataFrame, at
     records = validation.log_records(scores).withColumnRenamed("trial_no", "round_no")
     draft.append(TREES, named_trees(validation))
     draft.append(RUN_LOG, records.withColumn("attempt", F.lit(attempt)))
+
+
+def _write_report(draft: Draft, log: DataFrame, options: DataFrame) -> None:
+    records = F.collect_list(F.struct("*"))
+    in_order = F.array_sort(records, lambda one, other: one["round_no"] - other["round_no"])
+    experiment = log.agg(in_order.alias("rounds"))
+    draft.replace(REPORT, round_report(experiment))
+    draft.replace(BOX_STATISTICS, box_statistics(experiment))
+    draft.replace(OPTIONS, options)
+
+
+def _saved_options(store: Store, source: Source, options: ExperimentOptions) -> DataFrame:
+    features, tree = options.features, options.tree
+    saved = {
+        "data_folder": source.folder,
+        "output_folder": store.folder.path,
+        "runs": options.runs,
+        "depth": tree.max_depth,
+        "min_leaf_samples": tree.min_leaf,
+        "with_tags": features.with_tags,
+        "tag_nums": features.top_tags,
+        "hash_tags": features.tag_mode == "hashed",
+        "kbeans": features.binned,
+        "hash_buckets": features.hash_buckets,
+        **asdict(options.split),
+    }
+    schema = f"{OPTION_FIELDS}, hash_buckets INT, holdout_share DOUBLE, folds INT, seed BIGINT"
+    return local_table(store.spark, [saved], schema)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from cinegrove.operators.features import build_feature_table
 from cinegrove.operators.metrics import CELLS, SCORES
 from cinegrove.operators.ranking import mark_best
+from cinegrove.operators.reports import experiment_overview
 from cinegrove.operators.sampling import HOLDOUT
 from cinegrove.operators.validation import CrossValidation
 from cinegrove.operators.vectors import feature_index
@@ -18,7 +19,14 @@ from cinegrove.plans.experiment import (
     validate_on_splits,
 )
 from cinegrove.plans.sweeps import by_validation_accuracy, compare_variants, sweep_tree_limits
-from cinegrove.sources.run_logs import FOLD_METRICS, TEST_METRICS
+from cinegrove.session import checkpoint, fresh_folder
+from cinegrove.sources.run_logs import (
+    FOLD_METRICS,
+    TEST_METRICS,
+    read_result_folders,
+    with_options,
+    with_rounds,
+)
 from cinegrove.sources.store import Store
 from cinegrove.sources.tables import read_movie_data, read_table, table_source
 
@@ -99,11 +107,27 @@ def experiment_on_saved_splits(
 ) -> DataFrame:
     """Repeat the default experiment on the saved splits, and give the scores of every fold."""
     splits = read_table(spark, data_dir, "saved_splits")
-    scores = repeat_on_splits(Store(spark, output_dir), _features(spark, data_dir), splits)
+    scores = repeat_on_splits(Store(spark, output_dir), table_source(spark, data_dir), splits)
     sizes = ["train_rows", "validation_rows"]
     return scores.select("round_no", "fold_no", *sizes, "is_best", *FOLD_METRICS, *TEST_METRICS)
 
 
+def experiments_to_reports(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Run experiments without and with tags, and compare them by what their folders hold."""
+    root, source = output_dir or fresh_folder(spark), table_source(spark, data_dir)
+    splits = read_table(spark, data_dir, "saved_splits")
+    for mode in ("none", "counted"):
+        repeat_on_splits(Store(spark, f"{root}/tags_{mode}"), source, splits, FeatureOptions(mode))
+    logs = checkpoint(with_rounds(with_options(read_result_folders(spark, root))))
+    return experiment_overview(logs).select(
+        *("tag_mode", "top_n", "max_depth", "min_leaf"),
+        *("log_status", "logged_rounds", "wrong_best_rounds"),
+        *("mean_test_acc", "min_test_acc", "max_test_acc", "used_features", "mean_importances"),
+    )
+
+
 def cross_validation_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every fold's tree, with counted tags, on its training and its validation movies."""
     scores = _validate(_features(spark, data_dir, FeatureOptions("counted")), data_dir).scores()

@@ -6,6 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinegrove.functions.evaluation import evaluated_once
+from cinegrove.functions.json_text import is_one_element
+from cinegrove.operators.lookup import Lookup
+from cinegrove.sources.store import Store, Table
 
 METRICS = ("acc", "precision", "recall")
 FOLD_METRICS = tuple(f"{split}_{metric}" for split in ("train", "validation") for metric in METRICS)
@@ -23,36 +26,75 @@ OPTION_FIELDS = (
     " with_tags BOOLEAN, tag_nums INT, hash_tags BOOLEAN, kbeans BOOLEAN"
 )
 
+# Where an experiment of this library keeps the same two things.
+RUN_LOG = Table("run_log", format="json")
+OPTIONS = Table("options", format="json")
+
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_LOOSE_FILE = r"^(.*)/(arguments|summary)\.json$"
+_STORED_FILE = f"^(.*)/((?:{RUN_LOG.name}|{OPTIONS.name})/[^/]+)/part-[^/]+$"
 
 
 def read_result_folders(spark: SparkSession, root: str) -> DataFrame:
-    """Gather the result files anywhere under ``root`` into rows for the table ``run_logs``.
+    """Gather the experiments anywhere under ``root`` into rows for the table ``run_logs``.
 
-    Each folder that holds either file is one experiment, dated by the older of them.
+    An experiment is an output folder of this library, as of its latest ready mark, or a folder with
+    ``arguments.json`` or ``summary.json``. It is dated by the oldest file that is read.
     """
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
-    files = reader.option("pathGlobFilter", "{arguments,summary}.json").load(root)
-
-    def text_of(name: str) -> Column:
-        is_wanted = F.col("path").endswith(f"/{name}.json")
-        return F.max(F.when(is_wanted, F.col("content").cast("string"))).alias(f"{name}_json")
-
-    folders = files.groupBy(F.regexp_replace("path", "/[^/]*$", "").alias("output_folder")).agg(
-        F.min("modificationTime").alias("started_at"), text_of("arguments"), text_of("summary")
+    files = reader.option("pathGlobFilter", "{arguments,summary,part-*}.json").load(root)
+
+    def matching(pattern: str) -> DataFrame:
+        return files.where(F.col("path").rlike(pattern)).select(
+            F.regexp_extract("path", pattern, 1).alias("output_folder"),
+            F.regexp_extract("path", pattern, 2).alias("part"),
+            "modificationTime",
+            F.col("content").cast("string").alias("text"),
+        )
+
+    stored = matching(_STORED_FILE)
+    ready_parts = [
+        {"output_folder": folder, "part": part}
+        for (folder,) in stored.select("output_folder").distinct().collect()
+        for part in Store(spark, folder).snapshot().paths()
+    ]
+    ready = Lookup.of_records(spark, ready_parts, "output_folder STRING, part STRING")
+    current = ready.join(stored, "output_folder", "part", how="left_semi")
+    texts = matching(_LOOSE_FILE).union(current)
+
+    def text_of(*names: str) -> Column:
+        return F.when(F.substring_index("part", "/", 1).isin(*names), F.col("text"))
+
+    is_stored = F.count(text_of(RUN_LOG.name, OPTIONS.name)) > 0
+    stored_log = F.when(is_stored, _as_json_array(text_of(RUN_LOG.name)))
+    folders = texts.groupBy("output_folder").agg(
+        F.min("modificationTime").alias("started_at"),
+        F.max(text_of("arguments", OPTIONS.name)).alias("arguments_json"),
+        F.coalesce(stored_log, F.max(text_of("summary"))).alias("summary_json"),
     )
     return folders.select(F.xxhash64("output_folder").alias("experiment_id"), "*")
 
 
+def _as_json_array(json_lines: Column) -> Column:
+    """Aggregate files of one record per line to an array in the order of ``round_no``."""
+
+    def numbered(line: Column) -> Column:
+        return F.struct(F.get_json_object(line, "$.round_no").cast("int"), line.alias("line"))
+
+    lines = F.array_remove(F.flatten(F.collect_list(F.split(json_lines, "\n"))), "")
+    ordered = F.sort_array(F.transform(lines, numbered))["line"]
+    return F.concat(F.lit("["), F.array_join(ordered, ",\n"), F.lit("]"))
+
+
 def _parse_whole(rows: DataFrame, text: str, data_type: str) -> DataFrame:
     """Add ``parsed``, and ``is_json``, which is true only if all of the text is one JSON value.
 
     Left alone, ``from_json`` ignores what follows the first value and takes an object for an
-    array of one. Parsing the text as a field, with another field behind it, catches both.
+    array of one. Parsing a single value as a field, with another field behind it, catches both.
     """
     wrapped = F.concat(F.lit('{"parsed":'), F.col(text), F.lit(',"is_json":true}'))
     fields = F.from_json(wrapped, f"parsed {data_type}, is_json BOOLEAN", _STRICT)
-    return rows.select("*", evaluated_once(fields))
+    return rows.select("*", evaluated_once(F.when(is_one_element(text), fields)))
 
 
 def with_rounds(logs: DataFrame, fields: Iterable[str] = tuple(RECORD_FIELDS)) -> DataFrame:

@@ -2,12 +2,15 @@
 
 import pytest
 
+from cinegrove.__main__ import main
 from cinegrove.operators.labels import label_movies, rating_totals
+from cinegrove.operators.reports import audit_logs, leaderboard
 from cinegrove.operators.variants import FeatureVariants
 from cinegrove.options import FeatureOptions
 from cinegrove.plans.feature_store import stored_features
 from cinegrove.session import local_table
 from cinegrove.sources.csv_files import csv_source
+from cinegrove.sources.run_logs import read_result_folders, with_options, with_rounds
 from cinegrove.sources.store import Store
 from cinegrove.sources.tables import SCHEMAS
 
@@ -133,3 +136,10 @@ def test_no_movie_is_above_an_average_that_all_share(spark):
     rows = [{"movie_id": movie_id, "rating": 0.1} for movie_id in range(300)]
     movies, ratings = (local_table(spark, rows, SCHEMAS[name]) for name in ("movies", "ratings"))
     assert {row.label for row in label_movies(movies, rating_totals(ratings)).collect()} == {0}
+
+
+def test_the_command_line_reads_csv_files_and_leaves_a_complete_log(spark, csv_dir, tmp_path):
+    main([csv_dir, str(tmp_path), *"--runs 2 --folds 2 --max-depth 1 --min-leaf 1".split()])
+    logs = with_rounds(with_options(read_result_folders(spark, str(tmp_path))))
+    assert [row[1:4] for row in audit_logs(logs).collect()] == [("complete", 2, 0)]
+    assert leaderboard(logs).first()[:8] == (csv_dir, 1, 1, "none", 0, False, 1, 2)
