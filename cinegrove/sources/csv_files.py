@@ -5,8 +5,10 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cinegrove.operators.combine import union_all
 from cinegrove.operators.ranking import SLICE, running_totals
 from cinegrove.sources.csv_format import (
+    FILE_NUMBER_PATTERNS,
     LAYOUTS,
     CsvLayout,
     inferred_type,
@@ -16,6 +18,8 @@ from cinegrove.sources.csv_format import (
 from cinegrove.sources.tables import MovieData, Source
 
 _SURPLUS = "_surplus_field"
+# Inner quotes are doubled, and a backslash is an ordinary character.
+_DIALECT = {"header": True, "escape": '"'}
 
 
 def read_csv(
@@ -34,34 +38,45 @@ def read_csv(
         drop: Columns to leave out, by header name.
         multi_line: Allow line breaks in quoted fields. Each file is then read by one task.
     """
-    # Inner quotes are doubled, and a backslash is an ordinary character.
-    options = {"header": True, "escape": '"', "multiLine": multi_line}
-    header = spark.read.csv(path, **options).schema
-    names = without_headers(header.names, drop)
-    texts = spark.read.csv(path, header.add(_SURPLUS, "string"), **options)
-    is_sound = F.assert_true(F.isnull(_SURPLUS), f"{path} has a line with too many fields").isNull()
-    values = {name: unless_missing(F.col(f"`{name}`")) for name in names}
+    texts, types = _read_texts(spark, path, drop, multi_line), dict(types or {})
+    types |= _infer_types(texts.drop(*types))
+    return texts.withColumns({name: F.col(f"`{name}`").cast(types[name]) for name in texts.columns})
+
 
-    types = dict(types or {})
-    if untyped := [name for name in names if name not in types]:
-        inferred = texts.agg(*(inferred_type(values[name]) for name in untyped)).first()
-        types.update(zip(untyped, inferred, strict=True))
-    typed = (value.cast(types[name]).alias(name) for name, value in values.items())
-    return texts.where(is_sound).select(*typed)
+def write_csv(table: DataFrame, path: str, rows_per_file: int = 5_000_000) -> None:
+    """Write a new folder of CSV files that ``read_csv`` reads back with ``multi_line``.
+
+    Null is an empty field. Such files cannot be split among tasks, so their size is limited.
+    """
+    verbatim = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    writer = table.write.option("maxRecordsPerFile", rows_per_file)
+    writer.csv(path, emptyValue="", **_DIALECT, **verbatim)
 
 
 def csv_source(spark: SparkSession, folder: str, multi_line: bool = False) -> Source:
     """Offer a folder's ``movies.csv``, ``ratings.csv`` and ``tags.csv`` as movie data."""
+    paths = tuple(f"{folder}/{layout.file_name}" for layout in LAYOUTS)
 
-    def read(layout: CsvLayout) -> DataFrame:
-        types = {column.header: column.data_type for column in layout.columns}
-        table = read_csv(spark, f"{folder}/{layout.file_name}", types, multi_line=multi_line)
-        present = [column for column in layout.columns if column.header in table.columns]
-        return table.select(*(F.col(column.header).alias(column.name) for column in present))
+    def load() -> MovieData:
+        texts = (_read_texts(spark, path, (), multi_line) for path in paths)
+        return MovieData(*map(_as_table, texts, LAYOUTS))
 
-    paths = tuple(f"{folder}/{layout.file_name}" for layout in LAYOUTS)
-    dialect = "multi-line" if multi_line else "single-line"
-    return Source(str(folder), paths, lambda: MovieData(*map(read, LAYOUTS)), dialect)
+    return Source(str(folder), paths, load, "multi-line" if multi_line else "single-line")
+
+
+def folder_records(spark: SparkSession, folder: str) -> DataFrame:
+    """List all records of a folder's three files, each with its file's inferred ``column_types``.
+
+    The values keep the types of their tables, since a double would round a 64-bit id.
+    """
+
+    def records(layout: CsvLayout) -> DataFrame:
+        texts = _read_texts(spark, f"{folder}/{layout.file_name}", (), multi_line=True)
+        types = F.lit(",".join(_infer_types(texts).values())).alias("column_types")
+        file_name = F.lit(layout.file_name).alias("file_name")
+        return _as_table(texts, layout).select(file_name, types, "*")
+
+    return union_all(map(records, LAYOUTS))
 
 
 def delivery_lines(
@@ -87,3 +102,23 @@ def delivery_lines(
         (F.col("lines_before") + 1).alias("line_no"),
         "line_text",
     )
+
+
+def _read_texts(spark: SparkSession, path: str, drop: Iterable[str], multi_line: bool) -> DataFrame:
+    """Read fields as text under their header names, null where missing."""
+    header = spark.read.csv(path, multiLine=multi_line, **_DIALECT).schema
+    names = without_headers(header.names, drop)
+    texts = spark.read.csv(path, header.add(_SURPLUS, "string"), multiLine=multi_line, **_DIALECT)
+    is_sound = F.assert_true(F.isnull(_SURPLUS), f"{path} has a line with too many fields").isNull()
+    values = (unless_missing(F.col(f"`{name}`")).alias(name) for name in names)
+    return texts.where(is_sound).select(*values)
+
+
+def _infer_types(texts: DataFrame) -> dict[str, str]:
+    types = [inferred_type(F.col(f"`{name}`"), FILE_NUMBER_PATTERNS) for name in texts.columns]
+    return dict(zip(texts.columns, texts.agg(*types).first(), strict=True)) if types else {}
+
+
+def _as_table(texts: DataFrame, layout: CsvLayout) -> DataFrame:
+    present = [column for column in layout.columns if column.header in texts.columns]
+    return texts.select(*(F.col(c.header).cast(c.data_type).alias(c.name) for c in present))

@@ -1,6 +1,6 @@
 """The three kinds of CSV file that a delivery consists of, and how their fields are read."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column
@@ -32,6 +32,12 @@ MISSING_MARKERS = (
 # What a field must look like to be of a number type. Eighteen digits always fit a BIGINT.
 NUMBER_PATTERNS = {"bigint": r"-?[0-9]{1,18}", "double": r"-?[0-9]{1,18}(?:\.[0-9]++)?"}
 
+# Files that are read directly may also have plus signs, bare points and exponents.
+FILE_NUMBER_PATTERNS = {
+    "bigint": r"[+-]?[0-9]++",
+    "double": r"[+-]?(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?",
+}
+
 
 @dataclass(frozen=True)
 class CsvColumn:
@@ -80,18 +86,18 @@ def matches(text: Column, pattern: str) -> Column:
     return text.rlike(rf"\A{pattern}\z")
 
 
-def inferred_type(value: Column) -> Column:
+def inferred_type(value: Column, patterns: Mapping[str, str] = NUMBER_PATTERNS) -> Column:
     """Aggregate a column's values, null where missing, to the type that they would load as.
 
     That is ``bigint`` for integers of which none is missing, ``double`` for numbers and missing
     values, and otherwise ``string``.
     """
     narrowest = (
-        F.when(matches(value, NUMBER_PATTERNS["bigint"]), 0)
-        .when(value.isNull() | matches(value, NUMBER_PATTERNS["double"]), 1)
+        F.when(matches(value, patterns["bigint"]) & value.try_cast("bigint").isNotNull(), 0)
+        .when(value.isNull() | matches(value, patterns["double"]), 1)
         .otherwise(2)
     )
-    return F.lit(["bigint", "double", "string"])[F.coalesce(F.max(narrowest), F.lit(2))]
+    return F.lit(["bigint", "double", "string"])[F.coalesce(F.max(narrowest), F.lit(0))]
 
 
 def without_headers(headers: list[str], drop: Iterable[str]) -> list[str]:

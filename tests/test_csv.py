@@ -8,10 +8,11 @@ import re
 import pytest
 
 from cinegrove.session import local_table
-from cinegrove.sources.csv_files import delivery_lines, read_csv
+from cinegrove.sources.csv_files import delivery_lines, read_csv, write_csv
 from cinegrove.sources.csv_format import LAYOUTS, MISSING_MARKERS, MOVIES_CSV, RATINGS_CSV
 from cinegrove.sources.csv_lines import accepted_rows, rejected_lines
 from cinegrove.sources.tables import SCHEMAS
+from tests.compare import assert_same_rows, rows_of
 
 
 def delivered(spark, texts, file_name="movies.csv"):
@@ -84,6 +85,22 @@ def test_a_file_is_read_with_inferred_types(spark, tmp_path):
     assert sorted(table.collect()) == [(1, 0.5, None, 'x,\n"y"'), (2, 3.0, 4.0, "007")]
 
 
+def test_a_file_may_have_any_ordinary_number_form(spark, tmp_path):
+    path = tmp_path / "numbers.csv"
+    path.write_text(f"a,b,c,d,e\n+2,1e-05,5.,{2**63},.\n-{2**63},.5,-1E+2,1,1e\n")
+    table = read_csv(spark, str(path))
+    assert [kind for _, kind in table.dtypes] == ["bigint", *["double"] * 3, "string"]
+    assert table.collect() == [(2, 1e-05, 5, 2.0**63, "."), (-(2**63), 0.5, -100, 1, "1e")]
+
+
+def test_written_files_are_read_back_unchanged(spark, tmp_path):
+    texts = [" a ", "a\nb", "a\r\nb", "\r", "\n", '"', 'a\\"b\\', "\t", ",", "#泣👍", " ", None]
+    records = [{}, {}, *({"text": text, "n": n, "last": text} for n, text in enumerate(texts))]
+    table = local_table(spark, records, "text STRING, n BIGINT, last STRING")
+    write_csv(table, path := str(tmp_path / "out.csv"), rows_per_file=5)
+    assert_same_rows(read_csv(spark, path, {"n": "bigint"}, multi_line=True), rows_of(table))
+
+
 @pytest.mark.parametrize(("line", "error"), [("1,2,3", "too many fields"), ("1,x", "CAST_INVALID")])
 def test_a_bad_line_fails_a_direct_read(spark, tmp_path, line, error):
     path = tmp_path / "bad.csv"
