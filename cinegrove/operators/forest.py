@@ -71,10 +71,10 @@ class Forest:
         # A filter pushed through the steps would nest each into the next, and grow exponentially.
         return routed.select("*", evaluated_once(leaf)).drop("nodes", "node_no")
 
-    def predict(self, movies: DataFrame) -> DataFrame:
+    def predict(self, movies: DataFrame, slack: float = 0.0) -> DataFrame:
         """Route every movie through each of the trees."""
         tree_ids = F.lit(list(self.tree_ids)).cast("array<bigint>")
-        return self.route(spread(movies).withColumn("tree_id", F.explode(tree_ids)))
+        return self.route(spread(movies).withColumn("tree_id", F.explode(tree_ids)), slack)
 
 
 def majority_votes(predictions: DataFrame, *keep: str) -> DataFrame:

@@ -13,7 +13,10 @@ from cinegrove.operators.sampling import HOLDOUT, deal_folds, draw_holdouts
 from cinegrove.operators.training import grow_tree
 from cinegrove.operators.vectors import labelled_vectors
 from cinegrove.options import ExperimentOptions, FeatureOptions, SplitOptions, TreeOptions
+from cinegrove.plans.backtest import backtest_by_year
+from cinegrove.plans.deliveries import delivery_source, with_deliveries
 from cinegrove.plans.feature_store import stored_splits
+from cinegrove.plans.model import Model
 from cinegrove.queries.labels import movie_labels
 from cinegrove.session import checkpoint
 from cinegrove.sources.files import fingerprint
@@ -22,6 +25,7 @@ from cinegrove.sources.tables import read_movie_data, read_table, table_path
 
 HOLDOUTS = Table("holdouts")
 TREE = Table("tree")
+PREDICTIONS = Table("predictions")
 WIDE_FEATURES = FeatureOptions("counted", top_tags=1000)
 GINI_TOLERANCE = 0.001
 
@@ -85,3 +89,27 @@ def tree_fit_wide_tags(
     """Grow and store a tree of depth 8 on the features of a thousand tags, and list its nodes."""
     tree = grow_tree(_vectors(spark, data_dir, WIDE_FEATURES), TreeOptions(max_depth=8))
     return _store_tree(tree, output_dir)
+
+
+def train_and_score_deliveries(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Store a model on hashed tags and bins, then score the catalog as the deliveries leave it."""
+    store, data = Store(spark, output_dir), read_movie_data(spark, data_dir)
+    Model.fit(data, FeatureOptions("hashed", binned=True)).save(store)
+    scored = Model.load(store).score(with_deliveries(data, delivery_source(store, data_dir).load()))
+    predictions = scored.select(
+        "movie_id",
+        "tag_count",
+        F.col("max_day_interacts").cast("int").alias("max_day_bin"),
+        F.col("total_interacts").cast("int").alias("total_bin"),
+        "node_path",
+        "good_share",
+        "predicted",
+    )
+    return store.publish(PREDICTIONS, predictions)
+
+
+def yearly_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how well a tree learned at each year's end classifies the next year's new movies."""
+    return backtest_by_year(read_movie_data(spark, data_dir))
