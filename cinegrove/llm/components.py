@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cinegrove.llm.scratch import Scratch
-from cinegrove.llm.tasks import ship_package
+from cinegrove.llm.tasks import deal, ship_package
 
 LINKS_PER_TASK = 500_000
 
@@ -40,8 +40,7 @@ def connected_components(
 
 
 def _contract(links: DataFrame, hashed: Column, tasks: int) -> DataFrame:
-    dealt = links.withColumn("task", F.pmod(hashed, tasks).cast("int"))
-    shares = dealt.repartitionById(tasks, "task").groupBy("task")
+    shares = deal(links, hashed, tasks).groupBy("_share")
     return shares.applyInArrow(_stars, "node BIGINT, component BIGINT")
 
 

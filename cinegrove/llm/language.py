@@ -73,14 +73,15 @@ def fit_language_filters(
     """Learn filters from the ``text`` and ``lang`` of the rows that have both.
 
     Args:
-        documents_per_language: About so many are drawn from each language, by a hash of the text.
+        documents_per_language: About so many are drawn from each language, by a hash that includes
+            ``doc_id``, so that a large group of copies is not drawn as a whole.
         slot_bits: The filters have ``2 ** slot_bits`` slots of one bit per language.
         min_relative_rate: A language gets an n-gram only if it uses it at least this often, against
             the language that uses it most. That keeps quotations from other languages out.
     """
     if slot_bits > MAX_SLOT_BITS:
         raise ValueError(f"filters are broadcast, so slot_bits may not exceed {MAX_SLOT_BITS}")
-    labelled = docs.select("lang", "text").where("lang is not null")
+    labelled = docs.select("doc_id", "lang", "text").where("lang is not null")
     sizes = dict(labelled.groupBy("lang").count().head(MAX_LANGUAGES + 1))
     if len(sizes) > MAX_LANGUAGES:
         raise ValueError(f"there are more than {MAX_LANGUAGES} languages")
@@ -89,7 +90,8 @@ def fit_language_filters(
     if languages:
         number = F.array_position(F.lit(list(languages)), F.col("lang")).cast("int") - 1
         available = F.lit([sizes[name] for name in languages])[number]
-        sample = labelled.where(F.pmod(F.xxhash64("text"), available) < documents_per_language)
+        lot = F.pmod(F.xxhash64("doc_id", "text"), available)
+        sample = labelled.where(lot < documents_per_language)
         with Scratch(docs.sparkSession) as scratch:
             counts = scratch.store(_count_ngrams(sample.select(number.alias("language"), "text")))
             slots = _slot_masks(_typical(counts, min_relative_rate), 1 << slot_bits).toArrow()

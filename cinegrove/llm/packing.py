@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cinegrove.llm.tasks import binary_array, expand_text, number_items, ship_package
+from cinegrove.llm.tasks import binary_array, deal, expand_text, number_items, ship_package
 from cinegrove.llm.tokenizing import encode, read_tokenizer
 
 SEQUENCE_LENGTH = 2048
@@ -82,16 +82,15 @@ def place_pieces(
         current, sequences = None, None
         for batch in batches:
             places = np.empty((2, len(batch)), np.int64)
-            rows = zip(batch["_group"].to_pylist(), batch["length"].to_pylist())
+            rows = zip(batch["_share"].to_pylist(), batch["length"].to_pylist())
             for row, (group, length) in enumerate(rows):
                 if group != current:
                     current, sequences = group, OpenSequences(sequence_length, group << 32)
                 places[:, row] = sequences.place(length)
-            yield pa.record_batch([*batch.drop_columns("_group").columns, *places], schema.names)
+            yield pa.record_batch([*batch.drop_columns("_share").columns, *places], schema.names)
 
-    dealt = pieces.withColumn("_group", F.pmod(F.xxhash64("doc_id", "piece"), groups).cast("int"))
-    grouped = dealt.repartitionById(groups, "_group")
-    ordered = grouped.sortWithinPartitions("_group", F.desc("length"), "doc_id", "piece")
+    grouped = deal(pieces, F.xxhash64("doc_id", "piece"), groups)
+    ordered = grouped.sortWithinPartitions("_share", F.desc("length"), "doc_id", "piece")
     return ordered.mapInArrow(place, schema)
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType, StructType
 
-from cinegrove.session import fresh_folder
+from cinegrove.session import fresh_folder, parallelism
 from cinegrove.sources.files import Folder
 
 SLICE_BYTES = 1 << 20
@@ -37,6 +37,12 @@ def ship_package(spark: SparkSession) -> None:
     context.addPyFile(folder / _ARCHIVE)
 
 
+def deal(rows: DataFrame, hashed: Column, shares: int) -> DataFrame:
+    """Number rows by hash with a ``_share`` from 0, and give all tasks equally many shares."""
+    numbered = rows.withColumn("_share", F.pmod(hashed, shares).cast("int"))
+    return numbered.repartitionById(min(shares, parallelism(rows.sparkSession)), "_share")
+
+
 def runs(labels: np.ndarray) -> Iterator[slice]:
     """Yield the stretches of equal neighbouring labels."""
     if len(labels):

@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cinegrove.llm.tasks import from_text, ship_package, slices
+from cinegrove.llm.tasks import deal, from_text, ship_package, slices
 from cinegrove.llm.words import ASCII_NON_ALPHANUMERIC, Words, hash_strings, mix, sorted_set
 from cinegrove.operators.lookup import Lookup
 
@@ -86,8 +86,7 @@ def fit_toxicity(
         features = np.append(model.features.astype(np.int64), _BIAS)
         return pa.table({"feature": features, "weight": np.append(model.weights, model.bias)})
 
-    dealt = examples.withColumn("task", F.pmod(F.xxhash64("doc_id"), tasks).cast("int"))
-    shares = dealt.repartitionById(tasks, "task").groupBy("task")
+    shares = deal(examples, F.xxhash64("doc_id"), tasks).groupBy("_share")
     trained = shares.applyInArrow(train, "feature BIGINT, weight DOUBLE")
     averaged = trained.groupBy("feature").agg((F.sum("weight") / tasks).alias("weight"))
     model = averaged.limit(MAX_WEIGHTS + 1).toArrow()

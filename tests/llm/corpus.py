@@ -19,7 +19,7 @@ ODD_TEXTS = [None, "", " \t\r\n", "x", "12 34 !", "a\0b c d", "ÉTÉ İß 漢
 # Names that the operators use for their own columns.
 CLASHING = (
     "score lang_pred predicted kept keep_id group_size group rest digit doc chars node digest keys"
-    " version component_id count start length piece ids offset sequence_id _group shard position"
+    " version component_id count start length piece ids offset sequence_id _share shard position"
     " scan row_id labels matches leaks similarity item_id start_byte spans row data removed_chars"
     " toxic task language place key entries"
 ).split()
