@@ -5,18 +5,21 @@ by prefix filtering (Bayardo et al., 2007; Xiao et al., 2008). With shingles ord
 frequent, two similar sets share one early enough that the *reach* of both, the number of shingles
 from there on, covers the overlap they need. Every set that has a shingle so early is first compared
 with a single leader. Further pairs are formed only for sets still outside the leader's component,
-and only where sizes and reaches allow a link. No link that matters to a component is lost.
+and only where sizes, reaches and parity bitmaps (Sandes et al., 2020) allow a link. These bounds
+are exact, so no link that matters to a component is lost.
 """
 
 from dataclasses import dataclass
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from cinegrove.llm.components import connected_components
 from cinegrove.llm.scratch import Scratch
 
+PARITY_WORDS = 8
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -75,13 +78,14 @@ def _prefix_entries(scratch: Scratch, sets: DataFrame, similarity: Similarity) -
         {
             "reach": F.row_number().over(own.orderBy(F.desc("count"), "key")),
             "typicality": F.sum("count").over(own) / F.col("size"),
+            "bitmap": _parity_bitmap(own),
         }
     )
     is_early = similarity.is_reached(F.col("reach"), F.col("size"), F.col("reach"))
     entries = scratch.store(ranked.where(is_early))
     leader = F.max(F.struct("typicality", "node"))["node"].alias("leader")
     leaders = scratch.store(entries.groupBy("key").agg(leader))
-    return scratch.store(entries.select("key", "node", "size", "reach").join(leaders, "key"))
+    return scratch.store(entries.drop("count", "typicality").join(leaders, "key"))
 
 
 def _unsettled_pairs(
@@ -95,8 +99,8 @@ def _unsettled_pairs(
     placed = scratch.store(placed.where("node != leader"))
     outsiders = placed.where("component != main").drop("leader", "main")
     shape = ["key", "other_size", "other_reach"]
-    partners = placed.select("key", "size", "reach", "node", "component", "main").toDF(
-        *shape, "other", "other_component", "main"
+    partners = placed.select("key", "size", "reach", "node", "component", "main", "bitmap").toDF(
+        *shape, "other", "other_component", "main", "other_bitmap"
     )
     # The distinct sizes and reaches under a key are bounded by text length, not by the crowd.
     fitting = outsiders.join(partners.select(*shape).distinct(), "key").where(
@@ -105,4 +109,19 @@ def _unsettled_pairs(
     pairs = fitting.join(partners, shape).where(
         "other_component = main or other_component < component"
     )
-    return pairs.select("node", "other").distinct()
+    overlap = _most_overlap(F.col("bitmap"), F.col("other_bitmap"))
+    possible = pairs.where(similarity.is_reached(overlap, F.col("size"), F.col("other_size")))
+    return possible.select("node", "other").distinct()
+
+
+def _parity_bitmap(own: WindowSpec) -> Column:
+    """Count the shingles that a set shares with any other, and let each flip one bit."""
+    word, bit = F.pmod(F.shiftright("key", 6), PARITY_WORDS), F.expr("shiftleft(1L, int(key & 63))")
+    words = [F.bit_xor(F.when(word == n, bit).otherwise(0)).over(own) for n in range(PARITY_WORDS)]
+    return F.struct(F.count("*").over(own).alias("shingles"), F.array(*words).alias("words"))
+
+
+def _most_overlap(one: Column, other: Column) -> Column:
+    """Bound an overlap: every bit in which two bitmaps differ needs a shingle that one lacks."""
+    differences = (one["words"][n].bitwiseXOR(other["words"][n]) for n in range(PARITY_WORDS))
+    return F.shiftright(one["shingles"] + other["shingles"] - sum(map(F.bit_count, differences)), 1)
