@@ -1,6 +1,7 @@
 """Joining a large table to a much smaller one on a key that may be very hot."""
 
 import json
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -48,22 +49,25 @@ class Lookup:
         """Join ``rows``, on the left, to this table: ``inner``, ``left`` or ``left_semi``."""
         if self.is_small:
             return rows.join(F.broadcast(self.table), list(keys), how)
-        hashed = F.xxhash64(*(F.col(key).cast("string") for key in keys)).alias("_key")
-        hot = F.broadcast(_hot_keys(rows.select(hashed)))
-        salts = F.coalesce("_salts", F.lit(1))
+        salts = _salt_count(rows, keys)
         # The partition number also separates identical rows, and a retried task keeps it.
         plain = [field.name for field in rows.schema if isinstance(field.dataType, AtomicType)]
-        salt = F.pmod(F.xxhash64(F.spark_partition_id(), *plain), salts).alias("_salt")
-        salted = rows.select("*", hashed).join(hot, "_key", "left").select(*rows.columns, salt)
-        each_salt = F.explode(F.sequence(F.lit(0), salts - 1)).alias("_salt")
-        entries = self.table.select("*", hashed).join(hot, "_key", "left")
-        copies = entries.select(*self.table.columns, each_salt)
+        salted = rows.withColumn("_salt", F.pmod(F.xxhash64(F.spark_partition_id(), *plain), salts))
+        copies = self.table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
         return salted.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
-def _hot_keys(keys: DataFrame) -> DataFrame:
-    """Give ``_salts`` to the keys that would fill over a quarter of a task: four a task at most."""
-    counts = keys.groupBy("_key").count()
-    quarters = 4 * parallelism(keys.sparkSession) * F.col("count")
-    salts = F.ceil(quarters / counts.agg(F.sum("count")).scalar()).alias("_salts")
-    return checkpoint(counts.select("_key", salts).where("_salts > 1"))
+def _salt_count(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """Tell how many salts a key needs for none to fill more than a quarter of a task.
+
+    Only keys that need several are collected, and there are at most four of those per task.
+    """
+    hashed = F.xxhash64(*(F.col(key).cast("string") for key in keys))
+    counts = rows.groupBy(hashed.alias("key")).count()
+    quarters = 4 * parallelism(rows.sparkSession) * F.col("count")
+    needed = F.ceil(quarters / counts.agg(F.sum("count")).scalar()).alias("needed")
+    hot = counts.select("key", needed).where("needed > 1")
+    salts = F.lit(1)
+    for count, hashes in hot.groupBy("needed").agg(F.collect_list("key")).collect():
+        salts = F.when(hashed.isin(hashes), count).otherwise(salts)
+    return salts
