@@ -71,8 +71,9 @@ def _split_groups(scratch: Scratch, tied: DataFrame, width: int) -> DataFrame:
     subgroups = scratch.store(shared.withColumn("subgroup", F.monotonically_increasing_id()))
     advanced = rows.withColumn("rest", F.substr("rest", F.lit(width + 1)))
     is_settled = F.col("subgroup").isNull() | (F.length("digit") < width)
+    # Compressed files say little about the memory that long digits take, so none is broadcast.
     return scratch.store(
-        advanced.join(subgroups, ["group", "digit"], "left").select(
+        advanced.join(subgroups.hint("merge"), ["group", "digit"], "left").select(
             "doc",
             "chars",
             F.col("subgroup").alias("group"),
