@@ -16,20 +16,14 @@ EXACT_TYPE = "DECIMAL(38, 22)"
 ORDINARY_SIZES = (1e-4, 1e4)
 
 
-def _rating_sum() -> Column:
-    coarse, fine, rest = map(F.col, RATING_SUMS)
-    return coarse + (fine + rest)
-
-
-def _ordinary_mean() -> Column:
-    size = F.abs(F.try_divide(_rating_sum(), "rating_count"))
-    exact = F.try_divide(_rating_sum().try_cast(EXACT_TYPE), "rating_count")
-    return F.when((size == 0) | size.between(*ORDINARY_SIZES), exact)
-
-
-def mean_rating() -> Column:
-    """Compute the mean of a movie's totals. Null if it has no usable rating."""
-    return F.coalesce(_ordinary_mean().cast("double"), F.try_divide(_rating_sum(), "rating_count"))
+def with_means(totals: DataFrame) -> DataFrame:
+    """Add each id's ``mean``, null without usable ratings, and as ``exact_mean`` if ordinary."""
+    summed = totals.selectExpr("*", "{} + ({} + {}) AS rating_sum".format(*RATING_SUMS))
+    rough = "try_divide(rating_sum, rating_count)"
+    is_ordinary = "rating_sum = 0 OR abs({}) BETWEEN {}D AND {}D".format(rough, *ORDINARY_SIZES)
+    exact = f"try_divide(try_cast(rating_sum AS {EXACT_TYPE}), rating_count)"
+    divided = summed.selectExpr("*", f"if({is_ordinary}, {exact}, NULL) AS exact_mean")
+    return divided.selectExpr("*", f"coalesce(double(exact_mean), {rough}) AS mean")
 
 
 def rating_totals(ratings: DataFrame) -> DataFrame:
@@ -55,12 +49,12 @@ def mean_of_means(totals: DataFrame) -> DataFrame:
 
 def mean_tallies(totals: DataFrame, sign: int = 1, by: Sequence[str] = ()) -> DataFrame:
     """Tally each id's mean for ``average_means``. A ``sign`` of -1 takes an ordinary one back."""
-    ordinary = _ordinary_mean()
-    return totals.where(F.col("rating_count") > 0).select(
+    exact = F.col("exact_mean")
+    return with_means(totals).select(
         *by,
-        F.lit(sign).cast("long").alias("rated_ids"),
-        (ordinary if sign > 0 else -ordinary).alias("mean_sum"),
-        F.when(ordinary.isNull(), mean_rating()).alias("extreme_mean"),
+        F.when(F.col("rating_count") > 0, sign).cast("long").alias("rated_ids"),
+        (exact if sign > 0 else -exact).alias("mean_sum"),
+        F.when(exact.isNull(), F.col("mean")).alias("extreme_mean"),
     )
 
 
@@ -78,25 +72,20 @@ def average_means(tallies: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def label(threshold: Column) -> Column:
-    """Give 1 to totals whose mean is strictly above the threshold, and 0 to all others."""
-    return F.when(mean_rating() > threshold, 1).otherwise(0)
-
-
 def label_movies(
     movies: DataFrame, totals: DataFrame, threshold: Column | None = None
 ) -> DataFrame:
     """Join the catalog to totals of rated ids and add ``mean_rating``, ``threshold`` and ``label``.
 
-    Pass ``threshold`` when ``totals`` covers only some of the ids.
+    The label is 1 for a mean strictly above the threshold, else 0. Pass ``threshold`` when
+    ``totals`` covers only some of the ids.
     """
     if threshold is None:
         threshold = mean_of_means(totals).select("threshold").scalar()
-    return (
-        movies.join(totals, "movie_id")
-        .withColumns({"mean_rating": fill_missing(mean_rating()), "threshold": threshold})
-        .withColumn("label", label(F.col("threshold")))
-    )
+    means = {"mean_rating": F.coalesce("mean", F.lit(0.0)), "threshold": threshold}
+    rows = movies.join(with_means(totals), "movie_id").withColumns(means)
+    label = F.when(F.col("mean") > F.col("threshold"), 1).otherwise(0)
+    return rows.withColumn("label", label).drop("rating_sum", "exact_mean", "mean")
 
 
 def class_balance(movies: DataFrame, totals: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from cinegrove.operators.activity import advance_totals, daily_totals, movie_totals
 from cinegrove.operators.combine import union_all
-from cinegrove.operators.labels import EXACT_TYPE, average_means, mean_rating, mean_tallies
+from cinegrove.operators.labels import EXACT_TYPE, average_means, mean_tallies, with_means
 from cinegrove.session import checkpoint, local_table
 from cinegrove.sources.store import Draft, Table, Transform, newest, summed
 
@@ -76,7 +76,7 @@ def refresh_labelled(
     """
     before, old_threshold = draft.frozen(), stored_threshold(draft.notes)
     changed = draft.upsert(MOVIE_TOTALS, new_totals)
-    draft.upsert(MEANS, changed.select("movie_id", mean_rating().alias("mean")))
+    draft.upsert(MEANS, with_means(changed).select("movie_id", "mean"))
     if not before.has(MOVIE_TOTALS):
         _note_threshold(draft, mean_tallies(changed))
         draft.upsert(table, build(changed, stored_threshold(draft.notes), lambda rows: rows))
