@@ -30,6 +30,13 @@ def keyed_texts(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", F.hash("text").alias("version"), "text")
 
 
+def with_span_text(spans: DataFrame, texts: DataFrame) -> DataFrame:
+    """Add the ``text`` from ``start_byte`` to ``end_byte``, once for each row that holds it."""
+    start, end = F.col("start_byte"), F.col("end_byte")
+    span = F.substring(F.col("text").cast("binary"), start + 1, end - start).cast("string")
+    return spans.hint("merge").join(texts, TEXT_KEY).withColumn("text", span)
+
+
 def first_documents(
     scratch: Scratch,
     texts: DataFrame,
@@ -108,9 +115,6 @@ def _shingle_sets(texts: DataFrame, nodes: DataFrame, similarity: Similarity) ->
     def shingle_sets(spans: pa.Array) -> pa.Array:
         return pa.array(Words(spans, WHITESPACE).shingle_sets(similarity.shingle_words))
 
-    start, end = F.col("start_byte"), F.col("end_byte")
-    span = F.substring(F.col("text").cast("binary"), start + 1, end - start).cast("string")
-    found = nodes.hint("merge").join(texts, TEXT_KEY)
-    once = found.select(*TEXT_KEY, "node", "is_crowded", span.alias("text")).distinct()
+    once = with_span_text(nodes, texts).select(*TEXT_KEY, "node", "is_crowded", "text").distinct()
     shingles = from_text(once, shingle_sets, "ARRAY<BIGINT>")
     return once.select("node", "is_crowded", shingles.alias("shingles"))

@@ -6,7 +6,8 @@ similarity and clustered. A cluster stays in its first document and goes from al
 A passage pasted into the middle of a paragraph, or spread over short lines, makes no two paragraphs
 alike. So every window of ``sure_words`` words is also treated as a paragraph with a single MinHash
 value: that of its ``min_words``-word runs. Neighbouring windows mostly pick the same run, so these
-*anchors* are few (winnowing; Schleimer et al., 2003), and equal windows always share one.
+*anchors* are few (winnowing; Schleimer et al., 2003), and equal windows always share one. Anchors
+stop short of a passage's ends. There, and only there, all windows are compared.
 """
 
 import math
@@ -18,7 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cinegrove.llm.clustering import TEXT_KEY, first_documents, keyed_texts
+from cinegrove.llm.clustering import TEXT_KEY, first_documents, keyed_texts, with_span_text
 from cinegrove.llm.jaccard import Similarity
 from cinegrove.llm.scratch import Scratch
 from cinegrove.llm.tasks import expand_text, list_array
@@ -27,6 +28,9 @@ from cinegrove.llm.words import WHITESPACE, Words, mix, sorted_set
 MAX_SIGNATURE = 64
 
 _SPAN = "start_byte INT, end_byte INT"
+_RUN = f"{_SPAN}, hash BIGINT, second_hash INT"
+_RUN_KEY = ["hash", "second_hash"]
+_REPEAT = [*TEXT_KEY, "start_byte", "end_byte", "first_id"]
 
 
 def tune_bands(threshold: float, recall: float) -> tuple[int, int]:
@@ -54,8 +58,8 @@ def find_repeated_passages(
     Args:
         recall: The chance of finding two paragraphs right at the threshold.
         min_words: Shorter paragraphs and repeats, such as headings, are never listed.
-        sure_words: A verbatim repeat of so many words is always found, wherever it stands. Up to
-            ``sure_words - min_words`` words at either end of it may be left out.
+        sure_words: A verbatim repeat of so many words is always listed, from its first word to its
+            last, wherever it stands. Of a shorter one, some or none may be.
 
     Returns:
         ``doc_id``, ``version`` of its text, the UTF-8 ``start_byte`` and ``end_byte`` of spans that
@@ -65,7 +69,6 @@ def find_repeated_passages(
         raise ValueError("min_words must be from 1 to sure_words")
     bands, rows = tune_bands(similarity.threshold, recall)
     texts = keyed_texts(docs).where("doc_id is not null")
-    columns = [*TEXT_KEY, "start_byte", "end_byte", "first_id"]
     with Scratch(docs.sparkSession) as scratch:
         paragraphs = expand_text(
             texts,
@@ -74,20 +77,20 @@ def find_repeated_passages(
         )
         paragraphs = scratch.store(paragraphs)
         firsts = first_documents(scratch, texts, paragraphs, similarity, min_overlap=F.lit(1))
-        alike = paragraphs.join(firsts, "digest").select(*columns)
+        alike = scratch.store(paragraphs.join(firsts, "digest").select(*_REPEAT))
 
         anchors = expand_text(
             texts,
             lambda part: _anchors(part, min_words, sure_words),
-            f"{_SPAN}, hash BIGINT, second_hash INT",
+            f"{_RUN}, margin_before INT, margin_after INT",
         )
-        anchors = scratch.store(anchors)
-        holders = anchors.groupBy("hash", "second_hash").agg(
-            F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id")
-        )
-        shared = scratch.store(holders.where("first_id < last_id"))
-        verbatim = anchors.join(shared, ["hash", "second_hash"]).select(*columns)
-        return scratch.result(_merged(alike.union(verbatim).where("doc_id > first_id")))
+        anchors = _shared_runs(scratch, anchors)
+        repeats = anchors.unionByName(alike, allowMissingColumns=True).where("doc_id > first_id")
+
+        outer = anchors.join(scratch.store(_outer_anchors(repeats)), _RUN_KEY, "semi")
+        ends = _shared_runs(scratch, _windows_around(outer, texts, sure_words))
+        ends = ends.where("doc_id > first_id").select(*_REPEAT)
+        return scratch.result(_merged(repeats.select(*_REPEAT).union(ends)))
 
 
 def remove_passages(docs: DataFrame, spans: DataFrame) -> DataFrame:
@@ -144,9 +147,9 @@ def _paragraphs(
 
 
 def _anchors(texts: pa.Array, min_words: int, sure_words: int) -> tuple:
-    """Locate the anchors, each with 96 bits of hash."""
+    """Locate the anchors, each with 96 bits of hash and the bytes that its windows add to it."""
     words = Words(texts, WHITESPACE)
-    words_left = words.bounds[words.owners + 1] - np.arange(len(words.codes))
+    words_left = _words_left(words)
     firsts = np.flatnonzero(words_left >= min_words)
     hashes = words.run_hashes(firsts, min_words)
     # A run is an anchor if it is the least of some window that holds it.
@@ -155,7 +158,25 @@ def _anchors(texts: pa.Array, min_words: int, sure_words: int) -> tuple:
     is_anchor = _sliding(np.maximum, least[::-1], choices)[::-1] == hashes
     firsts, hashes = firsts[is_anchor], hashes[is_anchor].view(np.int64)
     second_hashes = words.run_hashes(firsts, min_words // 2).astype(np.int32)
-    return *_located(words, firsts, min_words), hashes, second_hashes
+    lasts, owners = firsts + min_words - 1, words.owners[firsts]
+    earliest = np.maximum(lasts - sure_words + 1, words.bounds[owners])
+    latest = np.minimum(firsts + sure_words, words.bounds[owners + 1]) - 1
+    margins = words.starts[firsts] - words.starts[earliest], words.ends[latest] - words.ends[lasts]
+    return *_located(words, firsts, min_words), hashes, second_hashes, *margins
+
+
+def _windows(texts: pa.Array, size: int) -> tuple:
+    """Locate all runs of ``size`` words, each with 96 bits of hash."""
+    words = Words(texts, WHITESPACE)
+    firsts = np.flatnonzero(_words_left(words) >= size)
+    hashes = words.run_hashes(firsts, size).view(np.int64)
+    second_hashes = words.run_hashes(firsts, size // 2).astype(np.int32)
+    return *_located(words, firsts, size), hashes, second_hashes
+
+
+def _words_left(words: Words) -> np.ndarray:
+    """Count the words from each one to the end of its text."""
+    return words.bounds[words.owners + 1] - np.arange(len(words.codes))
 
 
 def _sliding(pick: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
@@ -175,13 +196,51 @@ def _located(words: Words, firsts: np.ndarray, lengths: np.ndarray | int) -> tup
     return owners, words.starts[firsts] - origins, words.ends[firsts + lengths - 1] - origins
 
 
-def _merged(spans: DataFrame) -> DataFrame:
-    """Merge the spans of a text that overlap, or have only one space or line break between them."""
+def _shared_runs(scratch: Scratch, runs: DataFrame) -> DataFrame:
+    """Store the runs that several documents have, with the ``first_id`` among those."""
+    # Most runs are unique, so their table is freed as soon as the shared ones are known.
+    with Scratch(scratch.spark) as brief:
+        runs = brief.store(runs)
+        holders = runs.groupBy(*_RUN_KEY).agg(
+            F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id")
+        )
+        shared = brief.store(holders.where("first_id < last_id").drop("last_id"))
+        return scratch.store(runs.join(shared, _RUN_KEY))
+
+
+def _outer_anchors(repeats: DataFrame) -> DataFrame:
+    """List the hashes of the anchors that lie in a window which the repeats do not cover."""
+    passage = Window.partitionBy(*TEXT_KEY, "passage")
+    room_before = F.col("start_byte") - F.min("start_byte").over(passage)
+    room_after = F.max("end_byte").over(passage) - F.col("end_byte")
+    is_outer = (F.col("margin_before") > room_before) | (F.col("margin_after") > room_after)
+    marked = _with_passage(repeats).withColumn("is_outer", is_outer)
+    return marked.where("is_outer").select(*_RUN_KEY).distinct()
+
+
+def _windows_around(anchors: DataFrame, texts: DataFrame, size: int) -> DataFrame:
+    """Locate and hash the windows of ``size`` words that hold one of the anchors."""
+    start, end = F.col("start_byte"), F.col("end_byte")
+    widened = anchors.withColumns(
+        {"start_byte": start - F.col("margin_before"), "end_byte": end + F.col("margin_after")}
+    )
+    zones = with_span_text(_merged(widened), texts).select(*TEXT_KEY, start.alias("origin"), "text")
+    windows = expand_text(zones, lambda part: _windows(part, size), _RUN)
+    in_text = {"start_byte": start + F.col("origin"), "end_byte": end + F.col("origin")}
+    return windows.withColumns(in_text).drop("origin")
+
+
+def _with_passage(spans: DataFrame) -> DataFrame:
+    """Give one ``passage`` number to spans that overlap, or are one space or line break apart."""
     in_order = Window.partitionBy(*TEXT_KEY).orderBy("start_byte", "end_byte", "first_id")
     covered = F.max("end_byte").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     marked = spans.withColumn("is_apart", F.col("start_byte") > covered + 1)
-    numbered = marked.withColumn("passage", F.count_if("is_apart").over(in_order))
-    merged = numbered.groupBy(*TEXT_KEY, "passage").agg(
+    return marked.withColumn("passage", F.count_if("is_apart").over(in_order))
+
+
+def _merged(spans: DataFrame) -> DataFrame:
+    """Make one span of each passage."""
+    merged = _with_passage(spans).groupBy(*TEXT_KEY, "passage").agg(
         F.min("start_byte").alias("start_byte"),
         F.max("end_byte").alias("end_byte"),
         F.min("first_id").alias("first_id"),

@@ -1,5 +1,7 @@
 """Repeated passages go from all documents but the first, and nothing else is touched."""
 
+import random
+
 import pytest
 
 from cinegrove.llm import queries
@@ -18,6 +20,16 @@ def repeating(texts: dict, words: int) -> set[int]:
     return found
 
 
+def repeated_words(texts: dict[int, list[str]], size: int) -> set[tuple[int, int]]:
+    """Find the document and place of every word in a run of ``size`` that an earlier one has."""
+    first_ids, found = {}, set()
+    for doc_id, words in sorted(texts.items()):
+        for first in range(len(words) - size + 1):
+            if first_ids.setdefault(tuple(words[first : first + size]), doc_id) < doc_id:
+                found |= {(doc_id, place) for place in range(first, first + size)}
+    return found
+
+
 @pytest.mark.parametrize(("threshold", "expected"), [(0.8, (14, 4)), (0.5, (25, 2)), (1, (1, 64))])
 def test_bands_reach_the_recall_with_as_many_rows_as_possible(threshold, expected):
     bands, rows = tune_bands(threshold, 0.999)
@@ -63,8 +75,26 @@ def test_pasted_passages_are_cut_wherever_they_stand(spark):
         [(start, end, first_id)], original = row.removed_spans, texts[row.doc_id].encode()
         assert row.text.encode() == original[:start] + original[end:] and first_id == 10
         removed = original[start:end].decode()
-        assert " ".join(removed.split()) in " ".join(passage) and len(removed.split()) >= 32
-        assert row.removed_chars == len(removed)
+        assert removed.split() == passage and row.removed_chars == len(removed)
+
+
+@pytest.mark.parametrize(("min_words", "sure_words"), [(32, 50), (6, 30)])
+def test_overlapping_excerpts_go_from_their_first_word_to_their_last(spark, min_words, sure_words):
+    chance, book = random.Random(1), prose(1, 3000, "abcdefgé")
+
+    def excerpt(seed: int) -> list[str]:
+        first = chance.randrange(len(book))
+        return book[first : first + chance.randint(20, 130)] + prose(seed, chance.randrange(25))
+
+    texts = {n: [word for part in range(3) for word in excerpt(9 * n + part)] for n in range(1, 90)}
+    docs = documents(spark, [(n, "\n".join(words)) for n, words in texts.items()])
+    spans = find_repeated_passages(docs, min_words=min_words, sure_words=sure_words)
+    removed = set()
+    for span in spans.collect():
+        data = "\n".join(texts[span.doc_id]).encode()
+        places = range(len(data[: span.start_byte].split()), len(data[: span.end_byte].split()))
+        removed |= {(span.doc_id, place) for place in places}
+    assert set() < repeated_words(texts, sure_words) <= removed <= repeated_words(texts, min_words)
 
 
 def test_the_job_leaves_no_long_repeat_and_spares_clean_documents(spark, larger_data_dir):
