@@ -6,8 +6,10 @@ similarity and clustered. A cluster stays in its first document and goes from al
 A passage pasted into the middle of a paragraph, or spread over short lines, makes no two paragraphs
 alike. So every window of ``sure_words`` words is also treated as a paragraph with a single MinHash
 value: that of its ``min_words``-word runs. Neighbouring windows mostly pick the same run, so these
-*anchors* are few (winnowing; Schleimer et al., 2003), and equal windows always share one. Anchors
-stop short of a passage's ends. There, and only there, all windows are compared.
+*anchors* are few (winnowing; Schleimer et al., 2003), and equal windows always share one.
+
+Anchors stop short of a passage's ends. The windows that pick an anchor are its *zone*, and where a
+zone sticks out of what was found, its windows are compared one by one.
 """
 
 import math
@@ -82,13 +84,13 @@ def find_repeated_passages(
         anchors = expand_text(
             texts,
             lambda part: _anchors(part, min_words, sure_words),
-            f"{_RUN}, margin_before INT, margin_after INT",
+            f"{_RUN}, margin_before INT, margin_after INT, zone_hash INT",
         )
         anchors = _shared_runs(scratch, anchors)
         repeats = anchors.unionByName(alike, allowMissingColumns=True).where("doc_id > first_id")
 
-        outer = anchors.join(scratch.store(_outer_anchors(repeats)), _RUN_KEY, "semi")
-        ends = _shared_runs(scratch, _windows_around(outer, texts, sure_words))
+        zones = _zones_to_compare(scratch, anchors, scratch.store(_outer_anchors(repeats)))
+        ends = _shared_runs(scratch, _windows_in(zones, texts, sure_words))
         ends = ends.where("doc_id > first_id").select(*_REPEAT)
         return scratch.result(_merged(repeats.select(*_REPEAT).union(ends)))
 
@@ -147,7 +149,7 @@ def _paragraphs(
 
 
 def _anchors(texts: pa.Array, min_words: int, sure_words: int) -> tuple:
-    """Locate the anchors, each with 96 bits of hash and the bytes that its windows add to it."""
+    """Locate and hash the anchors, each with the margins, in bytes, and the hash of its zone."""
     words = Words(texts, WHITESPACE)
     words_left = _words_left(words)
     firsts = np.flatnonzero(words_left >= min_words)
@@ -155,20 +157,29 @@ def _anchors(texts: pa.Array, min_words: int, sure_words: int) -> tuple:
     # A run is an anchor if it is the least of some window that holds it.
     choices = sure_words - min_words + 1
     least = _sliding(np.minimum, hashes, choices) * (words_left[firsts] >= sure_words)
-    is_anchor = _sliding(np.maximum, least[::-1], choices)[::-1] == hashes
-    firsts, hashes = firsts[is_anchor], hashes[is_anchor].view(np.int64)
-    second_hashes = words.run_hashes(firsts, min_words // 2).astype(np.int32)
-    lasts, owners = firsts + min_words - 1, words.owners[firsts]
-    earliest = np.maximum(lasts - sure_words + 1, words.bounds[owners])
-    latest = np.minimum(firsts + sure_words, words.bounds[owners + 1]) - 1
-    margins = words.starts[firsts] - words.starts[earliest], words.ends[latest] - words.ends[lasts]
-    return *_located(words, firsts, min_words), hashes, second_hashes, *margins
+    anchors = np.flatnonzero(_sliding(np.maximum, least[::-1], choices)[::-1] == hashes)
+
+    earliest, latest = anchors, np.zeros_like(anchors)
+    for distance in range(choices):
+        windows = np.maximum(anchors - distance, 0)
+        picks_it = least[windows] == hashes[anchors]
+        earliest = np.where(picks_it, windows, earliest)
+        latest = np.maximum(latest, windows * picks_it)
+    zones = firsts[earliest], latest - earliest + sure_words
+    _, zone_starts, zone_ends = _located(words, *zones)
+    owners, starts, ends, *keys = _hashed(words, firsts[anchors], min_words)
+    zone_hashes = words.run_hashes(*zones).astype(np.int32)
+    return owners, starts, ends, *keys, starts - zone_starts, zone_ends - ends, zone_hashes
 
 
 def _windows(texts: pa.Array, size: int) -> tuple:
-    """Locate all runs of ``size`` words, each with 96 bits of hash."""
+    """Locate and hash all runs of ``size`` words."""
     words = Words(texts, WHITESPACE)
-    firsts = np.flatnonzero(_words_left(words) >= size)
+    return _hashed(words, np.flatnonzero(_words_left(words) >= size), size)
+
+
+def _hashed(words: Words, firsts: np.ndarray, size: int) -> tuple:
+    """Locate runs of words, and give each 96 bits of hash."""
     hashes = words.run_hashes(firsts, size).view(np.int64)
     second_hashes = words.run_hashes(firsts, size // 2).astype(np.int32)
     return *_located(words, firsts, size), hashes, second_hashes
@@ -209,23 +220,33 @@ def _shared_runs(scratch: Scratch, runs: DataFrame) -> DataFrame:
 
 
 def _outer_anchors(repeats: DataFrame) -> DataFrame:
-    """List the hashes of the anchors that lie in a window which the repeats do not cover."""
+    """Keep the anchors whose zones the repeats do not cover."""
     passage = Window.partitionBy(*TEXT_KEY, "passage")
     room_before = F.col("start_byte") - F.min("start_byte").over(passage)
     room_after = F.max("end_byte").over(passage) - F.col("end_byte")
     is_outer = (F.col("margin_before") > room_before) | (F.col("margin_after") > room_after)
     marked = _with_passage(repeats).withColumn("is_outer", is_outer)
-    return marked.where("is_outer").select(*_RUN_KEY).distinct()
+    return marked.where("is_outer").select(*repeats.columns)
 
 
-def _windows_around(anchors: DataFrame, texts: DataFrame, size: int) -> DataFrame:
-    """Locate and hash the windows of ``size`` words that hold one of the anchors."""
-    start, end = F.col("start_byte"), F.col("end_byte")
-    widened = anchors.withColumns(
-        {"start_byte": start - F.col("margin_before"), "end_byte": end + F.col("margin_after")}
+def _zones_to_compare(scratch: Scratch, anchors: DataFrame, outer: DataFrame) -> DataFrame:
+    """Span the zones of outer anchors, and the first of each other zone that such an anchor has."""
+    namesakes = anchors.join(scratch.store(outer.select(*_RUN_KEY).distinct()), _RUN_KEY, "semi")
+    zone = F.struct(
+        *TEXT_KEY,
+        F.expr("start_byte - margin_before").alias("start_byte"),
+        F.expr("end_byte + margin_after").alias("end_byte"),
+        "first_id",
     )
-    zones = with_span_text(_merged(widened), texts).select(*TEXT_KEY, start.alias("origin"), "text")
-    windows = expand_text(zones, lambda part: _windows(part, size), _RUN)
+    firsts = namesakes.groupBy("hash", "zone_hash").agg(F.min(zone).alias("zone"))
+    return _merged(firsts.select("zone").union(outer.select(zone)).select("zone.*"))
+
+
+def _windows_in(zones: DataFrame, texts: DataFrame, size: int) -> DataFrame:
+    """Locate and hash the windows of ``size`` words in some spans of the texts."""
+    start, end = F.col("start_byte"), F.col("end_byte")
+    parts = with_span_text(zones, texts).select(*TEXT_KEY, start.alias("origin"), "text")
+    windows = expand_text(parts, lambda part: _windows(part, size), _RUN)
     in_text = {"start_byte": start + F.col("origin"), "end_byte": end + F.col("origin")}
     return windows.withColumns(in_text).drop("origin")
 
