@@ -92,11 +92,13 @@ def grow_trees(examples: DataFrame, options: Mapping[int, TreeOptions]) -> Fores
     names = examples.select(F.explode(F.map_keys("features")).alias("name")).distinct()
     codes = Lookup.of(names.withColumn("feature", F.xxhash64("name")))
 
-    depth = 0
+    depth, all_rows = 0, sum(rows for rows, _ in counts.values())
     while frontier := _frontier(trees, depth):
         logger.info("splitting %d nodes at depth %d of %d trees", len(frontier), depth, len(trees))
-        routed = _as_forest(spark, trees, depth).route(uses)
-        for cut in _best_cut_of_each_node(routed, Nodes.of(spark, frontier), codes):
+        nodes, placed = Nodes.of(spark, frontier), _with_node(uses, trees, depth)
+        if sum(node["node_rows"] for node in frontier) < all_rows:
+            placed = nodes.lookup.join(placed, "node", how="left_semi")
+        for cut in _best_cut_of_each_node(placed, nodes, codes):
             tree_id, node_no = divmod(cut.node, _NODES_PER_TREE)
             trees[tree_id].split(node_no, cut)
         depth += 1
@@ -122,11 +124,17 @@ def _frontier(trees: Mapping[int, _Tree], depth: int) -> list[dict]:
     ]
 
 
-def _best_cut_of_each_node(routed: DataFrame, nodes: Nodes, codes: Lookup) -> list[Row]:
-    placed = routed.withColumn("node", F.col("tree_id") * _NODES_PER_TREE + F.col("leaf_no"))
-    entries = nodes.lookup.join(placed, "node", how="left_semi").select(
-        "node", "label", F.explode("coded_features").alias("feature", "value")
-    )
+def _with_node(uses: DataFrame, trees: Mapping[int, _Tree], depth: int) -> DataFrame:
+    """Add the ``node`` that each row has reached in its tree."""
+    root = F.col("tree_id") * _NODES_PER_TREE
+    if depth == 0:
+        return uses.withColumn("node", root)
+    routed = _as_forest(uses.sparkSession, trees, depth).route(uses)
+    return routed.withColumn("node", root + F.col("leaf_no"))
+
+
+def _best_cut_of_each_node(placed: DataFrame, nodes: Nodes, codes: Lookup) -> list[Row]:
+    entries = placed.select("node", "label", F.explode("coded_features").alias("feature", "value"))
     cuts = codes.join(contending_cuts(value_cells(entries), nodes), "feature")
     named = cuts.drop("feature").withColumnRenamed("name", "feature")
     return sorted(best_cuts(named, "node").collect())
