@@ -70,7 +70,8 @@ def fit_toxicity(
     """Learn from the ``text`` of documents for which ``labels`` has ``toxic`` 0 or 1.
 
     Labels that are null, or name no document, are ignored. Of several labels for one document the
-    highest counts. A null text is empty. Without any labels, every text will score 0.5.
+    highest counts. Rows that share a ``doc_id`` are one example, with the text that sorts last, so
+    they cannot swell the sample. A null text is empty. Without labels, every text will score 0.5.
     """
     ship_package(docs.sparkSession)
     usable = labels.where(F.col("toxic").isin(0, 1)).groupBy("doc_id")
@@ -79,10 +80,11 @@ def fit_toxicity(
     clean, toxic = (shuffled.where(f"toxic = {y}").limit(options.rows_per_class) for y in (0, 1))
     drawn = Lookup.of(clean.union(toxic))
     tasks = max(1, math.ceil(drawn.table.count() / options.rows_per_task))
-    examples = drawn.join(docs.select("doc_id", "text"), "doc_id")
+    rows = drawn.join(docs.select("doc_id", "text"), "doc_id")
+    examples = rows.groupBy("doc_id", "toxic").agg(F.max("text").alias("text"))
 
     def train(share: pa.Table) -> pa.Table:
-        model = _train(share.sort_by([("doc_id", "ascending"), ("text", "ascending")]), options)
+        model = _train(share.sort_by("doc_id"), options)
         features = np.append(model.features.astype(np.int64), _BIAS)
         return pa.table({"feature": features, "weight": np.append(model.weights, model.bias)})
 

@@ -52,6 +52,17 @@ def test_every_row_is_scored_on_its_whole_text(spark, model):
     assert all(0 < row.score < 1 and row.toxic == "mine" for row in rows)
 
 
+def test_an_id_on_many_rows_is_one_example(spark):
+    rows = [(n, example(n)) for n in range(80)]
+    labels = labels_of(spark, [(n, int(n % 4 == 0)) for n, _ in rows])
+
+    def weights(own_rows):
+        fitted = fit_toxicity(documents(spark, own_rows), labels)
+        return fitted.bias, dict(zip(fitted.features, fitted.weights))
+
+    assert weights([*rows, *[rows[0]] * 2000, (0, None), (0, "")]) == weights(rows)
+
+
 def test_no_labels_or_one_class_give_defined_scores(spark, model):
     docs = documents(spark, [(1, "some words"), (2, None)])
 
