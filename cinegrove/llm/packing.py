@@ -71,8 +71,9 @@ def place_pieces(
 ) -> DataFrame:
     """Add ``sequence_id`` and the gapless ``offset`` there to rows of ``cut_documents``.
 
-    Pieces are dealt by hash to ``groups`` that are packed independently, longest piece first and
-    then by ``doc_id`` and ``piece``. A task streams its pieces and holds only the open sequences.
+    Pieces are dealt to ``groups`` by a hash that covers their tokens, which also spreads rows that
+    share a ``doc_id`` or have none. Each group is packed on its own, longest piece first and then
+    by ``doc_id``, ``piece`` and that hash. A task streams its pieces and holds only open sequences.
     """
     ship_package(pieces.sparkSession)
     pieces = pieces.drop("sequence_id", "offset")
@@ -89,9 +90,10 @@ def place_pieces(
                 places[:, row] = sequences.place(length)
             yield pa.record_batch([*batch.drop_columns("_share").columns, *places], schema.names)
 
-    grouped = deal(pieces, F.xxhash64("doc_id", "piece"), groups)
-    ordered = grouped.sortWithinPartitions("_share", F.desc("length"), "doc_id", "piece")
-    return ordered.mapInArrow(place, schema)
+    hashed = pieces.withColumn("_hash", F.xxhash64("doc_id", "piece", "ids"))
+    grouped = deal(hashed, F.col("_hash"), groups)
+    ordered = grouped.sortWithinPartitions("_share", F.desc("length"), "doc_id", "piece", "_hash")
+    return ordered.drop("_hash").mapInArrow(place, schema)
 
 
 def assemble_sequences(placed: DataFrame) -> DataFrame:

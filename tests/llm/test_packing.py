@@ -59,6 +59,17 @@ def test_sequences_hold_all_tokens_of_odd_long_and_repeated_rows(spark):
     assert Counter(again.collect()) == Counter(pieces)
 
 
+def test_rows_without_an_id_are_spread_evenly_in_any_order(spark):
+    rows = [(None, " ".join(prose(seed, 5))) for seed in range(400)]
+    pieces, again = (
+        pack_documents(documents(spark, own, tasks), documents_per_group=100).collect()
+        for own, tasks in ((rows, 3), (rows[::-1], 2))
+    )
+    group_sizes = Counter(piece.sequence_id >> 32 for piece in pieces)
+    assert len(group_sizes) == 4 and max(group_sizes.values()) < 130
+    assert Counter(again) == Counter(pieces)
+
+
 def test_the_job_comes_close_to_the_fewest_sequences(spark, larger_data_dir):
     docs = read_corpus_table(spark, larger_data_dir, "documents").collect()
     ids = {doc.doc_id: np.array(token_ids(doc.text), "<u4") for doc in docs}
