@@ -25,6 +25,7 @@ from cinegrove.sources.files import Folder
 
 IDS_PER_READ = 1 << 20
 
+_SHARD_KEY_CHARS = 32
 _DOCUMENTS = "doc_id BIGINT, shard STRING, position BIGINT, n_tokens BIGINT"
 _SHARDS = "shard STRING, start BIGINT, n_tokens BIGINT"
 
@@ -63,7 +64,9 @@ def write_token_files(
                     yield pa.record_batch(entries)
 
     texts = docs.select(F.col("doc_id").cast("long"), "text")
-    ordered = texts.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
+    # Shards may also part where texts begin differently, so rows without an id do not pile up.
+    opening = F.substring("text", 1, _SHARD_KEY_CHARS)
+    ordered = texts.repartitionByRange("doc_id", opening).sortWithinPartitions("doc_id", "text")
     ordered.mapInArrow(write_shard, _DOCUMENTS).write.parquet(f"{folder}/documents")
 
     documents = spark.read.schema(_DOCUMENTS).parquet(f"{folder}/documents")

@@ -59,6 +59,17 @@ def test_odd_rows_come_back_in_order_across_shards(spark, tmp_path):
         write_token_files(documents(session, rows[:1]), folder)
 
 
+def test_rows_without_an_id_are_spread_over_shards_in_order_of_text(spark, tmp_path):
+    session, folder = spark.newSession(), str(tmp_path / "tokens")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    texts = [" ".join(prose(n % 20, 15, "abé漢") + prose(n, 3)) for n in range(200)]
+    write_token_files(documents(session, [(None, text) for text in texts]), folder)
+    index = read_token_index(session, folder)
+    assert index.select("shard").distinct().count() > 3
+    stored = read_tokens(index, folder).orderBy("start").collect()
+    assert [as_ids(row.ids) for row in stored] == list(map(token_ids, sorted(texts)))
+
+
 def test_a_small_vocabulary_takes_few_bits(spark, tmp_path):
     tiny = Tokenizer(models.WordLevel({word: n for n, word in enumerate("?abcd")}, "?"))
     tiny.pre_tokenizer = pre_tokenizers.Whitespace()
