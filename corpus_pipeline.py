@@ -3,8 +3,15 @@
 Each stage takes ``(spark, docs, sf_dir)`` and works on everything that the one before it kept. All
 but the last return rows of ``docs`` unchanged, with any extra columns; no rows give no rows. Null
 and empty texts go in the first stage, repeated rows and rows without ``doc_id`` in the second.
+
+From the command line: ``python corpus_pipeline.py DATA OUTPUT``.
 """
 
+import argparse
+from collections.abc import Sequence
+from functools import partial
+
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +21,11 @@ from cinegrove.llm.language import fit_language_filters, keep_known_languages
 from cinegrove.llm.near_dedup import find_near_copies
 from cinegrove.llm.packing import pack_documents
 from cinegrove.llm.tables import read_corpus_table
-from cinegrove.session import fresh_folder
+from cinegrove.llm.tokenizing import read_tokenizer
+from cinegrove.session import build_session
+from cinegrove.sources.files import fingerprint
+from cinegrove.sources.store import Store, Table
+from cinegrove.sources.tables import table_path
 
 
 def keep_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,15 +65,44 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Apply all stages to ``documents``, writing each one's rows to a new folder of its name."""
-    folder = output_dir or fresh_folder(spark)
-    docs = read_corpus_table(spark, sf_dir, "documents")
+    """Apply all stages to ``documents``. Each is written as a Parquet table of its name and reread.
+
+    Given the same ``output_dir`` again, finished stages are reused while their inputs are the same.
+    So a stopped run goes on where it was, and a new benchmark repeats only the last two stages.
+    """
+    store, inputs = Store(spark, output_dir), _first_read_by(spark, sf_dir)
+    docs, recipe = read_corpus_table(spark, sf_dir, "documents"), {}
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
-        docs = spark.read.parquet(f"{folder}/{name}")
+        recipe = {**recipe, name: inputs.get(name)}
+        docs = store.build_once(Table(name), recipe, partial(stage, spark, docs, sf_dir))
     return docs
 
 
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the pipeline, and print how many rows each stage left."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into training sequences.")
+    parser.add_argument("data", help="where documents.parquet and benchmark.parquet lie")
+    parser.add_argument("output", help="where each stage's rows go; give it again to resume")
+    args = parser.parse_args(argv)
+    store = Store(build_session(), args.output)
+    run(store.spark, args.data, args.output)
+    for name, _ in STAGES:
+        print(f"{name}: {store.read(Table(name)).count():,} rows")
+
+
+def _first_read_by(spark: SparkSession, sf_dir: str) -> dict[str, str]:
+    """Fingerprint each input, under the name of the first stage that depends on it."""
+    return {
+        "language_id": fingerprint(spark, [table_path(sf_dir, "documents")]),
+        "decontamination": fingerprint(spark, [table_path(sf_dir, "benchmark")]),
+        "packing": xxhash.xxh3_64_hexdigest(read_tokenizer().encode()),
+    }
+
+
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     # The ids grow with the corpus, so they are never broadcast.
     return docs.join(dropped.select("doc_id").hint("merge"), "doc_id", "anti").to(docs.schema)
+
+
+if __name__ == "__main__":
+    main()

@@ -5,6 +5,7 @@ import pytest
 import corpus_pipeline
 from cinegrove.llm.scratch import Scratch
 from cinegrove.sources.files import Folder
+from cinegrove.sources.store import Store, Table
 from tests.llm.corpus import as_ids, documents, edited, prose, token_ids
 
 
@@ -39,7 +40,7 @@ def test_every_stage_takes_effect(spark, run, tmp_path):
 
     for name, texts in planted.items():
         remaining = {n: own for n, own in remaining.items() if n not in texts}
-        stored = spark.read.parquet(f"{tmp_path}/out/{name}")
+        stored = Store(spark, f"{tmp_path}/out").read(Table(name))
         assert stored.columns == ["doc_id", "text", "lang", "source", "n_chars"]
         assert dict(stored.select("doc_id", "text").collect()) == remaining
     ids = [token for piece in pieces for token in as_ids(piece.ids)]
@@ -54,6 +55,41 @@ def test_no_rows_give_no_rows(run):
     assert run([]).collect() == []
 
 
+def test_a_rerun_repeats_only_unfinished_and_outdated_stages(spark, tmp_path, monkeypatch, capsys):
+    names, started, broken = [name for name, _ in corpus_pipeline.STAGES], [], {"near_dedup"}
+
+    def stand_in(name):
+        def stage(spark, docs, sf_dir):
+            started.append(name)
+            return docs.where("raise_error('stopped') is null") if name in broken else docs
+
+        return name, stage
+
+    def add_row(table):
+        documents(spark, [(1, text(1))]).write.parquet(f"{tmp_path}/{table}.parquet", "append")
+
+    def stages_run():
+        started.clear()
+        corpus_pipeline.main([str(tmp_path), f"{tmp_path}/out"])
+        return started
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", list(map(stand_in, names)))
+    add_row("documents")
+    add_row("benchmark")
+    with pytest.raises(Exception, match="stopped"):
+        stages_run()
+    broken.clear()
+    assert stages_run() == names[2:]
+    assert stages_run() == []
+    add_row("benchmark")
+    assert stages_run() == names[3:]
+    monkeypatch.setattr(corpus_pipeline, "read_tokenizer", lambda: "another definition")
+    assert stages_run() == names[4:]
+    add_row("documents")
+    assert stages_run() == names
+    assert capsys.readouterr().out.endswith("packing: 2 rows\n")
+
+
 def test_scratch_tables_are_removed_also_after_an_error(spark):
     with pytest.raises(ConnectionError), Scratch(spark) as scratch:
         stored = scratch.store(spark.range(5))
