@@ -28,7 +28,11 @@ class Lookup:
     @classmethod
     def of(cls, table: DataFrame) -> "Lookup":
         """Compute a table once and measure it."""
-        stored = checkpoint(table)
+        return cls.of_stored(checkpoint(table))
+
+    @classmethod
+    def of_stored(cls, stored: DataFrame) -> "Lookup":
+        """Measure a table that is cheap to read again."""
         size = stored.agg(total(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
         return cls(stored, size <= BROADCAST_BYTES)
 

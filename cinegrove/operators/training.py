@@ -86,11 +86,8 @@ def grow_trees(examples: DataFrame, options: Mapping[int, TreeOptions]) -> Fores
     """
     spark = examples.sparkSession
     uses = examples.withColumn("tree_id", F.explode("tree_ids"))
-    roots = uses.groupBy("tree_id").agg(F.count("*"), F.sum("label")).collect()
-    counts = {tree_id: (rows, good) for tree_id, rows, good in roots}
+    counts, codes = _roots_and_codes(examples)
     trees = {key: _Tree(limits, *counts.get(key, (0, 0))) for key, limits in options.items()}
-    names = examples.select(F.explode(F.map_keys("features")).alias("name")).distinct()
-    codes = Lookup.of(names.withColumn("feature", F.xxhash64("name")))
 
     depth, all_rows = 0, sum(rows for rows, _ in counts.values())
     while frontier := _frontier(trees, depth):
@@ -111,6 +108,17 @@ def grow_tree(vectors: DataFrame, options: TreeOptions = TreeOptions()) -> DataF
     return grow_trees(examples, {0: options}).trees.table
 
 
+def _roots_and_codes(examples: DataFrame) -> tuple[dict[int, tuple[int, int]], Lookup]:
+    """In one pass, count each tree's examples and good ones, and list the features' names."""
+    trees = "transform(coalesce(tree_ids, array()), id -> (id AS tree_id, string(NULL) AS name))"
+    names = "transform(map_keys(features), key -> (bigint(NULL) AS tree_id, key AS name))"
+    members = examples.selectExpr("label", f"inline(concat({trees}, coalesce({names}, array())))")
+    counted = checkpoint(members.groupBy("tree_id", "name").agg(F.count("*"), F.sum("label")))
+    roots = counted.where("tree_id IS NOT NULL").collect()
+    codes = counted.where("name IS NOT NULL").select("name", F.xxhash64("name").alias("feature"))
+    return {tree_id: (rows, good) for tree_id, _, rows, good in roots}, Lookup.of_stored(codes)
+
+
 def _frontier(trees: Mapping[int, _Tree], depth: int) -> list[dict]:
     return [
         {
