@@ -1,12 +1,10 @@
-"""Finding benchmark items inside documents, by SimHash fingerprints of item-sized windows.
+"""Finding benchmark items inside documents, by the cosine of their weighted shingles.
 
-Items of nearly equal length share a window a little shorter than they are. All such windows of the
-items are indexed. Documents are scanned at a stride short enough that any copy of an item holds one
-whole window, so a verbatim copy is never missed. Each window within the Hamming radius of an item's
-is widened to the item's length, and the exact cosine of their weighted shingles decides.
+A passage can only be close to an item if it has shingles that carry much of the item's weight.
+Looking these up gives the few stretches of a document where such a passage can lie. There the exact
+cosine is computed for the item-sized passage at every word, so none above the threshold is missed.
 """
 
-from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
@@ -17,12 +15,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinegrove.llm.scratch import Scratch
-from cinegrove.llm.simhash import HammingIndex, WindowHasher, block_errors
-from cinegrove.llm.tasks import expand_text, from_text
+from cinegrove.llm.tasks import bounds_of, expand_text, from_text, number_items, runs
 from cinegrove.llm.words import ASCII_NON_ALPHANUMERIC, Words
 from cinegrove.operators.ranking import hash_slices, running_totals
 
-_CHUNK_WORDS = 1 << 15
+_CHUNK_HITS = 1 << 19
+_INDEX_BYTES_PER_BYTE = 32
+_ROUNDING_SLACK = 1e-6
 _LEAK = "item_id BIGINT, start_byte BIGINT, end_byte BIGINT, similarity DOUBLE"
 
 
@@ -33,14 +32,12 @@ class LeakOptions:
     Attributes:
         threshold: The least cosine of an item and a passage. A shingle weighs its count, divided by
             ``1 + log(items that have it)``, which discounts instructions that many items repeat.
-        radius: The bits by which fingerprints may differ. Three finds verbatim copies fastest.
         index_bytes: The benchmark is broadcast in blocks with an index of about this size. Each
             block takes one scan of the documents.
     """
 
     shingle_words: int = 5
     threshold: float = 0.8
-    radius: int = 11
     index_bytes: int = 64 << 20
 
 
@@ -52,7 +49,10 @@ def find_leaks(
     Case of A-Z, ASCII punctuation and spacing play no part. Texts that are null or have fewer words
     than a shingle match nothing, on either side. Repeated items count once, while every document
     row is searched. Null ids are passed on. Other columns are ignored, and an empty side gives no
-    rows. Of overlapping passages for one item the most similar is listed, then the earliest.
+    rows.
+
+    A passage has as many words as the item, or is the whole of a shorter text. An item's passages
+    are listed most similar first, then earliest, except where those listed already cover half.
 
     Returns:
         ``doc_id``, ``item_id``, the UTF-8 ``start_byte`` and ``end_byte``, and ``similarity``.
@@ -85,22 +85,13 @@ def flag_contaminated(
     )
 
 
-def window_shape(pairs: int) -> tuple[int, int]:
-    """Return the width and stride of the windows for an item of so many word pairs."""
-    low_bits = max(pairs.bit_length() - 3, 0)
-    shortest_in_class = pairs >> low_bits << low_bits
-    stride = max(1, shortest_in_class // 6)
-    return shortest_in_class - stride + 1, stride
-
-
 def _index_blocks(benchmark: DataFrame, options: LeakOptions) -> Iterator["_Block"]:
     """Cut the benchmark into blocks by a running total of its bytes, and index one at a time."""
 
     def shingle_sets(texts: pa.Array) -> pa.Array:
         return pa.array(Words(texts, ASCII_NON_ALPHANUMERIC).shingle_sets(options.shingle_words))
 
-    # A byte of text takes about a byte of index for every variant of a block, and 20 besides.
-    block_bytes = max(1, options.index_bytes // (len(block_errors(options.radius)) + 20))
+    block_bytes = max(1, options.index_bytes // _INDEX_BYTES_PER_BYTE)
     distinct = benchmark.select("item_id", "text").where("text is not null").distinct()
     sliced = hash_slices(distinct.withColumn("hash", F.xxhash64("item_id", "text")), "hash")
     totals = running_totals(sliced, ["hash", "item_id", "text"], {"bytes": F.octet_length("text")})
@@ -117,74 +108,121 @@ def _index_blocks(benchmark: DataFrame, options: LeakOptions) -> Iterator["_Bloc
 
 
 class _Block:
-    """Some benchmark items, with a Hamming index for each shape of window."""
+    """Some benchmark items as weighted shingles, with the shingles to look up for each."""
 
     def __init__(self, items: pa.Table, shingle_uses: dict[int, int], options: LeakOptions) -> None:
-        self._item_ids = items["item_id"].to_pylist()
-        self._shingle_uses, self._options = shingle_uses, options
-        self._items = words = Words(items["text"].combine_chunks(), ASCII_NON_ALPHANUMERIC)
-        windows = defaultdict(list)
-        for first, count in zip(words.bounds.tolist(), words.counts.tolist()):
-            if count >= max(options.shingle_words, 2):
-                width, stride = window_shape(count - 1)
-                windows[width, stride] += range(first, first + count - width)
-        self._max_width = max((width for width, _ in windows), default=0)
-        hasher = WindowHasher(words.hashes, self._max_width)
-        self._classes = []
-        for (width, stride), firsts in windows.items():
-            index = HammingIndex(hasher.fingerprints(np.array(firsts), width), options.radius)
-            self._classes.append((width, stride, np.array(firsts), index))
+        self._item_ids, self._options = items["item_id"].to_pylist(), options
+        self._shared = np.array(sorted(shingle_uses), np.int64)
+        self._uses = np.array([shingle_uses[shingle] for shingle in self._shared.tolist()])
+        words = Words(items["text"].combine_chunks(), ASCII_NON_ALPHANUMERIC)
+        self._lengths = words.counts
+        hashes, bounds = words.shingles(words.bounds[:-1], words.counts, options.shingle_words)
+        pairs = np.stack([number_items(np.diff(bounds))[0], hashes.view(np.int64)])
+        pairs, self._counts = np.unique(pairs, axis=1, return_counts=True)
+        owners, self._shingles = np.ascontiguousarray(pairs)
+        self._bounds = bounds_of(np.bincount(owners, minlength=len(items)))
+        weights = self._weights(self._shingles)
+        squares = (self._counts * weights) ** 2
+        self._squared_norms = np.bincount(owners, squares, len(items))
+
+        # By Cauchy-Schwarz, a close passage has shingles with a share of threshold squared in the
+        # item's squared norm. The commonest may hold half of that; the others must give the rest.
+        self._least_share = options.threshold**2 / 2
+        shares = squares / self._squared_norms[owners]
+        order = np.lexsort((weights, owners))
+        totals = _running_sums(shares[order])
+        sought = order[totals[1:] - totals[self._bounds[owners]] > self._least_share]
+        sought = sought[self._lengths[owners[sought]] >= options.shingle_words]
+        self._sought = owners[sought], self._shingles[sought], shares[sought]
 
     def leaks(self, texts: pa.Array) -> list[list]:
-        """Return the columns text number, item, start, end and similarity of verified passages."""
+        """Return the columns text number, item, start, end and similarity of close passages."""
         words = Words(texts, ASCII_NON_ALPHANUMERIC)
         leaks: list[tuple] = []
-        for item, first, last in sorted(set(self._candidates(words))):
-            similarity = self._cosine(item, words, first, last)
-            if similarity < self._options.threshold:
-                continue
-            text = words.owners[first]
-            start, end = [words.starts[first], words.ends[last - 1]] - words.byte_bounds[text]
-            if not leaks or leaks[-1][:2] != (text, item) or leaks[-1][3] < (start + end) / 2:
-                leaks.append((text, item, start, end, similarity))
-            elif similarity > leaks[-1][4]:
-                leaks[-1] = (text, item, start, end, similarity)
-        columns = [[leak[field] for leak in leaks] for field in range(5)]
-        columns[1] = [self._item_ids[item] for item in columns[1]]
-        return columns
-
-    def _candidates(self, words: Words) -> Iterator[tuple[int, int, int]]:
-        """Yield items with the first and last word of a passage that a close window points to."""
-        for begin in range(0, len(words.codes), _CHUNK_WORDS):
-            end = begin + _CHUNK_WORDS
-            hasher = WindowHasher(words.hashes[begin : end + self._max_width], self._max_width)
-            owners = words.owners[begin:end]
-            positions = np.arange(begin, begin + len(owners))
-            words_before = (positions - words.bounds[owners]).astype(np.int32)
-            words_after = (words.bounds[owners + 1] - positions - 1).astype(np.int32)
-            for width, stride, item_firsts, index in self._classes:
-                on_stride = words_before // stride * stride == words_before
-                firsts = np.flatnonzero(on_stride & (words_after >= width))
-                asked, filed = index.search(hasher.fingerprints(firsts, width))
-                firsts, filed = firsts[asked], item_firsts[filed]
-                items, texts = self._items.owners[filed], owners[firsts]
-                lengths = np.minimum(self._items.counts[items], words.counts[texts])
-                aligned = positions[firsts] - (filed - self._items.bounds[items])
-                starts = aligned.clip(words.bounds[texts], words.bounds[texts + 1] - lengths)
-                yield from zip(items.tolist(), starts.tolist(), (starts + lengths).tolist())
-
-    def _cosine(self, item: int, words: Words, first: int, last: int) -> float:
-        ours = self._weights(self._items, *self._items.bounds[item : item + 2])
-        theirs = self._weights(words, first, last)
-        products = [
-            sum(weight * other.get(shingle, 0) for shingle, weight in one.items())
-            for one, other in ((ours, theirs), (ours, ours), (theirs, theirs))
-        ]
-        return round(products[0] / (products[1] * products[2]) ** 0.5, 12) if products[0] else 0.0
-
-    def _weights(self, words: Words, first: int, last: int) -> dict[int, float]:
+        for item, first, last in self._stretches(words, self._options.shingle_words):
+            text, length = words.owners[first], min(self._lengths[item], last - first)
+            cosines = self._cosines(item, words, first, last, length)
+            for place in _best_places(cosines, length, self._options.threshold):
+                edges = [words.starts[first + place], words.ends[first + place + length - 1]]
+                start, end = edges - words.byte_bounds[text]
+                leaks.append((text, self._item_ids[item], start, end, cosines[place]))
+        return [[leak[field] for leak in leaks] for field in range(5)]
+
+    def _stretches(self, words: Words, size: int) -> Iterator[tuple[int, int, int]]:
+        """Yield items with ranges of words that do not overlap, and hold all close passages."""
+        for items, places, shares in self._hits(words, size):
+            texts, reach = words.owners[places], self._lengths[items] - size
+            firsts = np.maximum(places - reach, words.bounds[texts])
+            lasts = np.minimum(places + size + reach, words.bounds[texts + 1])
+            is_apart = (items[1:] != items[:-1]) | (firsts[1:] >= lasts[:-1])
+            heads = np.flatnonzero(np.append(True, is_apart))
+            tails = np.flatnonzero(np.append(is_apart, True))
+            suffices = np.add.reduceat(shares, heads) >= self._least_share - _ROUNDING_SLACK
+            heads, tails = heads[suffices], tails[suffices]
+            yield from zip(items[heads].tolist(), firsts[heads].tolist(), lasts[tails].tolist())
+
+    def _hits(self, words: Words, size: int) -> Iterator[tuple[np.ndarray, ...]]:
+        """Yield item, word and share of all sought shingles in order, for some items at a time."""
+        items, shingles, shares = self._sought
+        places = np.arange(len(words.codes))
+        places = places[places + size <= words.bounds[1:].take(words.owners)]
+        hashes = words.run_hashes(places, size).view(np.int64)
+        by_hash = hashes.argsort()
+        hashes = hashes.take(by_hash)
+        begins = hashes.searchsorted(shingles)
+        counts = hashes.searchsorted(shingles, "right") - begins
+        found = np.flatnonzero(counts)
+        totals = np.cumsum(np.bincount(items, counts))
+        for part in runs(totals[items[found]] // _CHUNK_HITS):
+            which, repeat = number_items(counts[found[part]])
+            which = found[part][which]
+            where = places[by_hash[begins[which] + repeat]]
+            order = np.lexsort((where, items[which]))
+            yield items[which[order]], where[order], shares[which[order]]
+
+    def _cosines(self, item: int, words: Words, first: int, last: int, length: int) -> np.ndarray:
+        """Compare an item with every passage of ``length`` words in a range of words."""
         size = self._options.shingle_words
+        width = length - size + 1
         shingles = words.run_hashes(np.arange(first, last - size + 1), size).view(np.int64)
-        distinct, counts = np.unique(shingles, return_counts=True)
-        uses = [self._shingle_uses.get(shingle, 1) for shingle in distinct.tolist()]
-        return dict(zip(distinct.tolist(), (counts / (1 + np.log(uses))).tolist()))
+        squares = self._weights(shingles) ** 2
+        ours = slice(*self._bounds[item : item + 2])
+        counts = _look_up(shingles, self._shingles[ours], self._counts[ours], 0)
+        products = _running_sums(squares * counts)
+        # A shingle that joins or leaves n equal ones changes their squared count by 2n + 1.
+        joined, left = (_running_sums(squares * (2 * n + 1)) for n in _repeats(shingles, width))
+        norms = np.sqrt((joined[width:] - left[:-width]) * self._squared_norms[item])
+        return ((products[width:] - products[:-width]) / norms).astype(float).round(12)
+
+    def _weights(self, shingles: np.ndarray) -> np.ndarray:
+        return 1 / (1 + np.log(_look_up(shingles, self._shared, self._uses, 1)))
+
+
+def _best_places(cosines: np.ndarray, length: int, threshold: float) -> Iterator[int]:
+    """Yield where close passages begin, leaving out those that better ones cover by half."""
+    close = np.flatnonzero(cosines >= threshold)
+    covered = np.zeros(len(cosines) + length, bool)
+    for place in close[np.argsort(-cosines[close], kind="stable")].tolist():
+        if 2 * np.count_nonzero(covered[place : place + length]) < length:
+            covered[place : place + length] = True
+            yield place
+
+
+def _repeats(values: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Count each value's equals that lie fewer than ``width`` places before it, and after it."""
+    keys = np.sort(values).searchsorted(values) * (len(values) + width) + np.arange(len(values))
+    low, own, high = np.sort(keys).searchsorted([keys - width + 1, keys, keys + width])
+    return own - low, high - own - 1
+
+
+def _look_up(asked: np.ndarray, keys: np.ndarray, values: np.ndarray, default: int) -> np.ndarray:
+    """Return the values of the asked among the sorted ``keys``, or else ``default``."""
+    if not len(keys):
+        return np.full(len(asked), default)
+    places = np.minimum(keys.searchsorted(asked), len(keys) - 1)
+    return np.where(keys[places] == asked, values[places], default)
+
+
+def _running_sums(values: np.ndarray) -> np.ndarray:
+    """Sum up from 0, with spare digits so that differences of large sums stay accurate."""
+    return np.concatenate([[0], np.cumsum(values, dtype=np.longdouble)])

@@ -1,12 +1,14 @@
 """Benchmark items are found wherever they stand, and the index misses no close fingerprint."""
 
 import math
+import random
+from collections import Counter
 
 import numpy as np
 import pytest
 
 from cinegrove.llm import queries
-from cinegrove.llm.decontamination import LeakOptions, find_leaks, flag_contaminated, window_shape
+from cinegrove.llm.decontamination import LeakOptions, find_leaks, flag_contaminated
 from cinegrove.llm.simhash import HammingIndex, WindowHasher
 from cinegrove.llm.tables import read_corpus_table
 from tests.llm.corpus import ODD_TEXTS, documents, edited, prose
@@ -16,6 +18,38 @@ def benchmark_of(spark, rows):
     return documents(spark, rows).drop("item_id").withColumnRenamed("doc_id", "item_id")
 
 
+def joined(texts):
+    return [(n, " ".join(words)) for n, words in enumerate(texts)]
+
+
+def shingle_counts(words):
+    return Counter(tuple(words[n : n + 5]) for n in range(len(words) - 4))
+
+
+def best_cosine(item, doc, uses):
+    """Compare an item with the passage at every word of a document."""
+
+    def unit(words):
+        counts = shingle_counts(words)
+        weights = {key: n / (1 + math.log(uses.get(key, 1))) for key, n in counts.items()}
+        norm = math.hypot(*weights.values())
+        return {key: weight / norm for key, weight in weights.items()}
+
+    ours = unit(item)
+    passages = (unit(doc[n : n + len(item)]) for n in range(max(len(doc) - len(item), 0) + 1))
+    return round(max(sum(w * ours.get(key, 0) for key, w in one.items()) for one in passages), 12)
+
+
+def assert_like_brute_force(spark, docs, items, pairs, options=LeakOptions()):
+    uses = Counter(key for item in items for key in shingle_counts(item))
+    cosines = {(doc, item): best_cosine(items[item], docs[doc], uses) for doc, item in pairs}
+    expected = {pair: cosine for pair, cosine in cosines.items() if cosine >= options.threshold}
+    assert 20 < len(expected) < len(cosines)
+    leaks = find_leaks(documents(spark, joined(docs)), benchmark_of(spark, joined(items)), options)
+    best = leaks.groupBy("doc_id", "item_id").max("similarity").collect()
+    assert {(doc, item): cosine for doc, item, cosine in best} == pytest.approx(expected)
+
+
 @pytest.mark.parametrize("radius", [0, 3, 6, 11])
 def test_the_index_finds_exactly_the_fingerprints_within_the_radius(radius):
     chance = np.random.default_rng(radius)
@@ -38,13 +72,34 @@ def test_a_fingerprint_is_the_majority_of_its_window(width):
     assert found.tolist() == np.packbits(majorities).view(np.uint64).tolist()
 
 
-def test_any_copy_of_an_item_holds_a_scanned_window_of_about_its_size():
-    for pairs in range(1, 3000):
-        width, stride = window_shape(pairs)
-        assert 0.66 * pairs <= width <= pairs - stride + 1
+def test_every_copy_with_several_edits_is_found_down_to_the_threshold(spark):
+    # Made-up items, corrupted on purpose so that their cosines lie around the threshold.
+    chance, items, docs = random.Random(1), [prose(n, 15 + n) for n in range(60)], []
+    for n in range(900):
+        copy, count = list(items[n % 60]), chance.randint(2, 6)
+        place = chance.randrange(len(copy) - count + 1)
+        copy[place : place + count] = prose(1000 + n, chance.choice([count, count, 0, count + 2]))
+        docs.append(prose(2000 + n, n % 13) + edited(copy, n, n % 7 == 0) + prose(3000 + n, n % 11))
+    assert_like_brute_force(spark, docs, items, [(n, n % 60) for n in range(900)])
+
+
+@pytest.mark.parametrize("threshold", [0.3, 0.8])
+def test_repeated_and_shared_shingles_give_the_cosines_of_brute_force(spark, threshold):
+    chance = random.Random(2)
+    items = [chance.choices("ab", [3, 1], k=chance.randint(5, 30)) for _ in range(20)]
+    docs = [chance.choices("ab", [3, 1], k=chance.randint(0, 90)) for _ in range(40)]
+    pairs = [(doc, item) for doc in range(40) for item in range(20)]
+    assert_like_brute_force(spark, docs, items, pairs, LeakOptions(threshold=threshold))
+
+
+def test_copies_that_follow_each_other_closely_are_listed_once_each(spark):
+    item = prose(1, 60)
+    docs = documents(spark, joined((item + prose(2, gap)) * 3 for gap in range(6)))
+    leaks = find_leaks(docs, benchmark_of(spark, joined([item]))).select("doc_id", "similarity")
+    assert sorted(leaks.collect()) == [(gap, 1.0) for gap in range(6) for _ in range(3)]
 
 
-@pytest.mark.parametrize("index_bytes", [LeakOptions.index_bytes, 1 << 20])
+@pytest.mark.parametrize("index_bytes", [LeakOptions.index_bytes, 1 << 20, 1 << 18])
 def test_verbatim_items_are_located_at_every_length_and_offset(spark, index_bytes):
     items = {n: " ".join(prose(n, n)) for n in [*range(5, 75), 300, 1000]}
     offsets = {n: 32_750 if n % 9 == 0 else n % 11 for n in items}
