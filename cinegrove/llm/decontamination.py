@@ -8,6 +8,7 @@ cosine is computed for the item-sized passage at every word, so none above the t
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -46,10 +47,11 @@ def find_leaks(
 ) -> DataFrame:
     """List every passage of ``docs`` that repeats an item of ``benchmark`` (``item_id``, ``text``).
 
-    Case of A-Z, ASCII punctuation and spacing play no part. Texts that are null or have fewer words
-    than a shingle match nothing, on either side. Repeated items count once, while every document
-    row is searched. Null ids are passed on. Other columns are ignored, and an empty side gives no
-    rows.
+    Case of A-Z, ASCII punctuation and spacing play no part. In scripts without spaces, every
+    character is a word. An item with fewer words than a shingle is one shingle, found wherever all
+    of it stands, even if it is a single common word. Texts that are null or have no words match
+    nothing, on either side. Repeated items count once, while every document row is searched. Null
+    ids are passed on. Other columns are ignored, and an empty side gives no rows.
 
     A passage has as many words as the item, or is the whole of a shorter text. An item's passages
     are listed most similar first, then earliest, except where those listed already cover half.
@@ -89,7 +91,7 @@ def _index_blocks(benchmark: DataFrame, options: LeakOptions) -> Iterator["_Bloc
     """Cut the benchmark into blocks by a running total of its bytes, and index one at a time."""
 
     def shingle_sets(texts: pa.Array) -> pa.Array:
-        return pa.array(Words(texts, ASCII_NON_ALPHANUMERIC).shingle_sets(options.shingle_words))
+        return pa.array(_words(texts).shingle_sets(options.shingle_words))
 
     block_bytes = max(1, options.index_bytes // _INDEX_BYTES_PER_BYTE)
     distinct = benchmark.select("item_id", "text").where("text is not null").distinct()
@@ -114,8 +116,8 @@ class _Block:
         self._item_ids, self._options = items["item_id"].to_pylist(), options
         self._shared = np.array(sorted(shingle_uses), np.int64)
         self._uses = np.array([shingle_uses[shingle] for shingle in self._shared.tolist()])
-        words = Words(items["text"].combine_chunks(), ASCII_NON_ALPHANUMERIC)
-        self._lengths = words.counts
+        words = _words(items["text"].combine_chunks())
+        self._lengths, self._sizes = words.counts, np.minimum(words.counts, options.shingle_words)
         hashes, bounds = words.shingles(words.bounds[:-1], words.counts, options.shingle_words)
         pairs = np.stack([number_items(np.diff(bounds))[0], hashes.view(np.int64)])
         pairs, self._counts = np.unique(pairs, axis=1, return_counts=True)
@@ -132,14 +134,16 @@ class _Block:
         order = np.lexsort((weights, owners))
         totals = _running_sums(shares[order])
         sought = order[totals[1:] - totals[self._bounds[owners]] > self._least_share]
-        sought = sought[self._lengths[owners[sought]] >= options.shingle_words]
-        self._sought = owners[sought], self._shingles[sought], shares[sought]
+        self._sought = {}
+        for size in np.unique(self._sizes[owners]).tolist():
+            own = sought[self._sizes[owners[sought]] == size]
+            self._sought[size] = owners[own], self._shingles[own], shares[own]
 
     def leaks(self, texts: pa.Array) -> list[list]:
         """Return the columns text number, item, start, end and similarity of close passages."""
-        words = Words(texts, ASCII_NON_ALPHANUMERIC)
+        words = _words(texts)
         leaks: list[tuple] = []
-        for item, first, last in self._stretches(words, self._options.shingle_words):
+        for item, first, last in self._stretches(words):
             text, length = words.owners[first], min(self._lengths[item], last - first)
             cosines = self._cosines(item, words, first, last, length)
             for place in _best_places(cosines, length, self._options.threshold):
@@ -148,12 +152,13 @@ class _Block:
                 leaks.append((text, self._item_ids[item], start, end, cosines[place]))
         return [[leak[field] for leak in leaks] for field in range(5)]
 
-    def _stretches(self, words: Words, size: int) -> Iterator[tuple[int, int, int]]:
+    def _stretches(self, words: Words) -> Iterator[tuple[int, int, int]]:
         """Yield items with ranges of words that do not overlap, and hold all close passages."""
-        for items, places, shares in self._hits(words, size):
-            texts, reach = words.owners[places], self._lengths[items] - size
-            firsts = np.maximum(places - reach, words.bounds[texts])
-            lasts = np.minimum(places + size + reach, words.bounds[texts + 1])
+        hits = chain.from_iterable(self._hits(words, size) for size in self._sought)
+        for items, places, shares in hits:
+            texts, lengths = words.owners[places], self._lengths[items]
+            firsts = np.maximum(places + self._sizes[items] - lengths, words.bounds[texts])
+            lasts = np.minimum(places + lengths, words.bounds[texts + 1])
             is_apart = (items[1:] != items[:-1]) | (firsts[1:] >= lasts[:-1])
             heads = np.flatnonzero(np.append(True, is_apart))
             tails = np.flatnonzero(np.append(is_apart, True))
@@ -163,7 +168,7 @@ class _Block:
 
     def _hits(self, words: Words, size: int) -> Iterator[tuple[np.ndarray, ...]]:
         """Yield item, word and share of all sought shingles in order, for some items at a time."""
-        items, shingles, shares = self._sought
+        items, shingles, shares = self._sought[size]
         places = np.arange(len(words.codes))
         places = places[places + size <= words.bounds[1:].take(words.owners)]
         hashes = words.run_hashes(places, size).view(np.int64)
@@ -182,7 +187,7 @@ class _Block:
 
     def _cosines(self, item: int, words: Words, first: int, last: int, length: int) -> np.ndarray:
         """Compare an item with every passage of ``length`` words in a range of words."""
-        size = self._options.shingle_words
+        size = self._sizes[item]
         width = length - size + 1
         shingles = words.run_hashes(np.arange(first, last - size + 1), size).view(np.int64)
         squares = self._weights(shingles) ** 2
@@ -198,6 +203,10 @@ class _Block:
         return 1 / (1 + np.log(_look_up(shingles, self._shared, self._uses, 1)))
 
 
+def _words(texts: pa.Array) -> Words:
+    return Words(texts, ASCII_NON_ALPHANUMERIC, split_unspaced=True)
+
+
 def _best_places(cosines: np.ndarray, length: int, threshold: float) -> Iterator[int]:
     """Yield where close passages begin, leaving out those that better ones cover by half."""
     close = np.flatnonzero(cosines >= threshold)

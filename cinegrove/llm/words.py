@@ -16,6 +16,21 @@ ASCII_NON_ALPHANUMERIC = bytes(code for code in range(128) if not chr(code).isal
 # The increment and the two multipliers of the SplitMix64 generator.
 _GOLDEN, _FIRST_MIX, _SECOND_MIX = 0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB
 
+# Ranges of code points, end excluded, that are written without a space next to a word.
+_UNSPACED = [
+    (0x00A0, 0x00C0),  # Latin-1 punctuation and signs
+    (0x0E00, 0x10A0),  # Thai, Lao, Tibetan, Myanmar
+    (0x1360, 0x1369),  # Ethiopic punctuation
+    (0x1780, 0x1800),  # Khmer
+    (0x1950, 0x1B80),  # Tai scripts, Buginese, Balinese
+    (0x2000, 0x2070),  # General punctuation
+    (0x2E80, 0xA4D0),  # Han, kana, their punctuation, Yi
+    (0xA980, 0xAAE0),  # Javanese, Cham, more of Myanmar and Tai
+    (0xF900, 0xFB00),  # Han compatibility forms
+    (0xFF00, 0xFFF0),  # Full-width and half-width forms
+    (0x20000, 0x40000),  # Rare Han
+]
+
 
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble unsigned 64-bit values one to one, so that every bit depends on all others."""
@@ -41,6 +56,9 @@ def sorted_set(values: np.ndarray) -> np.ndarray:
 class Words:
     """Texts, with A-Z lower-cased, split at ``separators``. A null text has no words.
 
+    With ``split_unspaced``, each character of a script without spaces, such as Chinese or Thai, is
+    a word of its own, and so is a typographic quote, dash or space.
+
     Attributes:
         data, byte_bounds: The bytes of all texts end to end, and where each text begins.
         starts, ends: Where each word lies in ``data``.
@@ -48,13 +66,15 @@ class Words:
         vocabulary, codes: The distinct words, and each word's place among them.
     """
 
-    def __init__(self, texts: pa.Array, separators: bytes) -> None:
+    def __init__(self, texts: pa.Array, separators: bytes, split_unspaced: bool = False) -> None:
         self.data, self.byte_bounds = flat_bytes(pc.ascii_lower(texts))
         is_word_byte = bytes(code not in separators for code in range(256))
         inside = np.frombuffer(self.data.tobytes().translate(is_word_byte), bool)
         joins_previous = np.zeros(len(inside) + 1, bool)
         joins_previous[1:-1] = inside[1:] & inside[:-1]
         joins_previous[self.byte_bounds] = False
+        if split_unspaced:
+            joins_previous[_unspaced_edges(self.data)] = False
         self.starts = np.flatnonzero(inside & ~joins_previous[:-1])
         self.ends = np.flatnonzero(inside & ~joins_previous[1:]) + 1
         self.bounds = np.searchsorted(self.starts, self.byte_bounds)
@@ -108,3 +128,15 @@ class Words:
             for base in (_GOLDEN, pow(_GOLDEN, -1, 1 << 64))
         )
         return np.insert(np.cumsum(self.hashes * powers), 0, 0), inverse_powers
+
+
+def _unspaced_edges(data: np.ndarray) -> np.ndarray:
+    """Return where the characters of ``_UNSPACED`` begin and end in UTF-8 bytes."""
+    leads = np.flatnonzero(data >= 0xC0)
+    first, second, third = (data.take(leads + n, mode="clip").astype(np.int32) for n in range(3))
+    # UTF-8 sorts as code points do, and three bytes tell the ranges apart.
+    limits = [chr(code).encode().ljust(3, b"\0")[:3] for span in _UNSPACED for code in span]
+    keys = np.array([int.from_bytes(limit, "big") for limit in limits])
+    is_unspaced = keys.searchsorted(first << 16 | second << 8 | third, "right") % 2 == 1
+    ends = np.minimum(leads + 2 + (first >= 0xE0) + (first >= 0xF0), len(data))
+    return np.concatenate([leads[is_unspaced], ends[is_unspaced]])

@@ -112,6 +112,29 @@ def test_verbatim_items_are_located_at_every_length_and_offset(spark, index_byte
     assert sorted(leaks.collect()) == expected
 
 
+def test_an_item_shorter_than_a_shingle_is_found_as_a_whole(spark):
+    items = {n: " ".join(prose(n, n)) for n in range(1, 6)}
+    rows = [(n, f"Well: {item.upper()}, and so on") for n, item in items.items()]
+    rows += [(10 + n, item) for n, item in items.items()]
+    rows += [(20 + n, f"Well: {item}s, and so on") for n, item in items.items()]
+    leaks = find_leaks(documents(spark, rows), benchmark_of(spark, [*items.items(), (9, "?!")]))
+    expected = [(n, n, 6, 6 + len(item), 1.0) for n, item in items.items()]
+    expected += [(10 + n, n, 0, len(item), 1.0) for n, item in items.items()]
+    assert sorted(leaks.collect()) == expected
+
+
+def test_items_are_found_where_no_space_sets_them_off(spark):
+    # Made-up questions; the last document corrupts one character of the first on purpose.
+    items = ["小明有三个苹果又买了五个现在一共有几个", "ねこはどこにいますか", "แมวอยู่ที่ไหน", "𠮷野", "où donc"]
+    around = [("题目是", "呢。"), ("それで", "ときいた"), ("ถามว่า", "นะ"), ("𠮷", "家"), ("«", "”")]
+    rows = [(n, head + items[n] + tail) for n, (head, tail) in enumerate(around)]
+    docs = documents(spark, [*rows, (9, "大" + items[0][1:])])
+    leaks = sorted(find_leaks(docs, benchmark_of(spark, enumerate(items))).collect())
+    starts = [len(head.encode()) for head, _ in around]
+    expected = [(n, n, at, at + len(items[n].encode()), 1.0) for n, at in enumerate(starts)]
+    assert leaks == [*expected, (9, 0, 0, 57, pytest.approx(14 / 15))]
+
+
 def test_lightly_edited_items_are_found_and_half_items_are_not(spark):
     items = {n: prose(n, 40 + n % 40) for n in range(200)}
     rows = [(n, [*prose(900 + n, n), *edited(item, n, 1), "end"]) for n, item in items.items()]
@@ -141,7 +164,8 @@ def test_odd_rows_and_empty_sides(spark):
     flags = flag_contaminated(docs, benchmark).orderBy("doc_id").collect()
     assert len(flags) == docs.count()
     leaking = [(row.doc_id, len(row.leaks), row.similarity) for row in flags if row.contaminated]
-    assert leaking == [(None, 1, 1.0), (20, 2, 1.0), (20, 2, 1.0)]
+    odd_with_words = [(n, 1, 1.0) for n in range(3, len(ODD_TEXTS))]
+    assert leaking == [(None, 1, 1.0), *odd_with_words, (20, 2, 1.0), (20, 2, 1.0)]
     assert find_leaks(docs, benchmark_of(spark, [])).collect() == []
     assert flag_contaminated(documents(spark, []), benchmark).collect() == []
 
