@@ -5,6 +5,7 @@ Looking these up gives the few stretches of a document where such a passage can
 cosine is computed for the item-sized passage at every word, so none above the threshold is missed.
 """
 
+import pickle
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
@@ -14,6 +15,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType
 
 from cinegrove.llm.scratch import Scratch
 from cinegrove.llm.tasks import bounds_of, expand_text, from_text, number_items, runs
@@ -23,7 +26,11 @@ from cinegrove.operators.ranking import hash_slices, running_totals
 _CHUNK_HITS = 1 << 19
 _INDEX_BYTES_PER_BYTE = 32
 _ROUNDING_SLACK = 1e-6
-_LEAK = "item_id BIGINT, start_byte BIGINT, end_byte BIGINT, similarity DOUBLE"
+_PASSAGES = "ARRAY<STRUCT<start_byte BIGINT, end_byte BIGINT, similarity DOUBLE>>"
+_STRETCH = (
+    "item_id BIGINT, ours ARRAY<BIGINT>, theirs ARRAY<BIGINT>,"
+    " starts ARRAY<BIGINT>, ends ARRAY<BIGINT>"
+)
 
 
 @dataclass(frozen=True)
@@ -34,7 +41,7 @@ class LeakOptions:
         threshold: The least cosine of an item and a passage. A shingle weighs its count, divided by
             ``1 + log(items that have it)``, which discounts instructions that many items repeat.
         index_bytes: The benchmark is broadcast in blocks with an index of about this size. Each
-            block takes one scan of the documents.
+            block takes one scan of the documents. The size has no effect on the result.
     """
 
     shingle_words: int = 5
@@ -55,17 +62,40 @@ def find_leaks(
 
     A passage has as many words as the item, or is the whole of a shorter text. An item's passages
     are listed most similar first, then earliest, except where those listed already cover half.
+    The search runs during the call, and its result is kept in the shared folder.
 
     Returns:
         ``doc_id``, ``item_id``, the UTF-8 ``start_byte`` and ``end_byte``, and ``similarity``.
     """
     texts = docs.select("doc_id", "text")
 
-    def search(block: _Block) -> DataFrame:
-        shared = docs.sparkSession.sparkContext.broadcast(block)
-        return expand_text(texts, lambda part: shared.value.leaks(part), _LEAK)
+    def shingle_sets(part: pa.Array) -> pa.Array:
+        return pa.array(_words(part).shingle_sets(options.shingle_words))
 
-    return reduce(DataFrame.union, map(search, _index_blocks(benchmark, options)))
+    with Scratch(docs.sparkSession) as scratch:
+        items = scratch.store(_cut_into_blocks(benchmark, options))
+        numbers = sorted(row.block for row in items.select("block").distinct().collect())
+        if not numbers:
+            item_id, passages = F.lit(None).cast("BIGINT"), F.lit(None).cast(_PASSAGES)
+            return texts.limit(0).select("doc_id", item_id.alias("item_id"), F.inline(passages))
+        shingle = F.explode(from_text(items, shingle_sets, "ARRAY<BIGINT>")).alias("shingle")
+        shingles = scratch.store(items.select("block", shingle))
+        shared = scratch.store(shingles.groupBy("shingle").count().where("count > 1"))
+
+        def search(number: int) -> DataFrame:
+            is_due = F.col("block") == number
+            uses = shingles.where(is_due).distinct().join(shared, "shingle")
+            block = _index_in_task(items.where(is_due), uses, options)
+            sent = docs.sparkSession.sparkContext.broadcast(block)
+            try:
+                found = expand_text(texts, lambda part: sent.value.stretches(part), _STRETCH)
+                keys = {"block": F.lit(number), "stretch": F.monotonically_increasing_id()}
+                return scratch.store(found.withColumns(keys))
+            finally:
+                sent.destroy()
+
+        stretches = reduce(DataFrame.union, map(search, numbers))
+        return scratch.result(_verify(stretches, shared, options.threshold))
 
 
 def flag_contaminated(
@@ -87,72 +117,103 @@ def flag_contaminated(
     )
 
 
-def _index_blocks(benchmark: DataFrame, options: LeakOptions) -> Iterator["_Block"]:
-    """Cut the benchmark into blocks by a running total of its bytes, and index one at a time."""
-
-    def shingle_sets(texts: pa.Array) -> pa.Array:
-        return pa.array(_words(texts).shingle_sets(options.shingle_words))
-
+def _cut_into_blocks(benchmark: DataFrame, options: LeakOptions) -> DataFrame:
+    """Give the distinct items a ``block``, by a running total of their bytes."""
     block_bytes = max(1, options.index_bytes // _INDEX_BYTES_PER_BYTE)
     distinct = benchmark.select("item_id", "text").where("text is not null").distinct()
     sliced = hash_slices(distinct.withColumn("hash", F.xxhash64("item_id", "text")), "hash")
     totals = running_totals(sliced, ["hash", "item_id", "text"], {"bytes": F.octet_length("text")})
-    with Scratch(benchmark.sparkSession) as scratch:
-        block = F.floor(F.col("bytes_before") / block_bytes).alias("block")
-        items = scratch.store(totals.select("item_id", "text", block))
-        shingle = F.explode(from_text(items, shingle_sets, "ARRAY<BIGINT>")).alias("shingle")
-        shingles = scratch.store(items.select("block", shingle))
-        shared = shingles.groupBy("shingle").count().where("count > 1")
-        for number in range((items.agg(F.max("block")).first()[0] or 0) + 1):
-            is_due = F.col("block") == number
-            uses = shared.join(shingles.where(is_due), "shingle", "semi").collect()
-            yield _Block(items.where(is_due).toArrow(), dict(uses), options)
+    block = F.floor(F.col("bytes_before") / block_bytes).alias("block")
+    return totals.select("item_id", "text", block)
+
+
+def _index_in_task(items: DataFrame, uses: DataFrame, options: LeakOptions) -> "_Block":
+    """Have a task index the items of one block, and fetch the finished index."""
+
+    def index(own_items: pa.Table, own_uses: pa.Table) -> pa.Table:
+        ordered = own_uses.sort_by("shingle")
+        weights = _Weights(ordered["shingle"].to_numpy(), ordered["count"].to_numpy())
+        return pa.table({"pickled": [pickle.dumps(_Block(own_items, weights, options))]})
+
+    indexed = items.groupBy("block").cogroup(uses.groupBy("block"))
+    return pickle.loads(indexed.applyInArrow(index, "pickled BINARY").collect()[0].pickled)
+
+
+def _verify(stretches: DataFrame, shared: DataFrame, threshold: float) -> DataFrame:
+    """List the close passages of stretches, with the shingle weights of the whole benchmark."""
+    arrow_type = to_arrow_type(DataType.fromDDL(_PASSAGES))
+
+    def compare(*columns: pa.Array) -> pa.Array:
+        found = []
+        for row in zip(*columns):
+            shingles, uses, *stretch = (cell.values.to_numpy() for cell in row)
+            found.append(list(_close_passages(*stretch, _Weights(shingles, uses), threshold)))
+        return pa.array(found, arrow_type)
+
+    keys = ["block", "stretch"]
+    shingles = stretches.select(*keys, F.explode(F.array_union("ours", "theirs")).alias("shingle"))
+    listed = F.sort_array(F.collect_list(F.struct("shingle", "count"))).alias("uses")
+    known = shingles.join(shared, "shingle").groupBy(keys).agg(listed)
+    uses = F.coalesce("uses", F.array())
+    passages = F.arrow_udf(compare, _PASSAGES)(
+        uses["shingle"], uses["count"], "ours", "theirs", "starts", "ends"
+    )
+    # The stretches grow with the corpus, so they are never broadcast.
+    rows = stretches.join(known.hint("merge"), keys, "left")
+    return rows.select("doc_id", "item_id", F.inline(passages))
+
+
+@dataclass(frozen=True)
+class _Weights:
+    """Sorted shingles that several items have, with the number of those items."""
+
+    shingles: np.ndarray
+    uses: np.ndarray
+
+    def of(self, asked: np.ndarray) -> np.ndarray:
+        return 1 / (1 + np.log(_look_up(asked, self.shingles, self.uses, 1)))
 
 
 class _Block:
-    """Some benchmark items as weighted shingles, with the shingles to look up for each."""
+    """Some benchmark items, with the shingles to look up for each."""
 
-    def __init__(self, items: pa.Table, shingle_uses: dict[int, int], options: LeakOptions) -> None:
-        self._item_ids, self._options = items["item_id"].to_pylist(), options
-        self._shared = np.array(sorted(shingle_uses), np.int64)
-        self._uses = np.array([shingle_uses[shingle] for shingle in self._shared.tolist()])
+    def __init__(self, items: pa.Table, weights: _Weights, options: LeakOptions) -> None:
+        self._item_ids = items["item_id"].to_pylist()
         words = _words(items["text"].combine_chunks())
         self._lengths, self._sizes = words.counts, np.minimum(words.counts, options.shingle_words)
         hashes, bounds = words.shingles(words.bounds[:-1], words.counts, options.shingle_words)
-        pairs = np.stack([number_items(np.diff(bounds))[0], hashes.view(np.int64)])
-        pairs, self._counts = np.unique(pairs, axis=1, return_counts=True)
-        owners, self._shingles = np.ascontiguousarray(pairs)
-        self._bounds = bounds_of(np.bincount(owners, minlength=len(items)))
-        weights = self._weights(self._shingles)
-        squares = (self._counts * weights) ** 2
-        self._squared_norms = np.bincount(owners, squares, len(items))
+        self._shingles, self._bounds = hashes.view(np.int64), bounds
+        pairs = np.stack([number_items(np.diff(bounds))[0], self._shingles])
+        (owners, shingles), counts = np.unique(pairs, axis=1, return_counts=True)
+        squares = (counts * weights.of(shingles)) ** 2
+        shares = squares / np.bincount(owners, squares)[owners]
 
         # By Cauchy-Schwarz, a close passage has shingles with a share of threshold squared in the
         # item's squared norm. The commonest may hold half of that; the others must give the rest.
         self._least_share = options.threshold**2 / 2
-        shares = squares / self._squared_norms[owners]
-        order = np.lexsort((weights, owners))
+        order = np.lexsort((weights.of(shingles), owners))
         totals = _running_sums(shares[order])
-        sought = order[totals[1:] - totals[self._bounds[owners]] > self._least_share]
+        sought = order[totals[1:] - totals[owners.searchsorted(owners)] > self._least_share]
         self._sought = {}
         for size in np.unique(self._sizes[owners]).tolist():
             own = sought[self._sizes[owners[sought]] == size]
-            self._sought[size] = owners[own], self._shingles[own], shares[own]
-
-    def leaks(self, texts: pa.Array) -> list[list]:
-        """Return the columns text number, item, start, end and similarity of close passages."""
-        words = _words(texts)
-        leaks: list[tuple] = []
-        for item, first, last in self._stretches(words):
-            text, length = words.owners[first], min(self._lengths[item], last - first)
-            cosines = self._cosines(item, words, first, last, length)
-            for place in _best_places(cosines, length, self._options.threshold):
-                edges = [words.starts[first + place], words.ends[first + place + length - 1]]
-                start, end = edges - words.byte_bounds[text]
-                leaks.append((text, self._item_ids[item], start, end, cosines[place]))
-        return [[leak[field] for leak in leaks] for field in range(5)]
-
-    def _stretches(self, words: Words) -> Iterator[tuple[int, int, int]]:
+            self._sought[size] = owners[own], shingles[own], shares[own]
+
+    def stretches(self, texts: pa.Array) -> list[list]:
+        """Return columns that describe where in ``texts`` close passages can lie.
+
+        They are text number, item, the item's shingles, the stretch's, and its words' byte ranges.
+        """
+        words, rows = _words(texts), []
+        for item, first, last in self._ranges(words):
+            text, size = words.owners[first], self._sizes[item]
+            ours = self._shingles[self._bounds[item] : self._bounds[item + 1]]
+            theirs = words.run_hashes(np.arange(first, last - size + 1), size).view(np.int64)
+            edges = [words.starts[first:last], words.ends[first:last]] - words.byte_bounds[text]
+            rows.append((text, self._item_ids[item], ours, theirs, *edges))
+        return [[row[field] for row in rows] for field in range(6)]
+
+    def _ranges(self, words: Words) -> Iterator[tuple[int, int, int]]:
         """Yield items with ranges of words that do not overlap, and hold all close passages."""
         hits = chain.from_iterable(self._hits(words, size) for size in self._sought)
         for items, places, shares in hits:
@@ -185,36 +246,41 @@ class _Block:
             order = np.lexsort((where, items[which]))
             yield items[which[order]], where[order], shares[which[order]]
 
-    def _cosines(self, item: int, words: Words, first: int, last: int, length: int) -> np.ndarray:
-        """Compare an item with every passage of ``length`` words in a range of words."""
-        size = self._sizes[item]
-        width = length - size + 1
-        shingles = words.run_hashes(np.arange(first, last - size + 1), size).view(np.int64)
-        squares = self._weights(shingles) ** 2
-        ours = slice(*self._bounds[item : item + 2])
-        counts = _look_up(shingles, self._shingles[ours], self._counts[ours], 0)
-        products = _running_sums(squares * counts)
-        # A shingle that joins or leaves n equal ones changes their squared count by 2n + 1.
-        joined, left = (_running_sums(squares * (2 * n + 1)) for n in _repeats(shingles, width))
-        norms = np.sqrt((joined[width:] - left[:-width]) * self._squared_norms[item])
-        return ((products[width:] - products[:-width]) / norms).astype(float).round(12)
-
-    def _weights(self, shingles: np.ndarray) -> np.ndarray:
-        return 1 / (1 + np.log(_look_up(shingles, self._shared, self._uses, 1)))
-
 
 def _words(texts: pa.Array) -> Words:
     return Words(texts, ASCII_NON_ALPHANUMERIC, split_unspaced=True)
 
 
-def _best_places(cosines: np.ndarray, length: int, threshold: float) -> Iterator[int]:
-    """Yield where close passages begin, leaving out those that better ones cover by half."""
+def _close_passages(
+    ours: np.ndarray,
+    theirs: np.ndarray,
+    starts: np.ndarray,
+    ends: np.ndarray,
+    weights: _Weights,
+    threshold: float,
+) -> Iterator[tuple[int, int, float]]:
+    """Yield the close passages of a stretch, leaving out those that better ones cover by half."""
+    cosines = _cosines(ours, theirs, weights)
+    length = len(starts) - len(cosines) + 1
     close = np.flatnonzero(cosines >= threshold)
-    covered = np.zeros(len(cosines) + length, bool)
+    covered = np.zeros(len(starts), bool)
     for place in close[np.argsort(-cosines[close], kind="stable")].tolist():
         if 2 * np.count_nonzero(covered[place : place + length]) < length:
             covered[place : place + length] = True
-            yield place
+            yield starts[place], ends[place + length - 1], cosines[place]
+
+
+def _cosines(ours: np.ndarray, theirs: np.ndarray, weights: _Weights) -> np.ndarray:
+    """Compare an item's shingles with every run of as many in a stretch, or with all if fewer."""
+    width = min(len(ours), len(theirs))
+    distinct, counts = np.unique(ours, return_counts=True)
+    our_square = np.sum((counts * weights.of(distinct)) ** 2)
+    squares = weights.of(theirs) ** 2
+    products = _running_sums(squares * _look_up(theirs, distinct, counts, 0))
+    # A shingle that joins or leaves n equal ones changes their squared count by 2n + 1.
+    joined, left = (_running_sums(squares * (2 * n + 1)) for n in _repeats(theirs, width))
+    norms = np.sqrt((joined[width:] - left[:-width]) * our_square)
+    return ((products[width:] - products[:-width]) / norms).astype(float).round(12)
 
 
 def _repeats(values: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:

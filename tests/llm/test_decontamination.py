@@ -6,6 +6,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark import Broadcast, SparkContext
 
 from cinegrove.llm import queries
 from cinegrove.llm.decontamination import LeakOptions, find_leaks, flag_contaminated
@@ -155,6 +156,29 @@ def test_an_instruction_that_many_items_share_weighs_little(spark):
     assert [leak.similarity for leak in leaks] == pytest.approx([shared / (shared + 3)] * 20)
 
 
+def test_blocks_are_released_one_by_one_and_leave_the_cosines_as_they_are(spark, monkeypatch):
+    events = []
+
+    def record(owner, name):
+        call = getattr(owner, name)
+        monkeypatch.setattr(owner, name, lambda *given: events.append(name) or call(*given))
+
+    record(SparkContext, "broadcast")
+    record(Broadcast, "destroy")
+    chance = random.Random(3)
+    items = [chance.choices("abc", [5, 1, 1], k=20) for _ in range(24)]
+    docs = [chance.choices("abc", [5, 1, 1], k=60) for _ in range(20)]
+    pairs = [(doc, item) for doc in range(20) for item in range(24)]
+    options = LeakOptions(threshold=0.5, index_bytes=10_000)
+    assert_like_brute_force(spark, docs, items, pairs, options)
+    assert events == ["broadcast", "destroy"] * 3
+
+
+def test_items_without_words_match_nothing(spark):
+    docs = documents(spark, enumerate(ODD_TEXTS))
+    assert find_leaks(docs, benchmark_of(spark, [(1, ""), (2, " !")])).collect() == []
+
+
 def test_odd_rows_and_empty_sides(spark):
     item = " ".join(prose(1, 30))
     first_half, second_half = item[: item.index(" ", 70)], item[item.index(" ", 70) :]
