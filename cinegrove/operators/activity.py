@@ -89,7 +89,7 @@ def movie_totals(daily: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     sample variance comes from sums of whole numbers rather than from ``var_samp``, so it does not
     depend on the order of the rows: equal movies get equal values, and trees can be reproduced.
     """
-    return _with_statistics(_day_effects(daily, earlier=F.lit(0)), by)
+    return _with_statistics(_summed(_day_effects(daily, earlier=F.lit(0)), by))
 
 
 def advance_totals(totals: DataFrame, daily: DataFrame, added: DataFrame) -> DataFrame:
@@ -97,7 +97,7 @@ def advance_totals(totals: DataFrame, daily: DataFrame, added: DataFrame) -> Dat
     earlier = daily.select("movie_id", "day", _events().alias("earlier"))
     touched = added.join(earlier, ["movie_id", "day"], "left")
     effects = _day_effects(touched, F.coalesce("earlier", F.lit(0)))
-    return _with_statistics(union_all([totals, effects]))
+    return _with_statistics(_summed(union_all([totals, effects])))
 
 
 def totals_by_year_end(
@@ -111,7 +111,8 @@ def totals_by_year_end(
     wanted = F.lit(list(years)).cast("array<int>")
     unchanged = F.filter(wanted, lambda year: year.between(F.col("year"), F.col("until")))
     repeated = yearly.withColumns(running).withColumn("year", F.explode(unchanged))
-    return _with_statistics(repeated, ["year", *keep])
+    columns = ["movie_id", "year", *keep, *_AMOUNTS, "max_day_interacts"]
+    return _with_statistics(repeated.select(*columns))
 
 
 def event_totals(ratings: DataFrame, tags: DataFrame) -> DataFrame:
@@ -136,12 +137,15 @@ def _day_effects(daily: DataFrame, earlier: Column) -> DataFrame:
     )
 
 
-def _with_statistics(effects: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    days, count = F.col("active_days").cast("double"), F.col("total_interacts").cast("double")
-    variance = share(days * F.col("day_squares") - count * count, days * (days - 1))
-    sums = effects.groupBy("movie_id", *by).agg(
+def _summed(effects: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    return effects.groupBy("movie_id", *by).agg(
         *(total(name).alias(name) for name in _AMOUNTS),
         F.max("max_day_interacts").alias("max_day_interacts"),
     )
+
+
+def _with_statistics(sums: DataFrame) -> DataFrame:
+    days, count = F.col("active_days").cast("double"), F.col("total_interacts").cast("double")
+    variance = share(days * F.col("day_squares") - count * count, days * (days - 1))
     derived = share(count, days), F.greatest(variance, F.lit(0.0))
     return sums.withColumns(dict(zip(("mean_day_interacts", "var_day_interacts"), derived)))

@@ -17,6 +17,7 @@ from cinegrove.operators.lookup import Lookup
 from cinegrove.operators.split_search import Nodes, best_cuts, contending_cuts, value_cells
 from cinegrove.options import TreeOptions
 from cinegrove.session import checkpoint, spread
+from cinegrove.sizing import bounded_tasks
 from cinegrove.sources.tables import TREE_NODES
 
 logger = logging.getLogger(__name__)
@@ -145,7 +146,8 @@ def _best_cut_of_each_node(placed: DataFrame, nodes: Nodes, codes: Lookup) -> li
     entries = placed.select("node", "label", F.explode("coded_features").alias("feature", "value"))
     cuts = codes.join(contending_cuts(value_cells(entries), nodes), "feature")
     named = cuts.drop("feature").withColumnRenamed("name", "feature")
-    return sorted(best_cuts(named, "node").collect())
+    with bounded_tasks(named):
+        return sorted(best_cuts(named, "node").collect())
 
 
 def _as_forest(spark: SparkSession, trees: Mapping[int, _Tree], depth: int) -> Forest:

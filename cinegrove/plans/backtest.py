@@ -25,6 +25,7 @@ from cinegrove.operators.validation import THRESHOLD_SLACK
 from cinegrove.operators.vectors import feature_vector
 from cinegrove.options import TreeOptions
 from cinegrove.session import checkpoint
+from cinegrove.sizing import bounded_tasks
 from cinegrove.sources.tables import MovieData
 
 
@@ -38,7 +39,8 @@ def backtest_by_year(data: MovieData, options: TreeOptions = TreeOptions()) -> D
     debut = F.min(F.when(F.col("rating_rows") > 0, F.col("year")))
     yearly = checkpoint(yearly.withColumn("debut", debut.over(Window.partitionBy("movie_id"))))
     debuts = yearly.join(data.movies, "movie_id", "left_semi").select("debut").dropna().distinct()
-    test_years = sorted(year for (year,) in debuts.collect())[1:]
+    with bounded_tasks(debuts):
+        test_years = sorted(year for (year,) in debuts.collect())[1:]
     train_years = [year - 1 for year in test_years]
 
     # A tree is numbered by the year that it is tested on.

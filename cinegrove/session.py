@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from cinegrove.sizing import bounded_tasks, needed_tasks
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _SETTINGS = {
@@ -55,7 +57,8 @@ def fresh_folder(spark: SparkSession) -> str:
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where they outlive any executor."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    with bounded_tasks(rows):
+        return rows.checkpoint()
 
 
 def parallelism(spark: SparkSession) -> int:
@@ -64,13 +67,18 @@ def parallelism(spark: SparkSession) -> int:
     return max(spark.sparkContext.defaultParallelism, int(configured or 0))
 
 
+def task_count(rows: DataFrame) -> int:
+    """Return how many tasks should share ``rows``: ``parallelism``, or more if they are large."""
+    return max(parallelism(rows.sparkSession), needed_tasks(rows))
+
+
 def spread(rows: DataFrame, key: str = "movie_id") -> DataFrame:
     """Deal rows to all tasks ahead of a step that multiplies them.
 
     Spark sizes partitions by their bytes, which says little about the work when every row is
     about to be sent through dozens of trees.
     """
-    return rows.repartition(parallelism(rows.sparkSession), key)
+    return rows.repartition(task_count(rows), key)
 
 
 def local_table(spark: SparkSession, records: Iterable[Mapping], schema: str) -> DataFrame:

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cinegrove.session import fresh_folder
+from cinegrove.sizing import bounded_tasks
 from cinegrove.sources.files import Folder
 
 logger = logging.getLogger(__name__)
@@ -195,7 +196,8 @@ class Draft(Snapshot):
             ranged = rows.repartitionByRange(*table.sorted_by)
             ordered = ranged.sortWithinPartitions(*table.sorted_by)
             writer = ordered.write.option("parquet.page.row.count.limit", SORTED_PAGE_ROWS)
-        writer.format(table.format).save(self._folder / path)
+        with bounded_tasks(rows):
+            writer.format(table.format).save(self._folder / path)
         self.written.add(path)
         return {"path": path, "tier": tier}
 
