@@ -16,23 +16,20 @@ from cinegrove.operators.validation import CrossValidation
 from cinegrove.operators.variants import FeatureVariants
 from cinegrove.operators.vectors import labelled_vectors, scalar_features
 from cinegrove.options import FeatureOptions, TreeOptions
-from cinegrove.session import local_table
+from cinegrove.session import checkpoint, local_table
+from cinegrove.sizing import bounded_tasks
 from cinegrove.sources.tables import MovieData
 
 
-def _enter(features: DataFrame, *trials: int) -> DataFrame:
-    """Make vectors of a feature table, and name the trials that they take part in."""
-    return labelled_vectors(features).withColumn("trials", F.lit(list(trials)))
+def _enter(features: DataFrame, folds: DataFrame, *trials: int) -> DataFrame:
+    """Make vectors of a feature table, with their fold in each trial that they take part in."""
+    in_each_trial = F.map_from_arrays(F.lit(list(trials)), F.array_repeat("fold_no", len(trials)))
+    vectors = labelled_vectors(features).join(folds, "movie_id")
+    return vectors.select("movie_id", "label", "features", in_each_trial.alias("folds"))
 
 
-def _cross_validate(
-    entered: DataFrame, folds: DataFrame, limits: Sequence[TreeOptions]
-) -> CrossValidation:
-    in_each_trial = F.map_from_arrays("trials", F.array_repeat("fold_no", F.size("trials")))
-    vectors = entered.join(folds, "movie_id").select(
-        "movie_id", "label", "features", in_each_trial.alias("folds")
-    )
-    return CrossValidation.fit(vectors, dict(enumerate(limits)))
+def _cross_validate(entered: DataFrame, limits: Sequence[TreeOptions]) -> CrossValidation:
+    return CrossValidation.fit(entered, dict(enumerate(limits)))
 
 
 def _mean_accuracies(scores: DataFrame, *by: str) -> DataFrame:
@@ -57,7 +54,7 @@ def sweep_tree_limits(
     A shallow tree is the top of a deeper one, so only the deepest trees are grown.
     """
     limits = [TreeOptions(max(depths), size) for size in leaf_sizes]
-    validation = _cross_validate(_enter(features, *range(len(limits))), folds, limits)
+    validation = _cross_validate(_enter(features, folds, *range(len(limits))), limits)
     scores = union_all(
         validation.cut_at(depth).scores().withColumn("max_depth", F.lit(depth)) for depth in depths
     )
@@ -75,10 +72,12 @@ def compare_variants(
     """Cross-validate feature variants, and count the features and tag terms that each offers."""
     shared = FeatureVariants(data, variants)
     tables = [shared.table(options) for options in variants]
-    entered = union_all(_enter(table, trial_no) for trial_no, table in enumerate(tables))
-    scores = _cross_validate(entered, folds, [limits] * len(variants)).scores()
+    # Each is stored on its own, or one task of the union would sort the joins of all variants.
+    entered = [checkpoint(_enter(table, folds, trial_no)) for trial_no, table in enumerate(tables)]
+    scores = _cross_validate(union_all(entered), [limits] * len(variants)).scores()
 
-    genres = tables[0].select(F.explode("genre_terms")).distinct().count()
+    with bounded_tasks(tables[0]):
+        genres = tables[0].select(F.explode("genre_terms")).distinct().count()
     cuts = {options.top_tags for options in variants if options.with_tags}
     terms = {cut: kept_term_counts(shared.kept_tags(cut)).count() for cut in cuts}
 

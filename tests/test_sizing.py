@@ -7,9 +7,12 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from cinegrove.operators import activity
+from cinegrove.operators.validation import CrossValidation
+from cinegrove.options import FeatureOptions, TreeOptions
+from cinegrove.plans.sweeps import compare_variants
 from cinegrove.queries import experiments, features, training
 from cinegrove.session import checkpoint, spread
-from cinegrove.sources.tables import read_table
+from cinegrove.sources.tables import read_movie_data, read_table
 
 WIDTH = 2
 DAILY_SUMS = r"movie_id#\d+L, day#\d+L"
@@ -109,6 +112,7 @@ def test_year_end_totals_are_not_summed_a_second_time(narrow, data_dir):
     "job",
     [
         training.yearly_backtest,
+        experiments.feature_variant_comparison,
     ],
 )
 def test_daily_sums_widen_with_the_logs(shuffle_width, data_dir, larger_data_dir, job):
@@ -121,6 +125,27 @@ def test_a_stored_table_is_computed_in_small_tasks(shuffle_width, larger_data_di
     assert shuffle_width(job, larger_data_dir, r"round_no#\d+, slice_no#\d+L") > WIDTH
 
 
+def test_genres_are_counted_in_small_tasks(shuffle_width, larger_data_dir):
+    def job(session, data_dir):
+        data = read_movie_data(session, data_dir)
+        folds = data.movies.selectExpr("movie_id", "0 AS fold_no")
+        return compare_variants(data, folds, [FeatureOptions()], TreeOptions(max_depth=1))
+
+    assert shuffle_width(job, larger_data_dir, r"col#\d+") > WIDTH
+
+
+def test_variants_are_joined_apart_from_each_other(narrow, data_dir, monkeypatch):
+    def stop(vectors, trials):
+        raise StepReached(vectors._jdf.queryExecution().executedPlan().toString())
+
+    monkeypatch.setattr(CrossValidation, "fit", stop)
+    data = read_movie_data(narrow, data_dir)
+    folds = data.movies.selectExpr("movie_id", "0 AS fold_no")
+    with pytest.raises(StepReached, match="Union") as reached:
+        compare_variants(data, folds, [FeatureOptions(), FeatureOptions(binned=True)])
+    assert "Join" not in str(reached.value)
+
+
 def test_a_tree_level_is_searched_in_small_tasks(shuffle_width, larger_data_dir):
     job = training.tree_fit_exact
     assert shuffle_width(job, larger_data_dir, r"node#\d+L, feature#\d+L") > WIDTH
