@@ -114,6 +114,7 @@ def test_year_end_totals_are_not_summed_a_second_time(narrow, data_dir):
         training.yearly_backtest,
         experiments.feature_variant_comparison,
         experiments.kept_tags_sweep,
+        experiments.depth_leaf_sweep,
     ],
 )
 def test_daily_sums_widen_with_the_logs(shuffle_width, data_dir, larger_data_dir, job):
