@@ -10,7 +10,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cinegrove.session import checkpoint, parallelism
+from cinegrove.session import checkpoint, task_count
 
 SLICE = "slice_no"
 
@@ -22,13 +22,13 @@ def range_slices(rows: DataFrame, order: Order) -> DataFrame:
 
     The boundaries come from a sample, so the result is checkpointed to keep them fixed.
     """
-    ranged = rows.repartitionByRange(parallelism(rows.sparkSession), *order)
+    ranged = rows.repartitionByRange(task_count(rows), *order)
     return checkpoint(ranged.withColumn(SLICE, F.spark_partition_id()))
 
 
 def hash_slices(rows: DataFrame, hashed: str) -> DataFrame:
     """Add ``slice_no`` for the order of a 64-bit hash, whose leading bits slice it evenly."""
-    bits = parallelism(rows.sparkSession).bit_length() + 1
+    bits = task_count(rows).bit_length() + 1
     return rows.withColumn(SLICE, F.shiftright(hashed, 64 - bits))
 
 

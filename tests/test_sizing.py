@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from cinegrove.operators import activity
+from cinegrove.operators import activity, ranking
 from cinegrove.operators.validation import CrossValidation
 from cinegrove.options import FeatureOptions, TreeOptions
 from cinegrove.plans.sweeps import compare_variants
@@ -108,6 +108,12 @@ def test_year_end_totals_are_not_summed_a_second_time(narrow, data_dir):
     assert totals.count() == 2 * yearly.count()
 
 
+def test_more_rows_are_cut_into_more_slices(narrow):
+    rows = narrow.range(100_000).withColumn("lot", F.xxhash64("id"))
+    for sliced in (ranking.hash_slices(rows, "lot"), ranking.range_slices(rows, ["lot"])):
+        assert sliced.select(ranking.SLICE).distinct().count() > 90
+
+
 @pytest.mark.parametrize(
     "job",
     [
@@ -115,6 +121,7 @@ def test_year_end_totals_are_not_summed_a_second_time(narrow, data_dir):
         experiments.feature_variant_comparison,
         experiments.kept_tags_sweep,
         experiments.depth_leaf_sweep,
+        experiments.experiment_default,
     ],
 )
 def test_daily_sums_widen_with_the_logs(shuffle_width, data_dir, larger_data_dir, job):
