@@ -122,6 +122,7 @@ def test_more_rows_are_cut_into_more_slices(narrow):
         experiments.kept_tags_sweep,
         experiments.depth_leaf_sweep,
         experiments.experiment_default,
+        experiments.experiment_resume,
     ],
 )
 def test_daily_sums_widen_with_the_logs(shuffle_width, data_dir, larger_data_dir, job):
