@@ -123,6 +123,7 @@ def test_more_rows_are_cut_into_more_slices(narrow):
         experiments.depth_leaf_sweep,
         experiments.experiment_default,
         experiments.experiment_resume,
+        experiments.experiments_to_reports,
     ],
 )
 def test_daily_sums_widen_with_the_logs(shuffle_width, data_dir, larger_data_dir, job):
