@@ -124,6 +124,7 @@ def test_more_rows_are_cut_into_more_slices(narrow):
         experiments.experiment_default,
         experiments.experiment_resume,
         experiments.experiments_to_reports,
+        experiments.feature_importance_across_folds,
     ],
 )
 def test_daily_sums_widen_with_the_logs(shuffle_width, data_dir, larger_data_dir, job):
