@@ -126,6 +126,7 @@ def test_more_rows_are_cut_into_more_slices(narrow):
         experiments.experiments_to_reports,
         experiments.feature_importance_across_folds,
         features.feature_matrix,
+        features.feature_table_binned,
     ],
 )
 def test_daily_sums_widen_with_the_logs(shuffle_width, data_dir, larger_data_dir, job):
