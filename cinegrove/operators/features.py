@@ -128,7 +128,7 @@ def unrated_activity(data: MovieData) -> DataFrame:
     """Join the catalog movies without any ratings row to their activity, which is all tags."""
     unrated = data.movies.join(data.ratings.select("movie_id").distinct(), "movie_id", "left_anti")
     no_ratings = data.ratings.where(F.lit(False))
-    return unrated.join(event_totals(no_ratings, data.tags), "movie_id", "left")
+    return unrated.join(checkpoint(event_totals(no_ratings, data.tags)), "movie_id", "left")
 
 
 def _tag_tallies(data: MovieData, options: FeatureOptions) -> DataFrame:

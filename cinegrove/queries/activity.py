@@ -17,13 +17,13 @@ def _dated_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each movie's rating and tag events on every UTC day that has any."""
     daily = activity.daily_totals(_dated_events(spark, data_dir))
-    return activity.daily_counts(daily).select("movie_id", "day_key", "interact_count")
+    return checkpoint(activity.daily_counts(daily).select("movie_id", "day_key", "interact_count"))
 
 
 def interaction_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each movie's events in total, and their maximum, mean and variance per active day."""
     daily = activity.daily_totals(_dated_events(spark, data_dir))
-    return activity.movie_totals(daily).select("movie_id", *activity.STATISTICS)
+    return checkpoint(activity.movie_totals(daily).select("movie_id", *activity.STATISTICS))
 
 
 def interaction_quantile_bins(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,7 +38,7 @@ def interaction_quantile_bins(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def interaction_uniform_bins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put each of the three daily statistics into three bins of equal width."""
-    statistics = checkpoint(interaction_stats(spark, data_dir))
+    statistics = interaction_stats(spark, data_dir)
     names = {f"{kind}_day_interacts": f"{kind}_bin" for kind in ("max", "mean", "var")}
     fitted = fit_uniform_bins(statistics, list(names))
     numbers = (bins.number(F.col(name)).alias(names[name]) for name, bins in fitted.items())

@@ -10,7 +10,8 @@ from cinegrove.operators import activity, ranking
 from cinegrove.operators.validation import CrossValidation
 from cinegrove.options import FeatureOptions, TreeOptions
 from cinegrove.plans.sweeps import compare_variants
-from cinegrove.queries import experiments, features, training
+from cinegrove.queries import activity as activity_jobs
+from cinegrove.queries import experiments, features, saved_trees, training
 from cinegrove.session import checkpoint, spread
 from cinegrove.sources.tables import read_movie_data, read_table
 
@@ -127,6 +128,10 @@ def test_more_rows_are_cut_into_more_slices(narrow):
         experiments.feature_importance_across_folds,
         features.feature_matrix,
         features.feature_table_binned,
+        features.feature_table_default,
+        activity_jobs.daily_interactions,
+        activity_jobs.interaction_stats,
+        saved_trees.unrated_movie_predictions,
     ],
 )
 def test_daily_sums_widen_with_the_logs(shuffle_width, data_dir, larger_data_dir, job):
