@@ -11,6 +11,7 @@ from cinegrove.operators.forest import Forest
 from cinegrove.operators.metrics import CELLS, SCORES, confusion_counts, with_scores
 from cinegrove.operators.ranking import mark_best
 from cinegrove.operators.vectors import labelled_vectors, unlabelled_vectors
+from cinegrove.session import checkpoint
 from cinegrove.sources.store import Store, Table
 from cinegrove.sources.tables import read_movie_data, read_table
 
@@ -40,7 +41,8 @@ def saved_tree_predictions(
 
 def saved_tree_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test the stored trees against today's labels, and mark each model's best."""
-    counts = confusion_counts(_labelled_predictions(spark, data_dir), ["tree_id"], "label")
+    predictions = _labelled_predictions(spark, data_dir)
+    counts = checkpoint(confusion_counts(predictions, ["tree_id"], "label"))
     scores = with_scores(_trees(spark, data_dir).join(counts, "tree_id", "left").fillna(0))
     columns = ["tree_id", "model_name", "fold_no", *CELLS, *SCORES]
     return mark_best(scores.select(*columns), [F.desc("accuracy"), "fold_no"], ["model_name"])
