@@ -18,7 +18,7 @@ from cinegrove.functions.trees import (
     node_rows,
 )
 from cinegrove.operators.lookup import Lookup
-from cinegrove.session import spread
+from cinegrove.session import checkpoint, spread
 
 MIN_DECREASE = 1e-9
 
@@ -112,7 +112,8 @@ def with_visits(nodes: DataFrame, predictions: DataFrame) -> DataFrame:
     lengths = F.sequence(F.lit(1), F.length("node_path"))
     passed = F.explode(F.transform(lengths, lambda length: F.left("node_path", length)))
     visits = (
-        at_leaves.join(nodes, ["tree_id", "node_no"])
+        checkpoint(at_leaves)
+        .join(nodes, ["tree_id", "node_no"])
         .select("tree_id", "rows", "good", passed.alias("node_path"))
         .groupBy("tree_id", "node_path")
         .agg(F.sum("rows").alias("current_rows"), F.sum("good").alias("current_good"))

@@ -133,6 +133,7 @@ def test_more_rows_are_cut_into_more_slices(narrow):
         activity_jobs.interaction_stats,
         saved_trees.unrated_movie_predictions,
         saved_trees.saved_tree_evaluation,
+        saved_trees.saved_tree_nodes,
     ],
 )
 def test_daily_sums_widen_with_the_logs(shuffle_width, data_dir, larger_data_dir, job):
@@ -171,6 +172,11 @@ def test_confusion_counts_are_computed_in_small_tasks(shuffle_width, larger_data
     assert shuffle_width(job, larger_data_dir, r"tree_id#\d+L") > WIDTH
 
 
+def test_node_visits_are_counted_in_small_tasks(shuffle_width, larger_data_dir):
+    job = saved_trees.saved_tree_nodes
+    assert shuffle_width(job, larger_data_dir, r"tree_id#\d+L, leaf_no#\d+") > WIDTH
+
+
 def test_a_tree_level_is_searched_in_small_tasks(shuffle_width, larger_data_dir):
     job = training.tree_fit_exact
     assert shuffle_width(job, larger_data_dir, r"node#\d+L, feature#\d+L") > WIDTH
