@@ -136,6 +136,7 @@ def test_more_rows_are_cut_into_more_slices(narrow):
         saved_trees.saved_tree_nodes,
         training.tree_fit_exact,
         training.approx_best_splits,
+        training.tree_fit_wide_tags,
     ],
 )
 def test_daily_sums_widen_with_the_logs(shuffle_width, data_dir, larger_data_dir, job):
