@@ -138,6 +138,7 @@ def test_more_rows_are_cut_into_more_slices(narrow):
         training.approx_best_splits,
         training.tree_fit_wide_tags,
         experiments.experiment_on_saved_splits,
+        experiments.holdout_predictions,
     ],
 )
 def test_daily_sums_widen_with_the_logs(shuffle_width, data_dir, larger_data_dir, job):
