@@ -140,6 +140,7 @@ def test_more_rows_are_cut_into_more_slices(narrow):
         experiments.experiment_on_saved_splits,
         experiments.holdout_predictions,
         training.best_split_per_feature,
+        experiments.cross_validation_scores,
     ],
 )
 def test_daily_sums_widen_with_the_logs(shuffle_width, data_dir, larger_data_dir, job):
