@@ -38,7 +38,8 @@ def best_split_of_each_feature(
     nodes = Nodes.of(vectors.sparkSession, [root])
     entries = vectors.select("node", "label", F.explode("features").alias("feature", "value"))
     cells = _coarse_cells(entries, nodes, tolerance) if tolerance else value_cells(entries)
-    return best_cuts(contending_cuts(cells, nodes), "node", "feature").drop("node")
+    # Left to the caller's action, any number of cells would be ordered in a fixed number of tasks.
+    return checkpoint(best_cuts(contending_cuts(cells, nodes), "node", "feature").drop("node"))
 
 
 def _grid_position(value: Column) -> dict[str, Column]:

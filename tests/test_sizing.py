@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from cinegrove.operators import activity, ranking
+from cinegrove.operators import activity, ranking, split_search
 from cinegrove.operators.validation import CrossValidation
 from cinegrove.options import FeatureOptions, TreeOptions
 from cinegrove.plans.sweeps import compare_variants
@@ -187,3 +187,8 @@ def test_node_visits_are_counted_in_small_tasks(shuffle_width, larger_data_dir):
 def test_a_tree_level_is_searched_in_small_tasks(shuffle_width, larger_data_dir):
     job = training.tree_fit_exact
     assert shuffle_width(job, larger_data_dir, r"node#\d+L, feature#\d+L") > WIDTH
+
+
+def test_refined_grid_cells_are_counted_in_small_tasks(shuffle_width, larger_data_dir):
+    cells = r"node#\d+L, feature#\d+, is_positive#\d+, step#\d+L, \w+#\d+"
+    assert shuffle_width(training.approx_best_splits, larger_data_dir, cells) > WIDTH
