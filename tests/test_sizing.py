@@ -192,3 +192,9 @@ def test_a_tree_level_is_searched_in_small_tasks(shuffle_width, larger_data_dir)
 def test_refined_grid_cells_are_counted_in_small_tasks(shuffle_width, larger_data_dir):
     cells = r"node#\d+L, feature#\d+, is_positive#\d+, step#\d+L, \w+#\d+"
     assert shuffle_width(training.approx_best_splits, larger_data_dir, cells) > WIDTH
+
+
+def test_a_sliced_feature_is_scored_in_small_tasks(shuffle_width, larger_data_dir, monkeypatch):
+    monkeypatch.setattr(split_search, "ROWS_PER_WINDOW", 100)
+    slices = r"node#\d+L, feature#\d+, slice_no#\d+"
+    assert shuffle_width(training.best_split_per_feature, larger_data_dir, slices) > WIDTH
