@@ -29,6 +29,8 @@ _AMOUNTS = (
     "day_squares",
     "total_interacts",
 )
+# In paired totals, the prefix of the sums that count every tag.
+_ALL_TAGS = "all_tags_"
 
 
 def rating_tallies(ratings: DataFrame) -> DataFrame:
@@ -82,14 +84,45 @@ def daily_counts(daily: DataFrame) -> DataFrame:
     )
 
 
-def movie_totals(daily: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def movie_totals(
+    daily: DataFrame, by: Sequence[str] = (), also: Sequence[Column] = ()
+) -> DataFrame:
     """Sum daily totals per movie, and add ``active_days`` and the four activity ``STATISTICS``.
 
     The statistics describe the events per active day, and are 0 where they are undefined. The
     sample variance comes from sums of whole numbers rather than from ``var_samp``, so it does not
     depend on the order of the rows: equal movies get equal values, and trees can be reproduced.
+    Further aggregates in ``also`` share the shuffle.
     """
-    return _with_statistics(_summed(_day_effects(daily, earlier=F.lit(0)), by))
+    return _with_statistics(_summed(_day_effects(daily, earlier=F.lit(0)), by, also))
+
+
+def paired_totals(ratings: DataFrame, kept_tags: DataFrame, other_tags: DataFrame) -> DataFrame:
+    """Sum tallies per movie once, for both ``with_kept_tags`` and ``with_all_tags``."""
+    daily = daily_totals(ratings, kept_tags, other_tags.withColumnRenamed("tag_rows", "other_rows"))
+    tag_rows = F.col("tag_rows") + F.col("other_rows")
+    events = _events() + F.when(F.col("day").isNotNull(), F.col("other_rows")).otherwise(0)
+    sums = {
+        "tag_rows": total(tag_rows),
+        "active_days": F.count_if(events > 0),
+        "day_squares": total(events.cast("double") * events),
+        "total_interacts": total(events),
+        "max_day_interacts": F.max(events),
+    }
+    return movie_totals(daily, also=[value.alias(_ALL_TAGS + name) for name, value in sums.items()])
+
+
+def with_kept_tags(paired: DataFrame) -> DataFrame:
+    """Take from ``paired_totals`` the movie totals of the ratings and the kept tags."""
+    names = [name for name in paired.columns if name.startswith(_ALL_TAGS)]
+    return paired.drop(*names).where(F.col("rating_rows") + F.col("tag_rows") > 0)
+
+
+def with_all_tags(paired: DataFrame) -> DataFrame:
+    """Take from ``paired_totals`` the movie totals of all events."""
+    names = [name for name in paired.columns if name.startswith(_ALL_TAGS)]
+    sums = paired.withColumns({name.removeprefix(_ALL_TAGS): F.col(name) for name in names})
+    return _with_statistics(sums.drop(*names))
 
 
 def advance_totals(totals: DataFrame, daily: DataFrame, added: DataFrame) -> DataFrame:
@@ -137,10 +170,11 @@ def _day_effects(daily: DataFrame, earlier: Column) -> DataFrame:
     )
 
 
-def _summed(effects: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def _summed(effects: DataFrame, by: Sequence[str] = (), also: Sequence[Column] = ()) -> DataFrame:
     return effects.groupBy("movie_id", *by).agg(
         *(total(name).alias(name) for name in _AMOUNTS),
         F.max("max_day_interacts").alias("max_day_interacts"),
+        *also,
     )
 
 

@@ -5,7 +5,7 @@ set aside.
 """
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,17 +16,21 @@ from cinegrove.operators.activity import (
     daily_totals,
     event_totals,
     movie_totals,
+    paired_totals,
     rating_tallies,
     tag_tallies,
+    with_all_tags,
+    with_kept_tags,
 )
 from cinegrove.operators.binning import Bins, fit_quantile_bins, fit_uniform_bins
 from cinegrove.operators.labels import label_movies
 from cinegrove.operators.lookup import Lookup
-from cinegrove.operators.tags import keep_most_used, only_kept, summed_tallies
+from cinegrove.operators.tags import keep_most_used, not_kept, only_kept, summed_tallies
 from cinegrove.operators.terms import hashed_tag_values, tag_term_counts
 from cinegrove.operators.vectors import HASH_PREFIX, TAG_PREFIX
 from cinegrove.options import FeatureOptions
 from cinegrove.session import checkpoint
+from cinegrove.sizing import smaller_tasks
 from cinegrove.sources.tables import MovieData
 
 
@@ -49,6 +53,40 @@ class FittedFeatures:
         return bin_activity(rows, self.bins) if self.bins else rows
 
 
+@dataclass(frozen=True)
+class LogSums:
+    """What a feature table takes from the logs: stored movie totals, and any tag features."""
+
+    totals: DataFrame
+    kept: Lookup | None = None
+    tag_block: DataFrame | None = None
+
+
+class SharedSums:
+    """Sums the logs once for two feature tables of the same data: ``tagged``, and one without tags.
+
+    Nothing is computed until one of the tables is built.
+    """
+
+    def __init__(self, tagged: FeatureOptions) -> None:
+        if not tagged.with_tags:
+            raise ValueError("one of the two tables must have tag features")
+        self._tagged = tagged
+        self._sums: LogSums | None = None
+
+    def of(self, data: MovieData, options: FeatureOptions) -> LogSums:
+        """Return the sums for either table."""
+        if options.with_tags and options != self._tagged:
+            raise ValueError(f"these sums hold only the tags of {self._tagged}")
+        if self._sums is None:
+            # Paired sums take about a quarter more memory per group, so a task gets fewer groups.
+            with smaller_tasks(data.ratings.sparkSession, 4 / 5):
+                self._sums = _sum_logs(data, self._tagged, paired=True)
+        if options.with_tags:
+            return replace(self._sums, totals=with_kept_tags(self._sums.totals))
+        return LogSums(with_all_tags(self._sums.totals))
+
+
 def feature_rows(
     movies: DataFrame,
     totals: DataFrame,
@@ -107,21 +145,22 @@ def bin_activity(totals: DataFrame, fitted: Mapping[str, Bins]) -> DataFrame:
     return totals.withColumns(numbers).drop("mean_day_interacts", "var_day_interacts")
 
 
-def fit_features(data: MovieData, options: FeatureOptions) -> tuple[FittedFeatures, DataFrame]:
+def fit_features(
+    data: MovieData, options: FeatureOptions, shared: SharedSums | None = None
+) -> tuple[FittedFeatures, DataFrame]:
     """Build the feature table from one scan of each log, and return what was fitted with it."""
-    tags = _tag_tallies(data, options)
-    kept = keep_most_used(tags, options.top_tags) if options.with_tags else None
-    totals, tag_block = _totals_and_tags(data, tags, kept, options)
-    # The threshold, the bins and the rows themselves all read the totals.
-    totals = checkpoint(totals)
-    bins = fit_activity_bins(totals) if options.binned else {}
-    table = feature_rows(data.movies, bin_activity(totals, bins) if bins else totals, tag_block)
-    return FittedFeatures(options, kept, bins), table
+    sums = shared.of(data, options) if shared else _sum_logs(data, options)
+    bins = fit_activity_bins(sums.totals) if options.binned else {}
+    totals = bin_activity(sums.totals, bins) if bins else sums.totals
+    table = feature_rows(data.movies, totals, sums.tag_block)
+    return FittedFeatures(options, sums.kept, bins), table
 
 
-def build_feature_table(data: MovieData, options: FeatureOptions = FeatureOptions()) -> DataFrame:
+def build_feature_table(
+    data: MovieData, options: FeatureOptions = FeatureOptions(), shared: SharedSums | None = None
+) -> DataFrame:
     """Build the feature table."""
-    return fit_features(data, options)[1]
+    return fit_features(data, options, shared)[1]
 
 
 def unrated_activity(data: MovieData) -> DataFrame:
@@ -136,10 +175,24 @@ def _tag_tallies(data: MovieData, options: FeatureOptions) -> DataFrame:
     return summed_tallies(tallies) if options.with_tags else tallies
 
 
+def _sum_logs(data: MovieData, options: FeatureOptions, paired: bool = False) -> LogSums:
+    tags = _tag_tallies(data, options)
+    kept = keep_most_used(tags, options.top_tags) if options.with_tags else None
+    totals, tag_block = _totals_and_tags(data, tags, kept, options, paired)
+    # The threshold, the bins and the rows themselves all read the totals.
+    return LogSums(checkpoint(totals), kept, tag_block)
+
+
 def _totals_and_tags(
-    data: MovieData, tags: DataFrame, kept: Lookup | None, options: FeatureOptions
+    data: MovieData,
+    tags: DataFrame,
+    kept: Lookup | None,
+    options: FeatureOptions,
+    paired: bool = False,
 ) -> tuple[DataFrame, DataFrame | None]:
-    tag_block = None
+    ratings, counted, tag_block = rating_tallies(data.ratings), tags, None
     if kept is not None:
-        tags, tag_block = only_kept(tags, kept), tag_features(tags, kept, options)
-    return movie_totals(daily_totals(rating_tallies(data.ratings), tags)), tag_block
+        counted, tag_block = only_kept(tags, kept), tag_features(tags, kept, options)
+        if paired:
+            return paired_totals(ratings, counted, not_kept(tags, kept)), tag_block
+    return movie_totals(daily_totals(ratings, counted)), tag_block

@@ -50,7 +50,7 @@ class Lookup:
         return Lookup(self.table.where(condition), self.is_small)
 
     def join(self, rows: DataFrame, *keys: str, how: str = "inner") -> DataFrame:
-        """Join ``rows``, on the left, to this table: ``inner``, ``left`` or ``left_semi``."""
+        """Join ``rows``, on the left, to this table: an inner, left, semi or anti join."""
         if self.is_small:
             return rows.join(F.broadcast(self.table), list(keys), how)
         salts = _salt_count(rows, keys)

@@ -56,6 +56,11 @@ def only_kept(rows: DataFrame, kept: Lookup) -> DataFrame:
     return kept.select("tag").join(rows, "tag", how="left_semi").select(*rows.columns)
 
 
+def not_kept(rows: DataFrame, kept: Lookup) -> DataFrame:
+    """Keep the rows that ``only_kept`` drops."""
+    return kept.select("tag").join(rows, "tag", how="left_anti").select(*rows.columns)
+
+
 def cumulative_share(counts: DataFrame) -> DataFrame:
     """Rank all tags, with their running events and those as a percentage of all tag rows."""
     amounts = {"tags": F.lit(1), "events": F.col("tag_events"), "rows": F.col("tag_rows")}

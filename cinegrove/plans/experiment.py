@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinegrove.functions.trees import graphviz_source
+from cinegrove.operators.features import SharedSums
 from cinegrove.operators.reports import best_fold_metrics, box_statistics, round_report
 from cinegrove.operators.sampling import draw_splits
 from cinegrove.operators.validation import CrossValidation, with_folds
@@ -135,12 +136,13 @@ def repeat_on_splits(
     splits: DataFrame,
     features: FeatureOptions = FeatureOptions(),
     tree: TreeOptions = TreeOptions(),
+    shared: SharedSums | None = None,
 ) -> DataFrame:
     """Run, log and report an experiment on given splits, and return the scores of every fold.
 
     Only the best fold of a round is reported with its holdout scores.
     """
-    validation = validate_on_splits(stored_features(store, source, features), splits, tree)
+    validation = validate_on_splits(stored_features(store, source, features, shared), splits, tree)
     scores = validation.fold_scores()
     runs = len(validation.forest.tree_ids) // validation.folds
     options = _saved_options(store, source, ExperimentOptions(features, tree))

@@ -6,7 +6,7 @@ from dataclasses import asdict
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cinegrove.operators.features import build_feature_table
+from cinegrove.operators.features import SharedSums, build_feature_table
 from cinegrove.operators.lookup import Lookup
 from cinegrove.operators.vectors import feature_index, numbered_vectors
 from cinegrove.options import FeatureOptions
@@ -20,12 +20,17 @@ FEATURE_VECTORS = Table("feature_vectors")
 
 
 def stored_features(
-    store: Store, source: Source, options: FeatureOptions = FeatureOptions()
+    store: Store,
+    source: Source,
+    options: FeatureOptions = FeatureOptions(),
+    shared: SharedSums | None = None,
 ) -> DataFrame:
     """Return the feature table, rebuilding it only if the source files or options have changed."""
     sources = f"{source.dialect}:{fingerprint(store.spark, source.paths)}"
     recipe = {"sources": sources, **asdict(options)}
-    return store.build_once(FEATURES, recipe, lambda: build_feature_table(source.load(), options))
+    return store.build_once(
+        FEATURES, recipe, lambda: build_feature_table(source.load(), options, shared)
+    )
 
 
 def stored_matrix(store: Store, features: DataFrame) -> DataFrame:

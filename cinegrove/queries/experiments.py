@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinegrove.operators.features import build_feature_table
+from cinegrove.operators.features import SharedSums, build_feature_table
 from cinegrove.operators.metrics import CELLS, SCORES
 from cinegrove.operators.ranking import mark_best
 from cinegrove.operators.reports import experiment_overview
@@ -118,8 +118,10 @@ def experiments_to_reports(
     """Run experiments without and with tags, and compare them by what their folders hold."""
     root, source = output_dir or fresh_folder(spark), table_source(spark, data_dir)
     splits = read_table(spark, data_dir, "saved_splits")
+    shared = SharedSums(FeatureOptions("counted"))
     for mode in ("none", "counted"):
-        repeat_on_splits(Store(spark, f"{root}/tags_{mode}"), source, splits, FeatureOptions(mode))
+        store = Store(spark, f"{root}/tags_{mode}")
+        repeat_on_splits(store, source, splits, FeatureOptions(mode), shared=shared)
     logs = checkpoint(with_rounds(with_options(read_result_folders(spark, root))))
     return experiment_overview(logs).select(
         *("tag_mode", "top_n", "max_depth", "min_leaf"),

@@ -56,6 +56,29 @@ def bounded_tasks(rows: DataFrame) -> Iterator[None]:
                 spark.conf.set(name, value)
 
 
+@contextmanager
+def smaller_tasks(spark: SparkSession, share: float) -> Iterator[None]:
+    """Let the block's tasks read only a share of the usual bytes, to make room for wider sums."""
+    scan = int(share * min(SCAN_BYTES, _byte_setting(spark, _SCAN_SIZE)))
+    shuffle = int(share * min(SHUFFLE_BYTES, _byte_setting(spark, _SHUFFLE_SIZE)))
+    with changed_setting(spark, _SCAN_SIZE, scan), changed_setting(spark, _SHUFFLE_SIZE, shuffle):
+        yield
+
+
+@contextmanager
+def changed_setting(spark: SparkSession, name: str, value: int | bool) -> Iterator[None]:
+    """Change one of the session's settings until the block ends."""
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)
+
+
 def _byte_setting(spark: SparkSession, name: str) -> int:
     utilities = spark._jvm.org.apache.spark.network.util.JavaUtils
     return utilities.byteStringAsBytes(spark.conf.get(name))
