@@ -18,7 +18,10 @@ from cinegrove.operators.labels import EXACT_TYPE, average_means, mean_tallies,
 from cinegrove.session import checkpoint, local_table
 from cinegrove.sources.store import Draft, Table, Transform, newest, summed
 
-DAILY_TOTALS = Table("daily_totals", summed("movie_id", "day"), sorted_by=("day", "movie_id"))
+# A movie's days share a file, so they are summed to one row in the task that reads them.
+DAILY_TOTALS = Table(
+    "daily_totals", summed("movie_id", "day"), sorted_by=("day", "movie_id"), hashed_by="movie_id"
+)
 MOVIE_TOTALS = Table("movie_totals", newest("movie_id"), sorted_by=("movie_id",))
 MEANS = Table("means", newest("movie_id"), sorted_by=("mean",))
 

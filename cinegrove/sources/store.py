@@ -65,13 +65,21 @@ class Table:
     """A stored table. Only one with a ``merge`` rule takes upserts.
 
     Parts that are ``sorted_by`` some columns have small pages, so that a filter on those columns
-    skips all but a few by Parquet's statistics and page index.
+    skips all but a few by Parquet's statistics and page index. Each file holds a range of that
+    order, which costs a sample and a shuffle of the rows. Two layouts are cheaper to write:
+
+    - With ``hashed_by``, each value of that column goes to one file. It takes no sample, and a
+      filter on the column skips the other files by their Bloom filters.
+    - New rows of a ``seldom_searched`` table are sorted where they lie, without a shuffle. Until
+      they are compacted, a filter reads a page or more of each of their files.
     """
 
     name: str
     merge: Transform | None = None
     format: str = "parquet"
     sorted_by: tuple[str, ...] = ()
+    hashed_by: str | None = None
+    seldom_searched: bool = False
 
 
 class Snapshot:
@@ -193,9 +201,11 @@ class Draft(Snapshot):
     def _write(self, table: Table, rows: DataFrame, tier: int) -> dict:
         path, writer = self._new_path(table.name), rows.write
         if table.sorted_by:
-            ranged = rows.repartitionByRange(*table.sorted_by)
-            ordered = ranged.sortWithinPartitions(*table.sorted_by)
+            ordered = _dealt_to_files(table, rows, tier).sortWithinPartitions(*table.sorted_by)
             writer = ordered.write.option("parquet.page.row.count.limit", SORTED_PAGE_ROWS)
+            if table.hashed_by:
+                writer = writer.option(f"parquet.bloom.filter.enabled#{table.hashed_by}", True)
+                writer = writer.option("parquet.bloom.filter.adaptive.enabled", True)
         with bounded_tasks(rows):
             writer.format(table.format).save(self._folder / path)
         self.written.add(path)
@@ -272,6 +282,14 @@ class Store:
                 del self._superseded_at[path]
 
 
+def _dealt_to_files(table: Table, rows: DataFrame, tier: int) -> DataFrame:
+    if table.hashed_by:
+        return rows.repartition(table.hashed_by)
+    if table.seldom_searched and tier == 0:
+        return rows
+    return rows.repartitionByRange(*table.sorted_by)
+
+
 def _mark_name(version: int) -> str:
     return f"{MARKS}/{version:08d}.json"
 

@@ -15,11 +15,14 @@ from cinegrove.options import FeatureOptions
 from cinegrove.plans.feature_store import FEATURES
 from cinegrove.plans.refresh import add_events, keys_of, recount_events, refresh_labelled
 from cinegrove.session import checkpoint
+from cinegrove.sizing import smaller_tasks
 from cinegrove.sources.store import Draft, Table, Transform, summed
 from cinegrove.streaming.job import StreamJob
 
 # Any tag may rise to the top, so the days of all are stored. They are read only when one does.
-TAG_DAYS = Table("tag_days", summed("movie_id", "day", "tag"), sorted_by=("tag",))
+TAG_DAYS = Table(
+    "tag_days", summed("movie_id", "day", "tag"), sorted_by=("tag",), seldom_searched=True
+)
 TAG_COUNTS = Table("tag_counts", summed("tag"), sorted_by=("tag",))
 KEPT_TAGS = Table("kept_tags")
 KEPT_USES = Table("kept_uses", summed("movie_id", "tag"), sorted_by=("movie_id",))
@@ -44,8 +47,9 @@ class TagFeatureStream(StreamJob):
             raise ValueError("this stream keeps tag features, and no bins")
 
         def update(draft: Draft, batch: DataFrame) -> None:
-            tallies = checkpoint(TAG_DAYS.merge(batch))
-            new_tags = tallies.dropna(subset="tag").select("movie_id", "day", "tag", "tag_rows")
+            # Reading the batch again for its ratings costs less than shuffling and storing them.
+            tagged = batch.dropna(subset="tag").select("movie_id", "day", "tag", "tag_rows")
+            new_tags = checkpoint(TAG_DAYS.merge(tagged))
             kept = _new_top(draft, new_tags, options.top_tags)
             shifted = _shifted_history(draft, kept)
             counted = union_all([only_kept(new_tags, kept), *shifted]).dropna(subset="movie_id")
@@ -58,8 +62,10 @@ class TagFeatureStream(StreamJob):
                 tag_block = tag_features(uses, kept, options)
                 return feature_rows(stale(movies), totals, tag_block, threshold)
 
-            events = union_all([tallies.where(F.isnull("tag")), counted])
-            totals = recount_events(draft, events) if shifted else add_events(draft, events)
+            events = union_all([batch.where(F.isnull("tag")), counted])
+            # In order of arrival these rows compress well, so the usual bytes would be more days.
+            with smaller_tasks(events.sparkSession, 3 / 4):
+                totals = recount_events(draft, events) if shifted else add_events(draft, events)
             refresh_labelled(draft, FEATURES, totals, build)
 
         return self._start(event_tallies(ratings, tags), update, **asdict(options))

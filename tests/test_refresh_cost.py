@@ -6,9 +6,11 @@ from contextlib import contextmanager
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from cinegrove.plans import refresh
 from cinegrove.queries import features, features_sql, streams, streams_sql
+from cinegrove.sources.store import SORTED_PAGE_ROWS, Store
 from tests.compare import assert_same_rows, run_sql
 from tests.folders import write_tables
 
@@ -90,6 +92,18 @@ def test_one_late_event_reads_little(spark, data_folder, tmp_path, job, sql, row
         assert_same_rows(table.where(near), expected)
 
 
+def test_a_movies_days_share_a_file_and_the_other_files_are_skipped(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    days = session.range(200_000).selectExpr("id % 2000 AS movie_id", "id DIV 2000 AS day", "id")
+    stored = Store(session, str(tmp_path / "output")).publish(refresh.DAILY_TOTALS, days)
+    assert len(stored.inputFiles()) > 4
+    assert stored.select("movie_id", F.input_file_name()).distinct().count() == 2000
+    with rows_scanned(spark, tmp_path) as counts:
+        assert stored.where("movie_id = 777 AND day = 50").collect() == [(777, 50, 100_777)]
+    assert 0 < sum(counts) <= SORTED_PAGE_ROWS
+
+
 def test_a_batch_with_too_many_keys_to_list_gives_the_same_rows(spark, data_dir, monkeypatch):
     monkeypatch.setattr(refresh, "MAX_LISTED_KEYS", 2)
     expected = run_sql(features_sql.FEATURE_TABLE_INCREMENTAL, data_dir)

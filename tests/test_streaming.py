@@ -113,6 +113,14 @@ def test_a_rising_tag_brings_its_past_and_a_falling_one_leaves_no_trace(spark, t
     assert names[1] - names[0] == {(3, "rising"), (4, "rising")}
 
 
+def test_odd_events_that_arrive_again_count_again_in_the_tag_features(spark, tmp_path):
+    repeats = {name: list(awkward.TABLES[name]) * 2 for name in EVENTS}
+    for tables in (awkward.TABLES, repeats):
+        folder = write_tables(tmp_path / "data", tables)
+        values = streams.stream_tag_features(spark, folder, str(tmp_path / "output"))
+        assert_same_rows(values, run_sql(streams_sql.STREAM_TAG_FEATURES, folder))
+
+
 def test_a_running_stream_publishes_as_files_arrive(spark, awkward_dir, tmp_path):
     folder = write_tables(tmp_path / "data", dict.fromkeys(EVENTS, ()))
     job = DailyActivityStream(spark, str(tmp_path / "output"), every="100 milliseconds")
