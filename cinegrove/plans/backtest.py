yearly_backtest: deal the days by movie once and keep those partitions

Symptom: yearly_backtest shuffled 260 MB for 0.09 GB of input.
Evidence: After the daily sums, the rows moved four more times: by movie and year (62 MB), for the first rated year (33 MB), for the running totals (27 MB) and for the catalog join (30 MB). Its checkpoints forgot their partitioning.
Fix: The daily sums are dealt by movie once, and both checkpoints keep that partitioning for the yearly sums, windows and joins. A hot movie brings only one row per day.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1364 -> 1305 s, shuffle 3.26 -> 2.27 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.53 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 185 -> 152 MB; at 6 GB of input CPU 5580 -> 5351 s, shuffle 18.18 -> 12.29 GB, spill 0.00 -> 0.00 GB, read 3.16 -> 3.16 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 286 -> 185 MB; with hot keys, at 1 GB of input CPU 1263 -> 1158 s, shuffle 2.88 -> 1.97 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.51 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 168 -> 152 MB.

@@ -2,6 +2,9 @@
 
 The logs are read once and summed per movie and year. Running totals then give every year-end
 snapshot, each with its own threshold and labels, and the trees of all years grow together.
+
+The daily sums are dealt by movie once, and all steps up to the labelled vectors stay in those
+partitions. Even a hot movie brings only one row per day to its task.
 """
 
 from collections.abc import Sequence
@@ -24,7 +27,7 @@ from cinegrove.operators.training import grow_trees, prepare_examples
 from cinegrove.operators.validation import THRESHOLD_SLACK
 from cinegrove.operators.vectors import feature_vector
 from cinegrove.options import TreeOptions
-from cinegrove.session import checkpoint
+from cinegrove.session import partitioned_checkpoint, spread
 from cinegrove.sizing import bounded_tasks
 from cinegrove.sources.tables import MovieData
 
@@ -35,18 +38,17 @@ def backtest_by_year(data: MovieData, options: TreeOptions = TreeOptions()) -> D
     Events without a time count nowhere, and no event affects the row of an earlier year.
     """
     daily = daily_totals(dated_tallies(data.ratings, data.tags))
-    yearly = movie_totals(daily.withColumn("year", F.year(day_date(F.col("day")))), by=["year"])
-    debut = F.min(F.when(F.col("rating_rows") > 0, F.col("year")))
-    yearly = checkpoint(yearly.withColumn("debut", debut.over(Window.partitionBy("movie_id"))))
-    debuts = yearly.join(data.movies, "movie_id", "left_semi").select("debut").dropna().distinct()
-    with bounded_tasks(debuts):
-        test_years = sorted(year for (year,) in debuts.collect())[1:]
-    train_years = [year - 1 for year in test_years]
+    # These steps can share their partitions only if they all have the same width.
+    with bounded_tasks(daily):
+        yearly = _yearly_totals(daily)
+        test_years = _debut_years(data.movies, yearly)[1:]
+        train_years = [year - 1 for year in test_years]
+        snapshots = _snapshots(data.movies, yearly, sorted({*train_years, *test_years}))
 
-    # A tree is numbered by the year that it is tested on.
-    year, learns = F.col("year").cast("long"), F.col("year").isin(train_years)
-    snapshots = _snapshots(data.movies, yearly, sorted({*train_years, *test_years}))
-    examples = prepare_examples(snapshots.withColumn("tree_ids", F.when(learns, F.array(year + 1))))
+        # A tree is numbered by the year that it is tested on.
+        year, learns = F.col("year").cast("long"), F.col("year").isin(train_years)
+        tree_ids = F.when(learns, F.array(year + 1))
+        examples = prepare_examples(snapshots.withColumn("tree_ids", tree_ids))
     forest = grow_trees(examples, dict.fromkeys(test_years, options))
 
     trees = F.array(F.when(learns, year + 1), F.when(F.col("debut") == year, year))
@@ -69,9 +71,27 @@ def backtest_by_year(data: MovieData, options: TreeOptions = TreeOptions()) -> D
     )
 
 
+def _yearly_totals(daily: DataFrame) -> DataFrame:
+    """Sum dated days per movie and ``year``, and add the year of its first rating as ``debut``."""
+    # Which day of its year a row stands for no longer matters, so the day is not shuffled.
+    days = daily.withColumns({"year": F.year(day_date(F.col("day"))), "day": F.lit(0)})
+    yearly = partitioned_checkpoint(movie_totals(spread(days), by=["year"]))
+    by_year = Window.partitionBy("movie_id").orderBy("year")
+    all_years = by_year.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    debut = F.min(F.when(F.col("rating_rows") > 0, F.col("year")))
+    return yearly.withColumn("debut", debut.over(all_years))
+
+
+def _debut_years(movies: DataFrame, yearly: DataFrame) -> list[int]:
+    """List in order the years in which any catalog movie was first rated."""
+    debuts = yearly.join(movies, "movie_id", "left_semi").select("debut").dropna().distinct()
+    with bounded_tasks(debuts):
+        return sorted(year for (year,) in debuts.collect())
+
+
 def _snapshots(movies: DataFrame, yearly: DataFrame, years: Sequence[int]) -> DataFrame:
     """Make the labelled vectors as they stood at the end of each of the years."""
-    totals = checkpoint(totals_by_year_end(yearly, years, keep=["debut"]))
+    totals = partitioned_checkpoint(totals_by_year_end(yearly, years, keep=["debut"]))
     means = average_means(mean_tallies(totals, by=["year"]), by=["year"])
     with_thresholds = Lookup.of(means.select("year", "threshold")).join(totals, "year")
     table = feature_rows(movies, with_thresholds, None, F.col("threshold"), keep=["year", "debut"])

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from cinegrove.sizing import bounded_tasks, needed_tasks
+from cinegrove.sizing import bounded_tasks, changed_setting, needed_tasks
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -61,6 +61,15 @@ def checkpoint(rows: DataFrame) -> DataFrame:
         return rows.checkpoint()
 
 
+def partitioned_checkpoint(rows: DataFrame) -> DataFrame:
+    """Checkpoint rows that are dealt by a key, so that later steps by that key need no shuffle.
+
+    A checkpoint remembers its partitioning and order only if its plan is not adaptive.
+    """
+    with changed_setting(rows.sparkSession, "spark.sql.adaptive.enabled", False):
+        return checkpoint(rows)
+
+
 def parallelism(spark: SparkSession) -> int:
     """Return how many tasks should share a step: the cores, or the shuffle width if set higher."""
     configured = spark.conf.get("spark.sql.shuffle.partitions", None)
